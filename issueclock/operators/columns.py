@@ -1,0 +1,13 @@
+"""Adding columns that are costly to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the value is computed once per row whatever follows.
+
+    The optimizer copies a column's expression into each later filter on it, which would parse the
+    same JSON again and again. It cannot do so with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
