@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from issueclock.functions.scores import PROBABILITIES, cross_entropy
 from issueclock.ml import features, split, training
+from issueclock.ml.examples import prepared_examples
 from issueclock.ml.inspection import evaluate
 from issueclock.operators.messages import with_duration
 from issueclock.session import cached, run_concurrently
@@ -89,17 +90,18 @@ def tune_regularization(
     """The log loss after the cutoff for each strength ``c``. The best model is saved, unpromoted."""
     spark = stored.sparkSession
     past, future = split.split_at(_labelled_documents(stored), cutoff)
-    space = features.fit_space(past)
-    with cached(training.to_examples(past, space)) as examples:
-        fits = [partial(training.fit_classifier, examples, space, float(c)) for c in strengths]
-        models = [fit.model for fit in run_concurrently(spark, fits)]
+    with prepared_examples(past, features.fit_space(past), "duration_class") as examples:
+        fits = run_concurrently(
+            spark, [partial(training.fit_classifier, examples, float(c)) for c in strengths]
+        )
+    models = [fit.model for fit in fits]
 
     results = sorted(evaluate(future, dict(enumerate(models))).collect())
     measured = [row for row in results if row.log_loss is not None]
     best = min(measured, key=lambda row: (row.log_loss, strengths[row.model]), default=None)
     if best:
         registry.register(models[best.model], UNSTAGED)
-    train_rows = past.count()
+    train_rows = fits[0].row_count
     return spark.createDataFrame(
         [(strengths[r.model], train_rows, r.row_count, r.log_loss, r is best) for r in results],
         "c decimal(4,2), train_rows bigint, held_out_rows bigint, log_loss double, is_best boolean",
@@ -131,14 +133,13 @@ def train_per_language(stored: DataFrame, cutoff: date, models: Table) -> DataFr
     supported = _labelled_documents(stored).where(language.isin(*features.LANGUAGES))
     past, future = split.split_at(supported, cutoff)
     spaces = features.fit_spaces(past, "language", {name: [name] for name in features.LANGUAGES})
-    train_rows = dict(past.groupBy("language").count().collect())
 
     def train(name: str) -> tuple[DataFrame, DataFrame]:
         fit = training.train_classifier(past.where(language == name), spaces[name].terms_only())
         saved = spark.createDataFrame(fit.model.to_rows()).withColumn("language", F.lit(name))
         result = evaluate(future.where(language == name), {name: fit.model}).selectExpr(
             "model AS language",
-            f"{train_rows.get(name, 0)}L AS train_rows",
+            f"{fit.row_count}L AS train_rows",
             "row_count AS held_out_rows",
             "log_loss",
         )

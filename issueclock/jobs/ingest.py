@@ -54,14 +54,14 @@ def ingest_new_files(
     first finishes the claims of a stopped one, whose completed writes are not repeated. Rejected
     files are recorded too. Without new files, nothing is written.
     """
-    files = landing.json_files(prefix)
 
     def finish(batch: str, candidates: DataFrame) -> DataFrame:
         appended = loader.load(candidates.join(ledger.claimed(batch), "path", "left_semi"), batch)
         ledger.settle(batch)
         return appended
 
-    batches = [finish(batch, files) for batch in ledger.open_claims()]
+    batches = [finish(batch, landing.all_files()) for batch in ledger.open_claims()]
+    files = landing.json_files(prefix)
     new = unprocessed_files(files, ledger.paths())
     oldest = new.agg(F.unix_micros(F.min("modified_at"))).first()[0]
     if oldest is not None:

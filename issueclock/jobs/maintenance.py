@@ -22,12 +22,17 @@ def append_messages(
 def upsert_messages(messages: DataFrame, issues: Table, quarantine: Table) -> DataFrame:
     """Merge the issues of messages into the table by id, and return it with each row's ``origin``.
 
-    Rows and issues without an id cannot be merged. They are quarantined before the table changes.
+    Rows and issues without an id cannot be merged. Each is quarantined once, before the table changes.
     """
     stored = issues.read(missing_ok=True)
     collected = store.collected_issues(messages)
-    both = stored.unionByName(collected, allowMissingColumns=True)
-    quarantine.append(both.where("issue_id IS NULL").withColumn("reason", F.lit("no issue id")))
+    source = "coalesce('row ' || row_id, 'message ' || message_id || ' issue ' || issue_no)"
+    nameless = (
+        stored.unionByName(collected, allowMissingColumns=True)
+        .where("issue_id IS NULL")
+        .selectExpr("*", f"{source} AS source", "'no issue id' AS reason")
+    )
+    quarantine.append(nameless.join(quarantine.columns("source string"), "source", "left_anti"))
     return issues.replace(store.merge(stored, collected))
 
 

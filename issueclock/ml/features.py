@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 
 from issueclock.functions.durations import is_class
 from issueclock.functions.text import issue_text, tokenize
-from issueclock.ml.sparse import SparseBatch, struct_of
+from issueclock.ml.sparse import SparseBatch, featurize, struct_of
 from issueclock.ml.split import TEST_SHARE
 from issueclock.operators import skew
 
@@ -58,10 +58,10 @@ class FeatureSpace:
         vocabulary = (self.terms, self.idf, self.languages)
 
         @F.arrow_udf(data_type)
-        def featurize(tokens: pa.Array, language: pa.Array) -> pa.Array:
-            return convert(SparseBatch(tokens, language, *vocabulary))
+        def from_features(tokens: pa.Array, language: pa.Array) -> pa.Array:
+            return convert(featurize(tokens, language, *vocabulary))
 
-        return featurize("tokens", "language")
+        return from_features("tokens", "language")
 
     def vector(self) -> Column:
         """A document's features as a sparse Spark ML vector."""

@@ -65,7 +65,8 @@ def marking_terms(
     The windows run over sums per class and term, which the vocabulary bounds.
     """
     sizes = documents.groupBy("duration_class").count()
-    ranking = "PARTITION BY duration_class ORDER BY class_mean - overall_mean DESC, term"
+    # The last digits depend on the order of summation and must not decide a tie.
+    ranking = "PARTITION BY duration_class ORDER BY round(class_mean - overall_mean, 13) DESC, term"
     return (
         documents.select("duration_class", F.inline(space.terms_only().entries()))
         .groupBy("duration_class", F.col("feature").alias("term"))

@@ -1,8 +1,8 @@
 """The feature matrix of one Arrow batch of documents.
 
 Spark SQL has no constant-time map lookup, so matching tokens to a vocabulary there takes a join and
-two aggregates over every token, and Spark ML's transformers box each one. These few array operations
-do it in place and about three times as fast.
+two aggregates over every token, and Spark ML's transformers box each one. These few array
+operations do it in place and about three times as fast.
 """
 
 import sys
@@ -18,32 +18,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class SparseBatch:
-    """Non-zero cells in row, then column order: TF-IDF weights followed by a language indicator."""
+    """A matrix as its cells in row, then column order.
+
+    Entries given for the same cell are added up, and ``counts`` tells how many there were.
+    """
 
     def __init__(
-        self,
-        tokens: pa.Array,
-        language: pa.Array,
-        terms: Sequence[str],
-        idf: Sequence[float],
-        languages: Sequence[str],
+        self, height: int, width: int, rows: np.ndarray, columns: np.ndarray, values: np.ndarray
     ):
-        self.height = len(tokens)
-        self.width = len(terms) + len(languages)
-
-        term = _positions(pc.list_flatten(tokens), terms)
-        slot = _positions(language, languages)
-        term_cells = pc.list_parent_indices(tokens).to_numpy() * self.width + term
-        slot_cells = np.arange(self.height) * self.width + len(terms) + slot
-        cells = np.concatenate([term_cells[term >= 0], slot_cells[slot >= 0]])
-        cells, self.counts = np.unique(cells, return_counts=True)
-        self.rows, self.columns = np.divmod(cells, max(self.width, 1))
-
-        is_term = self.columns < len(terms)
-        weights = self.counts[is_term] * np.asarray(idf)[self.columns[is_term]]
-        lengths = np.sqrt(np.bincount(self.rows[is_term], weights**2, self.height))
-        self.values = np.ones(len(cells))
-        self.values[is_term] = weights / lengths[self.rows[is_term]]
+        self.height, self.width = height, width
+        cells, cell_of_entry, self.counts = np.unique(
+            rows * width + columns, return_inverse=True, return_counts=True
+        )
+        self.rows, self.columns = np.divmod(cells, max(width, 1))
+        self.values = np.bincount(cell_of_entry, values).astype(float)
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The product with a ``width`` by ``k`` matrix."""
@@ -65,6 +53,29 @@ class SparseBatch:
         )
 
 
+def featurize(
+    tokens: pa.Array,
+    language: pa.Array,
+    terms: Sequence[str],
+    idf: Sequence[float],
+    languages: Sequence[str],
+) -> SparseBatch:
+    """Each document's term counts times idf at unit length, followed by its language indicator."""
+    height = len(tokens)
+    term = _positions(pc.list_flatten(tokens), terms)
+    slot = _positions(language, languages)
+    rows = np.concatenate([pc.list_parent_indices(tokens), np.arange(height)])
+    columns = np.concatenate([term, len(terms) + slot])
+    known = np.concatenate([term, slot]) >= 0
+    scale = np.concatenate([idf, np.ones(len(languages))])
+    batch = SparseBatch(height, len(scale), rows[known], columns[known], scale[columns[known]])
+
+    is_term = batch.columns < len(terms)
+    lengths = np.sqrt(np.bincount(batch.rows, is_term * batch.values**2, height))
+    batch.values[is_term] /= lengths[batch.rows[is_term]]
+    return batch
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

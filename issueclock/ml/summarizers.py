@@ -4,12 +4,12 @@ A summariser is a small picklable object. Its ``load`` runs once per task, on th
 returns a function from a batch of prompts to their summaries.
 """
 
-import importlib.util
 import logging
 import re
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from importlib.util import find_spec
 from typing import NamedTuple, Protocol
 
 from pyspark import cloudpickle
@@ -107,7 +107,7 @@ class LeadingWords:
 
 def installed_summarizer() -> Summarizer:
     """T5 where its libraries are installed; otherwise the stand-in, with a warning."""
-    if all(importlib.util.find_spec(package) for package in ("transformers", "torch")):
+    if all(find_spec(package) for package in ("transformers", "torch")):
         return T5Summarizer()
     log.warning("T5 needs transformers and torch; summaries will be leading words instead.")
     return LeadingWords()

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issueclock.functions.durations import CLASSES
+from issueclock.ml.examples import Examples, prepared_examples
 from issueclock.ml.features import FeatureSpace, fit_space
 from issueclock.ml.models import UNTRAINED, DurationClassifier, DurationRegressor
-from issueclock.session import cached
 
 log = logging.getLogger(__name__)
 
 DEFAULT_C = 1.0
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-5
+TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,7 @@ class Fit:
     """A classifier and how its fit went. ``objective`` is the minimised sum, divided by ``c``."""
 
     model: DurationClassifier
+    row_count: int
     objective: float
     iterations: int = 0
     converged: bool = True
@@ -34,75 +35,61 @@ class Fit:
 def train_classifier(
     documents: DataFrame, space: FeatureSpace | None = None, c: float = DEFAULT_C
 ) -> Fit:
-    """Fit the classifier to labelled documents; without ``space``, fit the vocabulary to them too."""
+    """Fit the classifier to labelled documents; without ``space``, fit the vocabulary as well."""
     space = space or fit_space(documents)
-    with cached(to_examples(documents, space)) as examples:
-        return fit_classifier(examples, space, c)
-
-
-def to_examples(documents: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Rows of ``duration_class``, ``weight`` and ``features``.
-
-    Without terms there are only a few different rows, so they are counted instead of repeated.
-    """
-    if space.terms:
-        weighted = documents.withColumn("weight", F.lit(1))
-    else:
-        weighted = (
-            documents.groupBy("duration_class", "language")
-            .agg(F.expr("count(*) AS weight"))
-            .withColumn("tokens", F.array().cast("array<string>"))
-        )
-    return weighted.select("duration_class", "weight", space.vector().alias("features"))
+    weight = "1"
+    if not space.terms:
+        # Without terms there are only a few different rows, so they are counted, not repeated.
+        counted = documents.groupBy("duration_class", "language").count()
+        documents, weight = counted.withColumn("tokens", F.array().cast("array<string>")), "count"
+    with prepared_examples(documents, space, "duration_class", weight) as examples:
+        return fit_classifier(examples, c)
 
 
 def fit_classifier(
-    examples: DataFrame,
-    space: FeatureSpace,
-    c: float = DEFAULT_C,
-    max_iterations: int = MAX_ITERATIONS,
+    examples: Examples, c: float = DEFAULT_C, max_iterations: int = MAX_ITERATIONS
 ) -> Fit:
     """Minimise ``c`` times the summed cross-entropy plus half the summed squared weights.
 
     Intercepts are not penalised and features are not rescaled. A class without examples gets
-    probability 0. The examples are read several times and should be cached.
+    probability 0.
     """
-    sizes = dict(sorted(examples.groupBy("duration_class").sum("weight").collect()))
+    space = examples.space
+    sizes = dict(sorted(examples.rows.groupBy("target").sum("weight").collect()))
     seen = [CLASSES.index(label) for label in sizes]
-    counts = np.array(list(sizes.values()), dtype=float)
+    counts = np.array(list(sizes.values()))
+    total = int(counts.sum())
     weights = np.zeros((space.width, len(CLASSES)))
     intercepts = np.full(len(CLASSES), UNTRAINED)
 
     if len(sizes) < 2 or space.width == 0:
         # With one class or no feature, the class frequencies are the optimum.
-        log_shares = np.log(counts / max(counts.sum(), 1))
+        log_shares = np.log(counts / total)
         intercepts[seen] = log_shares - log_shares.sum() / max(len(sizes), 1)
-        return Fit(DurationClassifier(space, weights, intercepts), abs(float(counts @ log_shares)))
+        objective = abs(float(counts @ log_shares))
+        return Fit(DurationClassifier(space, weights, intercepts), total, objective)
 
     # Spark minimises the mean loss, and takes labels to be consecutive numbers from 0.
     solver = LogisticRegression(
         family="multinomial",
-        regParam=1 / (c * counts.sum()),
+        regParam=1 / (c * total),
         standardization=False,
         weightCol="weight",
         maxIter=max_iterations,
         tol=TOLERANCE,
     )
-    label = F.array_position(F.lit(list(sizes)), F.col("duration_class")) - 1
-    fitted = solver.fit(examples.withColumn("label", label))
-    weights[:, seen] = fitted.coefficientMatrix.toArray().T
+    label = F.array_position(F.lit(list(sizes)), F.col("target")) - 1
+    fitted = solver.fit(examples.rows.withColumn("label", label))
+    weights[:, seen] = examples.rotation.undo(fitted.coefficientMatrix.toArray().T)
     intercepts[seen] = fitted.interceptVector.toArray()
 
     history = fitted.summary.objectiveHistory
-    fit = Fit(
-        DurationClassifier(space, weights, intercepts),
-        objective=float(history[-1] * counts.sum()),
-        iterations=len(history) - 1,
-        converged=len(history) - 1 < max_iterations,
-    )
-    level = logging.INFO if fit.converged else logging.WARNING
-    log.log(level, "Fit took %d iterations; converged: %s", fit.iterations, fit.converged)
-    return fit
+    iterations = len(history) - 1
+    converged = iterations < max_iterations
+    level = logging.INFO if converged else logging.WARNING
+    log.log(level, "Fit on %d rows took %d iterations; converged: %s", total, iterations, converged)
+    model = DurationClassifier(space, weights, intercepts)
+    return Fit(model, total, history[-1] * total, iterations, converged)
 
 
 def train_regressor(documents: DataFrame, target: str) -> DurationRegressor:
@@ -114,14 +101,14 @@ def train_regressor(documents: DataFrame, target: str) -> DurationRegressor:
 
     # Spark averages the loss and divides the penalty by the target's standard deviation.
     solver = LinearRegression(
-        labelCol=target,
+        labelCol="target",
         solver="l-bfgs",
         regParam=spread / count,
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    with cached(documents.select(target, space.vector().alias("features"))) as examples:
-        fitted = solver.fit(examples)
-    weights = fitted.coefficients.toArray().reshape(-1, 1)
+    with prepared_examples(documents, space, target) as examples:
+        fitted = solver.fit(examples.rows)
+    weights = examples.rotation.undo(fitted.coefficients.toArray().reshape(-1, 1))
     return DurationRegressor(space, weights, np.array([fitted.intercept]))

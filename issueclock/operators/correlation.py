@@ -5,25 +5,33 @@ from pyspark.sql import functions as F
 
 from issueclock.operators import skew
 
+_EVERYTHING = "named_struct('scope', 'all', 'language', STRING(NULL))"
+_OWN_LANGUAGE = "named_struct('scope', 'language', 'language', language)"
+
 
 def stars_duration_correlation(issues: DataFrame) -> DataFrame:
-    """Both coefficients for ``scope`` 'all' and for each 'language'; null where a variable is constant.
+    """Both coefficients for ``scope`` 'all' and for each 'language'; null if a variable is constant.
 
     Issues are reduced to counts per pair of values in one scan. Ranks are worked out on the counts
     per single value and joined back, so no issue is ever sorted.
     """
-    scopes = """array_compact(array(
-        named_struct('scope', 'all', 'language', STRING(NULL)),
-        IF(language IS NULL, NULL, named_struct('scope', 'language', 'language', language))))"""
+    populations = f"array({_EVERYTHING}, IF(language IS NULL, NULL, {_OWN_LANGUAGE}))"
     cells = (
         issues.where("stars IS NOT NULL AND duration IS NOT NULL")
         .groupBy("language", "stars", "duration")
         .agg(F.expr("count(*) AS n"))
-        .selectExpr(f"explode({scopes}) AS population", "stars", "duration", "n")
+        .selectExpr(f"explode({populations}) AS population", "stars", "duration", "n")
+        .where("population IS NOT NULL")
     )
-    coefficients = (
-        cells.join(_centred(cells, "stars"), ["population", "stars"])
-        .join(_centred(cells, "duration"), ["population", "duration"])
+    # The calendar bounds the different durations, but nothing bounds the different star counts.
+    stars = _centred(skew.with_integer_buckets(_counts(cells, "stars"), "stars"), "stars")
+    durations = _centred(_counts(cells, "duration"), "duration")
+    # This weightless cell keeps scope 'all' in the result when no issue has both values.
+    blank = issues.sparkSession.sql(f"SELECT {_EVERYTHING} AS population, 0L AS n")
+    return (
+        cells.join(stars, ["population", "stars"])
+        .join(durations, ["population", "duration"])
+        .unionByName(blank, allowMissingColumns=True)
         .groupBy("population.scope", "population.language")
         .agg(
             F.expr("sum(n) AS issue_count"),
@@ -33,13 +41,15 @@ def stars_duration_correlation(issues: DataFrame) -> DataFrame:
         # Centred ranks are exact, so they tell reliably whether a variable is constant.
         .withColumn("pearson", F.expr("IF(spearman IS NULL, NULL, pearson)"))
     )
-    return _with_overall_row(coefficients)
 
 
-def _centred(cells: DataFrame, value: str) -> DataFrame:
-    """For each value, how far it and its tie-averaged rank lie from their population's means."""
+def _counts(cells: DataFrame, value: str) -> DataFrame:
     counts = cells.groupBy("population", value).agg(F.expr("sum(n) AS n"))
-    counts = skew.with_integer_buckets(counts.selectExpr("*", f"DOUBLE(n) * {value} AS mass"), value)
+    return counts.selectExpr("*", f"DOUBLE(n) * {value} AS mass")
+
+
+def _centred(counts: DataFrame, value: str) -> DataFrame:
+    """For each value, how far it and its tie-averaged rank lie from their population's means."""
     return skew.running_totals(counts, ["population"], value, ["n", "mass"]).selectExpr(
         "population",
         value,
@@ -52,9 +62,3 @@ def _correlation(x: str, y: str) -> Column:
     """Weighted correlation of two centred columns."""
     spread = f"sqrt(sum(n * {x} * {x}) * sum(n * {y} * {y}))"
     return F.expr(f"try_divide(sum(n * {x} * {y}), {spread})")
-
-
-def _with_overall_row(coefficients: DataFrame) -> DataFrame:
-    """Report scope 'all' even when no issue has both values."""
-    overall = coefficients.sparkSession.sql("SELECT 'all' AS scope")
-    return coefficients.join(overall, "scope", "full").fillna({"issue_count": 0})

@@ -56,8 +56,11 @@ def frequent_terms(documents: DataFrame, limit: int, tracked: int = TRACKED_TERM
             F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"),
             F.expr("count(*) AS tokens"),
         )
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(tokens) AS total_tokens"
+        # Grouped by a constant, no tokens give no row, where a plain aggregate would fail.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(tokens) AS total_tokens"),
         )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {limit}))", "total_tokens")
         .selectExpr("item AS term", "count AS estimated_count", "total_tokens")

@@ -26,12 +26,19 @@ SESSION_DEFAULTS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    local_memory: str | None = None,
 ) -> SparkSession:
-    """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    ``local_memory`` sizes the single JVM of a local session.
+    """
     builder = SparkSession.builder.appName("issueclock")
     if master:
         builder = builder.master(master)
+    if local_memory:
+        builder = builder.config("spark.driver.memory", local_memory)
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 

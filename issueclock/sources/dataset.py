@@ -17,9 +17,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return input_table(spark, data_dir, name).read()
 
 
-def issues_table(spark: SparkSession, location: str, format: str = "parquet") -> Table:
+def issues_table(
+    spark: SparkSession, location: object, format: str = "parquet", options: dict | None = None
+) -> Table:
     """The issues table. Each appended row gets a ``row_id`` above all earlier ones."""
-    return Table(spark, location, schemas.ISSUES_TABLE, format=format, serial="row_id")
+    return Table(
+        spark, location, schemas.ISSUES_TABLE, format=format, options=options, serial="row_id"
+    )
 
 
 class Workspace:

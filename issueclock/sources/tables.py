@@ -57,6 +57,11 @@ class Table:
             return self._load(batches, self.schema)
         return self._load([self.location], self.schema, recursiveFileLookup=bool(batches))
 
+    def columns(self, schema: str) -> DataFrame:
+        """Just these columns, given as DDL, of whatever has been written so far."""
+        view = Table(self.spark, self.location, schema, format=self.format, options=self.options)
+        return view.read(missing_ok=True)
+
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Every row of an append-only table once, however late its file appears."""
         if any(_replaces(batch) for batch in self._batches()[1:]):

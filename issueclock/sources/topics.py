@@ -21,7 +21,6 @@ class FolderTopic:
     """A topic kept as a table. Further columns of a record are stored with it, like headers."""
 
     def __init__(self, spark: SparkSession, location: object, max_bytes: int | None = None):
-        self.spark = spark
         self.max_bytes = max_bytes
         self._table = Table(spark, location, schemas.TOPIC_RECORDS, serial="record_offset")
 
@@ -35,7 +34,7 @@ class FolderTopic:
 
     def sent(self, columns: str) -> DataFrame:
         """Some columns, given as DDL, of all records sent so far."""
-        return Table(self.spark, self._table.location, columns).read(missing_ok=True)
+        return self._table.columns(columns)
 
 
 class KafkaTopic:
