@@ -152,10 +152,12 @@ def land(spark, args):
     intake.land_records(_records(spark, args), landing, _runner(args), args.topic_name)
 
 
-@command(f"{_FILES} ledger {_LOADER}")
+@command(f"{_FILES} ledger {_LOADER} max-per-batch")
 def ingest_files(spark, args):
     """Load the landed files that the ledger lacks into the issues table."""
-    ingest.ingest_new_files(*_files(spark, args), Ledger(spark, args.ledger), _loader(spark, args))
+    ingest.ingest_new_files(
+        *_files(spark, args), Ledger(spark, args.ledger), _loader(spark, args), args.max_per_batch
+    )
 
 
 @command(f"search-pages issue-pages state {_LOADER}")

@@ -35,7 +35,7 @@ def cross_validate(stored: DataFrame, report_dir: str, folds: int = split.FOLDS)
     """
     spark = stored.sparkSession
     numbers = range(1, folds + 1)
-    folded = _labelled_documents(stored).select(
+    folded = features.labelled_documents(stored).select(
         "row_id", "duration_class", "tokens", "language", split.fold_number(folds).alias("fold")
     )
     with cached(folded) as documents:
@@ -65,7 +65,7 @@ def backtest(stored: DataFrame, cutoff: date, report_dir: str) -> DataFrame:
     ``accuracy`` in the report sets them against always guessing the commonest training class.
     """
     spark = stored.sparkSession
-    past, future = split.split_at(_labelled_documents(stored), cutoff)
+    past, future = split.split_at(features.labelled_documents(stored), cutoff)
     predicted = training.train_classifier(past).model.predict(future)
     predictions = Table(spark, f"{report_dir}/predictions").replace(
         predicted.select("row_id", "duration_class", *_PREDICTION)
@@ -89,7 +89,7 @@ def tune_regularization(
 ) -> DataFrame:
     """The log loss after the cutoff for each strength ``c``. The best model is saved, unpromoted."""
     spark = stored.sparkSession
-    past, future = split.split_at(_labelled_documents(stored), cutoff)
+    past, future = split.split_at(features.labelled_documents(stored), cutoff)
     with prepared_examples(past, features.fit_space(past), "duration_class") as examples:
         fits = run_concurrently(
             spark, [partial(training.fit_classifier, examples, float(c)) for c in strengths]
@@ -110,7 +110,7 @@ def tune_regularization(
 
 def compare_feature_blocks(stored: DataFrame, cutoff: date) -> DataFrame:
     """The log loss after the cutoff with no features, the language, the terms, and both."""
-    past, future = split.split_at(_labelled_documents(stored), cutoff)
+    past, future = split.split_at(features.labelled_documents(stored), cutoff)
     both = features.fit_space(past)
     spaces = {
         "none": features.FeatureSpace(languages=()),
@@ -130,7 +130,7 @@ def train_per_language(stored: DataFrame, cutoff: date, models: Table) -> DataFr
     """Fit and save one text classifier per supported language; return their later log losses."""
     spark = stored.sparkSession
     language = F.col("language")
-    supported = _labelled_documents(stored).where(language.isin(*features.LANGUAGES))
+    supported = features.labelled_documents(stored).where(language.isin(*features.LANGUAGES))
     past, future = split.split_at(supported, cutoff)
     spaces = features.fit_spaces(past, "language", {name: [name] for name in features.LANGUAGES})
 
@@ -170,9 +170,5 @@ def regress_days(stored: DataFrame, cutoff: date, report_dir: str) -> DataFrame:
     return predictions
 
 
-def _labelled_documents(stored: DataFrame) -> DataFrame:
-    return features.to_documents(features.labelled(stored))
-
-
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issueclock import schemas
@@ -46,13 +46,19 @@ class FileLoader:
 
 
 def ingest_new_files(
-    landing: LandingZone, prefix: str, ledger: Ledger, loader: FileLoader
+    landing: LandingZone,
+    prefix: str,
+    ledger: Ledger,
+    loader: FileLoader,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load each JSON file under the prefix exactly once, and return the appended rows.
 
     New files are claimed in the ledger, loaded under the claim's name and only then recorded. A run
     first finishes the claims of a stopped one, whose completed writes are not repeated. Rejected
     files are recorded too. Without new files, nothing is written.
+
+    ``max_files_per_batch`` works off a large backlog oldest first, so a stop loses at most a batch.
     """
 
     def finish(batch: str, candidates: DataFrame) -> DataFrame:
@@ -62,12 +68,16 @@ def ingest_new_files(
 
     batches = [finish(batch, landing.all_files()) for batch in ledger.open_claims()]
     files = landing.json_files(prefix)
-    new = unprocessed_files(files, ledger.paths())
-    oldest = new.agg(F.unix_micros(F.min("modified_at"))).first()[0]
-    if oldest is not None:
-        # This filter reaches the scan, so the content of older files is never opened.
-        recent = files.where(f"modified_at >= timestamp_micros({oldest})")
-        batches.append(finish(ledger.claim(new), recent))
+    while True:
+        new = unprocessed_files(files.select("path", "modified_at"), ledger.paths())
+        if max_files_per_batch:
+            new = new.orderBy("modified_at", "path").limit(max_files_per_batch)
+        count, in_period = _count_and_period(new)
+        if count:
+            batches.append(finish(ledger.claim(new), files.where(in_period)))
+        if not max_files_per_batch or count < max_files_per_batch:
+            break
+
     if not batches:
         log.info("No new files under %s", prefix)
         return no_rows(ledger.spark, f"path string, {schemas.ISSUE_ROW}")
@@ -86,6 +96,16 @@ def quarantine_bad_files(landing: LandingZone, prefix: str, quarantine: Table) -
     return quarantine.replace(rejected_files(parse_files(landing.json_files(prefix))))
 
 
+def _count_and_period(files: DataFrame) -> tuple[int, Column]:
+    """How many files there are, and a filter on the period in which they were modified.
+
+    Unlike a join, that filter reaches the scan, so the content of other periods is never opened.
+    """
+    micros = F.unix_micros("modified_at")
+    count, *ends = files.agg(F.count("*"), F.min(micros), F.max(micros)).first()
+    return count, F.col("modified_at").between(*[F.timestamp_micros(F.lit(end)) for end in ends])
+
+
 def _preview(rows: DataFrame) -> None:
     head = rows.limit(PREVIEW_ROWS).toArrow().to_pandas()
     log.info("About to append rows such as:\n%s", head.to_string(index=False, max_colwidth=24))

@@ -36,6 +36,6 @@ def compare_versions(
     if not models:
         schema = "model_version bigint, row_count bigint, accuracy double, log_loss double"
         return no_rows(stored.sparkSession, schema)
-    return evaluate(features.to_documents(features.labelled(stored)), models).selectExpr(
+    return evaluate(features.labelled_documents(stored), models).selectExpr(
         "BIGINT(model) AS model_version", "row_count", "accuracy", "log_loss"
     )

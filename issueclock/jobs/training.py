@@ -2,11 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueclock.functions.scores import PROBABILITIES
 from issueclock.ml import features, split, training
+from issueclock.ml.inspection import coefficients
 from issueclock.ml.models import DurationClassifier
 from issueclock.operators import metrics
 from issueclock.sources.registry import PRODUCTION, UNSTAGED, ModelRegistry, ModelVersion
@@ -49,9 +50,7 @@ def train_and_promote(
         "test_share": float(split.TEST_SHARE),
         "max_iterations": training.MAX_ITERATIONS,
         "tolerance": training.TOLERANCE,
-        "iterations": fit.iterations,
-        "converged": fit.converged,
-        "objective": fit.objective,
+        **_outcome(fit),
     }
     write_report(stored.sparkSession, run_dir, _run_report(predictions, space, parameters))
     return predictions
@@ -59,17 +58,38 @@ def train_and_promote(
 
 def retrain_on_all(stored: DataFrame, registry: ModelRegistry) -> ModelVersion:
     """Fit a new vocabulary and classifier on every labelled issue, and promote them."""
-    documents = features.to_documents(features.labelled(stored))
+    documents = features.labelled_documents(stored)
     return _promote(training.train_classifier(documents).model, registry)
 
 
 def refit_production(stored: DataFrame, registry: ModelRegistry) -> ModelVersion:
     """Fit new weights for the Production model's own vocabulary and idf, and promote them."""
-    documents = features.to_documents(features.labelled(stored))
+    documents = features.labelled_documents(stored)
     fit = training.train_classifier(documents, registry.production().model.space)
     return _promote(fit.model, registry)
 
 
+def publish_coefficients(stored: DataFrame, report_dir: str) -> DataFrame:
+    """Fit on every labelled issue, and return the ``coefficients`` as written for inspection.
+
+    ``fit`` in the report says how many iterations it took and whether it converged.
+    """
+    spark = stored.sparkSession
+    fit = training.train_classifier(features.labelled_documents(stored))
+    weights = coefficients(spark, fit.model).withColumn("objective", F.lit(fit.objective))
+    report = {"coefficients": weights, "fit": _one_row(spark, _outcome(fit))}
+    return write_report(spark, report_dir, report)["coefficients"]
+
+
+def _outcome(fit: training.Fit) -> dict:
+    return {"iterations": fit.iterations, "converged": fit.converged, "objective": fit.objective}
+
+
+def _one_row(spark: SparkSession, fields: dict) -> DataFrame:
+    literals = [F.lit(value).alias(name) for name, value in fields.items()]
+    return spark.range(1, numPartitions=1).select(*literals)
+
+
 def _promote(model: DurationClassifier, registry: ModelRegistry) -> ModelVersion:
     """Register a model. One that learned nothing must not displace the one in Production."""
     if model.trained_classes:
@@ -84,9 +104,7 @@ def _run_report(
     scores = predictions.withColumnsRenamed({"split": "run_name", "duration_class": "true_class"})
     balance = split.class_balance(predictions)
     return {
-        "parameters": predictions.sparkSession.range(1, numPartitions=1).select(
-            *[F.lit(value).alias(name) for name, value in parameters.items()]
-        ),
+        "parameters": _one_row(predictions.sparkSession, parameters),
         "class_balance": balance,
         "feature_shapes": balance.groupBy("split").agg(
             F.expr("sum(issue_count) AS row_count"),

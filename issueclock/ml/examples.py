@@ -15,7 +15,7 @@ from issueclock.ml.features import FeatureSpace
 from issueclock.ml.sparse import SparseBatch
 from issueclock.session import cached
 
-# A column is faint if its length is below this, and below half the median column's.
+# A column is faint if its centred length is below this, and below half the median column's.
 FAINT_LENGTH = 0.3
 
 
@@ -93,9 +93,11 @@ def prepared_examples(
 
 
 def _column_lengths(rows: DataFrame, width: int) -> np.ndarray:
-    if not width:
-        return np.zeros(0)
+    """The Euclidean length of each feature column around its mean."""
+    spread = Summarizer.std(F.col("features"), F.col("weight"))
     # Grouped by a constant, an empty table gives no row, where a plain aggregate would fail.
-    lengths = Summarizer.normL2(F.col("features"), F.col("weight")).alias("lengths")
-    found = rows.groupBy(F.lit(True)).agg(lengths).collect()
-    return found[0].lengths.toArray() if found else np.zeros(width)
+    summary = rows.groupBy(F.lit(True)).agg(spread, F.sum("weight"))
+    if not width or not (found := summary.collect()):
+        return np.zeros(width)
+    _, deviations, total = found[0]
+    return deviations.toArray() * np.sqrt(total)

@@ -21,6 +21,7 @@ from issueclock.functions.text import issue_text, tokenize
 from issueclock.ml.sparse import SparseBatch, featurize, struct_of
 from issueclock.ml.split import TEST_SHARE
 from issueclock.operators import skew
+from issueclock.operators.costly import spread
 
 MAX_TERMS = 5000
 
@@ -102,7 +103,11 @@ def training_rows(issues: DataFrame) -> DataFrame:
 
 def to_documents(issues: DataFrame) -> DataFrame:
     """Replace ``title`` and ``body`` with their ``tokens``."""
-    return issues.withColumn("tokens", tokenize(issue_text())).drop("title", "body")
+    return spread(issues).withColumn("tokens", tokenize(issue_text())).drop("title", "body")
+
+
+def labelled_documents(issues: DataFrame) -> DataFrame:
+    return to_documents(labelled(issues))
 
 
 def language_slot(languages: tuple[str, ...] = LANGUAGES) -> Column:

@@ -11,7 +11,7 @@ from issueclock.functions.durations import CLASSES
 from issueclock.functions.scores import PROBABILITIES
 from issueclock.ml.features import FeatureSpace
 from issueclock.ml.sparse import SparseBatch, struct_of
-from issueclock.operators.columns import with_column_once
+from issueclock.operators.costly import with_column_once
 
 # The intercept of a class that training never saw: finite, yet its probability is exactly 0.
 UNTRAINED = -1e9

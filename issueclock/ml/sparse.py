@@ -18,20 +18,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class SparseBatch:
-    """A matrix as its cells in row, then column order.
+    """A matrix as its non-zero cells, in row and then column order.
 
-    Entries given for the same cell are added up, and ``counts`` tells how many there were.
+    ``counts`` tells how often each cell was named. Its value is that count, or the sum of its
+    entries' ``values`` if those are given.
     """
 
     def __init__(
-        self, height: int, width: int, rows: np.ndarray, columns: np.ndarray, values: np.ndarray
+        self,
+        height: int,
+        width: int,
+        rows: np.ndarray,
+        columns: np.ndarray,
+        values: np.ndarray | None = None,
     ):
         self.height, self.width = height, width
-        cells, cell_of_entry, self.counts = np.unique(
-            rows * width + columns, return_inverse=True, return_counts=True
-        )
+        entries = rows * width + columns
+        cells, self.counts = np.unique(entries, return_counts=True)
         self.rows, self.columns = np.divmod(cells, max(width, 1))
-        self.values = np.bincount(cell_of_entry, values).astype(float)
+        sums = self.counts if values is None else np.bincount(cells.searchsorted(entries), values)
+        self.values = sums.astype(float)
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The product with a ``width`` by ``k`` matrix."""
@@ -67,12 +73,11 @@ def featurize(
     rows = np.concatenate([pc.list_parent_indices(tokens), np.arange(height)])
     columns = np.concatenate([term, len(terms) + slot])
     known = np.concatenate([term, slot]) >= 0
-    scale = np.concatenate([idf, np.ones(len(languages))])
-    batch = SparseBatch(height, len(scale), rows[known], columns[known], scale[columns[known]])
+    batch = SparseBatch(height, len(terms) + len(languages), rows[known], columns[known])
 
-    is_term = batch.columns < len(terms)
-    lengths = np.sqrt(np.bincount(batch.rows, is_term * batch.values**2, height))
-    batch.values[is_term] /= lengths[batch.rows[is_term]]
+    weights = batch.values * np.concatenate([idf, np.zeros(len(languages))])[batch.columns]
+    lengths = np.sqrt(np.bincount(batch.rows, weights**2, height))
+    np.divide(weights, lengths[batch.rows], out=batch.values, where=batch.columns < len(terms))
     return batch
 
 

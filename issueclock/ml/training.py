@@ -18,7 +18,10 @@ log = logging.getLogger(__name__)
 
 DEFAULT_C = 1.0
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-6
+TOLERANCE = 1e-5
+
+# With fewer rows, starting a task for each solver step would cost more than its work.
+MIN_ROWS_PER_TASK = 7000
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,7 @@ def fit_classifier(
         tol=TOLERANCE,
     )
     label = F.array_position(F.lit(list(sizes)), F.col("target")) - 1
-    fitted = solver.fit(examples.rows.withColumn("label", label))
+    fitted = solver.fit(_in_full_tasks(examples.rows, total).withColumn("label", label))
     weights[:, seen] = examples.rotation.undo(fitted.coefficientMatrix.toArray().T)
     intercepts[seen] = fitted.interceptVector.toArray()
 
@@ -109,6 +112,10 @@ def train_regressor(documents: DataFrame, target: str) -> DurationRegressor:
         tol=TOLERANCE,
     )
     with prepared_examples(documents, space, target) as examples:
-        fitted = solver.fit(examples.rows)
+        fitted = solver.fit(_in_full_tasks(examples.rows, count))
     weights = examples.rotation.undo(fitted.coefficients.toArray().reshape(-1, 1))
     return DurationRegressor(space, weights, np.array([fitted.intercept]))
+
+
+def _in_full_tasks(rows: DataFrame, count: int) -> DataFrame:
+    return rows.coalesce(count // MIN_ROWS_PER_TASK + 1)

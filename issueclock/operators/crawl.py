@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from issueclock import schemas
 from issueclock.functions.strict_json import parse_strict, string_or_default
-from issueclock.operators.columns import with_column_once
+from issueclock.operators.costly import spread, with_column_once
 from issueclock.session import shuffle_partitions
 
 MAX_SEARCH_PAGES = 10
@@ -130,7 +130,7 @@ def listing_status(issue_pages: DataFrame, block_size: int = PAGES_PER_BLOCK) ->
 
 def _block_status(issue_pages: DataFrame, block_size: int) -> DataFrame:
     """What reading each block of pages from its first page would give."""
-    parsed = with_column_once(issue_pages, "items", parse_strict("payload", _ISSUE_RESPONSE))
+    parsed = _parse_issue_pages(spread(issue_pages))
     page = F.struct(
         "page",
         F.array_size("items").alias("items"),
@@ -175,8 +175,7 @@ def trusted_pages(
         .selectExpr(*LISTING, f"explode(sequence(first_page, {last_page})) AS page")
     )
     pages = issue_pages.dropDuplicates(key).join(wanted, key)
-    parsed = with_column_once(pages, "items", parse_strict("payload", _ISSUE_RESPONSE))
-    return parsed.select(*key, "items")
+    return _parse_issue_pages(pages).select(*key, "items")
 
 
 def listed_items(pages: DataFrame) -> DataFrame:
@@ -224,7 +223,11 @@ def crawled_messages(
 def _parse_search_pages(search_pages: DataFrame, max_pages: int) -> DataFrame:
     in_range = search_pages.where(f"page BETWEEN 1 AND {max_pages}")
     items = parse_strict("payload", _SEARCH_RESPONSE)["items"]
-    return with_column_once(in_range, "items", items).drop("payload")
+    return with_column_once(spread(in_range), "items", items).drop("payload")
+
+
+def _parse_issue_pages(issue_pages: DataFrame) -> DataFrame:
+    return with_column_once(issue_pages, "items", parse_strict("payload", _ISSUE_RESPONSE))
 
 
 def _explode_items(pages: DataFrame, *keep: str) -> DataFrame:

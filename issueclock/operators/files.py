@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from issueclock.functions.paths import folder_number, is_landed_json
 from issueclock.functions.strict_json import parse_strict
 from issueclock.functions.text import strip
-from issueclock.operators.columns import with_column_once
+from issueclock.operators.costly import spread, with_column_once
 from issueclock.operators.messages import MESSAGE_TYPE, issue_rows
 
 
@@ -29,7 +29,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     trimmed = strip("content")
     is_array = trimmed.startswith("[") & trimmed.endswith("]")
-    framed = files.withColumn("framing", F.when(is_array, "array").otherwise("lines"))
+    framed = spread(files).withColumn("framing", F.when(is_array, "array").otherwise("lines"))
     records = F.when(F.col("framing") == "array", _array_records()).otherwise(_line_records())
     return (
         with_column_once(framed, "records", records)

@@ -7,7 +7,7 @@ from issueclock import schemas
 from issueclock.functions.dates import calendar_date
 from issueclock.functions.durations import duration_class, resolution_days
 from issueclock.functions.strict_json import parse_strict, to_json_with_nulls
-from issueclock.operators.columns import with_column_once
+from issueclock.operators.costly import spread, with_column_once
 
 MESSAGE_TYPE = f"struct<{schemas.MESSAGE}>"
 
@@ -23,7 +23,7 @@ def encode_messages(messages: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add the ``message`` in each ``payload``; null unless that is one strict JSON object."""
-    return with_column_once(records, "message", parse_strict("payload", MESSAGE_TYPE))
+    return with_column_once(spread(records), "message", parse_strict("payload", MESSAGE_TYPE))
 
 
 def flatten_issues(messages: DataFrame, *keep: str) -> DataFrame:

@@ -11,11 +11,13 @@ from issueclock.session import shuffle_partitions
 
 BUCKET = "_bucket"
 INTEGER_BUCKET_BITS = 12
-BUCKETS_PER_PARTITION = 4
 TOP_K_LANES = 256
-MAX_SALTS = 2000
 MAX_BROADCAST_ROWS = 100_000
 
+# Into how many salts or ranges a hot key is split.
+SPLITS_PER_PARTITION = 4
+MAX_SPLITS = 2000
+
 
 def top_k_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, place: str
@@ -45,7 +47,7 @@ def with_quantile_buckets(rows: DataFrame, column: str, like: DataFrame) -> Data
     This costs one pass over that column of ``like``, which should be the cheapest DataFrame with
     the same distribution. The cuts decide only how work is shared, never a result.
     """
-    count = BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    count = _splits(rows)
     cuts = like.approxQuantile(column, [at / count for at in range(1, count)], 0.25 / count)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=BUCKET).transform(rows)
@@ -94,7 +96,7 @@ def _window_totals(
 
 def frequent_keys(rows: DataFrame, key: str) -> list:
     """At most 2,000 keys, among them every key that would overfill a shuffle partition."""
-    return rows.freqItems([key], support=1 / _salts(rows)).first()[0]
+    return rows.freqItems([key], support=1 / _splits(rows)).first()[0]
 
 
 def salted_join(
@@ -110,7 +112,7 @@ def salted_join(
     Rows are salted by a hash of ``spread_by`` and the lookup row is repeated for every salt. ``hot``
     is a condition on the join keys; without it all keys are salted, which suits short lookups.
     """
-    salts = F.lit(_salts(rows)) if hot is None else F.when(hot, _salts(rows)).otherwise(1)
+    salts = F.lit(_splits(rows)) if hot is None else F.when(hot, _splits(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
@@ -130,5 +132,5 @@ def join_summary(
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(on))
 
 
-def _salts(rows: DataFrame) -> int:
-    return min(BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+def _splits(rows: DataFrame) -> int:
+    return min(SPLITS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SPLITS)

@@ -41,7 +41,7 @@ def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger as text; return the path on each of its non-blank lines as read back."""
-    return copy_ledger(Workspace(spark, "ledger"), data_dir).paths()
+    return copy_ledger(Workspace(spark, "ledger"), data_dir, "text").paths()
 
 
 def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the new files of 2025 in a copy of the ledger, twice; return its lines per path."""
-    ledger = copy_ledger(Workspace(spark, "update-ledger"), data_dir)
+    ledger = copy_ledger(Workspace(spark, "update-ledger"), data_dir, "text")
     landing = landing_table(spark, data_dir)
     ingest.record_new_files(landing, PREFIX, ledger)
     ingest.record_new_files(landing, PREFIX, ledger)
@@ -81,7 +81,7 @@ def ingest_with_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest 2025 and then all years into an empty table, each file once; return the table."""
     work = Workspace(spark, "ingest-years")
-    ledger = Ledger(spark, work.path("ledger"))
+    ledger = Ledger(spark, work.path("ledger"), "parquet")
     loader = ingest.FileLoader(work.issues(), work.table("quarantine"))
     for prefix in (PREFIX, landing_prefix(DEFAULT_TOPIC)):
         ingest.ingest_new_files(landing_table(spark, data_dir), prefix, ledger, loader)

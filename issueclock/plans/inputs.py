@@ -20,7 +20,7 @@ def saved_models(spark: SparkSession, data_dir: str) -> ModelRegistry:
     return ModelRegistry(input_table(spark, data_dir, "saved_models"))
 
 
-def copy_ledger(work: Workspace, data_dir: str) -> Ledger:
-    ledger = Ledger(work.spark, work.path("ledger"))
+def copy_ledger(work: Workspace, data_dir: str, format: str = "parquet") -> Ledger:
+    ledger = Ledger(work.spark, work.path("ledger"), format)
     ledger.append(load(work.spark, data_dir, "file_ledger"))
     return ledger

@@ -3,13 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from issueclock import schemas
 from issueclock.functions.scores import PROBABILITIES
 from issueclock.jobs import experiments, workflows
 from issueclock.jobs.ingest import FileLoader
-from issueclock.jobs.training import refit_production, train_and_promote
+from issueclock.jobs.training import publish_coefficients, refit_production, train_and_promote
 from issueclock.ml import features, inspection, split, training
 from issueclock.plans.inputs import PREFIX, copy_ledger, landing_table
 from issueclock.sources.dataset import Workspace, load
@@ -40,9 +39,7 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and objective of the classifier fitted on all labelled issues."""
-    documents = features.to_documents(features.labelled(_stored(spark, data_dir)))
-    fit = training.train_classifier(documents)
-    return inspection.coefficients(spark, fit.model).withColumn("objective", F.lit(fit.objective))
+    return publish_coefficients(_stored(spark, data_dir), Workspace(spark, "coefficients").root)
 
 
 def refit_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:

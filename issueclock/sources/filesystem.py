@@ -9,8 +9,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -77,5 +78,21 @@ class Location:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def row_group_sizes(rows: DataFrame, limit: int) -> list[int]:
+    """The uncompressed bytes of each Parquet row group behind rows; none if there are too many."""
+    spark = rows.sparkSession
+    files = rows._jdf.inputFiles()
+    if len(files) > limit:
+        return []
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    sizes = []
+    for file in (Location(spark, unquote(uri)) for uri in files if uri.endswith(".parquet")):
+        groups = reader.readFooter(spark._jsc.hadoopConfiguration(), file._path).getBlocks()
+        if len(sizes) + len(groups) > limit:
+            return []
+        sizes += [group.getTotalByteSize() for group in groups.toArray()]
+    return sizes
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex

@@ -4,6 +4,8 @@ Both give the same rows: ``path`` relative to the zone, ``modified_at``, ``size_
 ``content``. Content is read only if a query uses it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,12 @@ from issueclock.functions.paths import (
     landing_prefix,
 )
 from issueclock.functions.text import strip
+from issueclock.session import run_concurrently
 from issueclock.sources.filesystem import Location
 from issueclock.sources.tables import Table, file_stream_options, no_rows
 
 # A file is accepted or rejected whole, so files are kept small enough for one task to hold.
-MAX_MESSAGES_PER_FILE = 5000
+MAX_MESSAGES_PER_FILE = 1000
 
 
 class LandingTable:
@@ -84,19 +87,26 @@ class LandingFolder:
             with incoming.created_atomically() as draft:
                 writer.partitionBy(*HOUR_FOLDERS).text(str(draft), compression="none")
 
-        for file in incoming.glob("year=*/month=*/day=*/hour=*/part-*"):
+        def move_into_place(file: Location) -> None:
             hour = "/".join(file.parent.uri.split("/")[-len(HOUR_FOLDERS) :])
             name = f"{topic}+{file.name.removesuffix('.txt')}{FILE_ENDING}"
             file.move_to(self.root / landing_prefix(topic) / hour / name)
 
+        waiting = incoming.glob("year=*/month=*/day=*/hour=*/part-*")
+        run_concurrently(self.spark, [partial(move_into_place, file) for file in waiting])
+
     def lines(self, topic: str = DEFAULT_TOPIC) -> DataFrame:
         """Each landed line as ``payload``. Filters on its hour's numbers prune folders."""
         schema = "year int, month int, day int, hour int, payload string"
         folder = self.root / landing_prefix(topic)
         if not folder.exists():
             return no_rows(self.spark, schema)
-        lines = self.spark.read.schema(schema).text(str(folder), pathGlobFilter=f"*{FILE_ENDING}")
-        return lines.select(*HOUR_FOLDERS, "payload")
+        # The line reader would drop a byte order mark at the start of a file's first payload.
+        files = self.spark.read.schema(schema).text(
+            str(folder), wholetext=True, pathGlobFilter=f"*{FILE_ENDING}"
+        )
+        line = F.explode(F.split("payload", "\n")).alias("payload")
+        return files.select(*HOUR_FOLDERS, line).where("payload != ''")
 
     def _files_under(self, folder: Location) -> DataFrame:
         files = self.spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)

@@ -14,6 +14,8 @@ class Ledger:
     Every addition is a new file, so old lines are never rewritten or fused with new ones. A job
     first *claims* the paths it is about to load and *settles* the claim once they are loaded. Only
     then do they count as processed, and a claim left open tells the next run what to finish.
+
+    Where a path may hold a line break, keep the ledger in another ``format``, such as Parquet.
     """
 
     def __init__(self, spark: SparkSession, location: object, format: str = "text"):

@@ -50,34 +50,54 @@ def load_records(
     runner.fan_out(decoded, {issues: good_rows, quarantine: bad_records})
 
 
-def hourly_intake(records: DataFrame) -> DataFrame:
-    """Records, malformed records, distinct repositories, issues and empty messages per UTC hour.
+def monitor_intake(records: DataFrame, hours: Table, runner: StreamRunner) -> None:
+    """Keep records, malformed ones, repositories, issues and empty messages per UTC hour current.
 
-    A stream cannot count distinct values directly, and a set of ids per hour would sit in one task.
-    So the first sighting of each repository in each hour is picked by its own keyed state and
-    counted. There is no watermark, because a record counts however late it is.
+    There is no watermark: a record counts in its own hour, however late it is.
     """
-    seen = decode_records(records).select(
-        utc_hour_start("produced_at").alias("hour_start"),
-        F.expr("message IS NULL AS is_bad"),
-        F.expr("coalesce(array_size(message.closed_issues), 0) AS issue_count"),
-        F.expr("message.id AS repo_id"),
-    )
-    first_sightings = seen.where("repo_id IS NOT NULL").select("hour_start", "repo_id").distinct()
+
+    def revised_hours(changed: DataFrame) -> DataFrame:
+        return (
+            hours.columns(HOURLY_INTAKE)
+            .unionByName(changed)
+            .groupBy("hour_start")
+            .agg(
+                F.expr("max(records) AS records"),
+                F.expr("max(bad_records) AS bad_records"),
+                F.expr("sum(distinct_repos) AS distinct_repos"),
+                F.expr("max(issues) AS issues"),
+                F.expr("max(empty_messages) AS empty_messages"),
+            )
+        )
+
+    runner.keep_current(_intake_changes(records), hours, revised_hours)
+
+
+def _intake_changes(records: DataFrame) -> DataFrame:
+    """Running counters per hour, and one ``distinct_repos`` for each repository new to its hour.
+
+    A stream cannot count distinct values, and a set of ids per hour would sit in one task. So each
+    record is counted under its hour alone and under its hour and repository. A repository is new
+    if all its records so far came in the same batch.
+    """
+    is_new = "repo_id IS NOT NULL AND min(batch_time) = max(batch_time)"
     return (
-        seen.drop("repo_id")
-        .unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy("hour_start")
+        decode_records(records)
+        .withColumn("hour_start", utc_hour_start("produced_at"))
+        .selectExpr(
+            "hour_start",
+            "explode(array_distinct(array(NULL, message.id))) AS repo_id",
+            "message IS NULL AS is_bad",
+            "coalesce(array_size(message.closed_issues), 0) AS issue_count",
+            "current_timestamp() AS batch_time",
+        )
+        .groupBy("hour_start", "repo_id")
         .agg(
-            F.expr("count(is_bad) AS records"),
+            F.expr("count(*) AS records"),
             F.expr("count_if(is_bad) AS bad_records"),
-            F.expr("count(repo_id) AS distinct_repos"),
+            F.expr(f"BIGINT({is_new}) AS distinct_repos"),
             F.expr("sum(issue_count) AS issues"),
             F.expr("count_if(NOT is_bad AND issue_count = 0) AS empty_messages"),
         )
+        .drop("repo_id")
     )
-
-
-def monitor_intake(records: DataFrame, hours: Table, runner: StreamRunner) -> None:
-    """Keep the hourly table current, revising hours that get late records."""
-    runner.keep_current(hourly_intake(records), hours)

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from issueclock.session import cached
+from issueclock.session import cached, run_concurrently
 from issueclock.sources.tables import Table
 
 BatchWriter = Callable[[DataFrame, str], object]
@@ -47,19 +48,24 @@ class StreamRunner:
 
         def write(rows: DataFrame, batch: str) -> None:
             with cached(rows):
-                for table, select in targets.items():
-                    table.append(select(rows), batch)
+                appends = [partial(t.append, select(rows), batch) for t, select in targets.items()]
+                run_concurrently(rows.sparkSession, appends)
 
         self.run(stream, write)
 
-    def keep_current(self, aggregate: DataFrame, summary: Table) -> None:
-        """Replace a small summary table with the whole aggregate after every batch."""
+    def keep_current(
+        self, aggregate: DataFrame, summary: Table, revise: Selection | None = None
+    ) -> None:
+        """Replace a small summary table after every batch.
+
+        The new table is the whole aggregate or, with ``revise``, what that makes of its changed rows.
+        """
 
         def write(rows: DataFrame, batch: str) -> None:
             if summary.has_batch(batch):
                 # Spark commits a replayed batch's state only if its rows are consumed.
                 rows.write.save(format="noop", mode="append")
             else:
-                summary.replace(rows, batch)
+                summary.replace(revise(rows) if revise else rows, batch)
 
-        self.run(aggregate, write, "complete")
+        self.run(aggregate, write, "update" if revise else "complete")

@@ -111,6 +111,15 @@ def test_a_late_file_in_an_old_hour_is_loaded_by_the_next_run(site):
     assert site.stored() == [1, 2]
 
 
+def test_a_backlog_can_be_worked_off_in_batches_oldest_first(site):
+    for number in range(5):
+        os.utime(site.land(f"{9 - number}.json", message_json(number)), (number // 3,) * 2)
+    ingest_new_files(site.landing, PREFIX, site.ledger, site.loader, max_files_per_batch=2)
+    spark, batches = site.ledger.spark, site.loader.issues.live_batches()
+    loaded = [values(spark.read.parquet(str(batch)), "issue_id") for batch in batches]
+    assert loaded == [[1, 2], [0, 4], [3]]
+
+
 @pytest.mark.parametrize("step", range(4))
 def test_ingest_resumes_after_a_stop_at_any_step(site, stop_at_rename, step):
     site.land("a.json", message_json(1, 2))

@@ -85,6 +85,13 @@ def test_landing(spark, tmp_path, data_dir, runner, feed):
     assert files_under(tmp_path / "landing") == before
 
 
+def test_a_landed_line_keeps_a_leading_byte_order_mark(spark, tmp_path):
+    payload = "\N{BYTE ORDER MARK} {}"
+    landing = LandingFolder(spark, tmp_path)
+    landing.land(frame(spark, schemas.TOPIC_RECORDS, [(0, 0, NOON, payload)]), "only")
+    assert values(landing.lines(), "payload") == [payload]
+
+
 def test_file_ingest(spark, tmp_path, data_dir, runner, feed):
     loader = FileLoader(issues_table(spark, tmp_path / "issues"), Table(spark, tmp_path / "bad"))
 
