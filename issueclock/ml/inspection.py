@@ -2,15 +2,20 @@
 
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issueclock.functions.durations import CLASSES
 from issueclock.functions.scores import cross_entropy
 from issueclock.ml.features import FeatureSpace
 from issueclock.ml.models import DurationClassifier
+from issueclock.ml.sparse import SparseBatch, struct_of
 
 TERMS_PER_CLASS = 20
+REASONS_PER_PREDICTION = 3
 
 
 def evaluate(documents: DataFrame, models: Mapping[int | str, DurationClassifier]) -> DataFrame:
@@ -46,6 +51,60 @@ def evaluate(documents: DataFrame, models: Mapping[int | str, DurationClassifier
     return outcomes.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
+def changed_answers(
+    documents: DataFrame, models: Mapping[int, DurationClassifier], current: int
+) -> DataFrame:
+    """For each ``model_version``, the documents per pair of the current model's class and its own."""
+    classes = {version: model.prediction()["predicted_class"] for version, model in models.items()}
+    versions = F.lit(list(classes)).cast("array<bigint>")
+    answers = F.explode(F.map_from_arrays(versions, F.array(*classes.values())))
+    return (
+        documents.select(
+            classes[current].alias("current_class"), answers.alias("model_version", "new_class")
+        )
+        .groupBy("model_version", "current_class", "new_class")
+        .agg(F.expr("count(*) AS requests"))
+    )
+
+
+def reasons(
+    documents: DataFrame, model: DurationClassifier, key: str, limit: int = REASONS_PER_PREDICTION
+) -> DataFrame:
+    """The features that speak most for each document's predicted class, in order of ``place``.
+
+    A feature's ``contribution`` is what it adds to that class's score beyond the mean class's.
+    Features that add nothing or speak against the class are not listed.
+    """
+    kinds, names = model.space.kinds, model.space.names
+    weights, intercepts = model.weights, model.intercepts
+
+    def convert(batch: SparseBatch) -> pa.Array:
+        winner = (batch.dot(weights) + intercepts).argmax(axis=1)[batch.rows]
+        edge = weights[batch.columns, winner] - weights.mean(axis=1)[batch.columns]
+        cells = struct_of(
+            against=-batch.values * edge,
+            kind=pa.array(kinds, pa.string()).take(batch.columns),
+            feature=pa.array(names, pa.string()).take(batch.columns),
+            predicted_class=np.array(CLASSES, np.int32)[winner],
+        )
+        return batch.per_row(cells)
+
+    cell = "against double, kind string, feature string, predicted_class int"
+    strongest = F.slice(F.sort_array(model.space.column(convert, f"array<struct<{cell}>>")), 1, limit)
+    return (
+        documents.select(key, F.posexplode(strongest).alias("index", "reason"))
+        .where("reason.against < 0")
+        .selectExpr(
+            key,
+            "reason.predicted_class",
+            "index + 1 AS place",
+            "reason.kind",
+            "reason.feature",
+            "-reason.against AS contribution",
+        )
+    )
+
+
 def coefficients(spark: SparkSession, model: DurationClassifier) -> DataFrame:
     """One row per trained class and feature, the intercept included."""
     weights = ", ".join(model.WEIGHT_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issueclock.functions.durations import CLASSES, is_class
-from issueclock.functions.scores import cross_entropy, most_probable_class
+from issueclock.functions.scores import cross_entropy, most_probable_class, top_probability
 from issueclock.operators import skew
 
 # A class's scores are summarised by this many quantiles, each with a rank error of at most the
@@ -18,6 +18,8 @@ from issueclock.operators import skew
 AUC_QUANTILES = 400
 AUC_SKETCH_ACCURACY = 2000
 
+CALIBRATION_BINS = 10
+
 _MEASURES = ("precision", "recall", "f1")
 _COUNTS = tuple(f"n{label}" for label in CLASSES)
 
@@ -67,6 +69,20 @@ def run_metrics(scores: DataFrame) -> DataFrame:
     return _per_run(scores).select("run_name", "row_count", "accuracy", *weighted, "log_loss")
 
 
+def calibration(scores: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Each run's predictions binned by their probability, and how often those were right."""
+    return (
+        _predictions(scores)
+        .withColumn("confidence", top_probability())
+        .groupBy("run_name", F.expr(f"least(INT(confidence * {bins}), {bins - 1}) AS bin"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("avg(confidence) AS mean_confidence"),
+            F.expr("avg(DOUBLE(predicted_class = true_class)) AS accuracy"),
+        )
+    )
+
+
 def roc_auc(scores: DataFrame) -> DataFrame:
     """Exact one-versus-one AUC of each run (Hand and Till, 2001), class pairs weighted by size.
 

@@ -28,6 +28,11 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(load(spark, data_dir, "run_scores"))
 
 
+def calibration_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run is right as often as its probabilities claim, in ten bins of confidence."""
+    return metrics.calibration(load(spark, data_dir, "run_scores"))
+
+
 def multiclass_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact one-versus-one ROC AUC, weighted by class prevalence."""
     return metrics.roc_auc(load(spark, data_dir, "run_scores"))

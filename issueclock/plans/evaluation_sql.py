@@ -49,6 +49,11 @@ SELECT run_name, true_class, predicted_class, count(p) AS row_count,
 FROM grid LEFT JOIN scores USING (run_name, true_class, predicted_class)
 GROUP BY run_name, true_class, predicted_class"""
 
+CALIBRATION_BY_RUN = f"""
+SELECT run_name, least(floor(list_max(p) * 10), 9)::INT AS bin, count(*) AS row_count,
+       avg(list_max(p)) AS mean_confidence, avg((true_class = predicted_class)::INT) AS accuracy
+FROM ({_SCORES}) GROUP BY run_name, bin"""
+
 # Each directed area by the rank-sum formula, over the rows of its two classes.
 MULTICLASS_ROC_AUC = f"""
 WITH scores AS ({_SCORES}),

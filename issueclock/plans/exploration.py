@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from issueclock.functions import durations
 from issueclock.jobs import exploration
-from issueclock.operators import correlation, messages, quantiles, sketches, statistics
+from issueclock.operators import backlog, correlation, messages, quantiles, sketches, statistics
 from issueclock.sources.dataset import Workspace, load
 
 
@@ -112,5 +112,17 @@ def class_shares_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.class_shares(issues, "language")
 
 
+def resolution_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each language's issues still open after so many days, open ones included."""
+    issues = backlog.lifetimes(load(spark, data_dir, "api_issues"))
+    return backlog.survival_by_language(issues, load(spark, data_dir, "repositories"))
+
+
+def monthly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues opened, closed and left open per language and month."""
+    issues = backlog.lifetimes(load(spark, data_dir, "api_issues"))
+    return backlog.monthly_backlog(issues, load(spark, data_dir, "repositories"))
+
+
 def _issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.with_duration(load(spark, data_dir, "stored_issues"))

@@ -1,7 +1,7 @@
 """The results of the exploration queries, stated in DuckDB SQL."""
 
 from issueclock.plans.issue_store_sql import SHAPE_ISSUE_ROWS
-from issueclock.plans.shared_sql import STORED_WITH_DURATION, label_of
+from issueclock.plans.shared_sql import STORED_WITH_DURATION, date_of, label_of
 
 _ISSUES = f"({STORED_WITH_DURATION})"
 _POINTS = f"(FROM {_ISSUES} WHERE stars IS NOT NULL AND duration IS NOT NULL)"
@@ -138,3 +138,33 @@ EXPORT_CHART_TABLES = "\nUNION ALL".join(
     FROM ({table})"""
     for chart, table in _CHARTS.items()
 )
+
+_LIFETIMES = f"""
+SELECT DISTINCT item.id, language, {date_of("item.created_at")} AS opened_on,
+       CASE WHEN state = 'closed' THEN {date_of("closed_at")} END AS closed_on
+FROM api_issues AS item LEFT JOIN repositories ON repositories.id = repo_id
+WHERE pull_request IS NULL AND opened_on IS NOT NULL AND (state = 'open' OR closed_on >= opened_on)"""
+
+RESOLUTION_SURVIVAL = f"""
+WITH watched AS (
+    SELECT language, closed_on,
+           (coalesce(closed_on, max(greatest(opened_on, closed_on)) OVER ()) - opened_on)::INT AS days
+    FROM ({_LIFETIMES})),
+steps AS (
+    SELECT language, days, at_risk, count(closed_on) AS closed
+    FROM (SELECT *, count(*) OVER (PARTITION BY language ORDER BY days DESC) AS at_risk FROM watched)
+    GROUP BY language, days, at_risk HAVING closed > 0)
+SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY language ORDER BY days) AS share_open
+FROM steps"""
+
+MONTHLY_BACKLOG = f"""
+WITH issues AS (
+    SELECT language, date_trunc('month', opened_on)::DATE AS opened_in,
+           date_trunc('month', closed_on)::DATE AS closed_in
+    FROM ({_LIFETIMES})),
+months AS (SELECT DISTINCT language, unnest([opened_in, closed_in]) AS month FROM issues)
+SELECT months.language, month, count(*) FILTER (opened_in = month) AS opened,
+       count(*) FILTER (closed_in = month) AS closed,
+       count(*) FILTER (closed_in IS NULL OR closed_in > month) AS open_at_end
+FROM months JOIN issues ON issues.language IS NOT DISTINCT FROM months.language AND opened_in <= month
+GROUP BY months.language, month"""

@@ -65,6 +65,19 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.compare_versions(stored, saved_models(spark, data_dir))
 
 
+def promotion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the answers to the valid requests would change if each saved version were promoted."""
+    registry = saved_models(spark, data_dir)
+    documents = _request_documents(spark, data_dir)
+    return inspection.changed_answers(documents, registry.load(), registry.production().number)
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that speak most for each valid request's predicted class."""
+    model = saved_models(spark, data_dir).production().model
+    return inspection.reasons(_request_documents(spark, data_dir), model, "request_id")
+
+
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the Production model in a new registry; score valid requests with the reloaded copy."""
     target = ModelRegistry(Workspace(spark, "export-model").table("models", schemas.SAVED_MODELS))

@@ -87,3 +87,23 @@ WITH outcomes AS (
 SELECT model_version, count(hit) AS row_count, avg(hit) AS accuracy, avg(loss) AS log_loss
 FROM (SELECT DISTINCT model_version FROM saved_models) LEFT JOIN outcomes USING (model_version)
 GROUP BY model_version"""
+
+PROMOTION_IMPACT = f"""
+SELECT model_version, production.predicted_class AS current_class,
+       candidate.predicted_class AS new_class, count(*) AS requests
+FROM ({_predictions(_VALID_REQUESTS, "request_id", "FROM saved_models")}) AS candidate
+JOIN ({REQUEST_PREDICTIONS}) AS production USING (request_id)
+GROUP BY ALL"""
+
+EXPLAIN_PREDICTIONS = f"""
+WITH contributions AS (
+    SELECT request_id, predicted_class, kind, feature,
+           feature_value * ([w1, w2, w3, w4, w5][predicted_class] - (w1 + w2 + w3 + w4 + w5) / 5)
+               AS contribution
+    FROM ({_features(_VALID_REQUESTS, "request_id", _PRODUCTION)})
+    JOIN ({REQUEST_PREDICTIONS}) USING (request_id) WHERE kind != 'intercept')
+SELECT request_id, predicted_class,
+       row_number() OVER (PARTITION BY request_id
+                          ORDER BY contribution DESC, kind, feature)::INT AS place,
+       kind, feature, contribution
+FROM contributions WHERE contribution > 0 QUALIFY place <= 3"""
