@@ -97,6 +97,7 @@ OPTIONS = {
     "title": {"required": True},
     "body": {"required": True},
     "name": {"required": True, "choices": named_queries(), "metavar": "NAME"},
+    "table": _path("table to read"),
     "data": _path("folder of NAME.parquet tables"),
     "output": {"metavar": "PATH", "help": "also keep the result as this table"},
 }
@@ -338,6 +339,12 @@ def stream_scores(spark, args):
     )
 
 
+@command("table")
+def show(spark, args):
+    """Print the first rows of a table."""
+    return Table(spark, args.table).read()
+
+
 @command("name data output")
 def query(spark, args):
     """Run a named query over a data folder."""
@@ -416,11 +423,16 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler, output=None)
         for option in options:
             subparser.add_argument(f"--{option}", **OPTIONS[option])
+    commands.add_parser("queries", help="List the named queries.").set_defaults(handler=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(argv)
+    if args.handler is None:
+        for name, function in named_queries().items():
+            print(f"{name:30} {function.__doc__}")
+        return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("issueclock").setLevel(logging.INFO)
     spark = spark or build_session()

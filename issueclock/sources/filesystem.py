@@ -51,9 +51,13 @@ class Location:
 
     def glob(self, pattern: str) -> list[Self]:
         """The matching locations under this folder, in name order; none if it is missing."""
-        found = self._store.globStatus((self / pattern)._path) or []
-        uris = sorted(status.getPath().toString() for status in found)
-        return [type(self)(self.spark, uri) for uri in uris]
+        found = self._store.globStatus((self / pattern)._path)
+        if not found:
+            return []
+        # Fetched as one string, since asking the JVM for each of thousands of paths takes seconds.
+        paths = _java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        uris = _java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [type(self)(self.spark, uri) for uri in sorted(uris.split("\0"))]
 
     def move_to(self, target: Self) -> None:
         if target.exists():
@@ -71,7 +75,7 @@ class Location:
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return _java_class(self.spark, "org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _store(self):
@@ -84,7 +88,7 @@ def row_group_sizes(rows: DataFrame, limit: int) -> list[int]:
     files = rows._jdf.inputFiles()
     if len(files) > limit:
         return []
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     sizes = []
     for file in (Location(spark, unquote(uri)) for uri in files if uri.endswith(".parquet")):
         groups = reader.readFooter(spark._jsc.hadoopConfiguration(), file._path).getBlocks()
@@ -96,3 +100,7 @@ def row_group_sizes(rows: DataFrame, limit: int) -> list[int]:
 
 def unique_name() -> str:
     return uuid.uuid4().hex
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

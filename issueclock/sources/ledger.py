@@ -23,6 +23,8 @@ class Ledger:
         self.location = Location(spark, location)
         self.format = format
         self._claims = self.location / "_claims"
+        if self.location.is_file():
+            raise ValueError(f"A ledger is a folder; put the file {location} into one")
 
     def paths(self) -> DataFrame:
         """One ``path`` per line that is not blank. Repeated lines stay."""

@@ -64,7 +64,8 @@ class Table:
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Every row of an append-only table once, however late its file appears."""
-        if any(_replaces(batch) for batch in self._batches()[1:]):
+        live = self.live_batches()
+        if live and _replaces(live[0]) and len(live) < len(self.location.glob("[!_.]*")):
             raise ValueError(f"{self.location} has been rewritten, so it is no stream of appends")
         # The file source wants a folder or a pattern; braces make a pattern of a single file.
         source = self.location
@@ -167,8 +168,9 @@ class ConnectorTable:
         return self.spark.read.options(**self.options).load(None, self.format, self.schema)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Add rows. A connector cannot read one batch back, so none of them is returned."""
         rows.write.options(**self.options).save(None, self.format, "append")
-        return rows
+        return no_rows(self.spark, rows.schema)
 
 
 def file_stream_options(max_files_per_batch: int | None) -> dict[str, str]:

@@ -12,6 +12,8 @@ from issueclock.sources.filesystem import Location
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

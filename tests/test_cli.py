@@ -112,6 +112,8 @@ def test_predicting_without_a_model_fails_clearly(run):
         run("predict --title a --body b --models @nowhere")
 
 
-def test_a_named_query_can_be_run_and_kept(run, read):
+def test_a_named_query_can_be_found_run_and_kept(run, read):
+    assert "The number of stored rows." in run("queries")
     assert "issue_count" in run("query --name issue_count --data @ --output @count")
     assert values(read("count"), "issue_count") == [len(odd_tables()["stored_issues"])]
+    assert "issue_count" in run("show --table @count")

@@ -78,7 +78,8 @@ def test_row_ids_are_unique_and_rise_from_batch_to_batch(spark, tmp_path):
 
 
 def test_a_rewritten_table_is_not_streamed(spark, table):
-    table.append(spark.range(1))
+    table.replace(spark.range(1))
+    assert table.read_stream().isStreaming
     table.replace(spark.range(1))
     with pytest.raises(ValueError, match="rewritten"):
         table.read_stream()
@@ -94,8 +95,9 @@ def test_issues_survive_each_file_format(spark, tmp_path, messages, format):
 def test_a_connector_gets_the_callers_format_and_options(spark, tmp_path, messages):
     options = {"path": str(tmp_path / "issues"), "compression": "zlib"}
     table = ConnectorTable(spark, "orc", options, schemas.ISSUE_ROW)
-    appended = maintenance.append_messages(messages, table)
-    assert dicts(table.read().orderBy("issue_id")) == dicts(appended.orderBy("issue_id"))
+    maintenance.append_messages(messages, table)
+    expected = maintenance.append_messages(messages, Table(spark, tmp_path / "files"))
+    assert dicts(table.read().orderBy("issue_id")) == dicts(expected.orderBy("issue_id"))
     assert list(tmp_path.glob("issues/*.zlib.orc"))
 
 
@@ -106,6 +108,8 @@ def test_the_ledger_never_fuses_with_an_unterminated_last_line(spark, tmp_path):
     ledger.append(frame(spark, "path string", [("c.json",)]))
     assert values(ledger.paths(), "path") == ["a.json", "b.json", "c.json"]
     assert old.read_bytes() == b" a.json\r\n\nb.json"
+    with pytest.raises(ValueError, match="A ledger is a folder"):
+        Ledger(spark, old)
 
 
 def test_claimed_paths_count_only_once_settled(spark, tmp_path):
