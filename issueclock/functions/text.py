@@ -14,10 +14,23 @@ def or_empty(text: Column | str) -> Column:
 
 
 def strip(text: Column | str) -> Column:
-    """Trim spaces, tabs and line breaks from both ends."""
+    """Trim spaces, tabs and line breaks from both ends.
+
+    Trimming the right end makes Spark index every character, so keep this for short texts.
+    """
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_blank(text: Column | str) -> Column:
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+
+
+def is_in_brackets(text: Column | str) -> Column:
+    """Whether a text starts with ``[`` and ends with ``]``, apart from white space."""
+    opens = F.ltrim(text, F.lit(WHITE_SPACE)).startswith("[")
+    return opens & F.rlike(text, F.lit(rf"\][{WHITE_SPACE}]*\z"))
+
+
 def issue_text(title: Column | str = "title", body: Column | str = "body") -> Column:
     """Title, one space, body. The space stays even if either is null or empty."""
     return F.concat(or_empty(title), F.lit(" "), or_empty(body))

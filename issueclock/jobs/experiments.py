@@ -87,7 +87,7 @@ def tune_regularization(
     registry: ModelRegistry,
     strengths: Sequence[Decimal] = STRENGTHS,
 ) -> DataFrame:
-    """The log loss after the cutoff for each strength ``c``. The best model is saved, unpromoted."""
+    """The log loss after the cutoff for each strength ``c``. Saves the best model, unpromoted."""
     spark = stored.sparkSession
     past, future = split.split_at(features.labelled_documents(stored), cutoff)
     with prepared_examples(past, features.fit_space(past), "duration_class") as examples:

@@ -1,4 +1,4 @@
-"""Loading and repairing the issues table. A rewrite leaves the old table or the new, never a mix."""
+"""Loading and repairing the issues table. A rewrite leaves the old or the new, never a mix."""
 
 from functools import partial
 
@@ -22,7 +22,7 @@ def append_messages(
 def upsert_messages(messages: DataFrame, issues: Table, quarantine: Table) -> DataFrame:
     """Merge the issues of messages into the table by id, and return it with each row's ``origin``.
 
-    Rows and issues without an id cannot be merged. Each is quarantined once, before the table changes.
+    Rows and issues without an id cannot be merged. Each is first quarantined, once.
     """
     stored = issues.read(missing_ok=True)
     collected = store.collected_issues(messages)

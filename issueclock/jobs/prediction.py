@@ -1,11 +1,10 @@
 """Applying saved models."""
 
-from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from issueclock.ml import features
-from issueclock.ml.inspection import evaluate
+from issueclock.ml import features, inspection
 from issueclock.operators import catalog, scoring
 from issueclock.sources.registry import ModelRegistry
 from issueclock.sources.tables import Table, no_rows
@@ -28,14 +27,25 @@ def score_backlog(
     )
 
 
-def compare_versions(
-    stored: DataFrame, registry: ModelRegistry, versions: Collection[int] | None = None
-) -> DataFrame:
-    """Accuracy and log loss of saved versions on the labelled issues, from one pass over them."""
-    models = registry.load(versions)
-    if not models:
-        schema = "model_version bigint, row_count bigint, accuracy double, log_loss double"
-        return no_rows(stored.sparkSession, schema)
-    return evaluate(features.labelled_documents(stored), models).selectExpr(
-        "BIGINT(model) AS model_version", "row_count", "accuracy", "log_loss"
+def compare_versions(stored: DataFrame, registry: ModelRegistry) -> DataFrame:
+    """Accuracy and log loss of every saved version on the labelled issues.
+
+    All versions that can be loaded together, about two hundred, share one pass over the issues.
+    """
+    documents = features.labelled_documents(stored)
+    nothing = no_rows(
+        stored.sparkSession, "model bigint, row_count bigint, accuracy double, log_loss double"
     )
+    parts = [inspection.evaluate(documents, models) for models in registry.load_in_groups()]
+    return reduce(DataFrame.unionByName, parts, nothing).withColumnRenamed("model", "model_version")
+
+
+def promotion_impact(requests: DataFrame, registry: ModelRegistry) -> DataFrame:
+    """For every saved version, the valid requests per class they get now and would get from it."""
+    current = registry.production().model
+    documents = features.to_documents(scoring.scorable(requests))
+    parts = [
+        inspection.changed_answers(documents, current, candidates)
+        for candidates in registry.load_in_groups()
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -1,4 +1,4 @@
-"""Jobs chained end to end. Each stage records its progress, so a rerun resumes where one stopped."""
+"""Jobs chained end to end. Each stage records its progress, so a stopped run can be resumed."""
 
 from pyspark.sql import DataFrame
 

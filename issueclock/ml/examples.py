@@ -22,10 +22,10 @@ FAINT_LENGTH = 0.3
 class Rotation:
     """A change of axes that turns each faint feature column 45 degrees towards an ordinary one.
 
-    Spark's solvers rescale all columns to unit variance. For a term seen only in one very long text,
-    that inflates the penalty thousands of times, and a fit takes hundreds of steps instead of
-    dozens. Rotating changes neither scores nor penalty, so the optimum stays exactly the same. Large
-    tables have no faint columns and are not rotated.
+    Spark's solvers rescale all columns to unit variance. For a term seen only in one very long
+    text, that inflates the penalty thousands of times, and a fit takes hundreds of steps instead
+    of dozens. Rotating changes neither scores nor penalty, so the optimum stays exactly the same.
+    Large tables have no faint columns and are not rotated.
     """
 
     def __init__(self, lengths: np.ndarray):

@@ -117,7 +117,7 @@ def language_slot(languages: tuple[str, ...] = LANGUAGES) -> Column:
 
 
 def vocabulary(documents: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
-    """The most frequent terms with their counts and smoothed ``idf``, indexed in code point order."""
+    """The most frequent terms with counts and smoothed ``idf``, indexed in code point order."""
     return (
         _count_terms(documents)
         .orderBy(*_by_frequency())

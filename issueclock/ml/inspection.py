@@ -52,16 +52,14 @@ def evaluate(documents: DataFrame, models: Mapping[int | str, DurationClassifier
 
 
 def changed_answers(
-    documents: DataFrame, models: Mapping[int, DurationClassifier], current: int
+    documents: DataFrame, current: DurationClassifier, candidates: Mapping[int, DurationClassifier]
 ) -> DataFrame:
-    """For each ``model_version``, the documents per pair of the current model's class and its own."""
-    classes = {version: model.prediction()["predicted_class"] for version, model in models.items()}
-    versions = F.lit(list(classes)).cast("array<bigint>")
-    answers = F.explode(F.map_from_arrays(versions, F.array(*classes.values())))
+    """For each candidate version, the documents per pair of current and new class."""
+    now, *new = [model.prediction()["predicted_class"] for model in (current, *candidates.values())]
+    versions = F.lit(list(candidates)).cast("array<bigint>")
+    answers = F.explode(F.map_from_arrays(versions, F.array(*new)))
     return (
-        documents.select(
-            classes[current].alias("current_class"), answers.alias("model_version", "new_class")
-        )
+        documents.select(now.alias("current_class"), answers.alias("model_version", "new_class"))
         .groupBy("model_version", "current_class", "new_class")
         .agg(F.expr("count(*) AS requests"))
     )
@@ -90,7 +88,8 @@ def reasons(
         return batch.per_row(cells)
 
     cell = "against double, kind string, feature string, predicted_class int"
-    strongest = F.slice(F.sort_array(model.space.column(convert, f"array<struct<{cell}>>")), 1, limit)
+    candidates = model.space.column(convert, f"array<struct<{cell}>>")
+    strongest = F.slice(F.sort_array(candidates), 1, limit)
     return (
         documents.select(key, F.posexplode(strongest).alias("index", "reason"))
         .where("reason.against < 0")

@@ -13,7 +13,7 @@ from issueclock.operators.messages import with_dates
 def lifetimes(items: DataFrame) -> DataFrame:
     """Each true issue once, with its dates; ``closed_at`` is null while it is open.
 
-    Issues without a creation date, and closed ones without a closing date from then on, are left out.
+    Issues with a missing date, or closed before they were opened, are left out.
     """
     is_open = "state = 'open' AND created_at IS NOT NULL"
     return (

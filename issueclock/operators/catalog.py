@@ -131,7 +131,7 @@ def nest_in_pages(
 def resolution_by_repository(repositories: DataFrame, issues: DataFrame) -> DataFrame:
     """Issue count and resolution-time figures of every repository, also those without issues.
 
-    Issues are first counted per duration, which leaves a repository one row per calendar day at most.
+    Issues are first counted per duration, so the calendar bounds the rows left of any repository.
     """
     days = resolution_days(calendar_date("created_at"), calendar_date("closed_at"))
     counts = (

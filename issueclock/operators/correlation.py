@@ -10,7 +10,7 @@ _OWN_LANGUAGE = "named_struct('scope', 'language', 'language', language)"
 
 
 def stars_duration_correlation(issues: DataFrame) -> DataFrame:
-    """Both coefficients for ``scope`` 'all' and for each 'language'; null if a variable is constant.
+    """Both coefficients for ``scope`` 'all' and each 'language'; null if a variable is constant.
 
     Issues are reduced to counts per pair of values in one scan. Ranks are worked out on the counts
     per single value and joined back, so no issue is ever sorted.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from issueclock.functions.paths import folder_number, is_landed_json
 from issueclock.functions.strict_json import parse_strict
-from issueclock.functions.text import strip
+from issueclock.functions.text import is_blank, is_in_brackets
 from issueclock.operators.costly import spread, with_column_once
 from issueclock.operators.messages import MESSAGE_TYPE, issue_rows
 
@@ -27,9 +27,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     message. A single malformed record rejects its whole file. Each file is judged within its own
     row, so this needs no shuffle and no state, and works the same on a stream.
     """
-    trimmed = strip("content")
-    is_array = trimmed.startswith("[") & trimmed.endswith("]")
-    framed = spread(files).withColumn("framing", F.when(is_array, "array").otherwise("lines"))
+    framing = F.when(is_in_brackets("content"), "array").otherwise("lines")
+    framed = spread(files).withColumn("framing", framing)
     records = F.when(F.col("framing") == "array", _array_records()).otherwise(_line_records())
     return (
         with_column_once(framed, "records", records)
@@ -61,7 +60,7 @@ def _array_records() -> Column:
 
 def _line_records() -> Column:
     def parse(line: Column, index: Column) -> Column:
-        return F.when(strip(line) != "", _record(index + 1, parse_strict(line, MESSAGE_TYPE)))
+        return F.when(~is_blank(line), _record(index + 1, parse_strict(line, MESSAGE_TYPE)))
 
     return F.array_compact(F.transform(F.split("content", "\n"), parse))
 

@@ -1,7 +1,6 @@
 """Repository messages: to and from JSON, and on to rows of the issues table. Nothing shuffles."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from issueclock import schemas
 from issueclock.functions.dates import calendar_date
@@ -47,19 +46,18 @@ def with_duration(issues: DataFrame) -> DataFrame:
     return issues.withColumn("duration", resolution_days())
 
 
+def with_timing(issues: DataFrame) -> DataFrame:
+    """Turn the time strings into dates, and add the ``duration`` and its ``duration_class``."""
+    return with_duration(with_dates(issues)).withColumn("duration_class", duration_class())
+
+
 def with_defaults(issues: DataFrame) -> DataFrame:
-    return issues.fillna(DEFAULTS)
+    return issues.fillna({name: DEFAULTS[name] for name in issues.columns if name in DEFAULTS})
 
 
 def shape_issues(issues: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns of flat, raw issues, followed by the ten of the issues table."""
-    return (
-        issues.transform(with_defaults)
-        .transform(with_dates)
-        .transform(with_duration)
-        .withColumn("duration_class", duration_class())
-        .select(*keep, *schemas.ISSUE_COLUMNS)
-    )
+    return with_timing(with_defaults(issues)).select(*keep, *schemas.ISSUE_COLUMNS)
 
 
 def issue_rows(messages: DataFrame, *keep: str) -> DataFrame:

@@ -57,7 +57,7 @@ def with_quantile_buckets(rows: DataFrame, column: str, like: DataFrame) -> Data
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: str, weights: Sequence[str]
 ) -> DataFrame:
-    """For each weight ``w``, add ``w_before`` (its sum over earlier rows) and ``w_total`` per group.
+    """Add each weight ``w``'s sum over a group's earlier rows, ``w_before``, and its ``w_total``.
 
     ``order`` must be unique within a group. Rows that were bucketed on it are summed within each
     bucket and then shifted by the totals of earlier buckets, so no task sees a whole group. Leave
@@ -109,11 +109,12 @@ def salted_join(
 ) -> DataFrame:
     """Join rows to their one lookup row, spreading each hot key's rows over many tasks.
 
-    Rows are salted by a hash of ``spread_by`` and the lookup row is repeated for every salt. ``hot``
-    is a condition on the join keys; without it all keys are salted, which suits short lookups.
+    Rows are salted by a hash of ``spread_by``, and the lookup row is repeated for every salt.
+    ``hot`` is a condition on the keys; without it all are salted, which suits short lookups.
     """
     salts = F.lit(_splits(rows)) if hot is None else F.when(hot, _splits(rows)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    # A salt that cannot be null keeps the optimizer from recomputing it in a filter on the scan.
+    salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.hash(spread_by), salts), F.lit(0)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 

@@ -117,7 +117,7 @@ def sample_scatter_points(
 ) -> DataFrame:
     """A uniform sample of ``size`` points per language, each weighted by the rows it stands for.
 
-    The rows with the lowest hash of ``row_id`` are drawn, so partitioning and retries change nothing.
+    The rows with the lowest hash of ``row_id`` are drawn, whatever the partitioning.
     """
     eligible = issues.where("stars IS NOT NULL AND duration IS NOT NULL").select(
         "row_id", "language", "stars", "duration", F.xxhash64(F.lit(seed), "row_id").alias("draw")
@@ -135,7 +135,7 @@ def sample_scatter_points(
 
 def class_shares(issues: DataFrame, by: str) -> DataFrame:
     """The fraction of each group's issues in every class, and in none."""
-    shares = [f"count_if(duration_class = {label}) / count(*) AS share_{label}" for label in CLASSES]
+    shares = [f"count_if(duration_class = {k}) / count(*) AS share_{k}" for k in CLASSES]
     return issues.groupBy(by).agg(
         F.expr("count(*) AS issue_count"),
         *map(F.expr, shares),

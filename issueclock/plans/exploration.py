@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from issueclock.functions import durations
 from issueclock.jobs import exploration
 from issueclock.operators import backlog, correlation, messages, quantiles, sketches, statistics
+from issueclock.plans.inputs import timed_issues
 from issueclock.sources.dataset import Workspace, load
 
 
@@ -108,8 +109,7 @@ def approx_distinct_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_shares_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """From nested messages to the share of each language's issues in each duration class."""
-    issues = messages.issue_rows(load(spark, data_dir, "repo_messages"))
-    return statistics.class_shares(issues, "language")
+    return statistics.class_shares(timed_issues(spark, data_dir), "language")
 
 
 def resolution_survival(spark: SparkSession, data_dir: str) -> DataFrame:

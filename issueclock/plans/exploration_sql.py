@@ -114,7 +114,7 @@ UNION ALL
 {_outliers("duration_by_class", "duration_class", "duration")}"""
 
 _SHARES = ", ".join(
-    f"count(*) FILTER (duration_class = {label}) / count(*) AS share_{label}" for label in range(1, 6)
+    f"count(*) FILTER (duration_class = {k}) / count(*) AS share_{k}" for k in range(1, 6)
 )
 
 CLASS_SHARES_BY_LANGUAGE = f"""
@@ -143,16 +143,18 @@ _LIFETIMES = f"""
 SELECT DISTINCT item.id, language, {date_of("item.created_at")} AS opened_on,
        CASE WHEN state = 'closed' THEN {date_of("closed_at")} END AS closed_on
 FROM api_issues AS item LEFT JOIN repositories ON repositories.id = repo_id
-WHERE pull_request IS NULL AND opened_on IS NOT NULL AND (state = 'open' OR closed_on >= opened_on)"""
+WHERE pull_request IS NULL AND opened_on IS NOT NULL
+  AND (state = 'open' OR closed_on >= opened_on)"""
 
 RESOLUTION_SURVIVAL = f"""
 WITH watched AS (
     SELECT language, closed_on,
-           (coalesce(closed_on, max(greatest(opened_on, closed_on)) OVER ()) - opened_on)::INT AS days
-    FROM ({_LIFETIMES})),
+           (coalesce(closed_on, last_day) - opened_on)::INT AS days
+    FROM (SELECT *, max(greatest(opened_on, closed_on)) OVER () AS last_day FROM ({_LIFETIMES}))),
 steps AS (
     SELECT language, days, at_risk, count(closed_on) AS closed
-    FROM (SELECT *, count(*) OVER (PARTITION BY language ORDER BY days DESC) AS at_risk FROM watched)
+    FROM (SELECT *, count(*) OVER (PARTITION BY language ORDER BY days DESC) AS at_risk
+          FROM watched)
     GROUP BY language, days, at_risk HAVING closed > 0)
 SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY language ORDER BY days) AS share_open
 FROM steps"""
@@ -166,5 +168,6 @@ months AS (SELECT DISTINCT language, unnest([opened_in, closed_in]) AS month FRO
 SELECT months.language, month, count(*) FILTER (opened_in = month) AS opened,
        count(*) FILTER (closed_in = month) AS closed,
        count(*) FILTER (closed_in IS NULL OR closed_in > month) AS open_at_end
-FROM months JOIN issues ON issues.language IS NOT DISTINCT FROM months.language AND opened_in <= month
+FROM months
+JOIN issues ON issues.language IS NOT DISTINCT FROM months.language AND opened_in <= month
 GROUP BY months.language, month"""

@@ -1,8 +1,10 @@
-"""The landing zone, ledger and registry of a data folder."""
+"""Inputs of a data folder that queries of several areas share."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from issueclock import schemas
 from issueclock.functions.paths import DEFAULT_TOPIC, landing_prefix
+from issueclock.operators import messages
 from issueclock.sources.dataset import Workspace, input_table, load
 from issueclock.sources.landing import LandingTable
 from issueclock.sources.ledger import Ledger
@@ -20,6 +22,13 @@ def saved_models(spark: SparkSession, data_dir: str) -> ModelRegistry:
     return ModelRegistry(input_table(spark, data_dir, "saved_models"))
 
 
+def timed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages' nested issues with dates, duration and class. Their texts are not read."""
+    times = input_table(spark, data_dir, "repo_messages", schemas.REPO_MESSAGE_TIMES).read()
+    flat = messages.flatten_issues(times, "message_id")
+    return messages.with_timing(messages.with_defaults(flat))
+
+
 def copy_ledger(work: Workspace, data_dir: str, format: str = "parquet") -> Ledger:
     ledger = Ledger(work.spark, work.path("ledger"), format)
     ledger.append(load(work.spark, data_dir, "file_ledger"))

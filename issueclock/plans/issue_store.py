@@ -6,6 +6,7 @@ from issueclock import schemas
 from issueclock.jobs import maintenance
 from issueclock.jobs.ingest import PREVIEW_ROWS
 from issueclock.operators import messages
+from issueclock.plans.inputs import timed_issues
 from issueclock.sources.dataset import Workspace, load
 
 _PLACE = ("message_id", "issue_no")
@@ -24,18 +25,17 @@ def fill_null_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_issue_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which each nested issue was opened and closed; null where they are junk."""
-    dated = messages.with_dates(flatten_issues(spark, data_dir))
-    return dated.select(*_PLACE, "created_at", "closed_at")
+    return timed_issues(spark, data_dir).select(*_PLACE, "created_at", "closed_at")
 
 
 def resolution_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar days that each nested issue stayed open."""
-    return messages.with_duration(parse_issue_dates(spark, data_dir))
+    return timed_issues(spark, data_dir).select(*_PLACE, "created_at", "closed_at", "duration")
 
 
 def duration_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nested issue's duration and its class."""
-    return shape_issue_rows(spark, data_dir).select(*_PLACE, "duration", "duration_class")
+    return timed_issues(spark, data_dir).select(*_PLACE, "duration", "duration_class")
 
 
 def shape_issue_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,9 +67,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the answers to the valid requests would change if each saved version were promoted."""
-    registry = saved_models(spark, data_dir)
-    documents = _request_documents(spark, data_dir)
-    return inspection.changed_answers(documents, registry.load(), registry.production().number)
+    return prediction.promotion_impact(_requests(spark, data_dir), saved_models(spark, data_dir))
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def label_of(label: str) -> str:
 
 
 def strict_json(text: str) -> str:
-    """The text as JSON, or null. DuckDB by itself would accept trailing commas, NaN and Infinity."""
+    """The text as JSON, or null. DuckDB alone accepts trailing commas, NaN and Infinity."""
     outside_strings = rf"""regexp_replace({text}, '"(\\.|[^"\\])*"', '""', 'g')"""
     lenient = rf"regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf')"
     return f"(CASE WHEN json_valid({text}) AND NOT {lenient} THEN {text} END)::JSON"

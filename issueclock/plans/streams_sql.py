@@ -12,7 +12,8 @@ from issueclock.plans.shared_sql import (
 )
 
 _RECORDS = f"""
-SELECT partition_no, record_offset, produced_at, json_type(record) IS DISTINCT FROM 'OBJECT' AS is_bad,
+SELECT partition_no, record_offset, produced_at,
+       json_type(record) IS DISTINCT FROM 'OBJECT' AS is_bad,
        unnest(from_json(IF(json_type(record) = 'OBJECT', record, NULL), {MESSAGE_SHAPE}))
 FROM (SELECT *, {strict_json("payload")} AS record FROM topic_records)"""
 

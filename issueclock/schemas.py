@@ -28,6 +28,11 @@ API_ISSUES = f"repo_id bigint, {ISSUE}, pull_request string"
 SEARCH_PAGES = "crawl_id bigint, page int, fetched_at timestamp, payload string"
 ISSUE_PAGES = f"repo_full_name string, {SEARCH_PAGES}"
 REPO_MESSAGES = f"message_id bigint, collected_at timestamp, {MESSAGE}"
+# Spark does not prune the fields of an exploded list, so queries on times alone declare just these.
+REPO_MESSAGE_TIMES = (
+    "message_id bigint, language string, stars bigint, "
+    "closed_issues array<struct<created_at string, closed_at string>>"
+)
 TOPIC_RECORDS = "partition_no int, record_offset bigint, produced_at timestamp, payload string"
 LANDING_FILES = "path string, modified_at timestamp, content string"
 FILE_LEDGER = "path string"

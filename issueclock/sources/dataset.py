@@ -8,9 +8,9 @@ from issueclock.sources.filesystem import unique_name
 from issueclock.sources.tables import Table
 
 
-def input_table(spark: SparkSession, data_dir: str, name: str) -> Table:
-    """The table ``NAME.parquet`` of a data folder, with its declared schema."""
-    return Table(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name])
+def input_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> Table:
+    """The table ``NAME.parquet`` of a data folder, with its declared schema or a part of that."""
+    return Table(spark, f"{data_dir}/{name}.parquet", schema or schemas.TABLES[name])
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

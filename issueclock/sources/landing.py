@@ -18,7 +18,7 @@ from issueclock.functions.paths import (
     is_landed_json,
     landing_prefix,
 )
-from issueclock.functions.text import strip
+from issueclock.functions.text import is_blank
 from issueclock.session import run_concurrently
 from issueclock.sources.filesystem import Location
 from issueclock.sources.tables import Table, file_stream_options, no_rows
@@ -78,7 +78,7 @@ class LandingFolder:
         incoming = self.root / "_incoming" / batch
         if not incoming.exists():
             lines = (
-                records.where(strip("payload") != "")
+                records.where(~is_blank("payload"))
                 .withColumns(hour_folders("produced_at"))
                 .select(*HOUR_FOLDERS, F.regexp_replace("payload", r"[\r\n]", " "))
                 .hint("rebalance", *HOUR_FOLDERS)

@@ -3,7 +3,7 @@
 A version holds its vocabulary and idf beside its weights, so the three can never drift apart.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import pyarrow.compute as pc
@@ -50,10 +50,22 @@ class ModelRegistry:
             raise NoProductionModel(f"No model is in {PRODUCTION} at {self.table.location}")
         return ModelVersion(*loaded.popitem())
 
-    def load(self, versions: Collection[int] | None = None) -> dict[int, DurationClassifier]:
-        """The given versions, or all, whatever their stage."""
+    def load(self, versions: Collection[int]) -> dict[int, DurationClassifier]:
+        """The given versions, whatever their stage."""
         return self._load(self.rows(versions))
 
+    def load_in_groups(self) -> Iterator[dict[int, DurationClassifier]]:
+        """All versions, in groups that each stay within the size that may be loaded at once."""
+        group, group_rows = [], 0
+        for version, rows in sorted(self.rows().groupBy("model_version").count().collect()):
+            if group and group_rows + rows > self.max_loaded_rows:
+                yield self.load(group)
+                group, group_rows = [], 0
+            group.append(version)
+            group_rows += rows
+        if group:
+            yield self.load(group)
+
     def register(self, model: DurationClassifier, stage: str = PRODUCTION) -> ModelVersion:
         """Add a model as the next version, and return it as reloaded.
 

@@ -58,7 +58,7 @@ class StreamRunner:
     ) -> None:
         """Replace a small summary table after every batch.
 
-        The new table is the whole aggregate or, with ``revise``, what that makes of its changed rows.
+        It becomes the whole aggregate, or else what ``revise`` makes of the rows that changed.
         """
 
         def write(rows: DataFrame, batch: str) -> None:

@@ -12,6 +12,7 @@ from issueclock.sources.filesystem import Location
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),

@@ -1,4 +1,4 @@
-"""A data folder of awkward rows. All of it, the corrupted JSON included, is made up for the tests."""
+"""Tables of awkward rows. All of it, the corrupted JSON included, is made up for the tests."""
 
 import json
 from datetime import date, timedelta
@@ -82,8 +82,8 @@ def _api_issues():
 
 
 def _search_pages():
-    def found(*numbers, **fields):
-        items = [{"id": n, "full_name": f"o/r{n}", "stargazers_count": n, **fields} for n in numbers]
+    def found(*ids, **fields):
+        items = [{"id": n, "full_name": f"o/r{n}", "stargazers_count": n, **fields} for n in ids]
         return json.dumps({"items": items})
 
     crawls = [
@@ -142,7 +142,8 @@ def _repo_messages():
 
 def _topic_records():
     good = [GOOD, GOOD, "{}", '{"id": 2, "closed_issues": null}', f" \r\n{GOOD}\n"]
-    good.append(json.dumps(message(*map(_odd_issue, range(50)), id=3), indent=1, ensure_ascii=False))
+    varied = message(*map(_odd_issue, range(50)), id=3)
+    good.append(json.dumps(varied, indent=1, ensure_ascii=False))
     payloads = [*good, None, "", " \t\r\n", *MALFORMED, *NOT_OBJECTS, *good]
     times = [NOON, NOON + timedelta(minutes=59), NOON - timedelta(days=40, hours=12, seconds=1)]
     return [(n % 2, n // 2, _pick(times, n), payload) for n, payload in enumerate(payloads)]

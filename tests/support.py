@@ -153,7 +153,7 @@ def _column_types(fields):
 
 
 def _sort_key(row):
-    cells = [cell.timestamp() // 1e-6 if isinstance(cell, datetime) else cell for cell in row.values()]
+    cells = [cell.astimezone(UTC) if isinstance(cell, datetime) else cell for cell in row.values()]
     exact = [repr(cell) for cell in cells if not isinstance(cell, float)]
     return exact, [cell for cell in cells if isinstance(cell, float)]
 

@@ -82,7 +82,8 @@ def test_experiments(run, read):
 @pytest.mark.parametrize(
     "line",
     [
-        "stream-files --landing @landing_files.parquet --landing-is-table --issues @out --quarantine @no",
+        "stream-files --landing @landing_files.parquet --landing-is-table"
+        " --issues @out --quarantine @no",
         "stream-topic --topic @topic_records.parquet --issues @out --quarantine @no",
         "stream-intake --topic @topic_records.parquet --target @out",
         "stream-counts --issues @stored_issues.parquet --target @out",

@@ -69,7 +69,8 @@ def test_lists_stop_at_their_first_gap_whatever_the_block_size(spark, listings,
         stop, status = next(gap for gap in enumerate([*kinds, "missing"], 1) if gap[1] != "items")
         if pages:
             landed[f"{number:02}"] = pages
-            expected.append((f"{number:02}", stop, status, 2 * stop - 2, sum(p > stop for p in pages)))
+            ignored = sum(page > stop for page in pages)
+            expected.append((f"{number:02}", stop, status, 2 * (stop - 1), ignored))
 
     rows = issue_pages(spark, landed)
     status = crawl.listing_status(rows.union(rows), block_size)
@@ -107,7 +108,8 @@ def test_a_long_issue_list_can_continue_in_further_messages(spark, tmp_path):
 
 
 def test_a_busy_catalogue_repository_can_continue_in_further_messages(spark, tmp_path):
-    repositories = [(n, "r", "o/r", name, 1, "2021-01-01") for n, name in enumerate(["Go", "GO", "C"])]
+    languages = ["Go", "GO", "C"]
+    repositories = [(n, "r", "o/r", name, 1, "2021-01-01") for n, name in enumerate(languages)]
     items = [{**issue(n), "repo_id": 0 if n < 5 else 2} for n in range(7)]
     sent = collect.collect_from_catalog(
         frame(spark, schemas.REPOSITORIES, repositories),

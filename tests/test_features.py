@@ -73,7 +73,8 @@ def test_the_split_has_exactly_its_quotas(spark, sizes, test_share):
     labels = np.repeat(list(sizes), list(sizes.values())).tolist()
     rows = frame(spark, "row_id bigint, duration_class int", enumerate(labels))
     train = split.stratified_split(rows, test_share).where("split = 'train'")
-    assert Counter(values(train, "duration_class")) == Counter(split.train_quotas(sizes, test_share))
+    quotas = split.train_quotas(sizes, test_share)
+    assert Counter(values(train, "duration_class")) == Counter(quotas)
 
 
 def test_the_split_is_repeatable_unordered_and_needs_no_shuffle(spark):
@@ -102,8 +103,9 @@ def test_the_split_covers_exactly_the_labelled_rows(spark, data_root):
 
 
 def test_copies_share_a_fold_and_rows_without_id_are_spread(spark):
-    rows = spark.range(6000).selectExpr("id AS row_id", "IF(id < 3000, id % 1000, NULL) AS issue_id")
+    issue_id = "IF(id < 3000, id % 1000, NULL) AS issue_id"
+    rows = spark.range(6000).selectExpr("id AS row_id", issue_id)
     folded = rows.withColumn("fold", split.fold_number())
-    assert folded.where("issue_id IS NOT NULL").select("issue_id", "fold").distinct().count() == 1000
+    assert len(set(values(folded.where("issue_id IS NOT NULL"), "issue_id", "fold"))) == 1000
     sizes = Counter(values(folded.where("issue_id IS NULL"), "fold"))
     assert sorted(sizes) == [1, 2, 3, 4, 5] and all(520 < size < 680 for size in sizes.values())

@@ -1,5 +1,5 @@
 import json
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,7 +28,7 @@ def test_junk_and_impossible_dates_are_null(spark):
 
 
 def test_days_and_hours_are_utc_also_before_1970(spark):
-    instants = [datetime(2024, 12, 31, 23, 59, tzinfo=UTC), datetime(1969, 7, 20, 20, 17, tzinfo=UTC)]
+    instants = [datetime.fromisoformat(at) for at in ("2024-12-31T23:59Z", "1969-07-20T20:17Z")]
     for expression, expected in [
         (dates.utc_date("x"), [instant.date() for instant in instants]),
         (dates.utc_hour("x"), [23, 20]),
@@ -85,7 +85,8 @@ def _is_strict_object(candidate):
         return False
 
 
-EDITS = st.tuples(st.integers(0, 60), st.integers(0, 3), st.text('{}[]",:\\ \n0-.eNn\'', max_size=3))
+JSON_SYNTAX = st.text('{}[]",:\\ \n0-.eNn\'', max_size=3)
+EDITS = st.tuples(st.integers(0, 60), st.integers(0, 3), JSON_SYNTAX)
 
 
 @settings(max_examples=15, deadline=None, database=None)

@@ -143,9 +143,11 @@ def test_a_stopped_run_is_finished_even_by_a_run_for_another_year(site, stop_at_
 
 def crawl(spark, site, *crawl_ids):
     search = json.dumps({"items": [{"id": 1, "full_name": "a"}]})
+    searches = [(n, 1, NOON.replace(year=2023 + n), search) for n in crawl_ids]
+    listings = [("a", n, 1, NOON, json.dumps([issue(n)])) for n in crawl_ids]
     workflows.crawl_to_issues(
-        frame(spark, schemas.SEARCH_PAGES, [(n, 1, NOON.replace(2023 + n), search) for n in crawl_ids]),
-        frame(spark, schemas.ISSUE_PAGES, [("a", n, 1, NOON, json.dumps([issue(n)])) for n in crawl_ids]),
+        frame(spark, schemas.SEARCH_PAGES, searches),
+        frame(spark, schemas.ISSUE_PAGES, listings),
         str(site.root / "state"),
         site.loader,
     )

@@ -98,7 +98,8 @@ def test_a_catalogue_load_replaces_the_table_and_quarantines_orphans(spark, issu
 
 def test_the_audit_reports_missing_classes_without_failing(spark, issues, tmp_path, caplog):
     summary = exploration.audit_issues(issues.read(), str(tmp_path)).first()
-    assert (summary.issue_count, summary.missing_class_count, summary.all_classified) == (4, 2, False)
+    assert summary.issue_count == 4
+    assert (summary.missing_class_count, summary.all_classified) == (2, False)
     assert "2 issues have no duration class" in caplog.text
     percentages = Table(spark, tmp_path / "class_percentages").read()
     assert values(percentages, "duration_class", "percentage") == [(None, 50), (1, 50)]

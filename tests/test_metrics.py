@@ -19,8 +19,8 @@ def scores(spark, rows):
 def test_report_of_a_small_run(spark):
     outcomes = zip([1, 1, 2, 2, 3], [1, 2, 2, 2, 1], strict=True)
     rows = [(true, *[float(k == predicted) for k in range(1, 6)]) for true, predicted in outcomes]
-    report = {row.entry: row[2:] for row in metrics.classification_report(scores(spark, rows)).collect()}
-    assert report == {
+    report = metrics.classification_report(scores(spark, rows))
+    assert {row.entry: row[2:] for row in report.collect()} == {
         "1": (0.5, 0.5, 0.5, 2),
         "2": pytest.approx((2 / 3, 1, 0.8, 2)),
         "3": (0, 0, 0, 1),
@@ -58,16 +58,21 @@ def test_auc_equals_a_count_over_all_pairs_of_rows(spark):
 def crowded_scores():
     """A run whose scores all lie within a millionth of each other, which defeats fixed bins."""
     chance = random.Random(4)
-    return [
-        (n, "crowded", label, *[0.2 + (chance.random() + (k == label) / 3) / 1e6 for k in range(1, 6)])
-        for n, label in enumerate(chance.choices([1, 2, 3], k=30_000), 1000)
-    ]
+    labels = chance.choices([1, 2, 3], k=30_000)
+
+    def shares(label):
+        return [0.2 + (chance.random() + (k == label) / 3) / 1e6 for k in range(1, 6)]
+
+    return [(n, "crowded", label, *shares(label)) for n, label in enumerate(labels, 1000)]
 
 
 @pytest.mark.parametrize("kind", ["generated", "odd", "empty"])
 def test_approximate_auc_keeps_its_error_bound(spark, data_root, tmp_path, kind):
     rows = odd_tables()["run_scores"] + crowded_scores() if kind == "odd" else []
-    data_dir = f"{data_root}/sf0.1" if kind == "generated" else write_tables(tmp_path, run_scores=rows)
-    exact = run_sql(evaluation_sql.MULTICLASS_ROC_AUC, data_dir).drop_columns("class_pairs")
+    data_dir = write_tables(tmp_path, run_scores=rows)
+    if kind == "generated":
+        data_dir = f"{data_root}/sf0.1"
+    sql = f"SELECT * EXCLUDE class_pairs FROM ({evaluation_sql.MULTICLASS_ROC_AUC}) ORDER BY ALL"
+    exact = run_sql(sql, data_dir).to_pylist()
     estimates = dicts(evaluation.approx_roc_auc(spark, data_dir).orderBy("run_name"))
-    assert estimates == [pytest.approx(row, abs=0.0035) for row in exact.sort_by("run_name").to_pylist()]
+    assert estimates == [pytest.approx(row, abs=0.0035) for row in exact]

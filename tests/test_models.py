@@ -49,7 +49,8 @@ def data_dir(request, spark, data_root, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def labelled(data_dir):
-    return [row for row in read_rows(data_dir, "stored_issues") if row["duration_class"] in range(1, 6)]
+    rows = read_rows(data_dir, "stored_issues")
+    return [row for row in rows if row["duration_class"] in range(1, 6)]
 
 
 def split_at_cutoff(rows):
@@ -71,10 +72,11 @@ def assert_predicts_like(optimum, rows, predictions, key="row_id"):
     assert [predictions[row[key]]["predicted_class"] for row in rows] == [*shares.argmax(1) + 1]
 
 
-def weight_matrix(optimum, coefficients):
-    weights = {(r["kind"], r["feature"], r["duration_class"]): r["coefficient"] for r in coefficients}
-    assert len(coefficients) == optimum.weights.size
-    return np.array([[weights[*name, k] for k in optimum.classes] for name in optimum.design.features])
+def weight_matrix(optimum, rows):
+    weights = {(r["kind"], r["feature"], r["duration_class"]): r["coefficient"] for r in rows}
+    assert len(rows) == optimum.weights.size
+    names = optimum.design.features
+    return np.array([[weights[kind, name, k] for k in optimum.classes] for kind, name in names])
 
 
 def assert_minimises(optimum, weights):
@@ -116,7 +118,7 @@ def test_refitting_keeps_the_production_vocabulary(spark, data_dir, labelled):
     rows = {(row["kind"], row["feature"]): row for row in refitted}
     assert {name: row["idf"] for name, row in rows.items()} == idf
     newest = max(row["model_version"] for row in saved)
-    assert {(row["model_version"], row["stage"]) for row in refitted} == {(newest + 1, "Production")}
+    assert {(r["model_version"], r["stage"]) for r in refitted} == {(newest + 1, "Production")}
 
     terms = {name: value for (kind, name), value in idf.items() if kind == "term"}
     optimum = Logistic(labelled, terms, [name for kind, name in idf if kind == "language"])
@@ -163,7 +165,12 @@ def test_tuning(spark, data_dir, labelled):
 def test_feature_blocks(spark, data_dir, labelled):
     past, future = split_at_cutoff(labelled)
     idf = fit_idf(past)
-    blocks = {"none": ({}, []), "language": ({}, LANGUAGES), "terms": (idf, []), "both": (idf, LANGUAGES)}
+    blocks = {
+        "none": ({}, []),
+        "language": ({}, LANGUAGES),
+        "terms": (idf, []),
+        "both": (idf, LANGUAGES),
+    }
     results = by_key(modelling.compare_feature_blocks(spark, data_dir), "block")
     assert results.keys() == blocks.keys()
     for block, (terms, languages) in blocks.items():
@@ -220,10 +227,11 @@ def test_an_empty_table_gives_no_predictions_and_no_losses(spark, tmp_path, quer
 
 
 def test_texts_without_any_feature_give_the_class_frequencies(spark):
-    rows = [stored_row(n, language="Zig", duration_class=label) for n, label in enumerate([2, 5, 5, 5])]
+    rows = [stored_row(n, language="Zig", duration_class=k) for n, k in enumerate([2, 5, 5, 5])]
     documents = features.to_documents(frame(spark, schemas.STORED_ISSUES, rows))
     predicted = training.train_classifier(documents).model.predict(documents).first()
-    assert [predicted[f"p{k}"] for k in range(1, 6)] == pytest.approx([0, 0.25, 0, 0, 0.75], abs=1e-4)
+    shares = [predicted[f"p{k}"] for k in range(1, 6)]
+    assert shares == pytest.approx([0, 0.25, 0, 0, 0.75], abs=1e-4)
 
 
 def test_rotating_faint_columns_keeps_the_optimum_and_saves_steps(spark, data_root):
@@ -276,7 +284,8 @@ def test_experiments_keep_their_reports_and_models(spark, tmp_path, registry):
     assert values(report("folds"), "fold") == [1, 2]
 
     labels = values(experiments.backtest(stored, CUTOFF, str(tmp_path)), "duration_class")
-    assert report("accuracy").first().majority_accuracy == pytest.approx(labels.count(1) / len(labels))
+    guessed = report("accuracy").first().majority_accuracy
+    assert guessed == pytest.approx(labels.count(1) / len(labels))
 
     estimates = experiments.regress_days(stored, CUTOFF, str(tmp_path))
     errors = np.diff(values(estimates, "log_days", "predicted_log_days"))

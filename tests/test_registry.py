@@ -1,7 +1,7 @@
 import pytest
 
 from issueclock import schemas
-from issueclock.jobs.prediction import answer_requests
+from issueclock.jobs.prediction import answer_requests, compare_versions
 from issueclock.operators import scoring
 from issueclock.sources.registry import ModelRegistry, NoProductionModel
 from issueclock.sources.tables import Table
@@ -58,6 +58,17 @@ def test_the_size_of_a_model_is_checked_before_it_is_used(registry):
         ModelRegistry(registry.table, max_loaded_rows=5).production()
 
 
+def test_versions_that_cannot_be_loaded_together_are_compared_in_groups(spark, registry):
+    stored = frame(spark, schemas.STORED_ISSUES, odd_tables()["stored_issues"])
+    narrow = ModelRegistry(registry.table, max_loaded_rows=14)
+    assert [list(group) for group in narrow.load_in_groups()] == [[1], [2, 3]]
+    grouped, together = (
+        values(compare_versions(stored, each), "model_version", "accuracy", "log_loss")
+        for each in (narrow, registry)
+    )
+    assert grouped == together
+
+
 def test_invalid_requests_are_flagged_and_blank_ones_scored(spark, registry):
     texts = [(None, "b"), ("t", ""), (" ", " ")]
     rows = [(n, NOON, title, body, "Zig") for n, (title, body) in enumerate(texts)]

@@ -60,7 +60,8 @@ def test_quantile_buckets_split_the_hot_key(rows):
 
 def test_top_k_equals_a_plain_window(rows):
     top = skew.top_k_per_group(rows, ["key"], [F.desc("value")], 5, "place")
-    plain = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value DESC) AS place")
+    place = "row_number() OVER (PARTITION BY key ORDER BY value DESC) AS place"
+    plain = rows.selectExpr("*", place)
     assert values(top, "id", "place") == values(plain.where("place <= 5"), "id", "place")
     assert "Partial" in plan_of(top), "rows are not pruned before the shuffle"
 

@@ -37,12 +37,13 @@ def column(spark, field, cells):
 
 def test_the_last_bin_holds_the_maximum_and_empty_bins_stay(spark):
     durations = column(spark, "duration int", [0, 4, 5, 99, 100, None])
-    counts = [count for _, count in values(statistics.duration_histogram(durations), "bin", "issue_count")]
-    assert counts == [2, 1, *[0] * 17, 2]
+    counts = values(statistics.duration_histogram(durations), "bin", "issue_count")
+    assert counts == list(enumerate([2, 1, *[0] * 17, 2]))
 
 
 def test_equal_durations_fall_in_the_middle_of_a_one_day_range(spark):
-    bins = dicts(statistics.duration_histogram(column(spark, "duration int", [3] * 3)).orderBy("bin"))
+    durations = column(spark, "duration int", [3, 3, 3])
+    bins = dicts(statistics.duration_histogram(durations).orderBy("bin"))
     assert (bins[0]["lower_edge"], bins[19]["upper_edge"], bins[10]["issue_count"]) == (2.5, 3.5, 3)
 
 
@@ -92,7 +93,8 @@ def test_approximate_quartiles_stand_near_their_true_positions(spark, data_dir,
     for box in boxes:
         ordered = sorted(groups[box["plot"], box["group_name"]])
         n = len(ordered)
-        assert (box["issue_count"], box["min_value"], box["max_value"]) == (n, ordered[0], ordered[-1])
+        assert box["issue_count"] == n
+        assert (box["min_value"], box["max_value"]) == (ordered[0], ordered[-1])
         for share, name in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]:
             first, last = bisect_left(ordered, box[name]) + 1, bisect_right(ordered, box[name])
             assert first <= last
@@ -166,6 +168,7 @@ def test_the_scatter_sample_represents_every_language(spark, data_dir, stored):
 
 
 def test_the_scatter_sample_ignores_partitioning(spark):
-    issues = spark.range(500).selectExpr("id AS row_id", "'' AS language", "1 AS stars", "1 AS duration")
+    rows = [(row_id, "Go", 1, 1) for row_id in range(500)]
+    issues = frame(spark, "row_id bigint, language string, stars bigint, duration int", rows)
     samples = [statistics.sample_scatter_points(issues.repartition(n), 10) for n in (1, 7)]
     assert values(samples[0], "row_id") == values(samples[1], "row_id")

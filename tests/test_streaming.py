@@ -17,7 +17,7 @@ from issueclock.sources.registry import ModelRegistry
 from issueclock.sources.tables import Table
 from issueclock.streaming import intake, issues, serving
 from issueclock.streaming.runner import StreamRunner
-from tests.odd_tables import odd_tables
+from tests.odd_tables import MALFORMED, NOT_OBJECTS, odd_tables
 from tests.support import (
     HOUR_FOLDER,
     NOON,
@@ -120,11 +120,14 @@ def test_a_very_late_file_in_a_folder_is_picked_up(spark, tmp_path, runner):
 
 
 def test_topic_to_issues(spark, tmp_path, data_dir, runner, feed):
-    target, quarantine = Table(spark, tmp_path / "issues"), Table(spark, tmp_path / "bad")
-    feed("topic_records", lambda t: intake.load_records(t.read_stream(), target, quarantine, runner))
+    target, bad = Table(spark, tmp_path / "issues"), Table(spark, tmp_path / "bad")
+    feed("topic_records", lambda t: intake.load_records(t.read_stream(), target, bad, runner))
     assert_matches_sql(target.read(), streams_sql.STREAM_TOPIC_TO_ISSUES, data_dir)
-    bad = [(part, offset, payload) for part, offset, _, payload in odd_tables()["topic_records"]]
-    assert values(quarantine.read(), *intake.RECORD_KEY, "payload") == sorted(bad[6:-6])
+    assert values(bad.read(), *intake.RECORD_KEY, "payload") == sorted(
+        (partition, offset, payload)
+        for partition, offset, _, payload in odd_tables()["topic_records"]
+        if payload in MALFORMED + NOT_OBJECTS or not (payload or "").strip()
+    )
 
 
 def test_hourly_intake(spark, tmp_path, data_dir, runner, feed):
@@ -135,7 +138,7 @@ def test_hourly_intake(spark, tmp_path, data_dir, runner, feed):
 
 def test_class_counts(spark, tmp_path, data_dir, runner, feed):
     summary = Table(spark, tmp_path / "summary")
-    feed("stored_issues", lambda table: issues.monitor_classes(table.read_stream(), summary, runner))
+    feed("stored_issues", lambda t: issues.monitor_classes(t.read_stream(), summary, runner))
     assert_matches_sql(summary.read(), streams_sql.STREAM_CLASS_COUNTS, data_dir)
 
 
@@ -165,8 +168,9 @@ def test_serving_follows_a_promotion(spark, data_dir, runner):
     work = Workspace(spark, "serving")
     registry = ModelRegistry(work.copy(data_dir, "saved_models"))
     requests, scored = work.table("requests", schemas.SCORING_REQUESTS), work.table("scored")
+    rejects = work.table("rejects")
     for number in (1, 2):
         requests.append(frame(spark, requests.schema, [(number, NOON, "bug", "fix", "Go")]))
-        serving.serve_predictions(requests.read_stream(), registry, scored, work.table("no"), runner)
+        serving.serve_predictions(requests.read_stream(), registry, scored, rejects, runner)
         registry.set_stage(3, "Production")
     assert values(scored.read(), "request_id", "model_version") == [(1, 2), (2, 3)]

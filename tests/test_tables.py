@@ -89,7 +89,8 @@ def test_a_rewritten_table_is_not_streamed(spark, table):
 def test_issues_survive_each_file_format(spark, tmp_path, messages, format):
     table = issues_table(spark, tmp_path / "issues", format)
     maintenance.append_messages(messages, table)
-    assert values(table.read(), "issue_id", "body", "duration") == [(1, 'é "x"\n', 0), (2, "body 2", 4)]
+    stored = values(table.read(), "issue_id", "body", "duration")
+    assert stored == [(1, 'é "x"\n', 0), (2, "body 2", 4)]
 
 
 def test_a_connector_gets_the_callers_format_and_options(spark, tmp_path, messages):
