@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from issueclock import schemas
 
+CONCURRENT_QUERIES = 5
+
 NOON = datetime(2025, 2, 3, 12, tzinfo=UTC)
 HOUR_FOLDER = "topics/git_data/year=2025/month=02/day=03/hour=12"
 

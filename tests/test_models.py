@@ -2,6 +2,7 @@
 
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import numpy as np
@@ -13,13 +14,23 @@ from issueclock.jobs.training import train_and_promote
 from issueclock.ml import features, training
 from issueclock.ml.examples import prepared_examples
 from issueclock.plans import featurization, ingestion_sql, modelling
+from issueclock.plans.index import named_queries
 from issueclock.plans.modelling import CUTOFF
 from issueclock.sources.dataset import load
 from issueclock.sources.registry import ModelRegistry, NoProductionModel
 from issueclock.sources.tables import Table
 from tests.brute_force import LANGUAGES, Logistic, fit_idf, ridge_predictions
 from tests.odd_tables import odd_tables
-from tests.support import dicts, frame, read_rows, run_sql, stored_row, values, write_tables
+from tests.support import (
+    CONCURRENT_QUERIES,
+    dicts,
+    frame,
+    read_rows,
+    run_sql,
+    stored_row,
+    values,
+    write_tables,
+)
 
 
 def awkward_issues():
@@ -53,6 +64,15 @@ def labelled(data_dir):
     return [row for row in rows if row["duration_class"] in range(1, 6)]
 
 
+@pytest.fixture(scope="module")
+def run(spark, data_dir):
+    """Gives a modelling query's result. All start side by side, as each leaves most cores idle."""
+    queries = [each for each in named_queries().values() if each.__module__ == modelling.__name__]
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        results = {query: pool.submit(query, spark, data_dir) for query in queries}
+        yield lambda query: results[query].result()
+
+
 def split_at_cutoff(rows):
     dated = [row for row in rows if row["created_at"]]
     past = [r for r in dated if r["closed_at"] and max(r["created_at"], r["closed_at"]) < CUTOFF]
@@ -83,38 +103,38 @@ def assert_minimises(optimum, weights):
     assert optimum.objective(weights) == pytest.approx(optimum.objective(optimum.weights), rel=1e-5)
 
 
-def test_the_training_job(spark, data_dir, labelled):
-    predictions = by_key(modelling.train_duration_classifier(spark, data_dir))
+def test_the_training_job(run, labelled):
+    predictions = by_key(run(modelling.train_duration_classifier))
     train = [row for row in labelled if predictions[row["row_id"]]["split"] == "train"]
     assert len(predictions) == len(labelled) == len(train) + math.ceil(len(labelled) / 5)
     assert_predicts_like(Logistic(train, fit_idf(labelled)), labelled, predictions)
 
 
-def test_a_vocabulary_fitted_on_the_train_split_alone(spark, data_dir, labelled):
+def test_a_vocabulary_fitted_on_the_train_split_alone(spark, run, data_dir, labelled):
     splits = dict(values(featurization.stratified_split(spark, data_dir), "row_id", "split"))
     train, test = ([r for r in labelled if splits[r["row_id"]] == s] for s in ("train", "test"))
     optimum = Logistic(train, fit_idf(train))
-    coefficients = dicts(modelling.train_classifier(spark, data_dir))
+    coefficients = dicts(run(modelling.train_classifier))
     assert_minimises(optimum, weight_matrix(optimum, coefficients))
-    predictions = by_key(modelling.predict_holdout(spark, data_dir))
+    predictions = by_key(run(modelling.predict_holdout))
     assert len(predictions) == len(test)
     assert_predicts_like(optimum, test, predictions)
 
 
-def test_published_coefficients(spark, data_dir, labelled):
+def test_published_coefficients(run, labelled):
     optimum = Logistic(labelled, fit_idf(labelled))
-    coefficients = dicts(modelling.fit_classifier_coefficients(spark, data_dir))
+    coefficients = dicts(run(modelling.fit_classifier_coefficients))
     weights = weight_matrix(optimum, coefficients)
     assert_minimises(optimum, weights)
     assert weights[-1].sum() == pytest.approx(0, abs=1e-9)
     assert coefficients[0]["objective"] == pytest.approx(optimum.objective(weights), rel=1e-9)
 
 
-def test_refitting_keeps_the_production_vocabulary(spark, data_dir, labelled):
+def test_refitting_keeps_the_production_vocabulary(run, data_dir, labelled):
     saved = read_rows(data_dir, "saved_models")
     current = max(row["model_version"] for row in saved if row["stage"] == "Production")
     idf = {(r["kind"], r["feature"]): r["idf"] for r in saved if r["model_version"] == current}
-    refitted = dicts(modelling.refit_and_promote_model(spark, data_dir))
+    refitted = dicts(run(modelling.refit_and_promote_model))
     rows = {(row["kind"], row["feature"]): row for row in refitted}
     assert {name: row["idf"] for name, row in rows.items()} == idf
     newest = max(row["model_version"] for row in saved)
@@ -126,18 +146,18 @@ def test_refitting_keeps_the_production_vocabulary(spark, data_dir, labelled):
     assert_minimises(optimum, np.array(weights))
 
 
-def test_the_full_refresh_learns_from_newly_ingested_issues(spark, data_dir, labelled):
+def test_the_full_refresh_learns_from_newly_ingested_issues(run, data_dir, labelled):
     ingested = run_sql(ingestion_sql.INGEST_NEW_FILES, data_dir).to_pylist()
     train = labelled + [row for row in ingested if row["duration_class"]]
     assert len(train) > len(labelled)
     valid = [row for row in read_rows(data_dir, "scoring_requests") if row["title"] and row["body"]]
-    predictions = by_key(modelling.ingest_retrain_and_score(spark, data_dir), "request_id")
+    predictions = by_key(run(modelling.ingest_retrain_and_score), "request_id")
     assert len(predictions) == len(valid)
     assert_predicts_like(Logistic(train, fit_idf(train)), valid, predictions, "request_id")
 
 
-def test_each_fold_is_predicted_from_the_others(spark, data_dir, labelled):
-    predictions = by_key(modelling.cross_validate_classifier(spark, data_dir))
+def test_each_fold_is_predicted_from_the_others(run, labelled):
+    predictions = by_key(run(modelling.cross_validate_classifier))
     assert len(predictions) == len(labelled)
     for fold in range(1, 6):
         inside = [row for row in labelled if predictions[row["row_id"]]["fold"] == fold]
@@ -145,16 +165,16 @@ def test_each_fold_is_predicted_from_the_others(spark, data_dir, labelled):
         assert_predicts_like(Logistic(others, fit_idf(others)), inside, predictions)
 
 
-def test_backtest(spark, data_dir, labelled):
+def test_backtest(run, labelled):
     past, future = split_at_cutoff(labelled)
-    predictions = by_key(modelling.backtest_classifier(spark, data_dir))
+    predictions = by_key(run(modelling.backtest_classifier))
     assert len(predictions) == len(future)
     assert_predicts_like(Logistic(past, fit_idf(past)), future, predictions)
 
 
-def test_tuning(spark, data_dir, labelled):
+def test_tuning(run, labelled):
     past, future = split_at_cutoff(labelled)
-    results = dicts(modelling.tune_regularization(spark, data_dir).orderBy("log_loss", "c"))
+    results = dicts(run(modelling.tune_regularization).orderBy("log_loss", "c"))
     assert [row["is_best"] for row in results] == [True, False, False, False]
     for row in results:
         loss = Logistic(past, fit_idf(past), c=float(row["c"])).log_loss(future)
@@ -162,7 +182,7 @@ def test_tuning(spark, data_dir, labelled):
         assert row["log_loss"] == pytest.approx(loss, rel=1e-3)
 
 
-def test_feature_blocks(spark, data_dir, labelled):
+def test_feature_blocks(run, labelled):
     past, future = split_at_cutoff(labelled)
     idf = fit_idf(past)
     blocks = {
@@ -171,7 +191,7 @@ def test_feature_blocks(spark, data_dir, labelled):
         "terms": (idf, []),
         "both": (idf, LANGUAGES),
     }
-    results = by_key(modelling.compare_feature_blocks(spark, data_dir), "block")
+    results = by_key(run(modelling.compare_feature_blocks), "block")
     assert results.keys() == blocks.keys()
     for block, (terms, languages) in blocks.items():
         loss = Logistic(past, terms, languages).log_loss(future)
@@ -179,8 +199,8 @@ def test_feature_blocks(spark, data_dir, labelled):
         assert results[block]["log_loss"] == pytest.approx(loss, rel=1e-3)
 
 
-def test_one_model_per_language(spark, data_dir, labelled):
-    results = by_key(modelling.train_per_language(spark, data_dir), "language")
+def test_one_model_per_language(run, labelled):
+    results = by_key(run(modelling.train_per_language), "language")
     assert sorted(results) == sorted(LANGUAGES)
     for language, row in results.items():
         past, future = split_at_cutoff([each for each in labelled if each["language"] == language])
@@ -192,14 +212,14 @@ def test_one_model_per_language(spark, data_dir, labelled):
             assert row["log_loss"] is None
 
 
-def test_regression(spark, data_dir):
+def test_regression(run, data_dir):
     timed = [
         {**row, "log_days": math.log1p((row["closed_at"] - row["created_at"]).days)}
         for row in read_rows(data_dir, "stored_issues")
         if row["created_at"] and row["closed_at"] and row["closed_at"] >= row["created_at"]
     ]
     past, future = split_at_cutoff(timed)
-    results = by_key(modelling.regress_resolution_days(spark, data_dir))
+    results = by_key(run(modelling.regress_resolution_days))
     assert len(results) == len(future)
     expected = ridge_predictions(past, [row["log_days"] for row in past], future)
     for row, estimate in zip(future, expected, strict=True):

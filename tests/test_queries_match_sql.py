@@ -1,10 +1,12 @@
 """Every named query that has SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from issueclock.plans.index import named_queries
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, plan_of, sql_for, write_tables
+from tests.support import CONCURRENT_QUERIES, assert_matches_sql, plan_of, sql_for, write_tables
 
 QUERIES = {name: query for name, query in named_queries().items() if sql_for(query)}
 
@@ -19,9 +21,23 @@ def data_dir(request, spark, data_root, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp(request.param), **tables)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, sql_for(QUERIES[name]), data_dir)
+def compare(spark, query, data_dir):
+    result = query(spark, data_dir)
+    assert_matches_sql(result, sql_for(query), data_dir)
+    plan = plan_of(result)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan_of(result)
+        assert unscalable not in plan
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, started side by side because each leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        yield {name: pool.submit(compare, spark, QUERIES[name], data_dir) for name in names}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
