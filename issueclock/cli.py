@@ -385,7 +385,7 @@ def _files(spark: SparkSession, args: Arguments) -> tuple[LandingZone, str]:
 def _issues(spark: SparkSession, args: Arguments) -> Table | ConnectorTable:
     if args.format in FILE_FORMATS:
         return _issue_files(spark, args)
-    table_option = {"mongodb": "collection", "jdbc": "dbtable"}.get(args.format, "path")
+    table_option = "collection" if args.format == "mongodb" else "path"
     options = {table_option: args.issues, **dict(args.option)}
     return ConnectorTable(spark, args.format, options, schemas.ISSUES_TABLE)
 

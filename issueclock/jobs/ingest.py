@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from issueclock import schemas
 from issueclock.ml.summarizers import Summarizer
 from issueclock.operators.files import file_issues, parse_files, rejected_files, unprocessed_files
 from issueclock.operators.summaries import replace_bodies
-from issueclock.session import cached, run_concurrently, shuffle_partitions
+from issueclock.session import cached, shuffle_partitions
 from issueclock.sources.landing import LandingZone
 from issueclock.sources.ledger import Ledger
 from issueclock.sources.tables import ConnectorTable, Table, no_rows
@@ -38,11 +38,8 @@ class FileLoader:
                 # The model dwarfs a shuffle, so even out files of very different sizes first.
                 evened = rows.repartition(shuffle_partitions(rows.sparkSession))
                 rows = replace_bodies(evened, self.summarizer)
-            writes = [
-                partial(self.issues.append, rows, batch),
-                partial(self.quarantine.append, rejected_files(parsed), batch),
-            ]
-            return run_concurrently(self.quarantine.spark, writes)[0]
+            self.quarantine.append(rejected_files(parsed), batch)
+            return self.issues.append(rows, batch)
 
 
 def ingest_new_files(

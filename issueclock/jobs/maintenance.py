@@ -1,14 +1,12 @@
 """Loading and repairing the issues table. A rewrite leaves the old or the new, never a mix."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issueclock import schemas
 from issueclock.operators import catalog, store
 from issueclock.operators.messages import issue_rows, shape_issues
-from issueclock.session import cached, run_concurrently
+from issueclock.session import cached
 from issueclock.sources.tables import ConnectorTable, Table
 
 
@@ -26,13 +24,13 @@ def upsert_messages(messages: DataFrame, issues: Table, quarantine: Table) -> Da
     """
     stored = issues.read(missing_ok=True)
     collected = store.collected_issues(messages)
-    source = "coalesce('row ' || row_id, 'message ' || message_id || ' issue ' || issue_no)"
     nameless = (
         stored.unionByName(collected, allowMissingColumns=True)
         .where("issue_id IS NULL")
-        .selectExpr("*", f"{source} AS source", "'no issue id' AS reason")
+        .selectExpr("*", "md5(to_json(struct(*))) AS fingerprint", "'no issue id' AS reason")
     )
-    quarantine.append(nameless.join(quarantine.columns("source string"), "source", "left_anti"))
+    already_there = quarantine.columns("fingerprint string")
+    quarantine.append(nameless.join(already_there, "fingerprint", "left_anti"))
     return issues.replace(store.merge(stored, collected))
 
 
@@ -61,10 +59,6 @@ def load_from_catalog(
     """
     closed = catalog.with_repository(catalog.issues_in_state(items, "closed"), repositories)
     with cached(closed.withColumnRenamed("id", "issue_id")) as joined:
-        known = shape_issues(joined.where("is_known_repo"), "repo_id")
         orphans = joined.where("NOT is_known_repo").drop("language", "stars", "is_known_repo")
-        writes = [
-            partial(issues.replace, known),
-            partial(quarantine.replace, orphans.withColumn("reason", F.lit("unknown repository"))),
-        ]
-        return run_concurrently(issues.spark, writes)[0]
+        quarantine.replace(orphans.withColumn("reason", F.lit("unknown repository")))
+        return issues.replace(shape_issues(joined.where("is_known_repo"), "repo_id"))

@@ -1,7 +1,7 @@
 """Training examples in the form that Spark ML's solvers converge on quickly."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,12 @@ from issueclock.session import cached
 # A column is faint if its centred length is below this, and below half the median column's.
 FAINT_LENGTH = 0.3
 
+# With fewer rows, starting a task for each solver step would cost more than its work.
+MIN_ROWS_PER_TASK = 7000
+
+# The partitions' column summaries are merged in this many lanes, not all in one task.
+SUMMARY_LANES = 64
+
 
 class Rotation:
     """A change of axes that turns each faint feature column 45 degrees towards an ordinary one.
@@ -65,9 +71,10 @@ class Rotation:
 
 @dataclass(frozen=True)
 class Examples:
-    """Cached ``rows`` of ``target``, ``weight`` and ``features``."""
+    """Cached ``rows`` of ``target``, ``weight`` and ``features``, and their total weight."""
 
     rows: DataFrame
+    count: int
     space: FeatureSpace
     rotation: Rotation
 
@@ -83,21 +90,25 @@ def prepared_examples(
             f"{target} AS target", f"DOUBLE({weight}) AS weight", "features"
         )
 
-    with cached(with_features(space.vector())) as rows:
-        rotation = Rotation(_column_lengths(rows, space.width))
-        if not rotation.is_needed:
-            yield Examples(rows, space, rotation)
-            return
-    with cached(with_features(rotation.vector(space))) as rows:
-        yield Examples(rows, space, rotation)
-
-
-def _column_lengths(rows: DataFrame, width: int) -> np.ndarray:
-    """The Euclidean length of each feature column around its mean."""
-    spread = Summarizer.std(F.col("features"), F.col("weight"))
-    # Grouped by a constant, an empty table gives no row, where a plain aggregate would fail.
-    summary = rows.groupBy(F.lit(True)).agg(spread, F.sum("weight"))
-    if not width or not (found := summary.collect()):
-        return np.zeros(width)
-    _, deviations, total = found[0]
-    return deviations.toArray() * np.sqrt(total)
+    with ExitStack() as caches:
+        rows = caches.enter_context(cached(with_features(space.vector())))
+        count, lengths = _measure(rows, space.width)
+        rotation = Rotation(lengths)
+        if rotation.is_needed:
+            caches.close()
+            rows = caches.enter_context(cached(with_features(rotation.vector(space))))
+        yield Examples(rows.coalesce(count // MIN_ROWS_PER_TASK + 1), count, space, rotation)
+
+
+def _measure(rows: DataFrame, width: int) -> tuple[int, np.ndarray]:
+    """The total weight, and the Euclidean length of each feature column around its mean."""
+    if not width:
+        return int(rows.agg(F.sum("weight")).first()[0] or 0), np.zeros(0)
+    summary = Summarizer.metrics("sum", "normL2").summary(F.col("features"), F.col("weight"))
+    lanes = rows.withColumn("lane", F.spark_partition_id() % SUMMARY_LANES).groupBy("lane")
+    count, sums, squares = 0, np.zeros(width), np.zeros(width)
+    for _, lane_count, columns in lanes.agg(F.sum("weight"), summary).collect():
+        count += int(lane_count)
+        sums += columns["sum"].toArray()
+        squares += columns["normL2"].toArray() ** 2
+    return count, np.sqrt(np.maximum(squares - sums**2 / max(count, 1), 0))

@@ -20,9 +20,6 @@ DEFAULT_C = 1.0
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-5
 
-# With fewer rows, starting a task for each solver step would cost more than its work.
-MIN_ROWS_PER_TASK = 7000
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -57,11 +54,10 @@ def fit_classifier(
     Intercepts are not penalised and features are not rescaled. A class without examples gets
     probability 0.
     """
-    space = examples.space
+    space, total = examples.space, examples.count
     sizes = dict(sorted(examples.rows.groupBy("target").sum("weight").collect()))
     seen = [CLASSES.index(label) for label in sizes]
     counts = np.array(list(sizes.values()))
-    total = int(counts.sum())
     weights = np.zeros((space.width, len(CLASSES)))
     intercepts = np.full(len(CLASSES), UNTRAINED)
 
@@ -82,7 +78,7 @@ def fit_classifier(
         tol=TOLERANCE,
     )
     label = F.array_position(F.lit(list(sizes)), F.col("target")) - 1
-    fitted = solver.fit(_in_full_tasks(examples.rows, total).withColumn("label", label))
+    fitted = solver.fit(examples.rows.withColumn("label", label))
     weights[:, seen] = examples.rotation.undo(fitted.coefficientMatrix.toArray().T)
     intercepts[seen] = fitted.interceptVector.toArray()
 
@@ -112,10 +108,6 @@ def train_regressor(documents: DataFrame, target: str) -> DurationRegressor:
         tol=TOLERANCE,
     )
     with prepared_examples(documents, space, target) as examples:
-        fitted = solver.fit(_in_full_tasks(examples.rows, count))
+        fitted = solver.fit(examples.rows)
     weights = examples.rotation.undo(fitted.coefficients.toArray().reshape(-1, 1))
     return DurationRegressor(space, weights, np.array([fitted.intercept]))
-
-
-def _in_full_tasks(rows: DataFrame, count: int) -> DataFrame:
-    return rows.coalesce(count // MIN_ROWS_PER_TASK + 1)

@@ -1,5 +1,6 @@
 """Exact quantiles and box plots (Tukey, 1977), computed from counts per value."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -133,5 +134,5 @@ def _boxes(counts: DataFrame, plot: BoxPlot) -> DataFrame:
     )
 
 
-def _union(frames) -> DataFrame:
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

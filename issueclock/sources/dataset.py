@@ -1,5 +1,7 @@
 """A folder of input tables, and a private folder for what a job writes."""
 
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 
 from issueclock import schemas
@@ -18,7 +20,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def issues_table(
-    spark: SparkSession, location: object, format: str = "parquet", options: dict | None = None
+    spark: SparkSession,
+    location: str | PathLike,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> Table:
     """The issues table. Each appended row gets a ``row_id`` above all earlier ones."""
     return Table(

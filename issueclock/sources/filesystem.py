@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from os import PathLike, fspath
 from typing import Self
 from urllib.parse import unquote
 
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 class Location:
     """A file or folder, named by a path or URI."""
 
-    def __init__(self, spark: SparkSession, uri: object):
+    def __init__(self, spark: SparkSession, uri: str | PathLike):
         self.spark = spark
-        self.uri = str(uri).rstrip("/")
+        self.uri = fspath(uri).rstrip("/")
 
     def __str__(self) -> str:
         return self.uri

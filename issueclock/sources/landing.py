@@ -4,7 +4,8 @@ Both give the same rows: ``path`` relative to the zone, ``modified_at``, ``size_
 ``content``. Content is read only if a query uses it.
 """
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,12 @@ from issueclock.functions.paths import (
     landing_prefix,
 )
 from issueclock.functions.text import is_blank
-from issueclock.session import run_concurrently
 from issueclock.sources.filesystem import Location
 from issueclock.sources.tables import Table, file_stream_options, no_rows
 
 # A file is accepted or rejected whole, so files are kept small enough for one task to hold.
 MAX_MESSAGES_PER_FILE = 1000
+CONCURRENT_MOVES = 8
 
 
 class LandingTable:
@@ -47,7 +48,7 @@ class LandingTable:
 class LandingFolder:
     """A landing zone on a file system. Spark lists neither zero-byte files nor hidden ones."""
 
-    def __init__(self, spark: SparkSession, root: object):
+    def __init__(self, spark: SparkSession, root: str | PathLike):
         self.spark = spark
         self.root = Location(spark, root)
 
@@ -92,8 +93,8 @@ class LandingFolder:
             name = f"{topic}+{file.name.removesuffix('.txt')}{FILE_ENDING}"
             file.move_to(self.root / landing_prefix(topic) / hour / name)
 
-        waiting = incoming.glob("year=*/month=*/day=*/hour=*/part-*")
-        run_concurrently(self.spark, [partial(move_into_place, file) for file in waiting])
+        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+            list(pool.map(move_into_place, incoming.glob("year=*/month=*/day=*/hour=*/part-*")))
 
     def lines(self, topic: str = DEFAULT_TOPIC) -> DataFrame:
         """Each landed line as ``payload``. Filters on its hour's numbers prune folders."""

@@ -1,5 +1,7 @@
 """The list of landed files that have been processed."""
 
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 
 from issueclock import schemas
@@ -18,7 +20,7 @@ class Ledger:
     Where a path may hold a line break, keep the ledger in another ``format``, such as Parquet.
     """
 
-    def __init__(self, spark: SparkSession, location: object, format: str = "text"):
+    def __init__(self, spark: SparkSession, location: str | PathLike, format: str = "text"):
         self.spark = spark
         self.location = Location(spark, location)
         self.format = format

@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Callable, Mapping
+from copy import copy
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ class Table:
     def __init__(
         self,
         spark: SparkSession,
-        location: object,
+        location: str | PathLike,
         schema: str | None = None,
         *,
         format: str = "parquet",
@@ -59,7 +61,8 @@ class Table:
 
     def columns(self, schema: str) -> DataFrame:
         """Just these columns, given as DDL, of whatever has been written so far."""
-        view = Table(self.spark, self.location, schema, format=self.format, options=self.options)
+        view = copy(self)
+        view.schema = schema
         return view.read(missing_ok=True)
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
@@ -72,6 +75,8 @@ class Table:
         if source.is_file():
             source = Location(self.spark, source.qualified).parent / f"{{{source.name}}}"
         options = {**file_stream_options(max_files_per_batch), **self.options}
+        if self._is_partitioned():
+            del options["recursiveFileLookup"]
         return self.spark.readStream.load(str(source), self.format, self.schema, **options)
 
     def append(
@@ -98,6 +103,9 @@ class Table:
         start = max((at for at, batch in enumerate(batches) if _replaces(batch)), default=0)
         return batches[start:]
 
+    def _is_partitioned(self) -> bool:
+        return bool(self.location.glob("*=*"))
+
     def _batches(self, name: str = "*") -> list[Location]:
         return self.location.glob(f"{_NUMBER}.{{append,replace}}.{name}")
 
@@ -108,6 +116,8 @@ class Table:
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name holds only letters, digits, '_' and '-': {batch!r}")
         earlier = self._batches()
+        if kind == "append" and not earlier and self._is_partitioned():
+            raise ValueError(f"Appending to {self.location} would hide its partition columns")
         if self.serial:
             rows = self._with_serials(rows, earlier)
         schema = rows.schema
@@ -146,7 +156,7 @@ class Table:
 
 
 class ConnectorTable:
-    """A table behind a Spark connector, such as ``mongodb`` or ``jdbc``.
+    """A table behind a Spark connector, such as ``mongodb``.
 
     The caller supplies the connector's jar and every connection setting. A connector cannot
     recognise a batch that it has seen, so a job that stops in mid-write may repeat rows.

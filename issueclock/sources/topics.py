@@ -5,6 +5,7 @@ and ``record_offset`` that the topic gave them.
 """
 
 from collections.abc import Mapping
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,13 @@ KAFKA_FRAMING_BYTES = 512
 class FolderTopic:
     """A topic kept as a table. Further columns of a record are stored with it, like headers."""
 
-    def __init__(self, spark: SparkSession, location: object, max_bytes: int | None = None):
+    def __init__(self, spark: SparkSession, location: str | PathLike, max_bytes: int | None = None):
         self.max_bytes = max_bytes
         self._table = Table(spark, location, schemas.TOPIC_RECORDS, serial="record_offset")
 
-    def send(self, records: DataFrame, batch: str | None = None) -> DataFrame:
-        """Send records once per batch name, and return them as read back."""
-        return self._table.append(records.withColumn("partition_no", F.lit(0)), batch)
+    def send(self, records: DataFrame) -> DataFrame:
+        """Send all records or none, and return them as read back."""
+        return self._table.append(records.withColumn("partition_no", F.lit(0)))
 
     def read_stream(self, max_per_batch: int | None = None) -> DataFrame:
         """Every record once, in batches of at most so many files."""
@@ -50,7 +51,7 @@ class KafkaTopic:
         request_bytes = int(self.options.get("kafka.max.request.size", KAFKA_MAX_REQUEST_BYTES))
         self.max_bytes = request_bytes - KAFKA_FRAMING_BYTES
 
-    def send(self, records: DataFrame, batch: str | None = None) -> DataFrame:
+    def send(self, records: DataFrame) -> DataFrame:
         to_kafka(records).write.save(None, "kafka", "append", topic=self.name, **self.options)
         return records
 

@@ -1,5 +1,7 @@
 """Streams that keep views of the issues current."""
 
+from os import PathLike
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ class CurrentIssues:
     which keeps the average cost of a batch proportional to the batch.
     """
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: str | PathLike):
         self.table = Table(spark, location, _SIGHTINGS)
 
     def read(self) -> DataFrame:

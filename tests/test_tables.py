@@ -9,6 +9,7 @@ from issueclock.session import SHARED_FOLDER_SETTING, shared_folder
 from issueclock.sources.dataset import Workspace, issues_table
 from issueclock.sources.ledger import Ledger
 from issueclock.sources.tables import ConnectorTable, Table
+from issueclock.streaming.runner import StreamRunner
 from tests.support import NOON, dicts, files_under, frame, issue, message, values, write_file
 
 
@@ -70,6 +71,18 @@ def test_a_folder_written_by_another_tool_is_continued(spark, tmp_path):
     assert values(table.read(), "row_id") == [100, 101, 102, 103]
 
 
+def test_a_partitioned_folder_keeps_its_partition_columns(spark, tmp_path):
+    spark.range(2).selectExpr("id", "'Go' AS language").write.parquet(
+        str(tmp_path / "plain"), partitionBy="language"
+    )
+    table = Table(spark, tmp_path / "plain", "id bigint, language string")
+    streamed = Table(spark, tmp_path / "streamed")
+    StreamRunner(str(tmp_path / "checkpoint")).run(table.read_stream(), streamed.append)
+    assert values(table.read(), "language") == values(streamed.read(), "language") == ["Go", "Go"]
+    with pytest.raises(ValueError, match="partition columns"):
+        table.append(table.read())
+
+
 def test_row_ids_are_unique_and_rise_from_batch_to_batch(spark, tmp_path):
     table = Table(spark, tmp_path / "t", "id bigint, row_id bigint", serial="row_id")
     first, _, last = (values(table.append(spark.range(n)), "row_id") for n in (50, 0, 50))
