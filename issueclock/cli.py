@@ -22,6 +22,7 @@ from issueclock.jobs import (
 from issueclock.ml.features import MAX_TERMS
 from issueclock.ml.summarizers import LeadingWords, T5Summarizer
 from issueclock.ml.training import DEFAULT_C
+from issueclock.operators.files import describe_files, reconcile
 from issueclock.plans.index import named_queries
 from issueclock.session import build_session
 from issueclock.sources.dataset import issues_table
@@ -84,6 +85,7 @@ OPTIONS = {
     "checkpoint": _path("folder for the stream's progress"),
     "every": {"metavar": "INTERVAL", "help": "keep running, such as every '30 seconds'"},
     "max-per-batch": {"type": int, "help": "files, or Kafka records, per batch"},
+    "state-partitions": {"type": int, "help": "fixed at the first start; one per core by default"},
     "min-date": _day("earliest creation date"),
     "max-date": _day("latest creation date"),
     "cutoff": _day("learn from before this day and measure from it on"),
@@ -146,6 +148,14 @@ def collect_catalog(spark, args):
     )
 
 
+@command(f"messages {_TOPIC} report")
+def publish(spark, args):
+    """Publish a table of collected messages."""
+    messages = _read(spark, args.messages, schemas.REPO_MESSAGES)
+    stamped = messages.withColumnRenamed("collected_at", "produced_at")
+    collect.publish(stamped, _topic(spark, args), args.report)
+
+
 @command(f"{_TOPIC} landing topic-name {_STREAM}")
 def land(spark, args):
     """Land the topic as JSON files in hour folders."""
@@ -161,6 +171,32 @@ def ingest_files(spark, args):
     )
 
 
+@command(f"{_FILES} output")
+def list_files(spark, args):
+    """List the landed JSON files."""
+    landing, prefix = _files(spark, args)
+    return describe_files(landing.json_files(prefix))
+
+
+@command(f"{_FILES} quarantine")
+def validate_files(spark, args):
+    """Find the landed files that hold a malformed record."""
+    return ingest.quarantine_bad_files(*_files(spark, args), Table(spark, args.quarantine))
+
+
+@command(f"{_FILES} ledger")
+def skip_files(spark, args):
+    """Record all new files in the ledger without loading them."""
+    ingest.record_new_files(*_files(spark, args), Ledger(spark, args.ledger))
+
+
+@command(f"{_FILES} ledger output")
+def reconcile_ledger(spark, args):
+    """Compare the ledger with the landing zone."""
+    landing, prefix = _files(spark, args)
+    return reconcile(landing.all_files(), Ledger(spark, args.ledger).paths(), prefix)
+
+
 @command(f"search-pages issue-pages state {_LOADER}")
 def crawl_to_issues(spark, args):
     """Collect, publish, land and ingest in one restartable run."""
@@ -245,6 +281,25 @@ def tune(spark, args):
     return experiments.tune_regularization(stored, args.cutoff, _registry(spark, args))
 
 
+@command(f"{_ISSUES} cutoff output")
+def compare_features(spark, args):
+    """Measure what text and language each add to the classifier."""
+    return experiments.compare_feature_blocks(_issues(spark, args).read(), args.cutoff)
+
+
+@command(f"{_ISSUES} cutoff target output")
+def train_per_language(spark, args):
+    """Fit, save and measure one classifier per supported language."""
+    models = Table(spark, args.target)
+    return experiments.train_per_language(_issues(spark, args).read(), args.cutoff, models)
+
+
+@command(f"{_ISSUES} cutoff report")
+def regress(spark, args):
+    """Fit, save and measure a model of the resolution time as a number."""
+    experiments.regress_days(_issues(spark, args).read(), args.cutoff, args.report)
+
+
 @command(f"{_ISSUES} models output")
 def compare_versions(spark, args):
     """Evaluate every saved model version on the labelled issues."""
@@ -306,13 +361,13 @@ def stream_topic(spark, args):
     intake.load_records(_records(spark, args), _issues(spark, args), quarantine, _runner(args))
 
 
-@command(f"{_TOPIC} target {_STREAM}")
+@command(f"{_TOPIC} target {_STREAM} state-partitions")
 def stream_intake(spark, args):
     """Keep the topic's hourly figures current."""
     intake.monitor_intake(_records(spark, args), Table(spark, args.target), _runner(args))
 
 
-@command(f"{_ISSUES} target {_STREAM}")
+@command(f"{_ISSUES} target {_STREAM} state-partitions")
 def stream_counts(spark, args):
     """Keep the counts per language and class current."""
     appended = _issue_files(spark, args).read_stream(args.max_per_batch)
@@ -411,7 +466,7 @@ def _registry(spark: SparkSession, args: Arguments) -> ModelRegistry:
 
 
 def _runner(args: Arguments) -> StreamRunner:
-    return StreamRunner(args.checkpoint, args.every)
+    return StreamRunner(args.checkpoint, args.every, args.state_partitions)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -420,7 +475,7 @@ def build_parser() -> argparse.ArgumentParser:
     for handler, options in _COMMANDS:
         name = handler.__name__.replace("_", "-")
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        subparser.set_defaults(handler=handler, output=None)
+        subparser.set_defaults(handler=handler, output=None, state_partitions=None)
         for option in options:
             subparser.add_argument(f"--{option}", **OPTIONS[option])
     commands.add_parser("queries", help="List the named queries.").set_defaults(handler=None)

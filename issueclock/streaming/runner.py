@@ -1,11 +1,12 @@
 """Running a stream into tables exactly once."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from issueclock.session import cached
+from issueclock.session import cached, using_shuffle_partitions
 from issueclock.sources.tables import Table
 
 BatchWriter = Callable[[DataFrame, str], object]
@@ -18,10 +19,14 @@ class StreamRunner:
 
     Without ``interval`` it processes what is available and returns. With one, such as
     ``"30 seconds"``, it keeps running until it is stopped.
+
+    An aggregate's state is split into ``state_partitions`` when its checkpoint is first used. Every
+    batch commits each of them, so the default is one per core, not one per shuffle partition.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def run(self, stream: DataFrame, write: BatchWriter, output_mode: str = "append") -> None:
         """Call ``write`` with each batch and its name.
@@ -36,7 +41,8 @@ class StreamRunner:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
-        query = writer.foreachBatch(write_named).start(checkpointLocation=self.checkpoint)
+        with self._sized_for_state(stream.sparkSession, has_state=output_mode != "append"):
+            query = writer.foreachBatch(write_named).start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()
         finally:
@@ -68,3 +74,10 @@ class StreamRunner:
                 summary.replace(revise(rows) if revise else rows, batch)
 
         self.run(aggregate, write, "update" if revise else "complete")
+
+    def _sized_for_state(self, spark: SparkSession, has_state: bool) -> AbstractContextManager:
+        """The settings to start under. A stream keeps its own copy of them from then on."""
+        if not has_state:
+            return nullcontext()
+        count = self.state_partitions or spark.sparkContext.defaultParallelism
+        return using_shuffle_partitions(spark, count)

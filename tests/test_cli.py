@@ -46,6 +46,18 @@ def test_from_api_responses_to_a_prediction(run, read, tmp_path):
     assert "jour" in run("predict --title Crash --body 'a bug' --language Go --models @models")
 
 
+def test_file_upkeep(run, read):
+    run("publish --messages @repo_messages.parquet --topic @topic --report @report")
+    run("land --topic @topic --landing @landing --checkpoint @landed")
+    run("land --topic @topic_records.parquet --landing @landing --checkpoint @exported")
+    run("list-files --landing @landing --output @files")
+    assert "is not one JSON message" in run("validate-files --landing @landing --quarantine @bad")
+    run("skip-files --landing @landing --ledger @ledger")
+    run("reconcile-ledger --landing @landing --ledger @ledger --output @status")
+    assert values(read("status"), "path") == values(read("files"), "path")
+    assert values(read("status").where("status != 'loaded'"), "path") == values(read("bad"), "path")
+
+
 def test_store_upkeep(run, read):
     run(f"load-catalog {EXPORT} {STORE}")
     run(f"crawl-to-issues {PAGES} --state @state --issues @issues --quarantine @files")
@@ -77,6 +89,10 @@ def test_experiments(run, read):
     run(f"backtest {issues} --cutoff 2023-01-01 --report @report")
     assert read("report/folds").count() == 5 and read("report/accuracy").count() == 1
     assert "is_best" in run(f"tune {issues} --cutoff 2023-01-01 --models @models")
+    assert "terms" in run(f"compare-features {issues} --cutoff 2023-01-01")
+    assert "Ruby" in run(f"train-per-language {issues} --cutoff 2023-01-01 --target @languages")
+    run(f"regress {issues} --cutoff 2023-01-01 --report @report")
+    assert read("report/error").first().rmse > 0
 
 
 @pytest.mark.parametrize(

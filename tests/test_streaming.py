@@ -40,7 +40,7 @@ def data_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def runner(tmp_path):
-    return StreamRunner(str(tmp_path / "checkpoint"))
+    return StreamRunner(str(tmp_path / "checkpoint"), state_partitions=3)
 
 
 @pytest.fixture
@@ -140,6 +140,8 @@ def test_class_counts(spark, tmp_path, data_dir, runner, feed):
     summary = Table(spark, tmp_path / "summary")
     feed("stored_issues", lambda t: issues.monitor_classes(t.read_stream(), summary, runner))
     assert_matches_sql(summary.read(), streams_sql.STREAM_CLASS_COUNTS, data_dir)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == runner.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_upserts(spark, tmp_path, data_dir, runner, feed):
