@@ -136,7 +136,7 @@ def train_per_language(stored: DataFrame, cutoff: date, models: Table) -> DataFr
 
     def train(name: str) -> tuple[DataFrame, DataFrame]:
         fit = training.train_classifier(past.where(language == name), spaces[name].terms_only())
-        saved = spark.createDataFrame(fit.model.to_rows()).withColumn("language", F.lit(name))
+        saved = fit.model.to_frame(spark).withColumn("language", F.lit(name))
         result = evaluate(future.where(language == name), {name: fit.model}).selectExpr(
             "model AS language",
             f"{fit.row_count}L AS train_rows",
@@ -145,9 +145,9 @@ def train_per_language(stored: DataFrame, cutoff: date, models: Table) -> DataFr
         )
         return saved, result
 
-    saved, results = zip(*run_concurrently(spark, [partial(train, name) for name in spaces]))
-    models.replace(_union(saved).coalesce(1))
-    return _union(results)
+    trained = run_concurrently(spark, [partial(train, name) for name in spaces])
+    models.replace(_union([saved for saved, _ in trained]))
+    return _union([result for _, result in trained])
 
 
 def regress_days(stored: DataFrame, cutoff: date, report_dir: str) -> DataFrame:
@@ -165,8 +165,7 @@ def regress_days(stored: DataFrame, cutoff: date, report_dir: str) -> DataFrame:
     error = predictions.selectExpr(
         "count(*) AS row_count", "sqrt(avg(power(predicted_log_days - log_days, 2))) AS rmse"
     )
-    saved = spark.createDataFrame(model.to_rows()).coalesce(1)
-    write_report(spark, report_dir, {"model": saved, "error": error})
+    write_report(spark, report_dir, {"model": model.to_frame(spark), "error": error})
     return predictions
 
 

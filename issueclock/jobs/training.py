@@ -26,7 +26,7 @@ def train_and_promote(
     max_terms: int = features.MAX_TERMS,
     seed: int = split.SEED,
 ) -> DataFrame:
-    """Fit on four fifths of the labelled issues, promote the model and report on it.
+    """Fit on four fifths of the labelled issues, report on the model and only then promote it.
 
     The vocabulary is fitted on all labelled issues. Returns every labelled row's ``split`` and its
     prediction by the reloaded model. The report goes to the subfolder ``version-N``.
@@ -35,7 +35,7 @@ def train_and_promote(
     documents = features.to_documents(rows)
     space = features.fit_space(documents, max_terms)
     fit = training.train_classifier(documents.where("split = 'train'"), space, c)
-    version = _promote(fit.model, registry)
+    version = registry.register(fit.model, UNSTAGED)
 
     run_dir = f"{report_dir}/version-{version.number}"
     predicted = version.model.predict(documents).select(
@@ -53,20 +53,21 @@ def train_and_promote(
         **_outcome(fit),
     }
     write_report(stored.sparkSession, run_dir, _run_report(predictions, space, parameters))
+    registry.set_stage(version.number, _earned_stage(version.model))
     return predictions
 
 
 def retrain_on_all(stored: DataFrame, registry: ModelRegistry) -> ModelVersion:
     """Fit a new vocabulary and classifier on every labelled issue, and promote them."""
-    documents = features.labelled_documents(stored)
-    return _promote(training.train_classifier(documents).model, registry)
+    model = training.train_classifier(features.labelled_documents(stored)).model
+    return registry.register(model, _earned_stage(model))
 
 
 def refit_production(stored: DataFrame, registry: ModelRegistry) -> ModelVersion:
     """Fit new weights for the Production model's own vocabulary and idf, and promote them."""
     documents = features.labelled_documents(stored)
-    fit = training.train_classifier(documents, registry.production().model.space)
-    return _promote(fit.model, registry)
+    model = training.train_classifier(documents, registry.production().model.space).model
+    return registry.register(model, _earned_stage(model))
 
 
 def publish_coefficients(stored: DataFrame, report_dir: str) -> DataFrame:
@@ -90,12 +91,12 @@ def _one_row(spark: SparkSession, fields: dict) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*literals)
 
 
-def _promote(model: DurationClassifier, registry: ModelRegistry) -> ModelVersion:
-    """Register a model. One that learned nothing must not displace the one in Production."""
+def _earned_stage(model: DurationClassifier) -> str:
+    """A model that learned nothing must not displace the one in Production."""
     if model.trained_classes:
-        return registry.register(model, PRODUCTION)
+        return PRODUCTION
     log.warning("There were no labelled issues to learn from; the new version is not promoted")
-    return registry.register(model, UNSTAGED)
+    return UNSTAGED
 
 
 def _run_report(

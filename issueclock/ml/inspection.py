@@ -24,31 +24,25 @@ def evaluate(documents: DataFrame, models: Mapping[int | str, DurationClassifier
     All models score in one pass over the text. The measures are null if there are no documents, or
     if the model had none to learn from.
     """
-    predictions = [
-        F.struct(F.lit(number).alias("number"), model.prediction().alias("prediction"))
-        for number, model in enumerate(models.values())
-    ]
-    outcomes = (
-        documents.select("duration_class", F.inline(F.array(*predictions)))
-        .select("number", "duration_class", "prediction.*")
-        .select(
-            "number",
-            F.expr("DOUBLE(predicted_class = duration_class) AS hit"),
-            cross_entropy("duration_class").alias("loss"),
+    names = F.lit(list(models))
+    predictions = F.array(*[model.prediction() for model in models.values()])
+    by_model = F.explode(F.map_from_arrays(names, predictions)).alias("model", "prediction")
+    # One blank row per model keeps it in the result when there are no documents.
+    blanks = documents.sparkSession.tvf.explode(names).toDF("model")
+    learned = F.col("model").isin([name for name, model in models.items() if model.trained_classes])
+    hit = F.expr("DOUBLE(predicted_class = duration_class)")
+    return (
+        documents.select("duration_class", by_model)
+        .select("model", "duration_class", "prediction.*")
+        .select("model", hit.alias("hit"), cross_entropy("duration_class").alias("loss"))
+        .unionByName(blanks, allowMissingColumns=True)
+        .groupBy("model")
+        .agg(
+            F.count("hit").alias("row_count"),
+            F.when(learned, F.avg("hit")).alias("accuracy"),
+            F.when(learned, F.avg("loss")).alias("log_loss"),
         )
     )
-    results = []
-    for number, (name, model) in enumerate(models.items()):
-        measured = f"number = {number}" if model.trained_classes else "false"
-        results.append(
-            F.struct(
-                F.lit(name).alias("model"),
-                F.expr(f"count_if(number = {number}) AS row_count"),
-                F.expr(f"avg(IF({measured}, hit, NULL)) AS accuracy"),
-                F.expr(f"avg(IF({measured}, loss, NULL)) AS log_loss"),
-            )
-        )
-    return outcomes.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def changed_answers(
@@ -108,7 +102,7 @@ def coefficients(spark: SparkSession, model: DurationClassifier) -> DataFrame:
     """One row per trained class and feature, the intercept included."""
     weights = ", ".join(model.WEIGHT_COLUMNS)
     return (
-        spark.createDataFrame(model.to_rows())
+        model.to_frame(spark)
         .selectExpr("kind", "feature", f"posexplode(array({weights})) AS (index, coefficient)")
         .selectExpr("index + 1 AS duration_class", "kind", "feature", "coefficient")
         .where(F.col("duration_class").isin(model.trained_classes))

@@ -5,7 +5,7 @@ from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from issueclock.functions.durations import CLASSES
 from issueclock.functions.scores import PROBABILITIES
@@ -38,6 +38,10 @@ class LinearModel:
         }
         return pa.table(rows).sort_by([("kind", "ascending"), ("feature", "ascending")])
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """Those rows in one partition, since the vocabulary's size bounds their number."""
+        return spark.createDataFrame(self.to_rows()).coalesce(1)
+
     @classmethod
     def from_rows(cls, rows: pa.Table) -> Self:
         frame = rows.sort_by("feature").to_pandas()

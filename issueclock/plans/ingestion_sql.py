@@ -96,8 +96,13 @@ INGEST_NEW_FILES = f"FROM ({ISSUES_LANDED_IN_2025}) WHERE path NOT IN ({FILE_LED
 CRAWL_TO_ISSUE_STORE = f"""
 SELECT {ISSUE_COLUMNS} FROM ({shaped(flattened(COLLECT_REPO_MESSAGES, "crawl_id"))})"""
 
-SUMMARIZE_WITH_SUPPLIED_MODEL = r"""
-SELECT id, coalesce(array_to_string(words[:150], ' '), '') AS summary,
-       coalesce(body, '') != '' AS model_called, len(words) + 1 > 512 AS truncated
-FROM (SELECT DISTINCT id, body, regexp_extract_all(coalesce(body, ''), '[^ \t\r\n]+') AS words
-      FROM api_issues)"""
+_WORDS = r"regexp_extract_all(coalesce(body, ''), '[^ \t\r\n]+')"
+_LEADING_WORDS = f"coalesce(array_to_string({_WORDS}[:150], ' '), '')"
+
+SUMMARIZE_WITH_SUPPLIED_MODEL = f"""
+SELECT DISTINCT id, {_LEADING_WORDS} AS summary, coalesce(body, '') != '' AS model_called,
+       len({_WORDS}) + 1 > 512 AS truncated
+FROM api_issues"""
+
+NEW_ISSUES_WITH_LEADING_WORDS = f"""
+SELECT * REPLACE ({_LEADING_WORDS} AS body) FROM ({INGEST_NEW_FILES})"""

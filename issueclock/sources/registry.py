@@ -73,15 +73,14 @@ class ModelRegistry:
         """
         _require_stage(stage)
         number = (self.rows().agg(F.max("model_version")).first()[0] or 0) + 1
-        saved = model.to_rows()
         reloaded = {}
 
         def verify(written: DataFrame) -> None:
             reloaded.update(self._load(written))
-            if not reloaded[number].to_rows().equals(saved):
+            if not reloaded[number].to_rows().equals(model.to_rows()):
                 raise ValueError(f"Version {number} did not survive saving and was not registered")
 
-        rows = self.table.spark.createDataFrame(saved).coalesce(1)
+        rows = model.to_frame(self.table.spark)
         header = [F.lit(number).cast("bigint").alias("model_version"), F.lit(stage).alias("stage")]
         self.table.append(rows.select(*header, "*"), check=verify)
         return ModelVersion(number, reloaded[number])

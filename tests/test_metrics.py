@@ -72,7 +72,7 @@ def test_approximate_auc_keeps_its_error_bound(spark, data_root, tmp_path, kind)
     data_dir = write_tables(tmp_path, run_scores=rows)
     if kind == "generated":
         data_dir = f"{data_root}/sf0.1"
-    sql = f"SELECT * EXCLUDE class_pairs FROM ({evaluation_sql.MULTICLASS_ROC_AUC}) ORDER BY ALL"
-    exact = run_sql(sql, data_dir).to_pylist()
+    areas = run_sql(evaluation_sql.MULTICLASS_ROC_AUC, data_dir)
+    exact = areas.drop_columns("class_pairs").sort_by("run_name").to_pylist()
     estimates = dicts(evaluation.approx_roc_auc(spark, data_dir).orderBy("run_name"))
     assert estimates == [pytest.approx(row, abs=0.0035) for row in exact]

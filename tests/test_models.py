@@ -294,6 +294,15 @@ def test_a_model_that_learned_nothing_is_not_promoted(spark, tmp_path, registry)
         registry.production()
 
 
+def test_a_run_that_stops_before_its_report_is_not_promoted(
+    spark, tmp_path, registry, stop_at_rename
+):
+    stored = frame(spark, schemas.STORED_ISSUES, [stored_row(number) for number in range(5)])
+    with stop_at_rename(2):
+        train_and_promote(stored, registry, str(tmp_path))
+    assert set(values(registry.rows(), "stage")) == {"None"}
+
+
 def test_experiments_keep_their_reports_and_models(spark, tmp_path, registry):
     stored = frame(spark, schemas.STORED_ISSUES, awkward_issues()).coalesce(1)
 

@@ -77,7 +77,6 @@ def test_without_t5_the_result_names_the_stand_in(spark, tmp_path, without_t5, c
 
 def test_ingest_with_summaries_changes_nothing_but_bodies(spark, tmp_path, without_t5):
     data_dir = write_tables(tmp_path, **odd_tables())
-    leading = r"coalesce(array_to_string(regexp_extract_all(body, '[^ \t\r\n]+')[:150], ' '), '')"
-    sql = f"SELECT * REPLACE ({leading} AS body) FROM ({ingestion_sql.INGEST_NEW_FILES})"
+    sql = ingestion_sql.NEW_ISSUES_WITH_LEADING_WORDS
     result = ingestion.ingest_with_summaries(spark, data_dir)
     assert_matches_sql(result.drop("summarizer"), sql, data_dir)
