@@ -64,8 +64,9 @@ def to_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
 
 
 def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts of about ``size`` bytes, which bound a task's memory."""
-    starts = offsets_of(np.asarray(pc.binary_length(texts)))[:-1]
+    """Runs of whole texts or lists, of about ``size`` bytes or items, to bound a task's memory."""
+    measure = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    starts = offsets_of(np.asarray(measure(texts).fill_null(0)))[:-1]
     heads = np.flatnonzero(run_heads(starts // size))
     for start, count in zip(heads, np.diff(heads, append=len(texts)), strict=True):
         yield texts.slice(start, count)

@@ -1,7 +1,7 @@
 """Column helpers that the corpus operators share."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,3 +38,16 @@ def literal_table(spark: SparkSession, schema: str, rows: Iterable[Mapping]) ->
     """A short table held in the plan itself, so that reading it starts no Python worker."""
     records = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of ``keys`` and so the same under any partitioning."""
+    total, draw = rows.count(), F.xxhash64(*keys)
+    if total <= size:
+        return rows
+    return rows.where(F.pmod(draw, F.lit(total)) < 1.2 * size + 100).orderBy(draw).limit(size)

@@ -3,17 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issueclock.llm.decontamination import find_contamination
+from issueclock.llm.licences import fit_licence_model, scan_licences
+from issueclock.llm.main_text import extract_main_text
 from issueclock.llm.near_duplicates import link_documents
+from issueclock.llm.neighbours import nearest_neighbours
 from issueclock.llm.repeats import find_repeats
+from issueclock.llm.sharding import ShardTable, assign_shards
+from issueclock.llm.tokenization import encode
+from issueclock.llm.toxicity import fit_from_flags, score_toxicity
+
+ONE_QUERY_IN = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its menus, adverts and other boilerplate."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
-    return find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return find_repeats(_texts(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -22,6 +37,43 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product with each vector whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % ONE_QUERY_IN == 0))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a classifier chain that is fitted on the labelled ones."""
+    docs = _texts(spark, data_dir)
+    chain = fit_from_flags(docs, read_table(spark, data_dir, "labels"))
+    return score_toxicity(docs, chain).select("doc_id", "toxic", "toxicity", "category_scores")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and links at a Jaccard similarity of 0.75 on five-word shingles."""
-    return link_documents(read_table(spark, data_dir, "documents"))
+    return link_documents(_texts(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    return find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, checked against SentencePiece and by decoding them again."""
+    return encode(_texts(spark, data_dir)).drop("text")
+
+
+def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its slot in the lookup table and its place among 256 shards."""
+    return assign_shards(read_table(spark, data_dir, "documents"), ShardTable.fill())
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence family, and the paragraphs that state it."""
+    return scan_licences(_texts(spark, data_dir), fit_licence_model(spark)).drop("text")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -3,7 +3,7 @@
 import random
 import re
 
-from tests.support import frame
+from tests.support import frame, plan_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = ["ka", "lo", "mi", "né", "ru", "sa", "ti", "vo", "ñu", "ze", "pa", "do"]
@@ -41,3 +41,8 @@ def shingle_set(parts, width=5):
 
 def spaced(text):
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+
+
+def assert_native(result):
+    """No step of the plan runs Python."""
+    assert not re.search(r"EvalPython|InPandas|InArrow", plan_of(result))

@@ -36,7 +36,7 @@ def awkward_rows():
     base, line = prose("base", 120), prose("line", 12)
     texts = [base, base, None, "", "short", "short", "a" * 49, "a" * 50, "a" * 3000, "ab" * 900]
     texts += [edited(base, seed, 4) for seed in range(12)]
-    texts += [f"{prose(seed, 9)} {line} {prose(-seed, 9)}" for seed in range(1, 30)]
+    texts += [f"{prose(seed, 9)} {line} {prose(100 + seed, 9)}" for seed in range(1, 30)]
     texts += ["x" * 30, "x" * 30, "x" * 60, "\0" * 70, "\0" * 55 + "z", "ba" * 40]
     texts += [f"é{line}é", f"ũ{line}è", prose("long", 30_000), prose("long", 20_000) + base]
     return [*enumerate(texts, -5), (None, base), (None, "b" * 80), (900, "b" * 80)] + [
