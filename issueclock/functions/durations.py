@@ -37,10 +37,9 @@ def duration_class(days: str = "duration") -> Column:
 
 
 def class_label(label: Column | str) -> Column:
-    """The display text of a class. A null class has none."""
+    """The display text of a class. Anything else, null included, is shown as unknown."""
     texts = F.create_map(*[F.lit(item) for entry in CLASS_LABELS.items() for item in entry])
-    text = F.coalesce(F.try_element_at(texts, label), F.lit(UNKNOWN_LABEL))
-    return F.when(F.isnotnull(label), text)
+    return F.coalesce(F.try_element_at(texts, label), F.lit(UNKNOWN_LABEL))
 
 
 def is_class(label: str) -> Column:

@@ -13,13 +13,18 @@ from issueclock.operators.messages import with_dates
 def lifetimes(items: DataFrame) -> DataFrame:
     """Each true issue once, with its dates; ``closed_at`` is null while it is open.
 
-    Issues with a missing date, or closed before they were opened, are left out.
+    An issue that cannot be placed in time has neither date: one with a missing date, closed before
+    it was opened, or neither open nor closed.
     """
-    is_open = "state = 'open' AND created_at IS NOT NULL"
+    is_dated = "state = 'open' OR state = 'closed' AND closed_at >= created_at"
     return (
         with_dates(true_issues(items))
-        .where(f"{is_open} OR state = 'closed' AND closed_at >= created_at")
-        .selectExpr("id", "repo_id", "created_at", f"IF({is_open}, NULL, closed_at) AS closed_at")
+        .selectExpr(
+            "id",
+            "repo_id",
+            f"IF({is_dated}, created_at, NULL) AS created_at",
+            f"IF(({is_dated}) AND state = 'closed', closed_at, NULL) AS closed_at",
+        )
         .distinct()
     )
 
@@ -28,36 +33,61 @@ def survival_by_language(issues: DataFrame, repositories: DataFrame) -> DataFram
     """The share of each language's ``lifetimes`` that is still open after so many ``days``.
 
     This is the estimate of Kaplan and Meier (1958). An open issue counts for as long as it has been
-    watched, which is up to the latest date in the export.
+    watched, which is up to the latest date in the export. A language's ``undated`` issues are
+    counted in a row with null ``days``.
     """
     last_day = issues.select(F.max(F.coalesce("closed_at", "created_at"))).scalar()
     ends = issues.select(
         "repo_id",
         F.datediff(F.coalesce("closed_at", last_day), "created_at").alias("days"),
         F.expr("INT(closed_at IS NOT NULL) AS closed"),
-        F.lit(1).alias("ended"),
+        F.expr("INT(created_at IS NOT NULL) AS ended"),
+        F.expr("INT(created_at IS NULL) AS undated"),
     )
     by_days = Window.partitionBy("language").orderBy("days")
-    from_longest = Window.partitionBy("language").orderBy(F.desc("days"))
+    from_longest = Window.partitionBy("language").orderBy(F.desc_nulls_first("days"))
     return (
         _sum_by_language(ends, repositories, "days")
         .withColumn("at_risk", F.sum("ended").over(from_longest))
-        .where("closed > 0")
-        .withColumn("share_open", F.product(F.expr("1 - closed / at_risk")).over(by_days))
-        .select("language", "days", "at_risk", "closed", "share_open")
+        .where("closed > 0 OR undated > 0")
+        .withColumn("share_open", F.product(1 - F.try_divide("closed", "at_risk")).over(by_days))
+        .select("language", "days", "at_risk", "closed", "share_open", "undated")
     )
 
 
 def monthly_backlog(issues: DataFrame, repositories: DataFrame) -> DataFrame:
-    """For each language's active months, the ``lifetimes`` opened, closed and left open."""
+    """The ``lifetimes`` opened, closed and left open per language and month.
+
+    Every month from a language's first to the export's last has a row, however quiet it was. A
+    language's ``undated`` issues are counted in a row with a null month.
+    """
     events = issues.selectExpr(
-        "repo_id", "stack(2, created_at, 1, 0, closed_at, 0, 1) AS (day, opened, closed)"
+        "repo_id",
+        """stack(2, created_at, INT(created_at IS NOT NULL), 0, INT(created_at IS NULL),
+                    closed_at, 0, 1, 0) AS (day, opened, closed, undated)""",
     )
-    by_month = events.where("day IS NOT NULL").selectExpr(
-        "repo_id", "trunc(day, 'month') AS month", "opened", "closed"
+    by_month = events.where("day IS NOT NULL OR undated = 1").selectExpr(
+        "repo_id", "trunc(day, 'month') AS month", "opened", "closed", "undated"
     )
-    return _sum_by_language(by_month, repositories, "month").selectExpr(
-        "*", "sum(opened - closed) OVER (PARTITION BY language ORDER BY month) AS open_at_end"
+    active = _sum_by_language(by_month, repositories, "month")
+    in_order = "OVER (PARTITION BY language ORDER BY month)"
+    until = f"coalesce(add_months(lead(month) {in_order}, -1), last_month)"
+    return (
+        active.withColumn("last_month", active.select(F.max("month")).scalar())
+        .selectExpr(
+            "*",
+            f"sum(opened - closed) {in_order} AS open_at_end",
+            f"coalesce(INT(months_between({until}, month)), 0) AS quiet_months",
+        )
+        .withColumn("later", F.expr("explode(sequence(0, quiet_months))"))
+        .selectExpr(
+            "language",
+            "add_months(month, later) AS month",
+            "IF(later = 0, opened, 0) AS opened",
+            "IF(later = 0, closed, 0) AS closed",
+            "open_at_end",
+            "undated",
+        )
     )
 
 

@@ -146,6 +146,12 @@ FROM api_issues AS item LEFT JOIN repositories ON repositories.id = repo_id
 WHERE pull_request IS NULL AND opened_on IS NOT NULL
   AND (state = 'open' OR closed_on >= opened_on)"""
 
+_UNDATED = f"""
+SELECT language, count(DISTINCT item.id) AS undated
+FROM api_issues AS item LEFT JOIN repositories ON repositories.id = repo_id
+WHERE pull_request IS NULL AND item.id NOT IN (SELECT id FROM ({_LIFETIMES}))
+GROUP BY language"""
+
 RESOLUTION_SURVIVAL = f"""
 WITH watched AS (
     SELECT language, closed_on,
@@ -156,18 +162,25 @@ steps AS (
     FROM (SELECT *, count(*) OVER (PARTITION BY language ORDER BY days DESC) AS at_risk
           FROM watched)
     GROUP BY language, days, at_risk HAVING closed > 0)
-SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY language ORDER BY days) AS share_open
-FROM steps"""
+SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY language ORDER BY days) AS share_open,
+       0::BIGINT AS undated
+FROM steps
+UNION ALL SELECT language, NULL, 0, 0, NULL, undated FROM ({_UNDATED})"""
 
 MONTHLY_BACKLOG = f"""
 WITH issues AS (
     SELECT language, date_trunc('month', opened_on)::DATE AS opened_in,
            date_trunc('month', closed_on)::DATE AS closed_in
     FROM ({_LIFETIMES})),
-months AS (SELECT DISTINCT language, unnest([opened_in, closed_in]) AS month FROM issues)
+months AS (
+    SELECT language, unnest(generate_series(min(opened_in), last_month, INTERVAL 1 MONTH))::DATE AS month
+    FROM issues, (SELECT max(greatest(opened_in, closed_in)) AS last_month FROM issues)
+    GROUP BY language, last_month)
 SELECT months.language, month, count(*) FILTER (opened_in = month) AS opened,
        count(*) FILTER (closed_in = month) AS closed,
-       count(*) FILTER (closed_in IS NULL OR closed_in > month) AS open_at_end
+       count(*) FILTER (closed_in IS NULL OR closed_in > month) AS open_at_end,
+       0::BIGINT AS undated
 FROM months
 JOIN issues ON issues.language IS NOT DISTINCT FROM months.language AND opened_in <= month
-GROUP BY months.language, month"""
+GROUP BY months.language, month
+UNION ALL SELECT language, NULL, 0, 0, 0, undated FROM ({_UNDATED})"""

@@ -33,7 +33,7 @@ def label_of(label: str) -> str:
     return f"""CASE WHEN {label} = 1 THEN '0 jour (Très rapide)'
         WHEN {label} = 2 THEN '1-2 jours (Rapide)' WHEN {label} = 3 THEN '3-5 jours (Moyenne)'
         WHEN {label} = 4 THEN '6-8 jours (Lente)' WHEN {label} = 5 THEN '9+ jours (Très lente)'
-        WHEN {label} IS NOT NULL THEN 'Inconnu' END"""
+        ELSE 'Inconnu' END"""
 
 
 def strict_json(text: str) -> str:
