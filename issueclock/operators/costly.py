@@ -3,10 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issueclock.sources.filesystem import row_group_sizes
-
-MIN_BYTES_PER_TASK = 2**20
-
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but the value is computed once per row whatever follows.
@@ -15,15 +11,3 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     same JSON again and again. It cannot do so with the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their Parquet input would leave most of them idle.
-
-    A row group is read by one task. An input with about as many row groups as there are cores, and
-    so any large one, is returned as it is and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = [] if rows.isStreaming else row_group_sizes(rows, limit=cores // 2)
-    tasks = min(cores, sum(sizes) // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 2 * len(sizes) + 1 else rows

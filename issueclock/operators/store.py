@@ -14,12 +14,32 @@ from issueclock.operators.messages import issue_rows, with_duration
 # Of two collected copies of an issue, the later in these columns wins.
 RECENCY = ("collected_at", "message_id", "issue_no")
 
+COPIES_PER_BLOCK = 4096
+
 _VALUES = tuple(name for name in schemas.ISSUE_COLUMNS if name != "issue_id")
 
 
 def collected_issues(messages: DataFrame) -> DataFrame:
     """The issue rows of messages, with the columns that tell which copy is the latest."""
-    return issue_rows(messages, "collected_at", "message_id")
+    with_repository = messages.withColumnRenamed("id", "repo_id")
+    return issue_rows(with_repository, "collected_at", "message_id", "repo_id")
+
+
+def with_content_ids(rows: DataFrame) -> DataFrame:
+    """Give keyless rows a unique text ``row_id`` that does not depend on their order.
+
+    It is a digest of a row's values and its number among identical rows.
+    """
+    values = rows.drop("row_id")
+    last_of_block = f"least(_first + {COPIES_PER_BLOCK - 1}, _copies)"
+    digest = F.md5(F.to_json(F.struct(*values.columns)))
+    return (
+        values.groupBy(*values.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.expr(f"explode(sequence(1, _copies, {COPIES_PER_BLOCK}))"))
+        .withColumn("_copy", F.expr(f"explode(sequence(_first, {last_of_block}))"))
+        .select(F.concat_ws("-", digest, "_copy").alias("row_id"), *values.columns)
+    )
 
 
 def deduplicate(stored: DataFrame) -> DataFrame:
@@ -43,8 +63,10 @@ def deduplicate(stored: DataFrame) -> DataFrame:
 def merge(stored: DataFrame, collected: DataFrame) -> DataFrame:
     """One row per issue id: its latest collected copy, or else its last stored row.
 
-    ``origin`` is 'kept', 'inserted' or 'updated'. Only kept rows still have a ``row_id``.
+    ``origin`` is 'kept', 'inserted' or 'updated'. A kept row has all its stored columns. A collected
+    one has no ``row_id`` yet, and of further columns only those that it brought, such as ``repo_id``.
     """
+    further = [name for name in stored.columns if name not in (*schemas.ISSUE_COLUMNS, "origin")]
     copies = (
         with_duration(stored)
         .withColumn("is_collected", F.lit(False))
@@ -56,7 +78,7 @@ def merge(stored: DataFrame, collected: DataFrame) -> DataFrame:
     return (
         copies.where("issue_id IS NOT NULL")
         .groupBy("issue_id")
-        .agg(_latest([*_VALUES, "row_id"], ["is_collected", *RECENCY, "row_id"]), F.expr(origin))
+        .agg(_latest([*_VALUES, *further], ["is_collected", *RECENCY, "row_id"]), F.expr(origin))
         .select("issue_id", "latest.*", "origin")
     )
 

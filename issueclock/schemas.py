@@ -17,8 +17,9 @@ ISSUE_ROW = (
 )
 ISSUE_COLUMNS = tuple(field.split()[0] for field in ISSUE_ROW.split(","))
 
-# The issues table as the jobs keep it: the store's own id, and where a row came from if known.
-ISSUES_TABLE = f"row_id bigint, {ISSUE_ROW}, path string, repo_id bigint"
+# The issues table as the jobs keep it: the store's own id, where a row came from if known, and the
+# model that summarised its body, if any did.
+ISSUES_TABLE = f"row_id bigint, {ISSUE_ROW}, path string, repo_id bigint, summarizer string"
 
 REPOSITORIES = (
     "id bigint, name string, full_name string, language string, stargazers_count bigint, "

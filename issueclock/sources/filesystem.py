@@ -1,7 +1,8 @@
 """The few file-system calls that jobs need, on any store that Spark can reach.
 
-Nothing here deletes or overwrites. Writes become visible through a rename, so the store must rename
-folders atomically, as it must for Spark's own streaming checkpoints.
+Nothing here overwrites, and a folder can be removed only by the object that created it. Writes become
+visible through a rename, so the store must rename folders atomically, as it must for Spark's own
+streaming checkpoints.
 """
 
 import uuid
@@ -10,9 +11,8 @@ from contextlib import contextmanager
 from functools import cached_property
 from os import PathLike, fspath
 from typing import Self
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -21,6 +21,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str | PathLike):
         self.spark = spark
         self.uri = fspath(uri).rstrip("/")
+        self._created_here = False
 
     def __str__(self) -> str:
         return self.uri
@@ -73,6 +74,13 @@ class Location:
         draft = self.parent / "_drafts" / unique_name()
         yield draft
         draft.move_to(self)
+        self._created_here = True
+
+    def discard(self) -> None:
+        """Remove the folder that ``created_atomically`` made."""
+        if not self._created_here:
+            raise PermissionError(f"{self} was not created by this run")
+        self._store.delete(self._path, True)
 
     @cached_property
     def _path(self):
@@ -83,22 +91,6 @@ class Location:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-def row_group_sizes(rows: DataFrame, limit: int) -> list[int]:
-    """The uncompressed bytes of each Parquet row group behind rows; none if there are too many."""
-    spark = rows.sparkSession
-    files = rows._jdf.inputFiles()
-    if len(files) > limit:
-        return []
-    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-    sizes = []
-    for file in (Location(spark, unquote(uri)) for uri in files if uri.endswith(".parquet")):
-        groups = reader.readFooter(spark._jsc.hadoopConfiguration(), file._path).getBlocks()
-        if len(sizes) + len(groups) > limit:
-            return []
-        sizes += [group.getTotalByteSize() for group in groups.toArray()]
-    return sizes
-
-
 def unique_name() -> str:
     return uuid.uuid4().hex
 

@@ -1,20 +1,26 @@
 """Tables that a stopped job can safely write again."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from copy import copy
+from itertools import accumulate
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from issueclock.session import cached
 from issueclock.sources.filesystem import Location, unique_name
 
 Check = Callable[[DataFrame], None]
 
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
 _NUMBER = "[0-9]" * 8
+_UPSERT = "upsert-"
+# Spark numbers the rows of a partition in the low bits of its increasing ids.
+_ROW_BITS = 33
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -25,12 +31,13 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
 class Table:
     """A folder of files in any of Spark's file formats, with one writer at a time.
 
-    Each write is a new subfolder ``NUMBER.append.BATCH`` or ``NUMBER.replace.BATCH`` that appears
-    all at once. The table is the last replacement and the appends after it, so readers never see
-    half a write, and a job may replace the table that it is reading. Writing a named batch again
-    does nothing. A plain file or folder that another tool wrote is read as it is.
+    Each write is a new subfolder ``NUMBER.KIND.BATCH`` that appears all at once. The table is the
+    last replacement and the writes after it, so readers never see half a write, and a job may
+    replace the table that it is reading. Writing a named batch again does nothing. A plain file or
+    folder that another tool wrote is read as it is.
 
-    ``serial`` names a column that is filled with unique, rising ids where written rows lack one.
+    ``serial`` names a column that is filled with unique, rising ids where written rows lack one. A
+    write uses up no more ids than it has rows.
     """
 
     def __init__(
@@ -49,12 +56,16 @@ class Table:
         self.format = format
         self.options = dict(options or {})
         self.serial = serial
+        self._written: dict[str, Location] = {}
 
     def read(self, *, missing_ok: bool = False) -> DataFrame:
         """The current rows. A missing table is an error unless ``missing_ok`` makes it empty."""
         if missing_ok and not self.location.exists():
             return no_rows(self.spark, self.schema)
         batches = self.live_batches()
+        if key := _upsert_key(batches):
+            newest = F.max_by(F.struct("*"), "_metadata.file_path").alias("row")
+            return self._load(batches, self.schema).groupBy(key).agg(newest).select("row.*")
         if batches and _replaces(batches[0]):
             return self._load(batches, self.schema)
         return self._load([self.location], self.schema, recursiveFileLookup=bool(batches))
@@ -65,10 +76,17 @@ class Table:
         view.schema = schema
         return view.read(missing_ok=True)
 
+    def read_all_columns(self) -> DataFrame:
+        """The current rows with every column that a batch stored, if the format records that."""
+        view = copy(self)
+        if self.format in ("parquet", "orc"):
+            view.schema, view.options = None, {**self.options, "mergeSchema": "true"}
+        return view.read()
+
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Every row of an append-only table once, however late its file appears."""
         live = self.live_batches()
-        if live and _replaces(live[0]) and len(live) < len(self.location.glob("[!_.]*")):
+        if _upsert_key(live) or self._superseded() or self._remembered.exists():
             raise ValueError(f"{self.location} has been rewritten, so it is no stream of appends")
         # The file source wants a folder or a pattern; braces make a pattern of a single file.
         source = self.location
@@ -94,48 +112,105 @@ class Table:
         """Make these rows the whole table and return them as read back."""
         return self._write(rows, "replace", batch, check)
 
+    def upsert(self, rows: DataFrame, key: str, batch: str | None = None) -> DataFrame:
+        """Add rows, one per ``key``, that take the place of earlier batches' rows with that key.
+
+        Only these rows are written. Every reader sets the older ones aside, until ``compact`` does.
+        """
+        return self._write(rows, f"{_UPSERT}{key}", batch, None)
+
+    def compact(self) -> list[Location]:
+        """Rewrite the rows, with every stored column, as few large files; return what is now spare.
+
+        The names of all batches are remembered, so writing one again still adds nothing. Batches
+        that this object wrote are removed. Any other may still be open in a reader or belong to
+        another tool, so it is only returned: the table no longer needs it, and its owner may delete it.
+        """
+        self.replace(self.read_all_columns().hint("rebalance"))
+        spare = self._superseded()
+        names = [(folder.name.rpartition(".")[2],) for folder in self._batches()[:-1]]
+        with (self._remembered / unique_name()).created_atomically() as draft:
+            self.spark.createDataFrame(names, "batch string").coalesce(1).write.parquet(str(draft))
+        own = [self._written.pop(folder.name) for folder in spare if folder.name in self._written]
+        for folder in own:
+            folder.discard()
+        return self._superseded()
+
     def has_batch(self, batch: str) -> bool:
-        return bool(self._batches(batch))
+        if self._batches(batch):
+            return True
+        folders = [str(folder) for folder in self._remembered.glob("[!_.]*")]
+        if not folders:
+            return False
+        names = self.spark.read.schema("batch string").parquet(*folders)
+        return not names.where(F.col("batch") == batch).isEmpty()
 
     def live_batches(self) -> list[Location]:
-        """The subfolders that make up the table, oldest first. Earlier ones may be expired."""
+        """The subfolders that make up the table, oldest first."""
         batches = self._batches()
         start = max((at for at, batch in enumerate(batches) if _replaces(batch)), default=0)
         return batches[start:]
 
+    @property
+    def _remembered(self) -> Location:
+        return self.location / "_compacted"
+
+    def _superseded(self) -> list[Location]:
+        """The files and folders that a replacement has made needless."""
+        live = self.live_batches()
+        if not live or not _replaces(live[0]):
+            return []
+        needed = {batch.name for batch in live}
+        return [entry for entry in self.location.glob("[!_.]*") if entry.name not in needed]
+
     def _is_partitioned(self) -> bool:
         return bool(self.location.glob("*=*"))
 
     def _batches(self, name: str = "*") -> list[Location]:
-        return self.location.glob(f"{_NUMBER}.{{append,replace}}.{name}")
+        return self.location.glob(f"{_NUMBER}.{{append,replace,{_UPSERT}*}}.{name}")
 
     def _write(
         self, rows: DataFrame, kind: str, batch: str | None, check: Check | None
     ) -> DataFrame:
-        batch = batch or unique_name()
-        if not _BATCH_NAME.fullmatch(batch):
+        if batch and not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name holds only letters, digits, '_' and '-': {batch!r}")
         earlier = self._batches()
         if kind == "append" and not earlier and self._is_partitioned():
             raise ValueError(f"Appending to {self.location} would hide its partition columns")
-        if self.serial:
-            rows = self._with_serials(rows, earlier)
+        if self.serial and self.serial not in rows.columns:
+            rows = rows.withColumn(self.serial, F.lit(None).cast("bigint"))
         schema = rows.schema
-        if done := [folder for folder in earlier if folder.name.endswith(f".{batch}")]:
-            return self._load(done, schema)
+        if batch and self.has_batch(batch):
+            done = self._batches(batch)
+            return self._load(done, schema) if done else no_rows(self.spark, schema)
 
         number = int(earlier[-1].name.partition(".")[0]) + 1 if earlier else 1
-        target = self.location / f"{number:08d}.{kind}.{batch}"
-        with target.created_atomically() as draft:
-            rows.write.save(str(draft), self.format, **self.options)
+        target = self.location / f"{number:08d}.{kind}.{batch or unique_name()}"
+        with self._numbered(rows, earlier) as numbered, target.created_atomically() as draft:
+            numbered.write.save(str(draft), self.format, **self.options)
             if check:
                 check(self._load([draft], schema))
+        self._written[target.name] = target
         return self._load([target], schema)
 
-    def _with_serials(self, rows: DataFrame, earlier: list[Location]) -> DataFrame:
-        fresh = F.monotonically_increasing_id() + self._next_serial(earlier)
-        serial = F.coalesce(self.serial, fresh) if self.serial in rows.columns else fresh
-        return rows.withColumn(self.serial, serial)
+    @contextmanager
+    def _numbered(self, rows: DataFrame, earlier: list[Location]) -> Iterator[DataFrame]:
+        """Fill in serials. Each partition counts on from where the one before it ends."""
+        if not self.serial:
+            yield rows
+            return
+        with cached(rows.withColumn("_place", F.monotonically_increasing_id())) as placed:
+            partition = F.shiftright("_place", _ROW_BITS).cast("int")
+            index = F.col("_place") % (1 << _ROW_BITS)
+            counts = dict(placed.groupBy(partition).count().collect())
+            sizes = [counts.get(number, 0) for number in range(max(counts, default=0) + 1)]
+            firsts = ",".join(map(str, accumulate(sizes, initial=self._next_serial(earlier))))
+            bounds = F.split(F.lit(firsts), ",").cast("array<bigint>")
+            fresh = F.get(bounds, partition) + index
+            checked = F.when(fresh < F.get(bounds, partition + 1), fresh).otherwise(
+                F.raise_error("The rows changed while they were being written")
+            )
+            yield placed.withColumn(self.serial, F.coalesce(self.serial, checked)).drop("_place")
 
     def _next_serial(self, earlier: list[Location]) -> int:
         """Ids rise from batch to batch, so only the newest batch that has rows is scanned."""
@@ -193,3 +268,8 @@ def file_stream_options(max_files_per_batch: int | None) -> dict[str, str]:
 
 def _replaces(batch: Location) -> bool:
     return ".replace." in batch.name
+
+
+def _upsert_key(batches: list[Location]) -> str | None:
+    kinds = (batch.name.split(".")[1] for batch in batches)
+    return next((kind.removeprefix(_UPSERT) for kind in kinds if kind.startswith(_UPSERT)), None)

@@ -25,27 +25,20 @@ _SIGHTINGS = (
 class CurrentIssues:
     """A table with the latest collected copy of each issue, and how often it was seen.
 
-    Rewriting it for every batch would cost its whole size each time. A batch is appended instead,
-    and reading folds the appended rows in. Only when they outweigh the rest is the table rewritten,
-    which keeps the average cost of a batch proportional to the batch.
+    A batch writes only the issues that it touches.
     """
 
     def __init__(self, spark: SparkSession, location: str | PathLike):
         self.table = Table(spark, location, _SIGHTINGS)
 
     def read(self) -> DataFrame:
-        rows = self.table.read(missing_ok=True)
-        return store.fold_sightings(rows) if len(self.table.live_batches()) > 1 else rows
+        return self.table.read(missing_ok=True)
 
     def upsert(self, collected: DataFrame, batch: str) -> None:
         """Merge collected issues that have an id. A batch that is in already changes nothing."""
-        sightings = collected.withColumn("times_seen", F.lit(1))
-        sizes = [folder.size_bytes() for folder in self.table.live_batches()]
-        if len(sizes) > 1 and sum(sizes[1:]) >= sizes[0]:
-            everything = self.table.read().unionByName(sightings)
-            self.table.replace(store.fold_sightings(everything), batch)
-        else:
-            self.table.append(store.fold_sightings(sightings), batch)
+        touched = self.read().join(collected, "issue_id", "left_semi")
+        sightings = collected.withColumn("times_seen", F.lit(1)).select(*touched.columns)
+        self.table.upsert(store.fold_sightings(sightings.union(touched)), "issue_id", batch)
 
 
 def upsert_issues(

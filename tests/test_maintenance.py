@@ -50,6 +50,14 @@ def test_upsert_keeps_the_latest_copy_and_quarantines_missing_ids(issues, quaran
     assert kept == 2 and len(set(fresh)) == 2 and min(fresh) > 4
 
 
+def test_where_a_row_came_from_survives_a_merge(spark, issues, quarantine, messages):
+    traced = stored_row(9, issue_id=9, path="a.json", repo_id=77)
+    issues.append(frame(spark, schemas.ISSUES_TABLE, [traced]))
+    maintenance.upsert_messages(messages, issues, quarantine)
+    rows = values(issues.read().where("issue_id > 2"), "issue_id", "path", "repo_id")
+    assert rows == [(3, None, 1), (9, "a.json", 77)]
+
+
 def test_merging_the_same_messages_again_changes_no_value(issues, quarantine, messages):
     merged = [
         values(maintenance.upsert_messages(messages, issues, quarantine), *schemas.ISSUE_COLUMNS)

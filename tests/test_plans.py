@@ -2,11 +2,8 @@
 
 import re
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
-from issueclock.operators.costly import MIN_BYTES_PER_TASK, spread
 from issueclock.plans.index import named_queries
 from tests.support import plan_of
 
@@ -48,17 +45,3 @@ def test_summaries_scan_their_table_once_and_read_no_text(final_plan, name):
 def test_filters_reach_the_scan(final_plan):
     assert "StringStartsWith(path,topics/git_data/year=2025/)" in final_plan("read_json_files")
     assert "EqualTo(state,closed)" in final_plan("repo_resolution_summary")
-
-
-@pytest.mark.parametrize(
-    ("tasks_worth", "row_groups", "is_spread"), [(5, 1, True), (5, 200, False), (1, 1, False)]
-)
-def test_only_inputs_that_leave_cores_idle_are_spread(
-    spark, tmp_path, tasks_worth, row_groups, is_spread
-):
-    texts = [f"{number:01000}" for number in range(tasks_worth * MIN_BYTES_PER_TASK // 1000)]
-    file = tmp_path / "some texts.parquet"
-    pq.write_table(pa.table({"text": texts}), file, row_group_size=len(texts) // row_groups)
-    rows = spread(spark.read.parquet(str(file)))
-    assert ("Exchange" in plan_of(rows)) == is_spread
-    assert rows.count() == len(texts)

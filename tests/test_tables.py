@@ -1,3 +1,4 @@
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from issueclock import schemas
 from issueclock.jobs import maintenance
 from issueclock.session import SHARED_FOLDER_SETTING, shared_folder
 from issueclock.sources.dataset import Workspace, issues_table
-from issueclock.sources.ledger import Ledger
+from issueclock.sources.ledger import Ledger, open_ledger
 from issueclock.sources.tables import ConnectorTable, Table
 from issueclock.streaming.runner import StreamRunner
 from tests.support import NOON, dicts, files_under, frame, issue, message, values, write_file
@@ -83,11 +84,41 @@ def test_a_partitioned_folder_keeps_its_partition_columns(spark, tmp_path):
         table.append(table.read())
 
 
-def test_row_ids_are_unique_and_rise_from_batch_to_batch(spark, tmp_path):
+def test_row_ids_are_dense_and_rise_from_batch_to_batch(spark, tmp_path):
     table = Table(spark, tmp_path / "t", "id bigint, row_id bigint", serial="row_id")
     first, _, last = (values(table.append(spark.range(n)), "row_id") for n in (50, 0, 50))
-    assert len({*first, *last}) == 100
-    assert max(first) < min(last)
+    assert (first, last) == (list(range(50)), list(range(50, 100)))
+
+
+def test_compaction_changes_no_row_and_forgets_no_batch(spark, table, tmp_path):
+    table.append(spark.range(4), "first")
+    table.replace(table.read().where("id > 1"))
+    table.append(spark.range(7, 9).selectExpr("id", "'new' AS note"), "second")
+    table.append(spark.range(0), "empty")
+    for _ in range(2):
+        assert table.compact() == []
+        for batch in ("first", "second", "empty"):
+            assert table.append(spark.range(9), batch).count() == 0
+        rows = values(table.read_all_columns(), "id", "note")
+        assert rows == [(2, None), (3, None), (7, "new"), (8, "new")]
+        assert len(list(tmp_path.glob("a table/[0-9]*/*.parquet"))) == 1
+
+
+@pytest.mark.parametrize("step", [0, 1])
+def test_compaction_only_reports_what_other_runs_wrote(spark, table, stop_at_rename, step):
+    table.append(spark.range(3), "first")
+    later = Table(spark, str(table.location), table.schema)
+    with stop_at_rename(step):
+        later.compact()
+    assert values(later.read(), "id") == [0, 1, 2]
+    spare = later.compact()
+    assert spare[0].name.endswith(".first")
+    with pytest.raises(PermissionError):
+        spare[0].discard()
+    for folder in spare:
+        shutil.rmtree(str(folder).removeprefix("file:"))
+    later.append(spark.range(3), "first")
+    assert values(later.read(), "id") == [0, 1, 2]
 
 
 def test_a_rewritten_table_is_not_streamed(spark, table):
@@ -122,8 +153,8 @@ def test_the_ledger_never_fuses_with_an_unterminated_last_line(spark, tmp_path):
     ledger.append(frame(spark, "path string", [("c.json",)]))
     assert values(ledger.paths(), "path") == ["a.json", "b.json", "c.json"]
     assert old.read_bytes() == b" a.json\r\n\nb.json"
-    with pytest.raises(ValueError, match="A ledger is a folder"):
-        Ledger(spark, old)
+    open_ledger(spark, old).append(frame(spark, "path string", [("a.json",), ("d.json",)]))
+    assert old.read_bytes() == b" a.json\r\n\nb.json\nd.json\n"
 
 
 def test_claimed_paths_count_only_once_settled(spark, tmp_path):
