@@ -1,9 +1,14 @@
 """JSON parsing that accepts exactly one RFC 8259 value, and tells an absent key from a null."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SEAL = "issueclock_seal"
+# Drawn anew by every process, so that no input can hold it.
+_SEAL = f"seal_{secrets.token_hex(12)}"
+# Spark's parser refuses numbers of over 1,000 digits and values that nest over 1,000 deep.
+_BEYOND_LIMITS = r"[0-9]{1000}|(?:[\[{][^\[\]{}]*+){990}"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,6 +36,11 @@ def parse_strict(text: Column | str, data_type: str) -> Column:
     return F.transform(F.array(parsed), unseal)[0]
 
 
+def exceeds_parser_limits(text: Column | str) -> Column:
+    """Whether a text that did not parse may be valid JSON that is only too deep or too precise."""
+    return F.rlike(text, F.lit(_BEYOND_LIMITS))
+
+
 def string_or_default(field: Column, default: str) -> Column:
     """A field parsed as ``variant``: its string, null for a JSON null, ``default`` if absent."""
     return F.when(field.isNull(), default).otherwise(field.cast("string"))

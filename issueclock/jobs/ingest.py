@@ -4,12 +4,21 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issueclock import schemas
 from issueclock.ml.summarizers import Summarizer
-from issueclock.operators.files import file_issues, parse_files, rejected_files, unprocessed_files
+from issueclock.operators.files import (
+    NOT_TEXT,
+    file_issues,
+    numbered_lines,
+    parse_files,
+    reconcile,
+    rejected_files,
+    unprocessed_files,
+)
+from issueclock.operators.messages import issue_rows
 from issueclock.operators.summaries import replace_bodies
 from issueclock.session import cached, shuffle_partitions
 from issueclock.sources.landing import LandingZone
@@ -19,6 +28,13 @@ from issueclock.sources.tables import ConnectorTable, Table, no_rows
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
+FILES_PER_BATCH = 100_000
+
+# A rejected file or, if it has a ``line_no``, one broken line of a file that was salvaged.
+QUARANTINED = (
+    "path string, line_no int, framing string, bad_lines int, first_bad_line int, reason string, "
+    "content string"
+)
 
 
 @dataclass(frozen=True)
@@ -47,7 +63,7 @@ def ingest_new_files(
     prefix: str,
     ledger: Ledger,
     loader: FileLoader,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load each JSON file under the prefix exactly once, and return the appended rows.
 
@@ -55,25 +71,20 @@ def ingest_new_files(
     first finishes the claims of a stopped one, whose completed writes are not repeated. Rejected
     files are recorded too. Without new files, nothing is written.
 
-    ``max_files_per_batch`` works off a large backlog oldest first, so a stop loses at most a batch.
+    Only claimed files are opened. A backlog is worked off oldest first, ``max_files_per_batch`` at a
+    time until none is left, so a stop loses at most one batch.
     """
 
-    def finish(batch: str, candidates: DataFrame) -> DataFrame:
-        appended = loader.load(candidates.join(ledger.claimed(batch), "path", "left_semi"), batch)
+    def finish(batch: str) -> DataFrame:
+        appended = loader.load(landing.fetched(ledger.claimed(batch)), batch)
         ledger.settle(batch)
         return appended
 
-    batches = [finish(batch, landing.all_files()) for batch in ledger.open_claims()]
-    files = landing.json_files(prefix)
-    while True:
-        new = unprocessed_files(files.select("path", "modified_at"), ledger.paths())
-        if max_files_per_batch:
-            new = new.orderBy("modified_at", "path").limit(max_files_per_batch)
-        count, in_period = _count_and_period(new)
-        if count:
-            batches.append(finish(ledger.claim(new), files.where(in_period)))
-        if not max_files_per_batch or count < max_files_per_batch:
-            break
+    batches = [finish(batch) for batch in ledger.open_claims()]
+    with cached(landing.json_files(prefix).select("path", "modified_at")) as listed:
+        for _ in range(0, unprocessed_files(listed, ledger.paths()).count(), max_files_per_batch):
+            new = unprocessed_files(listed, ledger.paths()).orderBy("modified_at", "path")
+            batches.append(finish(ledger.claim(new.limit(max_files_per_batch))))
 
     if not batches:
         log.info("No new files under %s", prefix)
@@ -90,17 +101,59 @@ def record_new_files(landing: LandingZone, prefix: str, ledger: Ledger) -> None:
 
 def quarantine_bad_files(landing: LandingZone, prefix: str, quarantine: Table) -> DataFrame:
     """Check every file under the prefix; the quarantine then holds exactly the malformed ones."""
-    return quarantine.replace(rejected_files(parse_files(landing.json_files(prefix))))
+    return quarantine.replace(rejected_files(_parse_all(landing, prefix)))
+
 
+def reconcile_ledger(landing: LandingZone, prefix: str, recorded: DataFrame) -> DataFrame:
+    """What became of every path that is landed or ``recorded`` as processed."""
+    return reconcile(landing.all_files(), _parse_all(landing, prefix), recorded, prefix)
 
-def _count_and_period(files: DataFrame) -> tuple[int, Column]:
-    """How many files there are, and a filter on the period in which they were modified.
 
-    Unlike a join, that filter reaches the scan, so the content of other periods is never opened.
+def file_outcomes(
+    landed: DataFrame, skipped: DataFrame, ledger: Ledger, loader: FileLoader
+) -> DataFrame:
+    """Each landed file's ``status`` after ingest, its ``issue_count`` and its ``ledger_lines``.
+
+    ``skipped`` holds the paths that the ledger had before. Other files are 'rejected' or 'loaded'.
+    """
+    places = {
+        "times_skipped": skipped,
+        "times_rejected": loader.quarantine.columns("path string"),
+        "issue_count": loader.issues.columns("path string"),
+        "ledger_lines": ledger.paths(),
+    }
+    outcomes = landed.select("path")
+    for name, rows in places.items():
+        outcomes = outcomes.join(rows.groupBy("path").agg(F.count("*").alias(name)), "path", "left")
+    status = """CASE WHEN times_skipped > 0 THEN 'skipped'
+                     WHEN times_rejected > 0 THEN 'rejected' ELSE 'loaded' END AS status"""
+    return outcomes.fillna(0).selectExpr("path", status, "issue_count", "ledger_lines")
+
+
+def salvage_lines(quarantine: Table, issues: Table) -> DataFrame:
+    """Load the intact lines of quarantined files, and return the appended rows.
+
+    The quarantine then holds just their broken lines. Array files and files that are not text or
+    could not be read stay in it whole. A file that already has rows in the table adds none.
     """
-    micros = F.unix_micros("modified_at")
-    count, *ends = files.agg(F.count("*"), F.min(micros), F.max(micros)).first()
-    return count, F.col("modified_at").between(*[F.timestamp_micros(F.lit(end)) for end in ends])
+    held = quarantine.columns(QUARANTINED)
+    is_file_of_lines = F.expr("framing = 'lines' AND line_no IS NULL AND content IS NOT NULL")
+    salvageable = F.coalesce(is_file_of_lines & (F.col("reason") != NOT_TEXT), F.lit(False))
+    with cached(numbered_lines(held.where(salvageable))) as lines:
+        rows = issue_rows(lines.select("path", "line_no", "message.*"), "path", "line_no")
+        if lines.isEmpty():
+            return no_rows(issues.spark, rows.schema)
+        appended = issues.append(rows.join(issues.columns("path string").distinct(), "path", "left_anti"))
+        broken = lines.where("message IS NULL").selectExpr(
+            "path", "line_no", "'lines' AS framing", "'not one JSON message' AS reason", "content"
+        )
+        others = quarantine.read_all_columns().unionByName(held.limit(0), allowMissingColumns=True)
+        quarantine.replace(others.where(~salvageable).unionByName(broken, allowMissingColumns=True))
+    return appended
+
+
+def _parse_all(landing: LandingZone, prefix: str) -> DataFrame:
+    return parse_files(landing.opened(landing.json_files(prefix)))
 
 
 def _preview(rows: DataFrame) -> None:

@@ -4,12 +4,10 @@ A summariser is a small picklable object. Its ``load`` runs once per task, on th
 returns a function from a batch of prompts to their summaries.
 """
 
-import logging
 import re
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from importlib.util import find_spec
 from typing import NamedTuple, Protocol
 
 from pyspark import cloudpickle
@@ -17,7 +15,9 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-log = logging.getLogger(__name__)
+
+class ModelUnavailable(RuntimeError):
+    """A summariser's libraries or weights are missing."""
 
 
 @dataclass(frozen=True)
@@ -105,9 +105,11 @@ class LeadingWords:
         return generate
 
 
-def installed_summarizer() -> Summarizer:
-    """T5 where its libraries are installed; otherwise the stand-in, with a warning."""
-    if all(find_spec(package) for package in ("transformers", "torch")):
-        return T5Summarizer()
-    log.warning("T5 needs transformers and torch; summaries will be leading words instead.")
-    return LeadingWords()
+def installed_t5(name: str = T5Summarizer.name) -> T5Summarizer:
+    """That checkpoint, once it has proved to load, so that a job fails before it writes anything."""
+    summarizer = T5Summarizer(name)
+    try:
+        summarizer.load(GenerationSettings())
+    except (ImportError, OSError) as error:
+        raise ModelUnavailable(f"{name} needs transformers, torch and its weights: {error}") from error
+    return summarizer

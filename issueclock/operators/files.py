@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issueclock.functions.paths import folder_number, is_landed_json
-from issueclock.functions.strict_json import parse_strict
+from issueclock.functions.strict_json import exceeds_parser_limits, parse_strict
 from issueclock.functions.text import is_blank, is_in_brackets
-from issueclock.operators.costly import spread, with_column_once
+from issueclock.operators.costly import with_column_once
 from issueclock.operators.messages import MESSAGE_TYPE, issue_rows
 
+NOT_TEXT = "not UTF-8 text"
+
+_AT_START = ("0 AS lines_before", "0 AS messages_before")
+
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Path, hour folder, size and time of each file."""
@@ -21,31 +25,54 @@ def unprocessed_files(files: DataFrame, ledger_paths: DataFrame) -> DataFrame:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per file, with its ``messages`` or with the ``reason`` and ``content`` of a reject.
+    """Each opened file's ``messages``, or one row with the ``reason`` and ``content`` of a reject.
 
     Content enclosed in brackets is one JSON array of messages; otherwise each non-blank line is one
-    message. A single malformed record rejects its whole file. Each file is judged within its own
-    row, so this needs no shuffle and no state, and works the same on a stream.
+    message. A single malformed record rejects its whole file. A file that came whole is judged within
+    its own row, without a shuffle. One that came in pieces has a row for each if all are sound, and
+    otherwise a reject without content.
     """
-    framing = F.when(is_in_brackets("content"), "array").otherwise("lines")
-    framed = spread(files).withColumn("framing", framing)
+    if "is_piece" not in files.columns:
+        return _judge(files.selectExpr("path", "content", "STRING(NULL) AS problem", *_AT_START))
+    whole = _judge(files.where("NOT is_piece").selectExpr("path", "content", "problem", *_AT_START))
+    pieces = _judge(files.where("is_piece").repartition("path", "lines_before"), may_be_array=False)
+    rejects = (
+        pieces.where("reason IS NOT NULL")
+        .groupBy("path", "framing")
+        .agg(
+            F.expr("INT(sum(bad_lines)) AS bad_lines"),
+            F.expr("min(first_bad_line) AS first_bad_line"),
+            F.expr("min_by(reason, coalesce(first_bad_line, 0)) AS reason"),
+        )
+    )
+    sound = pieces.join(rejects, "path", "left_anti")
+    return whole.union(sound).unionByName(rejects, allowMissingColumns=True)
+
+
+def _judge(files: DataFrame, may_be_array: bool = True) -> DataFrame:
+    framing = F.when(F.lit(may_be_array) & is_in_brackets("content"), "array").otherwise("lines")
     records = F.when(F.col("framing") == "array", _array_records()).otherwise(_line_records())
+    line = F.concat(F.lit("line "), "first_bad_line")
+    reason = (
+        F.when(F.isnotnull("problem"), F.col("problem"))
+        .when(~F.is_valid_utf8("content"), NOT_TEXT)
+        .when(F.size("failures") == 0, None)
+        .when(exceeds_parser_limits("content"), "too deeply nested or too long a number to parse")
+        .when(F.col("framing") == "array", "not one JSON array of messages")
+        .otherwise(F.concat(line, F.lit(" is not one JSON message")))
+    )
     return (
-        with_column_once(framed, "records", records)
+        with_column_once(files.withColumn("framing", framing), "records", records)
         .selectExpr("*", "filter(records, record -> record.message IS NULL).line AS failures")
-        .selectExpr(
-            "*",
-            """CASE WHEN NOT is_valid_utf8(content) THEN 'not UTF-8 text'
-                    WHEN size(failures) = 0 THEN NULL
-                    WHEN framing = 'array' THEN 'not one JSON array of messages'
-                    ELSE concat('line ', failures[0], ' is not one JSON message') END AS reason""",
-        )
+        .selectExpr("*", "lines_before + get(failures, 0) AS first_bad_line")
+        .withColumn("reason", reason)
         .selectExpr(
             "path",
             "framing",
+            "messages_before",
             "IF(reason IS NULL, records.message, NULL) AS messages",
-            "IF(framing = 'lines', size(failures), NULL) AS bad_lines",
-            "get(failures, 0) AS first_bad_line",
+            "IF(framing = 'lines', array_size(failures), NULL) AS bad_lines",
+            "first_bad_line",
             "reason",
             "IF(reason IS NULL, NULL, make_valid_utf8(content)) AS content",
         )
@@ -73,9 +100,9 @@ def file_messages(parsed: DataFrame) -> DataFrame:
     """One row per message of the accepted files, numbered within its file."""
     # A plain explode would add a filter on the list and so compute it a second time.
     return (
-        parsed.selectExpr("path", "framing", "posexplode_outer(messages) AS (index, message)")
+        parsed.selectExpr("*", "posexplode_outer(messages) AS (index, message)")
         .where("index IS NOT NULL")
-        .selectExpr("path", "index + 1 AS message_no", "framing", "message.*")
+        .selectExpr("path", "messages_before + index + 1 AS message_no", "framing", "message.*")
     )
 
 
@@ -85,20 +112,29 @@ def file_issues(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NOT NULL").drop("messages")
+    return parsed.where("reason IS NOT NULL").drop("messages", "messages_before")
+
+
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Each non-blank line's ``path``, ``line_no``, ``content`` and, if it is intact, ``message``."""
+    lines = files.selectExpr("path", r"posexplode(split(content, '\n')) AS (index, content)")
+    numbered = lines.where(~is_blank("content")).selectExpr("path", "index + 1 AS line_no", "content")
+    return with_column_once(numbered, "message", parse_strict("content", MESSAGE_TYPE))
 
 
-def reconcile(all_files: DataFrame, ledger_paths: DataFrame, prefix: str) -> DataFrame:
+def reconcile(
+    all_files: DataFrame, parsed: DataFrame, ledger_paths: DataFrame, prefix: str
+) -> DataFrame:
     """The ``status`` of every path in the landing zone or the ledger, and its ``issue_count``.
 
-    'lost' files are the ones to look at: recorded as processed, yet unreadable.
+    ``parsed`` holds the JSON files under the prefix. 'lost' files are the ones to look at: recorded
+    as processed, yet unreadable.
     """
     issue_count = "aggregate(messages, 0L, (n, m) -> n + coalesce(array_size(m.closed_issues), 0))"
-    in_scope = is_landed_json(prefix)
-    judged = parse_files(all_files.where(in_scope)).selectExpr(
-        "path", "true AS in_scope", f"{issue_count} AS issue_count"
+    judged = parsed.groupBy("path").agg(
+        F.lit(True).alias("in_scope"), F.expr(f"sum({issue_count}) AS issue_count")
     )
-    others = all_files.where(~in_scope).selectExpr("path", "false AS in_scope")
+    others = all_files.where(~is_landed_json(prefix)).selectExpr("path", "false AS in_scope")
     recorded = ledger_paths.distinct().selectExpr("path", "true AS recorded")
     return (
         judged.unionByName(others, allowMissingColumns=True)

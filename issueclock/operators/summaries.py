@@ -44,6 +44,6 @@ def with_summaries(
 
 
 def replace_bodies(issues: DataFrame, summarizer: Summarizer) -> DataFrame:
-    """The same rows with each body replaced by its summary."""
-    summarized = with_summaries(issues, summarizer)
-    return summarized.withColumn("body", F.col("summary")).select(*issues.columns)
+    """The same rows with each body replaced by its summary, and the ``summarizer``'s name."""
+    summarized = with_summaries(issues, summarizer).withColumn("body", F.col("summary"))
+    return summarized.select(*issues.columns).withColumn("summarizer", F.lit(summarizer.name))

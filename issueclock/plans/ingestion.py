@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from issueclock import schemas
 from issueclock.functions.paths import DEFAULT_TOPIC, landing_prefix
 from issueclock.jobs import ingest, workflows
-from issueclock.ml.summarizers import LeadingWords, Summarizer, installed_summarizer
+from issueclock.ml.summarizers import LeadingWords, Summarizer, installed_t5
 from issueclock.operators import files
 from issueclock.operators.summaries import with_summaries
 from issueclock.plans.inputs import PREFIX, copy_ledger, landing_table
+from issueclock.session import shuffle_partitions
 from issueclock.sources.dataset import Workspace, load
 from issueclock.sources.landing import LandingFolder
 from issueclock.sources.ledger import Ledger, ledger_paths
@@ -63,8 +64,16 @@ def update_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every path in the ledger or the landing zone, exposing lost files."""
-    landed = landing_table(spark, data_dir).all_files()
-    return files.reconcile(landed, _recorded_paths(spark, data_dir), PREFIX)
+    recorded = _recorded_paths(spark, data_dir)
+    return ingest.reconcile_ledger(landing_table(spark, data_dir), PREFIX, recorded)
+
+
+def salvage_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the intact lines of the malformed files of 2025; return the recovered rows."""
+    work = Workspace(spark, "salvage")
+    quarantine = work.table("quarantine")
+    ingest.quarantine_bad_files(landing_table(spark, data_dir), PREFIX, quarantine)
+    return ingest.salvage_lines(quarantine, work.issues()).drop("row_id")
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +82,8 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_with_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ingest with bodies replaced by summaries; ``summarizer`` names the model used."""
-    summarizer = installed_summarizer()
-    return _ingest(spark, data_dir, summarizer).withColumn("summarizer", F.lit(summarizer.name))
+    """The same ingest with bodies replaced by their t5-small summaries. Needs that model."""
+    return _ingest(spark, data_dir, installed_t5())
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +110,8 @@ def crawl_to_issue_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exported item's summary, by t5-small if installed; ``summarizer`` names the model."""
-    summarizer = installed_summarizer()
-    return _summarize(spark, data_dir, summarizer).withColumn("summarizer", F.lit(summarizer.name))
+    """Each exported item's summary by t5-small. Needs that model."""
+    return _summarize(spark, data_dir, installed_t5())
 
 
 def summarize_with_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +132,7 @@ def _ingest(spark: SparkSession, data_dir: str, summarizer: Summarizer | None) -
 
 
 def _summarize(spark: SparkSession, data_dir: str, summarizer: Summarizer) -> DataFrame:
-    items = load(spark, data_dir, "api_issues").select("id", "body").dropDuplicates(["id"])
-    return with_summaries(items, summarizer).drop("body")
+    items = load(spark, data_dir, "api_issues").select("id", "body")
+    # A set number of partitions keeps Spark from merging them by size, as the model is the cost.
+    once = items.repartition(shuffle_partitions(spark), "id").dropDuplicates(["id"])
+    return with_summaries(once, summarizer).drop("body")

@@ -58,6 +58,16 @@ SELECT path, framing, CASE WHEN framing = 'lines' THEN count(*)::INT END AS bad_
             ELSE 'not one JSON array of messages' END AS reason
 FROM ({_RECORDS}) WHERE is_bad AND {_IN_2025} GROUP BY path, framing"""
 
+_INTACT_LINES = f"""
+SELECT path, place::INT AS line_no, unnest(from_json(record, {MESSAGE_SHAPE}))
+FROM (FROM ({_RECORDS}) WHERE framing = 'lines' AND {_IN_2025}
+      QUALIFY bool_or(is_bad) OVER (PARTITION BY path))
+WHERE NOT is_bad"""
+
+SALVAGE_REJECTED_FILES = f"""
+SELECT path, line_no, issue_no, {ISSUE_COLUMNS}
+FROM ({shaped(flattened(_INTACT_LINES, "path, line_no"))})"""
+
 FILE_LEDGER = f"""
 SELECT path FROM (SELECT trim(path, {WHITE_SPACE}) AS path FROM file_ledger) WHERE path != ''"""
 

@@ -23,8 +23,7 @@ def ingest_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each landed file of 2025 once, as it appears; return the issues table."""
     work = Workspace(spark, "stream-files")
     loader = FileLoader(work.issues(), work.table("quarantine"))
-    files = landing_table(spark, data_dir).stream_json_files(PREFIX)
-    intake.ingest_files(files, loader, _runner(work))
+    intake.ingest_files(landing_table(spark, data_dir), PREFIX, loader, _runner(work))
     return loader.issues.read(missing_ok=True).select("path", *schemas.ISSUE_COLUMNS)
 
 

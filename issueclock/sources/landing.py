@@ -1,16 +1,18 @@
 """The landing zone, as a folder of JSON files or as a table with one row per file.
 
-Both give the same rows: ``path`` relative to the zone, ``modified_at``, ``size_bytes`` and
-``content``. Content is read only if a query uses it.
+Both list the same rows: ``path`` relative to the zone, ``modified_at`` and ``size_bytes``. Listed
+files are ``opened`` to give their ``content``, and so are paths that are ``fetched``.
 """
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from itertools import pairwise
+from operator import or_
 from os import PathLike
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueclock import schemas
 from issueclock.functions.paths import (
     DEFAULT_TOPIC,
     FILE_ENDING,
@@ -20,12 +22,20 @@ from issueclock.functions.paths import (
     landing_prefix,
 )
 from issueclock.functions.text import is_blank
+from issueclock.session import shuffle_partitions
 from issueclock.sources.filesystem import Location
 from issueclock.sources.tables import Table, file_stream_options, no_rows
+from issueclock.sources.task_files import INCOMING, ZoneFiles, flat_map
 
-# A file is accepted or rejected whole, so files are kept small enough for one task to hold.
-MAX_MESSAGES_PER_FILE = 1000
-CONCURRENT_MOVES = 8
+# Files are written small enough for a task to parse at ease, and read whole up to a larger size.
+LANDED_FILE_BYTES = 16 << 20
+WHOLE_FILE_BYTES = 256 << 20
+MAX_PUSHED_PREFIXES = 32
+MAX_BROADCAST_PATHS = 100_000
+
+_ENTRY = "path string, modified_at timestamp, size_bytes bigint"
+_CONTENT = "path string, content binary, problem string"
+_MOVE = "staged string, target string"
 
 
 class LandingTable:
@@ -44,57 +54,99 @@ class LandingTable:
         files = self.table.read_stream(max_files_per_batch)
         return _with_sizes(files).where(is_landed_json(prefix))
 
+    def opened(self, files: DataFrame) -> DataFrame:
+        return files
+
+    def fetched(self, paths: DataFrame) -> DataFrame:
+        """The files at some paths. A few prefixes that cover those reach the scan as its filter."""
+        wanted = paths.limit(MAX_BROADCAST_PATHS + 1).toArrow()["path"].to_pylist()
+        if len(wanted) > MAX_BROADCAST_PATHS:
+            return self.all_files().join(paths, "path", "left_semi")
+        covered = reduce(or_, map(F.col("path").startswith, _covering_prefixes(wanted)), F.lit(False))
+        return self.all_files().where(covered).join(F.broadcast(paths), "path", "left_semi")
+
 
 class LandingFolder:
-    """A landing zone on a file system. Spark lists neither zero-byte files nor hidden ones."""
+    """A landing zone on a file system. Tasks list, read, write and move its files.
 
-    def __init__(self, spark: SparkSession, root: str | PathLike):
+    A file of over ``whole_file_bytes`` is read in pieces of whole lines.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str | PathLike, whole_file_bytes: int = WHOLE_FILE_BYTES
+    ):
         self.spark = spark
         self.root = Location(spark, root)
+        self.whole_file_bytes = whole_file_bytes
+        self._files = ZoneFiles(self.root.qualified)
 
     def all_files(self) -> DataFrame:
-        return self._files_under(self.root)
+        return self._files_under("")
 
     def json_files(self, prefix: str) -> DataFrame:
         """The JSON files under a prefix. Other years and topics are not even listed."""
-        if self.root.exists() and not (self.root / prefix).exists():
-            return _with_sizes(no_rows(self.spark, schemas.LANDING_FILES))
-        return self._files_under(self.root / prefix).where(is_landed_json(prefix))
+        return self._files_under(prefix).where(is_landed_json(prefix))
 
     def stream_json_files(self, prefix: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """The same as a stream, in which Spark skips names that start with ``_`` or a dot."""
         files = self.spark.readStream.load(
             str(self.root / prefix),
             "binaryFile",
-            "path string, modificationTime timestamp, length bigint, content binary",
+            "path string, length bigint",
             **file_stream_options(max_files_per_batch),
         )
-        return self._relative(files).where(is_landed_json(prefix))
+        relative = F.substr("path", F.lit(len(self.root.qualified) + 2))
+        listed = files.select(relative.alias("path"), F.col("length").alias("size_bytes"))
+        return listed.where(is_landed_json(prefix))
+
+    def opened(self, files: DataFrame) -> DataFrame:
+        """The ``content`` of listed files, or the ``problem`` that kept one from being read."""
+        is_large = F.col("size_bytes") > self.whole_file_bytes
+        whole = flat_map(files.where(~is_large).select("path"), self._files.read_whole, _CONTENT)
+        pieces = flat_map(
+            files.where(is_large).select("path"),
+            partial(self._files.read_pieces, max_bytes=self.whole_file_bytes),
+            f"{_CONTENT}, lines_before int, messages_before int",
+        )
+        return (
+            whole.withColumn("is_piece", F.lit(False))
+            .unionByName(pieces.withColumn("is_piece", F.lit(True)), allowMissingColumns=True)
+            .withColumn("content", F.col("content").cast("string"))
+        )
 
-    def land(self, records: DataFrame, batch: str, topic: str = DEFAULT_TOPIC) -> None:
+    def fetched(self, paths: DataFrame) -> DataFrame:
+        """The files at some paths, opened. Nothing else is listed or read."""
+        dealt = paths.select("path").repartition(shuffle_partitions(self.spark), "path")
+        return self.opened(flat_map(dealt, self._files.sizes, "path string, size_bytes bigint"))
+
+    def land(
+        self,
+        records: DataFrame,
+        batch: str,
+        topic: str = DEFAULT_TOPIC,
+        file_bytes: int = LANDED_FILE_BYTES,
+    ) -> None:
         """Write each non-blank ``payload`` as one line in the hour folder of its ``produced_at``.
 
         The batch is first written out of sight, then moved into place file by file. Landing it
         again only moves what is left, so every line appears once and no file appears half written.
+        A file holds at most ``file_bytes``, or one line.
         """
-        incoming = self.root / "_incoming" / batch
-        if not incoming.exists():
-            lines = (
-                records.where(~is_blank("payload"))
-                .withColumns(hour_folders("produced_at"))
-                .select(*HOUR_FOLDERS, F.regexp_replace("payload", r"[\r\n]", " "))
-                .hint("rebalance", *HOUR_FOLDERS)
+        plan = self.root / INCOMING / batch
+        if not plan.exists():
+            folders = [F.concat(F.lit(f"{name}="), n) for name, n in hour_folders("produced_at").items()]
+            name = F.lit(f"{topic}+{{}}{FILE_ENDING}")
+            lines = records.where(~is_blank("payload")).select(
+                F.concat(F.lit(landing_prefix(topic)), F.concat_ws("/", *folders, name)).alias("target"),
+                F.regexp_replace("payload", r"[\r\n]", " ").cast("binary").alias("line"),
             )
-            writer = lines.write.option("maxRecordsPerFile", MAX_MESSAGES_PER_FILE)
-            with incoming.created_atomically() as draft:
-                writer.partitionBy(*HOUR_FOLDERS).text(str(draft), compression="none")
+            by_hour = lines.hint("rebalance", "target").sortWithinPartitions("target")
+            moves = flat_map(by_hour, partial(self._files.stage, max_bytes=file_bytes), _MOVE)
+            with plan.created_atomically() as draft:
+                moves.write.parquet(str(draft))
 
-        def move_into_place(file: Location) -> None:
-            hour = "/".join(file.parent.uri.split("/")[-len(HOUR_FOLDERS) :])
-            name = f"{topic}+{file.name.removesuffix('.txt')}{FILE_ENDING}"
-            file.move_to(self.root / landing_prefix(topic) / hour / name)
-
-        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
-            list(pool.map(move_into_place, incoming.glob("year=*/month=*/day=*/hour=*/part-*")))
+        moved = flat_map(self.spark.read.schema(_MOVE).parquet(str(plan)), self._files.move, "path string")
+        moved.write.save(format="noop", mode="append")
 
     def lines(self, topic: str = DEFAULT_TOPIC) -> DataFrame:
         """Each landed line as ``payload``. Filters on its hour's numbers prune folders."""
@@ -109,17 +161,13 @@ class LandingFolder:
         line = F.explode(F.split("payload", "\n")).alias("payload")
         return files.select(*HOUR_FOLDERS, line).where("payload != ''")
 
-    def _files_under(self, folder: Location) -> DataFrame:
-        files = self.spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-        return self._relative(files)
-
-    def _relative(self, files: DataFrame) -> DataFrame:
-        return files.select(
-            F.substr("path", F.lit(len(self.root.qualified) + 2)).alias("path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("content").cast("string"),
-            F.col("length").alias("size_bytes"),
-        )
+    def _files_under(self, prefix: str) -> DataFrame:
+        """Every file, even an empty or hidden one. One task finds the hours, and all list them."""
+        if not self.root.exists():
+            raise FileNotFoundError(f"There is no landing zone at {self.root}")
+        start = self.spark.range(1, numPartitions=1).select(F.lit(prefix).alias("prefix"))
+        hours = flat_map(start, self._files.down_to_hours, _ENTRY)
+        return flat_map(hours.repartition(shuffle_partitions(self.spark), "path"), self._files.files_of, _ENTRY)
 
 
 LandingZone = LandingTable | LandingFolder
@@ -127,3 +175,11 @@ LandingZone = LandingTable | LandingFolder
 
 def _with_sizes(files: DataFrame) -> DataFrame:
     return files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+
+
+def _covering_prefixes(paths: list[str]) -> list[str]:
+    """Cut the sorted paths where neighbours share least, and take what each run has in common."""
+    paths = sorted(paths)
+    gaps = sorted(range(1, len(paths)), key=lambda at: len(commonprefix(paths[at - 1 : at + 1])))
+    cuts = [0, *sorted(gaps[: MAX_PUSHED_PREFIXES - 1]), len(paths)]
+    return [commonprefix(paths[start:end]) for start, end in pairwise(cuts) if end]

@@ -1,6 +1,7 @@
 """The list of landed files that have been processed."""
 
 from os import PathLike
+from shutil import copyfileobj
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from issueclock import schemas
 from issueclock.functions.text import strip
 from issueclock.sources.filesystem import Location, unique_name
 from issueclock.sources.tables import no_rows
+from issueclock.sources.task_files import open_store
 
 
 class Ledger:
@@ -25,8 +27,6 @@ class Ledger:
         self.location = Location(spark, location)
         self.format = format
         self._claims = self.location / "_claims"
-        if self.location.is_file():
-            raise ValueError(f"A ledger is a folder; put the file {location} into one")
 
     def paths(self) -> DataFrame:
         """One ``path`` per line that is not blank. Repeated lines stay."""
@@ -62,6 +62,44 @@ class Ledger:
             paths.select("path").write.save(str(draft), self.format)
 
 
+class LedgerFile(Ledger):
+    """A ledger that is one text file, which only ever grows at its end. A missing file is empty.
+
+    Claims are kept in the folder ``NAME.work`` beside it.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | PathLike):
+        super().__init__(spark, location)
+        self._work = Location(spark, f"{self.location}.work")
+        self._claims = self._work / "claims"
+
+    def append(self, paths: DataFrame) -> None:
+        """Add the paths that the file lacks, so that adding them again after a stop is harmless."""
+        lines = self._work / "added" / unique_name()
+        self._write(paths.join(self.paths(), "path", "left_anti"), lines)
+        store, file = open_store(self.location.qualified)
+        unterminated = False
+        if size := store.get_file_info(file).size:
+            with store.open_input_file(file) as existing:
+                unterminated = existing.read_at(1, size - 1) != b"\n"
+        with store.open_append_stream(file, compression=None) as ledger:
+            ledger.write(b"\n" * unterminated)
+            for part in lines.glob("part-*"):
+                with store.open_input_stream(open_store(str(part))[1]) as added:
+                    copyfileobj(added, ledger)
+
+    def settle(self, batch: str) -> None:
+        self.append(self.claimed(batch))
+        (self._claims / batch).move_to(self._work / "settled" / batch)
+
+
+def open_ledger(spark: SparkSession, location: str | PathLike) -> Ledger:
+    """A one-file ledger if the location is a file or is to be a ``.txt`` file; else a folder."""
+    place = Location(spark, location)
+    is_file = place.is_file() or not place.exists() and place.name.endswith(".txt")
+    return LedgerFile(spark, location) if is_file else Ledger(spark, location)
+
+
 def ledger_paths(lines: DataFrame) -> DataFrame:
     """The paths that raw ledger lines stand for: trimmed, without the blank ones."""
     return lines.select(strip("path").alias("path")).where("path != ''")

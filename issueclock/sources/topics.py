@@ -25,9 +25,9 @@ class FolderTopic:
         self.max_bytes = max_bytes
         self._table = Table(spark, location, schemas.TOPIC_RECORDS, serial="record_offset")
 
-    def send(self, records: DataFrame) -> DataFrame:
-        """Send all records or none, and return them as read back."""
-        return self._table.append(records.withColumn("partition_no", F.lit(0)))
+    def send(self, records: DataFrame, batch: str | None = None) -> DataFrame:
+        """Send all records or none, a named batch only once, and return them as read back."""
+        return self._table.append(records.withColumn("partition_no", F.lit(0)), batch)
 
     def read_stream(self, max_per_batch: int | None = None) -> DataFrame:
         """Every record once, in batches of at most so many files."""
@@ -51,7 +51,7 @@ class KafkaTopic:
         request_bytes = int(self.options.get("kafka.max.request.size", KAFKA_MAX_REQUEST_BYTES))
         self.max_bytes = request_bytes - KAFKA_FRAMING_BYTES
 
-    def send(self, records: DataFrame) -> DataFrame:
+    def send(self, records: DataFrame, batch: str | None = None) -> DataFrame:
         to_kafka(records).write.save(None, "kafka", "append", topic=self.name, **self.options)
         return records
 

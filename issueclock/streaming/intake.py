@@ -4,12 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from issueclock.functions.dates import utc_hour_start
 from issueclock.functions.paths import DEFAULT_TOPIC
 from issueclock.jobs.ingest import FileLoader
 from issueclock.operators.messages import decode_records, issue_rows
-from issueclock.sources.landing import LandingFolder
+from issueclock.sources.landing import LandingFolder, LandingZone
 from issueclock.sources.tables import Table
 from issueclock.streaming.runner import StreamRunner
 
@@ -18,6 +19,12 @@ HOURLY_INTAKE = (
     "hour_start timestamp, records bigint, bad_records bigint, distinct_repos bigint, "
     "issues bigint, empty_messages bigint"
 )
+_TALLIES = {
+    "records": "count(*)",
+    "bad_records": "count_if(message IS NULL)",
+    "issues": "sum(issue_count)",
+    "empty_messages": "count_if(message IS NOT NULL AND issue_count = 0)",
+}
 
 
 def land_records(
@@ -27,9 +34,16 @@ def land_records(
     runner.run(records, partial(landing.land, topic=topic))
 
 
-def ingest_files(files: DataFrame, loader: FileLoader, runner: StreamRunner) -> None:
+def ingest_files(
+    landing: LandingZone,
+    prefix: str,
+    loader: FileLoader,
+    runner: StreamRunner,
+    max_files_per_batch: int | None = None,
+) -> None:
     """Load each arriving file once. The stream's checkpoint takes the place of the ledger."""
-    runner.run(files, loader.load)
+    arriving = landing.stream_json_files(prefix, max_files_per_batch)
+    runner.run(arriving, lambda files, batch: loader.load(landing.opened(files), batch))
 
 
 def load_records(
@@ -53,51 +67,36 @@ def load_records(
 def monitor_intake(records: DataFrame, hours: Table, runner: StreamRunner) -> None:
     """Keep records, malformed ones, repositories, issues and empty messages per UTC hour current.
 
-    There is no watermark: a record counts in its own hour, however late it is.
+    A record counts in its own hour, however late it is, yet the stream holds no state. Each batch
+    adds its tallies per hour and repository to a table beside the checkpoint, and the hours that it
+    touched are counted again from there.
     """
-
-    def revised_hours(changed: DataFrame) -> DataFrame:
-        return (
-            hours.columns(HOURLY_INTAKE)
-            .unionByName(changed)
+    schema = ", ".join(["hour_start timestamp", *[f"{n} bigint" for n in ("repo_id", *_TALLIES)]])
+    tallies = Table(records.sparkSession, f"{runner.checkpoint}/tallies", schema)
+
+    def write(batch_records: DataFrame, batch: str) -> None:
+        added = tallies.append(_tally(batch_records), batch)
+        micros = F.unix_micros("hour_start")
+        ends = [F.timestamp_micros(F.lit(end)) for end in added.agg(F.min(micros), F.max(micros)).first()]
+        recounted = (
+            tallies.read()
+            .where(F.col("hour_start").between(*ends))
+            .join(added.select("hour_start").distinct(), "hour_start", "left_semi")
             .groupBy("hour_start")
             .agg(
-                F.expr("max(records) AS records"),
-                F.expr("max(bad_records) AS bad_records"),
-                F.expr("sum(distinct_repos) AS distinct_repos"),
-                F.expr("max(issues) AS issues"),
-                F.expr("max(empty_messages) AS empty_messages"),
+                F.count_distinct("repo_id").alias("distinct_repos"),
+                *[F.sum(name).alias(name) for name in _TALLIES],
             )
         )
+        hours.upsert(recounted.to(StructType.fromDDL(HOURLY_INTAKE)), "hour_start", batch)
 
-    runner.keep_current(_intake_changes(records), hours, revised_hours)
-
+    runner.run(records, write)
 
-def _intake_changes(records: DataFrame) -> DataFrame:
-    """Running counters per hour, and one ``distinct_repos`` for each repository new to its hour.
 
-    A stream cannot count distinct values, and a set of ids per hour would sit in one task. So each
-    record is counted under its hour alone and under its hour and repository. A repository is new
-    if all its records so far came in the same batch.
-    """
-    is_new = "repo_id IS NOT NULL AND min(batch_time) = max(batch_time)"
+def _tally(records: DataFrame) -> DataFrame:
     return (
         decode_records(records)
-        .withColumn("hour_start", utc_hour_start("produced_at"))
-        .selectExpr(
-            "hour_start",
-            "explode(array_distinct(array(NULL, message.id))) AS repo_id",
-            "message IS NULL AS is_bad",
-            "coalesce(array_size(message.closed_issues), 0) AS issue_count",
-            "current_timestamp() AS batch_time",
-        )
-        .groupBy("hour_start", "repo_id")
-        .agg(
-            F.expr("count(*) AS records"),
-            F.expr("count_if(is_bad) AS bad_records"),
-            F.expr(f"BIGINT({is_new}) AS distinct_repos"),
-            F.expr("sum(issue_count) AS issues"),
-            F.expr("count_if(NOT is_bad AND issue_count = 0) AS empty_messages"),
-        )
-        .drop("repo_id")
+        .withColumn("issue_count", F.expr("coalesce(array_size(message.closed_issues), 0)"))
+        .groupBy(utc_hour_start("produced_at").alias("hour_start"), F.expr("message.id AS repo_id"))
+        .agg(*[F.expr(tally).alias(name) for name, tally in _TALLIES.items()])
     )

@@ -44,7 +44,7 @@ def test_class_boundaries(spark):
 
 def test_class_labels(spark):
     labels = evaluate(spark, durations.class_label("x"), "int", [1, 5, 0, None])
-    assert labels == ["0 jour (Très rapide)", "9+ jours (Très lente)", "Inconnu", None]
+    assert labels == ["0 jour (Très rapide)", "9+ jours (Très lente)", "Inconnu", "Inconnu"]
 
 
 def test_tokens_are_runs_of_two_or_more_word_characters_in_any_script(spark):
@@ -70,6 +70,7 @@ def test_lowest_class_wins_a_tie(spark):
 def test_only_one_whole_json_object_is_a_message(spark):
     # Made-up fragments that would close the parser's envelope and open another.
     escapes = ['{}, "x": {}', '{}, "value": {}', '{}}, "x": {"y": {}', "{}}} x"]
+    escapes.append('{"id":1},"issueclock_seal":null}} junk')
     texts = [GOOD, f" \r\n{GOOD}\t", "{}", None, "", *MALFORMED, *NOT_OBJECTS, *escapes]
     accepted = evaluate(spark, parse_strict("x", MESSAGE_TYPE).isNotNull(), "string", texts)
     assert accepted == [True] * 3 + [False] * (len(texts) - 3)

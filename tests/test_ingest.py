@@ -6,12 +6,12 @@ import pytest
 
 from issueclock import schemas
 from issueclock.jobs import workflows
-from issueclock.jobs.ingest import FileLoader, ingest_new_files
+from issueclock.jobs.ingest import FileLoader, ingest_new_files, salvage_lines
 from issueclock.operators import files
 from issueclock.plans.inputs import PREFIX, landing_table
 from issueclock.sources.dataset import issues_table
 from issueclock.sources.landing import LandingFolder
-from issueclock.sources.ledger import Ledger
+from issueclock.sources.ledger import open_ledger
 from issueclock.sources.tables import Table
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -32,10 +32,10 @@ from tests.support import (
 class Site:
     """A landing folder with the ledger and tables that ingest keeps for it."""
 
-    def __init__(self, spark, root):
+    def __init__(self, spark, root, ledger="ledger", **limits):
         self.root = root
-        self.landing = LandingFolder(spark, root / "landing zone")
-        self.ledger = Ledger(spark, root / "ledger")
+        self.landing = LandingFolder(spark, root / "landing zone", **limits)
+        self.ledger = open_ledger(spark, root / ledger)
         self.loader = FileLoader(issues_table(spark, root / "issues"), Table(spark, root / "bad"))
 
     def land(self, name, content):
@@ -54,15 +54,17 @@ def site(spark, tmp_path):
 
 
 def test_a_folder_and_the_table_of_its_files_read_alike(spark, tmp_path):
-    rows = odd_tables()["landing_files"]
+    hidden = ["_b.json", ".c.json", "_retry/d.json"]
+    rows = odd_tables()["landing_files"] + [(f"{HOUR_FOLDER}/nothing.json", NOON, "")]
+    rows += [(f"{HOUR_FOLDER}/{name}", NOON, message_json(7)) for name in hidden]
     for path, modified_at, content in rows:
         file = write_file(tmp_path / "zoné 1", path, content)
         os.utime(file, (modified_at.timestamp(),) * 2)
-    folder = LandingFolder(spark, tmp_path / "zoné 1").json_files(PREFIX)
+    zone = LandingFolder(spark, tmp_path / "zoné 1")
+    folder = zone.json_files(PREFIX)
     table = landing_table(spark, write_tables(tmp_path, landing_files=rows)).json_files(PREFIX)
-    for view in (files.describe_files, files.parse_files):
-        expected = dicts(view(table.where("size_bytes > 0")).orderBy("path"))
-        assert dicts(view(folder).orderBy("path")) == expected
+    for view, listed in ((files.describe_files, folder), (files.parse_files, zone.opened(folder))):
+        assert dicts(view(listed).orderBy("path")) == dicts(view(table).orderBy("path"))
 
 
 def test_listing_a_folder_does_not_read_its_content(site):
@@ -70,9 +72,9 @@ def test_listing_a_folder_does_not_read_its_content(site):
     assert "content" not in plan_of(files.describe_files(site.landing.json_files(PREFIX)))
 
 
-def test_files_are_parsed_once_and_without_a_shuffle(site):
-    site.land("a.json", message_json(1))
-    plan = plan_of(files.file_issues(files.parse_files(site.landing.json_files(PREFIX))))
+def test_files_are_parsed_once_and_without_a_shuffle(spark, data_root):
+    landed = landing_table(spark, f"{data_root}/sf0.1").json_files(PREFIX)
+    plan = plan_of(files.file_issues(files.parse_files(landed)))
     assert "Exchange" not in plan
     assert plan.count("from_json") == len(["array", "lines"])
 
@@ -94,6 +96,70 @@ def test_a_bad_file_is_quarantined_whole_and_the_others_load(site, caplog):
     assert site.ledger.paths().count() == 3
 
 
+def test_a_large_file_loads_in_pieces_and_an_unreadable_one_blocks_nothing(spark, tmp_path):
+    site = Site(spark, tmp_path, whole_file_bytes=1000)
+    lines = [message_json(number) for number in range(40)]
+    site.land("lines.json", "\n\n".join(lines))
+    # The other three are made up to fail: too large to parse, or with one stray line.
+    site.land("array.json", "[" + ",\n".join(lines) + "]")
+    site.land("line.json", message_json(*range(40)))
+    site.land("stray.json", "\n".join([*lines[:30], "{oops", *lines[30:]]))
+    assert site.ingest() == list(range(40))
+    assert values(site.loader.quarantine.read(), "reason") == [
+        "cannot be read: it holds a line of over 1000 bytes",
+        "cannot be read: it is an array of over 1000 bytes",
+        "line 31 is not one JSON message",
+    ]
+    assert site.ledger.open_claims() == []
+    parsed = files.parse_files(site.landing.opened(site.landing.json_files(PREFIX)))
+    assert values(files.file_messages(parsed), "message_no") == list(range(1, 41))
+
+
+def test_valid_json_beyond_the_parsers_limits_has_its_own_reason(site):
+    site.land("deep.json", '{"x": ' + "[" * 1200 + "]" * 1200 + "}")
+    site.land("long.json", '{"x": ' + "7" * 1200 + "}")
+    site.ingest()
+    reasons = values(site.loader.quarantine.read(), "reason")
+    assert reasons == ["too deeply nested or too long a number to parse"] * 2
+
+
+def test_no_recorded_file_is_opened_again_even_to_finish_a_claim(site, stop_at_rename):
+    recorded = site.land("b.json", message_json(1))
+    site.ingest()
+    late, _, lost = (site.land(f"{name}.json", message_json(n)) for n, name in enumerate("acd", 2))
+    # A file system notes the next read of a file that was last read before it was changed.
+    os.utime(recorded, (0, 1.5e9))
+    os.utime(late, (0, 1e9))
+    with stop_at_rename(1):
+        site.ingest()
+    lost.unlink()
+    assert site.ingest() == [2, 3]
+    assert recorded.stat().st_atime == 0
+    assert site.loader.quarantine.read().first().reason.startswith("cannot be read")
+
+
+def test_a_claim_on_a_table_of_files_reaches_its_scan(spark, data_root):
+    landing = landing_table(spark, f"{data_root}/sf0.01")
+    paths = values(landing.json_files(PREFIX), "path")
+    fetched = landing.fetched(frame(spark, "path string", [(paths[0],), (paths[-1],)]))
+    assert values(fetched, "path") == [paths[0], paths[-1]]
+    assert "PushedFilters: [Or(StringStartsWith(path" in plan_of(fetched)
+
+
+def test_salvage_loads_intact_lines_once_and_keeps_the_broken_rest(site, stop_at_rename):
+    site.land("a.json", f"{message_json(1)}\n\n{{oops\n{message_json(2, 2)}")
+    site.land("b.json", f"[{message_json(3)},]")
+    site.ingest()
+    tables = site.loader.quarantine, site.loader.issues
+    with stop_at_rename(1):
+        salvage_lines(*tables)
+    for _ in range(2):
+        assert salvage_lines(*tables).count() == 0
+    assert site.stored() == [1, 2, 2]
+    remainder = values(site.loader.quarantine.read(), "line_no", "content")
+    assert remainder == [(None, f"[{message_json(3)},]"), (3, "{oops")]
+
+
 def test_a_run_without_new_files_writes_nothing(site):
     site.land("a.json", message_json(1))
     site.ingest()
@@ -120,8 +186,11 @@ def test_a_backlog_can_be_worked_off_in_batches_oldest_first(site):
     assert loaded == [[1, 2], [0, 4], [3]]
 
 
-@pytest.mark.parametrize("step", range(4))
-def test_ingest_resumes_after_a_stop_at_any_step(site, stop_at_rename, step):
+@pytest.mark.parametrize(
+    ("ledger", "step"), [*(("ledger", step) for step in range(4)), ("old.txt", 3), ("old.txt", 4)]
+)
+def test_ingest_resumes_after_a_stop_at_any_step(spark, tmp_path, stop_at_rename, ledger, step):
+    site = Site(spark, tmp_path, ledger)
     site.land("a.json", message_json(1, 2))
     site.land("b.json", "{")
     with stop_at_rename(step):
@@ -141,10 +210,10 @@ def test_a_stopped_run_is_finished_even_by_a_run_for_another_year(site, stop_at_
     assert site.stored() == [1]
 
 
-def crawl(spark, site, *crawl_ids):
+def crawl(spark, site, *crawl_ids, pages=(1,)):
     search = json.dumps({"items": [{"id": 1, "full_name": "a"}]})
     searches = [(n, 1, NOON.replace(year=2023 + n), search) for n in crawl_ids]
-    listings = [("a", n, 1, NOON, json.dumps([issue(n)])) for n in crawl_ids]
+    listings = [("a", n, p, NOON, json.dumps([issue(n * p)])) for n in crawl_ids for p in pages]
     workflows.crawl_to_issues(
         frame(spark, schemas.SEARCH_PAGES, searches),
         frame(spark, schemas.ISSUE_PAGES, listings),
@@ -162,7 +231,15 @@ def test_the_whole_chain_adds_only_new_crawls(spark, site):
     assert len(list(site.root.glob(f"state/landing/{HOUR_FOLDER}/git_data+*.json"))) == 1
 
 
-@pytest.mark.parametrize("step", [2, 3, 5, 8])
+def test_a_long_list_is_one_message_and_its_late_pages_are_loaded_once(spark, site):
+    crawl(spark, site, 1, pages=[*range(1, 151), 152])
+    assert Table(spark, site.root / "state/topic").read().count() == 1
+    for _ in range(2):
+        crawl(spark, site, 1, pages=range(1, 153))
+        assert site.stored() == list(range(1, 153))
+
+
+@pytest.mark.parametrize("step", [2, 3, 5, 7])
 def test_the_whole_chain_resumes_after_a_stop_in_any_stage(spark, site, stop_at_rename, step):
     with stop_at_rename(step):
         crawl(spark, site, 1, 2)

@@ -92,11 +92,24 @@ def test_a_landed_line_keeps_a_leading_byte_order_mark(spark, tmp_path):
     assert values(landing.lines(), "payload") == [payload]
 
 
+def test_landed_files_are_bounded_by_bytes_and_a_half_moved_batch_is_finished(spark, tmp_path):
+    payloads = [f"{number:099}" for number in range(20)] + ["x" * 900]
+    records = frame(spark, "produced_at timestamp, payload string", [(NOON, p) for p in payloads])
+    landing = LandingFolder(spark, tmp_path)
+    landing.land(records, "only", file_bytes=500)
+    staged, target = spark.read.parquet(str(tmp_path / "_incoming/only")).first()
+    (tmp_path / target).rename(tmp_path / staged)
+    landing.land(records, "only", file_bytes=500)
+    assert values(landing.lines(), "payload") == payloads
+    *small, large = sorted(file.stat().st_size for file in (tmp_path / HOUR_FOLDER).iterdir())
+    assert max(small) == 500 and large == 901
+
+
 def test_file_ingest(spark, tmp_path, data_dir, runner, feed):
     loader = FileLoader(issues_table(spark, tmp_path / "issues"), Table(spark, tmp_path / "bad"))
 
     def job(table):
-        intake.ingest_files(LandingTable(table).stream_json_files(PREFIX), loader, runner)
+        intake.ingest_files(LandingTable(table), PREFIX, loader, runner)
 
     feed("landing_files", job)
     stored = loader.issues.read().select("path", *schemas.ISSUE_COLUMNS)
@@ -109,10 +122,10 @@ def test_a_very_late_file_in_a_folder_is_picked_up(spark, tmp_path, runner):
     landing = LandingFolder(spark, tmp_path / "landing")
     loader = FileLoader(issues_table(spark, tmp_path / "issues"), Table(spark, tmp_path / "bad"))
     write_file(tmp_path / "landing", f"{HOUR_FOLDER}/b.json", message_json(1))
-    intake.ingest_files(landing.stream_json_files(PREFIX), loader, runner)
+    intake.ingest_files(landing, PREFIX, loader, runner)
     late = write_file(tmp_path / "landing", f"{HOUR_FOLDER}/é a+0.json", message_json(2))
     os.utime(late, (1e9, 1e9))
-    intake.ingest_files(landing.stream_json_files(PREFIX), loader, runner)
+    intake.ingest_files(landing, PREFIX, loader, runner)
     assert values(loader.issues.read(), "issue_id", "path") == [
         (1, f"{HOUR_FOLDER}/b.json"),
         (2, f"{HOUR_FOLDER}/é a+0.json"),
@@ -134,6 +147,7 @@ def test_hourly_intake(spark, tmp_path, data_dir, runner, feed):
     hours = Table(spark, tmp_path / "hours")
     feed("topic_records", lambda table: intake.monitor_intake(table.read_stream(), hours, runner))
     assert_matches_sql(hours.read(), streams_sql.STREAM_HOURLY_INTAKE, data_dir)
+    assert not list(tmp_path.glob("checkpoint/state/*"))
 
 
 def test_class_counts(spark, tmp_path, data_dir, runner, feed):
@@ -146,11 +160,17 @@ def test_class_counts(spark, tmp_path, data_dir, runner, feed):
 
 def test_upserts(spark, tmp_path, data_dir, runner, feed):
     current, bad = issues.CurrentIssues(spark, tmp_path / "issues"), Table(spark, tmp_path / "bad")
-    feed("repo_messages", lambda t: issues.upsert_issues(t.read_stream(), current, bad, runner))
+
+    def job(table):
+        issues.upsert_issues(table.read_stream(), current, bad, runner)
+        ids = values(Table(spark, tmp_path / "issues").read(), "issue_id")
+        assert len(ids) == len(set(ids))
+
+    feed("repo_messages", job)
+    current.table.compact()
     result = current.read().select(*schemas.ISSUE_COLUMNS, "times_seen")
     assert_matches_sql(result, streams_sql.STREAM_UPSERT_ISSUES, data_dir)
     assert bad.read().count() == 1
-    assert list(tmp_path.glob("issues/*.replace.*")), "the appended batches were never compacted"
 
 
 def test_serving(spark, tmp_path, data_dir, runner, feed):

@@ -4,12 +4,21 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from issueclock.ml import summarizers
-from issueclock.ml.summarizers import GenerationSettings, LeadingWords, T5Summarizer
+from issueclock import schemas
+from issueclock.jobs.ingest import FileLoader, ingest_new_files
+from issueclock.ml.summarizers import (
+    GenerationSettings,
+    LeadingWords,
+    ModelUnavailable,
+    T5Summarizer,
+)
 from issueclock.operators.summaries import with_summaries
 from issueclock.plans import ingestion, ingestion_sql
+from issueclock.plans.inputs import PREFIX, copy_ledger, landing_table
+from issueclock.session import shared_folder
+from issueclock.sources.dataset import Workspace
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, frame, values, write_tables
+from tests.support import assert_matches_sql, files_under, frame, values, write_tables
 
 
 def test_the_model_gets_whole_prompts_and_settings_but_no_empty_body(spark):
@@ -61,22 +70,20 @@ def test_t5_is_given_every_generation_setting(monkeypatch):
     )
 
 
-@pytest.fixture
-def without_t5(monkeypatch):
-    monkeypatch.setattr(summarizers, "find_spec", lambda package: None)
+@pytest.mark.parametrize("query", [ingestion.summarize_bodies, ingestion.ingest_with_summaries])
+def test_without_t5_its_queries_fail_before_writing(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setitem(sys.modules, "transformers", None)
+    before = files_under(shared_folder(spark))
+    with pytest.raises(ModelUnavailable, match="t5-small needs"):
+        query(spark, write_tables(tmp_path, **odd_tables()))
+    assert files_under(shared_folder(spark)) == before
 
 
-def test_without_t5_the_result_names_the_stand_in(spark, tmp_path, without_t5, caplog):
-    data_dir = write_tables(tmp_path, **odd_tables())
-    result = ingestion.summarize_bodies(spark, data_dir)
-    assert set(values(result, "summarizer")) == {"leading-words"}
-    assert "T5 needs transformers" in caplog.text
-    sql = ingestion_sql.SUMMARIZE_WITH_SUPPLIED_MODEL
-    assert_matches_sql(result.drop("summarizer"), sql, data_dir)
-
-
-def test_ingest_with_summaries_changes_nothing_but_bodies(spark, tmp_path, without_t5):
-    data_dir = write_tables(tmp_path, **odd_tables())
+def test_a_summarising_ingest_changes_only_bodies_and_stores_the_models_name(spark, tmp_path):
+    data_dir, work = write_tables(tmp_path, **odd_tables()), Workspace(spark, "summaries")
+    loader = FileLoader(work.issues(), work.table("quarantine"), LeadingWords())
+    ingest_new_files(landing_table(spark, data_dir), PREFIX, copy_ledger(work, data_dir), loader)
+    stored = loader.issues.read()
+    assert set(values(stored, "summarizer")) == {"leading-words"}
     sql = ingestion_sql.NEW_ISSUES_WITH_LEADING_WORDS
-    result = ingestion.ingest_with_summaries(spark, data_dir)
-    assert_matches_sql(result.drop("summarizer"), sql, data_dir)
+    assert_matches_sql(stored.select("path", *schemas.ISSUE_COLUMNS), sql, data_dir)
