@@ -2,16 +2,23 @@
 
 import logging
 from datetime import date
+from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issueclock import schemas
 from issueclock.operators import catalog, crawl
-from issueclock.operators.messages import encode_messages
+from issueclock.operators.messages import (
+    PART_HEADER,
+    decode_records,
+    encode_messages,
+    split_messages,
+    wrap_issues,
+)
 from issueclock.session import cached
 from issueclock.sources.reports import write_report
-from issueclock.sources.tables import Table
+from issueclock.sources.tables import Table, no_rows
 from issueclock.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -23,17 +30,57 @@ def publish(messages: DataFrame, topic: Topic, report_dir: str) -> DataFrame:
     """Send one keyless JSON message per row, stamped ``produced_at``; return the sent records.
 
     A message above the topic's size limit would fail the whole write. It goes to the report's
-    ``undelivered`` table instead, and the others are sent.
+    ``undelivered`` table instead, from where ``resend_in_parts`` takes it, and the others are sent.
     """
-    records = encode_messages(messages)
-    if topic.max_bytes is None:
-        return topic.send(records)
-    fits = F.octet_length("payload") <= topic.max_bytes
-    with cached(records):
-        report = Table(messages.sparkSession, f"{report_dir}/undelivered")
-        if undelivered := report.append(records.where(~fits)).count():
-            log.warning("%d messages are too large to send; see %s", undelivered, report.location)
-        return topic.send(records.where(fits))
+    return _send(encode_messages(messages), topic, report_dir)
+
+
+def publish_numbered(messages: DataFrame, topic: Topic, report_dir: str) -> DataFrame:
+    """The same, with each payload marked as the only part of its ``message_id``."""
+    whole = messages.selectExpr(
+        "*", "1 AS part", "1 AS part_count", "array_size(closed_issues) AS issue_count"
+    )
+    return _send(encode_messages(whole, *PART_HEADER), topic, report_dir)
+
+
+def resend_in_parts(spark: SparkSession, topic: Topic, report_dir: str) -> DataFrame:
+    """Send the undelivered messages in numbered parts, once; return the parts that are too large.
+
+    All parts are kept in the report's ``parts`` table, with whether they could be ``delivered``. A
+    message that has no ``message_id`` takes its number in ``undelivered``.
+    """
+    waiting = _undelivered(spark, report_dir).columns(
+        "undelivered_no bigint, message_id bigint, produced_at timestamp, payload string"
+    )
+    parts, receipts = (Table(spark, f"{report_dir}/{name}") for name in ("parts", "resent"))
+
+    def newest(table: Table) -> int:
+        numbers = table.columns("undelivered_no bigint")
+        return numbers.selectExpr("coalesce(max(undelivered_no), -1)").first()[0]
+
+    def send_staged() -> None:
+        if (sent := newest(receipts)) < (staged := newest(parts)):
+            unsent = parts.read().where(f"undelivered_no > {sent}")
+            batch = f"parts-{sha256(report_dir.encode()).hexdigest()[:16]}-{staged}"
+            topic.send(unsent.where("delivered"), batch)
+            receipts.append(unsent.selectExpr("max(undelivered_no) AS undelivered_no"))
+
+    # A stopped run's parts go first, so that they keep the name of their batch.
+    send_staged()
+    staged = _in_parts(waiting.where(f"undelivered_no > {newest(parts)}"), topic.max_bytes)
+    if not staged.isEmpty():
+        parts.append(staged)
+        send_staged()
+    return parts.columns(staged.schema.toDDL()).where("NOT delivered")
+
+
+def plan_collection(repositories: DataFrame, items: DataFrame, report_dir: str) -> DataFrame:
+    """Write and return the ``windows`` to collect, beside the repositories that are ``unreached``."""
+    plan = {
+        "windows": catalog.search_windows(repositories, items),
+        "unreached": catalog.unsearchable(repositories),
+    }
+    return write_report(repositories.sparkSession, report_dir, plan)["windows"]
 
 
 def collect_from_pages(
@@ -43,28 +90,29 @@ def collect_from_pages(
     report_dir: str,
     *,
     pages_per_message: int | None = None,
-    done: DataFrame | None = None,
+    published: DataFrame | None = None,
 ) -> DataFrame:
     """Publish the repositories in landed API responses and return the sent records.
 
     A failed page ends its own list, not the job: ``search_status`` and ``listing_status`` in the
-    report say where each list stopped. Search pages whose ``crawl_id`` and ``page`` are in ``done``
-    are left out.
+    report say where each list stopped. What earlier runs ``published``, given as the
+    ``crawl.PROGRESS`` of their records, is left out. Each issue page is parsed once.
     """
-    status = write_report(
-        search_pages.sparkSession,
-        report_dir,
-        {
+    spark = search_pages.sparkSession
+    with cached(crawl.encode_pages(crawl.parse_issue_pages(issue_pages))) as encoded:
+        status = {
             "search_status": crawl.search_status(search_pages),
-            "listing_status": crawl.listing_status(issue_pages),
-        },
-    )
-    repositories = crawl.searched_repositories(search_pages)
-    if done is not None:
-        repositories = repositories.join(done, ["crawl_id", "page"], "left_anti")
-    pages = crawl.trusted_pages(issue_pages, status["listing_status"])
-    messages = crawl.crawled_messages(repositories, pages, pages_per_message)
-    return publish(messages.withColumnRenamed("fetched_at", "produced_at"), topic, report_dir)
+            "listing_status": crawl.listing_status(encoded),
+        }
+        messages = crawl.crawled_messages(
+            crawl.searched_repositories(search_pages),
+            encoded,
+            write_report(spark, report_dir, status)["listing_status"],
+            no_rows(spark, crawl.PROGRESS) if published is None else published,
+            pages_per_message,
+        ).withColumnRenamed("fetched_at", "produced_at")
+        header = ["part"] if pages_per_message else []
+        return _send(wrap_issues(messages, *header), topic, report_dir)
 
 
 def collect_from_catalog(
@@ -80,16 +128,42 @@ def collect_from_catalog(
 ) -> DataFrame:
     """Publish the most-starred repositories of a language and date range; return the sent records.
 
-    With ``issues_per_message``, a repository that has more continues in further messages.
+    With ``issues_per_message``, a repository that has more continues in numbered parts.
     """
     matches = catalog.matching_repositories(repositories, min_date, max_date, language)
     top = catalog.most_starred(matches).withColumnRenamed("page", "result_page")
     issues = catalog.issues_in_state(items, "closed")
     if issues_per_message:
-        nested = catalog.nest_in_pages(top, catalog.issues_of_top(top, issues), issues_per_message)
+        pages = catalog.nest_in_pages(top, catalog.issues_of_top(top, issues), issues_per_message)
+        records = encode_messages(pages.withColumnRenamed("page", "part"), "part")
     else:
-        nested = catalog.nest_top_issues(top, issues)
-    messages = nested.selectExpr(
-        "star_rank", "result_page AS page", "now() AS produced_at", *schemas.MESSAGE_FIELDS
+        records = wrap_issues(catalog.nest_top_issues(top, issues))
+    stamped = records.selectExpr("star_rank", "result_page AS page", "now() AS produced_at", "payload")
+    return _send(stamped, topic, report_dir)
+
+
+def _send(records: DataFrame, topic: Topic, report_dir: str) -> DataFrame:
+    if topic.max_bytes is None:
+        return topic.send(records)
+    fits = F.octet_length("payload") <= topic.max_bytes
+    with cached(records):
+        report = _undelivered(records.sparkSession, report_dir)
+        if undelivered := report.append(records.where(~fits)).count():
+            log.warning("%d messages are too large to send; see %s", undelivered, report.location)
+        return topic.send(records.where(fits))
+
+
+def _undelivered(spark: SparkSession, report_dir: str) -> Table:
+    return Table(spark, f"{report_dir}/undelivered", serial="undelivered_no")
+
+
+def _in_parts(undelivered: DataFrame, max_bytes: int) -> DataFrame:
+    messages = decode_records(undelivered).selectExpr(
+        "undelivered_no",
+        "coalesce(message_id, undelivered_no) AS message_id",
+        "produced_at",
+        "message.*",
     )
-    return publish(messages, topic, report_dir)
+    parts = split_messages(messages, max_bytes).withColumn("issue_count", F.array_size("closed_issues"))
+    records = encode_messages(parts, *PART_HEADER)
+    return records.withColumn("delivered", F.octet_length("payload") <= max_bytes)

@@ -7,6 +7,7 @@ from issueclock.jobs.collect import collect_from_pages
 from issueclock.jobs.ingest import FileLoader, ingest_new_files
 from issueclock.jobs.training import retrain_on_all
 from issueclock.ml.features import to_documents
+from issueclock.operators.crawl import PROGRESS
 from issueclock.operators.scoring import scorable
 from issueclock.sources.landing import LandingFolder, LandingZone
 from issueclock.sources.ledger import Ledger
@@ -15,17 +16,19 @@ from issueclock.sources.topics import FolderTopic
 from issueclock.streaming.intake import land_records
 from issueclock.streaming.runner import StreamRunner
 
-# The issues table does not show how issues were grouped, so long lists are sent in parts.
-PAGES_PER_MESSAGE = 100
-
 
 def crawl_to_issues(
-    search_pages: DataFrame, issue_pages: DataFrame, state_dir: str, loader: FileLoader
+    search_pages: DataFrame,
+    issue_pages: DataFrame,
+    state_dir: str,
+    loader: FileLoader,
+    pages_per_message: int | None = None,
 ) -> None:
-    """Collect, publish, land and ingest the search pages that no earlier run has published.
+    """Collect, publish, land and ingest whatever no earlier run has published.
 
-    ``state_dir`` holds the topic, the landing zone, the ledger and the report. Run it on finished
-    crawls: a repository is published with the issue pages that have landed by then.
+    ``state_dir`` holds the topic, the landing zone, the ledger and the report. A repository is one
+    message, unless ``pages_per_message`` asks for parts. Issue pages that land after it was
+    published follow in a later run, once.
     """
     spark = search_pages.sparkSession
     topic = FolderTopic(spark, f"{state_dir}/topic")
@@ -35,8 +38,8 @@ def crawl_to_issues(
         issue_pages,
         topic,
         f"{state_dir}/report",
-        pages_per_message=PAGES_PER_MESSAGE,
-        done=topic.sent("crawl_id bigint, page int"),
+        pages_per_message=pages_per_message,
+        published=topic.sent(PROGRESS),
     )
     land_records(topic.read_stream(), landing, StreamRunner(f"{state_dir}/checkpoint"))
     ledger = Ledger(spark, f"{state_dir}/ledger")

@@ -9,6 +9,7 @@ from issueclock import schemas
 from issueclock.functions.dates import calendar_date
 from issueclock.functions.durations import resolution_days
 from issueclock.operators import skew
+from issueclock.operators.messages import encode_issue, join_in_order
 from issueclock.operators.quantiles import quantile
 
 PAGE_SIZE = 100
@@ -27,11 +28,7 @@ def matching_repositories(
 
     Adds ``search_language``: the search ignores case, but not white space.
     """
-    matches = (
-        with_stars(repositories)
-        .where(F.isnotnull("language") & calendar_date("created_at").between(min_date, max_date))
-        .withColumn("search_language", F.lower("language"))
-    )
+    matches = _searchable(repositories).where(calendar_date("created_at").between(min_date, max_date))
     if language is None:
         return matches
     return matches.where(F.col("search_language") == language.lower())
@@ -49,6 +46,60 @@ def most_starred_per_language(matches: DataFrame, limit: int = MAX_SEARCH_RESULT
     return _with_result_page(ranked)
 
 
+def unsearchable(repositories: DataFrame) -> DataFrame:
+    """The repositories that no search by language and date can find, with the ``reason``."""
+    reason = F.when(F.isnull("language"), "no language").when(
+        F.isnull(calendar_date("created_at")), "no creation date"
+    )
+    return repositories.select("id", "full_name", reason.alias("reason")).dropna(subset="reason")
+
+
+def search_windows(
+    repositories: DataFrame, items: DataFrame, limit: int = MAX_SEARCH_RESULTS
+) -> DataFrame:
+    """Cut each language's creation dates into ranges that one search can return in full.
+
+    A window takes as many dates as keep it within ``limit`` repositories, but at least one;
+    ``over_limit`` is what a crowded date loses. ``issue_requests`` counts the pages of closed items
+    to fetch, with the empty one that ends each list. The calendar bounds a language's list of dates.
+    """
+    closed = in_state(items, "closed").groupBy("repo_id").agg(F.expr("count(DISTINCT id) AS closed"))
+    days = (
+        _searchable(repositories)
+        .where(calendar_date("created_at").isNotNull())
+        .join(closed.withColumnRenamed("repo_id", "id"), "id", "left")
+        .groupBy("search_language", calendar_date("created_at").alias("day"))
+        .agg(
+            F.expr("count(*) AS repos"),
+            F.expr(f"sum(ceil(coalesce(closed, 0) / {PAGE_SIZE}) + 1) AS requests"),
+        )
+    )
+    first_days = f"""aggregate(
+        days,
+        named_struct('firsts', CAST(array() AS ARRAY<DATE>), 'held', {limit}L),
+        (so_far, next) -> IF(
+            so_far.held + next.repos > {limit},
+            named_struct('firsts', array_append(so_far.firsts, next.day), 'held', next.repos),
+            named_struct('firsts', so_far.firsts, 'held', so_far.held + next.repos))
+    ).firsts"""
+    calendars = days.groupBy("search_language").agg(
+        F.expr("sort_array(collect_list(struct(day, repos))) AS days")
+    )
+    openings = calendars.selectExpr("search_language", f"explode({first_days}) AS day", "1 AS opens")
+    return (
+        days.join(openings, ["search_language", "day"], "left")
+        .selectExpr("*", "count(opens) OVER (PARTITION BY search_language ORDER BY day) AS opened")
+        .groupBy("search_language", F.expr("INT(opened) AS window_no"))
+        .agg(
+            F.expr("min(day) AS min_date"),
+            F.expr("max(day) AS max_date"),
+            F.expr("sum(repos) AS repo_count"),
+            F.expr(f"greatest(sum(repos) - {limit}, 0) AS over_limit"),
+            F.expr("sum(requests) AS issue_requests"),
+        )
+    )
+
+
 def in_state(items: DataFrame, state: str) -> DataFrame:
     return items.where(F.col("state") == state)
 
@@ -76,21 +127,22 @@ def with_repository(issues: DataFrame, repositories: DataFrame) -> DataFrame:
 
 
 def nest_top_issues(top: DataFrame, issues: DataFrame) -> DataFrame:
-    """Give each search result all its issues as ``closed_issues``, newest id first.
+    """Give each search result all its issues, encoded, as ``closed_issues``, newest id first.
 
-    ``top`` must come from ``most_starred``, whose limit is what makes it safe to broadcast. A
-    repository's list must fit in one task; ``nest_in_pages`` has no such condition.
+    ``top`` must come from ``most_starred``, whose limit is what makes it safe to broadcast. Issues
+    are encoded and sorted within ranges of ids, so a repository's last task only joins those up. Its
+    list must still fit in that task; ``nest_in_pages`` has no such condition.
     """
+    wanted = issues_of_top(top, issues)
+    encoded = wanted.select("repo_id", "id", encode_issue(F.struct("*")).alias("issue")).distinct()
     nested = (
-        issues_of_top(top, issues)
-        .dropDuplicates(["id"])
-        .groupBy("repo_id")
-        .agg(_issue_list().alias("closed_issues"))
-        .withColumnRenamed("repo_id", "id")
-    )
-    return top.join(nested, "id", "left").withColumn(
-        "closed_issues", F.coalesce("closed_issues", F.array())
+        skew.with_quantile_buckets(encoded, "id", like=issues.select("id"))
+        .groupBy("repo_id", skew.BUCKET)
+        .agg(join_in_order("id", "issue", ascending=False).alias("run"))
+        .groupBy(F.col("repo_id").alias("id"))
+        .agg(join_in_order(skew.BUCKET, "run", ascending=False).alias("closed_issues"))
     )
+    return top.join(nested, "id", "left")
 
 
 def issues_of_top(top: DataFrame, issues: DataFrame) -> DataFrame:
@@ -160,6 +212,11 @@ def resolution_by_repository(repositories: DataFrame, issues: DataFrame) -> Data
     )
 
 
+def _searchable(repositories: DataFrame) -> DataFrame:
+    known = with_stars(repositories).where("language IS NOT NULL")
+    return known.withColumn("search_language", F.lower("language"))
+
+
 def _by_stars() -> list[Column]:
     return [F.desc_nulls_last("stars"), F.asc("id")]
 

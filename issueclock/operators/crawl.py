@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from issueclock import schemas
 from issueclock.functions.strict_json import parse_strict, string_or_default
-from issueclock.operators.costly import spread, with_column_once
+from issueclock.operators.costly import with_column_once
+from issueclock.operators.messages import encode_issue, join_in_order
 from issueclock.session import shuffle_partitions
 
 MAX_SEARCH_PAGES = 10
@@ -18,6 +19,10 @@ ABSENT_LANGUAGE = "Unknown"
 LISTING = ("crawl_id", "repo_full_name")
 PAGES_PER_BLOCK = 1024
 
+# What a published message records about itself: its search result, and its last issue page.
+SEARCH_RESULT = ("crawl_id", "page", "item_no")
+PROGRESS = "crawl_id bigint, page int, item_no int, last_issue_page int"
+
 # A field is declared as variant where an absent key means something else than a null.
 _SEARCH_RESPONSE = (
     "struct<items array<struct<id bigint, name string, full_name string, language variant, "
@@ -97,7 +102,29 @@ def latest_sightings(repositories: DataFrame) -> DataFrame:
     )
 
 
-def listing_status(issue_pages: DataFrame, block_size: int = PAGES_PER_BLOCK) -> DataFrame:
+def parse_issue_pages(issue_pages: DataFrame) -> DataFrame:
+    """Each landed page's ``items``, or null if it failed, their ``item_count`` and its ``pulls``."""
+    parsed = with_column_once(issue_pages, "items", parse_strict("payload", _ISSUE_RESPONSE))
+    return parsed.select(
+        *LISTING,
+        "page",
+        "items",
+        F.array_size("items").alias("item_count"),
+        F.array_size(F.filter("items", _is_pull_request)).alias("pulls"),
+    )
+
+
+def encode_pages(parsed: DataFrame) -> DataFrame:
+    """Replace each page's items with the JSON of its ``issues``, which is null if it has none."""
+    issues = F.transform(
+        F.filter("items", lambda item: ~_is_pull_request(item)),
+        lambda item: encode_issue(F.struct(*_issue_fields(item))),
+    )
+    encoded = F.when(F.col("pulls") < F.col("item_count"), F.array_join(issues, ","))
+    return parsed.withColumn("issues", encoded).drop("items")
+
+
+def listing_status(parsed: DataFrame, block_size: int = PAGES_PER_BLOCK) -> DataFrame:
     """Per issue list, the first page that gave no items, why, and what lies on either side of it.
 
     ``status`` is 'complete' if that page is an empty array, 'missing' if it was never landed and
@@ -107,7 +134,7 @@ def listing_status(issue_pages: DataFrame, block_size: int = PAGES_PER_BLOCK) ->
     earlier = Window.partitionBy(*LISTING).orderBy("first_page")
     pages_before = F.sum("pages_read").over(earlier) - F.col("pages_read")
     return (
-        _block_status(issue_pages, block_size)
+        _block_status(parsed, block_size)
         .withColumn("reached", pages_before == F.col("first_page") - 1)
         .groupBy(*LISTING)
         .agg(
@@ -128,14 +155,9 @@ def listing_status(issue_pages: DataFrame, block_size: int = PAGES_PER_BLOCK) ->
     )
 
 
-def _block_status(issue_pages: DataFrame, block_size: int) -> DataFrame:
+def _block_status(parsed: DataFrame, block_size: int) -> DataFrame:
     """What reading each block of pages from its first page would give."""
-    parsed = _parse_issue_pages(spread(issue_pages))
-    page = F.struct(
-        "page",
-        F.array_size("items").alias("items"),
-        F.array_size(F.filter("items", _is_pull_request)).alias("pulls"),
-    )
+    page = F.struct("page", F.col("item_count").alias("items"), "pulls")
     first_page = F.expr(f"(greatest(page, 1) - 1) DIV {block_size} * {block_size} + 1")
     return (
         parsed.groupBy(*LISTING, first_page.alias("first_page"))
@@ -159,9 +181,15 @@ def _block_status(issue_pages: DataFrame, block_size: int) -> DataFrame:
 
 
 def trusted_pages(
-    issue_pages: DataFrame, status: DataFrame, block_size: int = PAGES_PER_BLOCK
+    pages: DataFrame, status: DataFrame, block_size: int = PAGES_PER_BLOCK
 ) -> DataFrame:
-    """Each page before its list's ``stop_page`` once, with its parsed ``items``.
+    """Each page before its list's ``stop_page``, once."""
+    lists = status.select(*LISTING, "stop_page", F.lit(0).alias("sent"))
+    return _unsent_pages(pages, lists, block_size).drop("sent")
+
+
+def _unsent_pages(pages: DataFrame, lists: DataFrame, block_size: int) -> DataFrame:
+    """The pages of each list that lie after the one ``sent`` last and before its ``stop_page``.
 
     The wanted page numbers are spelled out so that the join is keyed by page, not by repository. It
     then shares the shuffle that removes copies, and a busy repository spreads over all tasks.
@@ -169,13 +197,12 @@ def trusted_pages(
     key = [*LISTING, "page"]
     last_page = f"least(first_page + {block_size}, stop_page) - 1"
     wanted = (
-        status.where("stop_page > 1")
-        .withColumn("first_page", F.expr(f"explode(sequence(1, stop_page - 1, {block_size}))"))
-        .repartition(shuffle_partitions(status.sparkSession), *LISTING, "first_page")
-        .selectExpr(*LISTING, f"explode(sequence(first_page, {last_page})) AS page")
+        lists.where("stop_page > sent + 1")
+        .selectExpr("*", f"explode(sequence(sent + 1, stop_page - 1, {block_size})) AS first_page")
+        .repartition(shuffle_partitions(lists.sparkSession), *LISTING, "first_page")
+        .selectExpr(*LISTING, "sent", f"explode(sequence(first_page, {last_page})) AS page")
     )
-    pages = issue_pages.dropDuplicates(key).join(wanted, key)
-    return _parse_issue_pages(pages).select(*key, "items")
+    return pages.dropDuplicates(key).join(wanted, key)
 
 
 def listed_items(pages: DataFrame) -> DataFrame:
@@ -195,39 +222,46 @@ def without_pull_requests(items: DataFrame) -> DataFrame:
 
 
 def crawled_messages(
-    repositories: DataFrame, pages: DataFrame, pages_per_message: int | None = None
+    repositories: DataFrame,
+    encoded: DataFrame,
+    status: DataFrame,
+    published: DataFrame,
+    pages_per_message: int | None = None,
 ) -> DataFrame:
-    """Give each searched repository its ``closed_issues`` from the trusted pages, in page order.
+    """Give each searched repository the encoded ``closed_issues`` of its trusted pages, in order.
+
+    ``published`` holds the ``PROGRESS`` of earlier messages. A repository in it gets another only
+    for pages that have landed since, and only wanted pages are gathered.
 
     A message is one row and must fit in one task. With ``pages_per_message``, a longer list
-    continues in further messages, so that a repository of any size can be collected.
+    continues in further messages, each with its ``part`` number.
     """
-    issues = F.transform(
-        F.filter("items", lambda item: ~_is_pull_request(item)),
-        lambda item: F.struct(*_issue_fields(item)),
+    progress = published.groupBy(*SEARCH_RESULT).agg(F.expr("max(last_issue_page) AS sent"))
+    results = repositories.join(progress, list(SEARCH_RESULT), "left").withColumns(
+        {"is_new": F.isnull("sent"), "sent": F.coalesce("sent", F.lit(0))}
     )
-    part = F.expr(f"(page - 1) DIV {pages_per_message}") if pages_per_message else F.lit(0)
-    in_order = F.sort_array(F.collect_list(F.struct("page", "issues")))
+    asked = results.selectExpr("crawl_id", "full_name AS repo_full_name", "sent").distinct()
+    part = F.expr(f"INT((page - 1) DIV {pages_per_message} + 1)" if pages_per_message else "1")
     nested = (
-        pages.withColumns({"issues": issues, "part": part})
-        .groupBy("crawl_id", F.col("repo_full_name").alias("full_name"), "part")
-        .agg(F.flatten(in_order["issues"]).alias("closed_issues"))
+        _unsent_pages(encoded, asked.join(status, list(LISTING)), PAGES_PER_BLOCK)
+        .groupBy("crawl_id", F.col("repo_full_name").alias("full_name"), "sent", part.alias("part"))
+        .agg(
+            join_in_order("page", "issues").alias("closed_issues"),
+            F.expr("max(page) AS last_issue_page"),
+        )
     )
     return (
-        repositories.join(nested, ["crawl_id", "full_name"], "left")
-        .withColumn("closed_issues", F.coalesce("closed_issues", F.array()))
-        .select("crawl_id", "page", "item_no", "fetched_at", *schemas.MESSAGE_FIELDS)
+        results.join(nested, ["crawl_id", "full_name", "sent"], "left")
+        .where("is_new OR part IS NOT NULL")
+        .fillna({"part": 1, "last_issue_page": 0})
+        .select(*SEARCH_RESULT, "last_issue_page", "part", "fetched_at", *schemas.MESSAGE_FIELDS)
     )
 
 
 def _parse_search_pages(search_pages: DataFrame, max_pages: int) -> DataFrame:
     in_range = search_pages.where(f"page BETWEEN 1 AND {max_pages}")
     items = parse_strict("payload", _SEARCH_RESPONSE)["items"]
-    return with_column_once(spread(in_range), "items", items).drop("payload")
-
-
-def _parse_issue_pages(issue_pages: DataFrame) -> DataFrame:
-    return with_column_once(issue_pages, "items", parse_strict("payload", _ISSUE_RESPONSE))
+    return with_column_once(in_range, "items", items).drop("payload")
 
 
 def _explode_items(pages: DataFrame, *keep: str) -> DataFrame:

@@ -1,28 +1,91 @@
 """Repository messages: to and from JSON, and on to rows of the issues table. Nothing shuffles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from issueclock import schemas
 from issueclock.functions.dates import calendar_date
 from issueclock.functions.durations import duration_class, resolution_days
 from issueclock.functions.strict_json import parse_strict, to_json_with_nulls
-from issueclock.operators.costly import spread, with_column_once
+from issueclock.operators.costly import with_column_once
 
 MESSAGE_TYPE = f"struct<{schemas.MESSAGE}>"
+# What a payload carries before its message, so that a consumer can put parts together again.
+PART_HEADER = ("message_id", "part")
 
 # What the issues table holds where a message has no value. Ids and dates stay null.
 DEFAULTS = {"title": "", "body": "", "state": "", "language": "", "stars": 0}
 
 
-def encode_messages(messages: DataFrame) -> DataFrame:
-    """Replace the seven message columns with their JSON ``payload``."""
-    payload = to_json_with_nulls(*schemas.MESSAGE_FIELDS)
+def encode_messages(messages: DataFrame, *header: str) -> DataFrame:
+    """Replace the seven message columns with a JSON ``payload`` of any ``header`` columns and them."""
+    payload = to_json_with_nulls(*header, *schemas.MESSAGE_FIELDS)
     return messages.withColumn("payload", payload).drop(*schemas.MESSAGE_FIELDS)
 
 
+def encode_issue(issue: Column) -> Column:
+    return to_json_with_nulls(*[issue[name].alias(name) for name in schemas.ISSUE_FIELDS])
+
+
+def join_in_order(order: Column | str, encoded: Column | str, ascending: bool = True) -> Column:
+    """An aggregate that joins encoded issues, or runs of them, by commas. Nulls are skipped."""
+    entries = F.collect_list(F.struct(order, F.coalesce(encoded).alias("encoded")))
+    return F.array_join(F.sort_array(entries, ascending)["encoded"], ",")
+
+
+def wrap_issues(messages: DataFrame, *header: str) -> DataFrame:
+    """The same as ``encode_messages``, where ``closed_issues`` holds the issues already encoded."""
+    repository = to_json_with_nulls(*header, *schemas.MESSAGE_FIELDS[:-1])
+    payload = F.concat(
+        F.left(repository, F.length(repository) - 1),
+        F.lit(',"closed_issues":['),
+        F.coalesce("closed_issues", F.lit("")),
+        F.lit("]}"),
+    )
+    return messages.withColumn("payload", payload).drop(*schemas.MESSAGE_FIELDS)
+
+
+def split_messages(messages: DataFrame, max_bytes: int) -> DataFrame:
+    """Cut each list of issues into numbered parts whose payloads fit, if any payload can.
+
+    A ``part`` takes as many of the remaining issues as fit beside ``PART_HEADER``, but at least one,
+    so no text is cut. A null or empty list gives one part. Adds each message's ``part_count``.
+    """
+    bare = to_json_with_nulls(
+        "message_id", F.lit(0).alias("part"), *schemas.MESSAGE_FIELDS[:-1], F.array().alias("closed_issues")
+    )
+    # Each issue is counted with a comma. That is one too many, like the digit of part 0.
+    room = max_bytes - F.octet_length(bare) + 2
+    sizes = F.transform(
+        "closed_issues",
+        lambda issue: F.when(issue.isNull(), len("null")).otherwise(F.octet_length(encode_issue(issue))) + 1,
+    )
+    starts = """aggregate(
+        sizes,
+        named_struct('starts', array(1), 'used', 0L, 'at', 1),
+        (so_far, size) -> IF(
+            so_far.at > 1 AND so_far.used + size + length(size(so_far.starts)) > room,
+            named_struct('starts', so_far.starts || array(so_far.at), 'used', BIGINT(size), 'at', so_far.at + 1),
+            named_struct('starts', so_far.starts, 'used', so_far.used + size, 'at', so_far.at + 1))
+    ).starts"""
+    end = "coalesce(get(starts, index + 1), array_size(closed_issues) + 1)"
+    return (
+        with_column_once(messages, "room", room)
+        .withColumn("sizes", sizes)
+        .withColumn("starts", F.expr(f"coalesce({starts}, array(1))"))
+        .withColumn("lists", F.expr(f"transform(starts, (start, index) -> slice(closed_issues, start, {end} - start))"))
+        .select(
+            *messages.drop("closed_issues").columns,
+            F.size("starts").alias("part_count"),
+            F.posexplode_outer("lists").alias("part", "closed_issues"),
+        )
+        .withColumn("part", F.col("part") + 1)
+    )
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Add the ``message`` in each ``payload``; null unless that is one strict JSON object."""
-    return with_column_once(spread(records), "message", parse_strict("payload", MESSAGE_TYPE))
+    return with_column_once(records, "message", parse_strict("payload", MESSAGE_TYPE))
 
 
 def flatten_issues(messages: DataFrame, *keep: str) -> DataFrame:

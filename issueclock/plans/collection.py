@@ -13,6 +13,7 @@ from issueclock.sources.topics import FolderTopic
 
 MIN_DATE = date(2020, 1, 1)
 MAX_DATE = date(2022, 12, 31)
+SMALL_TOPIC_BYTES = 8192
 
 
 def collect_repo_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,25 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent.selectExpr("message_id", "repo_id AS id", "issue_count", "payload")
 
 
+def deliver_oversized_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Get every message through a topic limited to 8 KiB, in parts if need be; return all parts."""
+    work = Workspace(spark, "deliver")
+    topic = FolderTopic(spark, work.path("topic"), SMALL_TOPIC_BYTES)
+    collected = load(spark, data_dir, "repo_messages").withColumnRenamed("collected_at", "produced_at")
+    collect.publish_numbered(collected, topic, work.path("report"))
+    too_large = collect.resend_in_parts(spark, topic, work.path("report"))
+    sent = topic.sent("message_id bigint, part int, part_count int, issue_count int, payload string")
+    parts = sent.withColumn("delivered", F.lit(True)).union(too_large.select(*sent.columns, "delivered"))
+    size = F.octet_length("payload").cast("bigint").alias("size_bytes")
+    return parts.select(*sent.drop("payload").columns, size, "delivered", "payload")
+
+
+def plan_collection_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges per language that each fit in one search, with the requests that they cost."""
+    export = load(spark, data_dir, "repositories"), load(spark, data_dir, "api_issues")
+    return collect.plan_collection(*export, Workspace(spark, "plan-collection").root)
+
+
 def encode_repo_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collected record's JSON payload and its size, to check against a broker's limit."""
     encoded = messages.encode_messages(load(spark, data_dir, "repo_messages"))
@@ -83,12 +103,12 @@ def discovered_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each issue list stopped, to find the repositories to collect again."""
-    return crawl.listing_status(load(spark, data_dir, "issue_pages"))
+    return crawl.listing_status(_parsed_pages(spark, data_dir))
 
 
 def project_issue_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six issue fields of every item on trusted pages, and whether it is a pull request."""
-    pages = load(spark, data_dir, "issue_pages")
+    pages = Workspace(spark, "issue-pages").table("parsed").append(_parsed_pages(spark, data_dir))
     return crawl.listed_items(crawl.trusted_pages(pages, crawl.listing_status(pages)))
 
 
@@ -144,5 +164,9 @@ def repo_resolution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.resolution_by_repository(repositories, _closed_issues(spark, data_dir))
 
 
+def _parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crawl.parse_issue_pages(load(spark, data_dir, "issue_pages"))
+
+
 def _closed_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.issues_in_state(load(spark, data_dir, "api_issues"), "closed")

@@ -141,3 +141,26 @@ FROM repositories
 LEFT JOIN (SELECT repo_id, ({date_of("closed_at")} - {date_of("created_at")})::INT AS duration
            FROM ({CLOSED_ISSUES})) ON repo_id = id
 GROUP BY ALL"""
+
+PLAN_COLLECTION_WINDOWS = f"""
+WITH RECURSIVE
+costs AS (
+    SELECT lower(language) AS search_language, {date_of("created_at")} AS day,
+           (SELECT ceil(count(DISTINCT item.id) / 100) + 1 FROM api_issues AS item
+            WHERE repo_id = repositories.id AND state = 'closed') AS requests
+    FROM repositories WHERE language IS NOT NULL AND day IS NOT NULL),
+days AS MATERIALIZED (
+    SELECT search_language, day, count(*) AS repos, sum(requests) AS requests,
+           row_number() OVER (PARTITION BY search_language ORDER BY day) AS place
+    FROM costs GROUP BY search_language, day),
+walk AS (
+    SELECT *, 1 AS window_no, repos AS held FROM days WHERE place = 1
+    UNION ALL
+    SELECT days.*, window_no + (held + days.repos > 1000)::INT,
+           IF(held + days.repos > 1000, 0, held) + days.repos
+    FROM walk JOIN days
+      ON days.search_language = walk.search_language AND days.place = walk.place + 1)
+SELECT search_language, window_no, min(day) AS min_date, max(day) AS max_date,
+       sum(repos)::BIGINT AS repo_count, greatest(repo_count - 1000, 0) AS over_limit,
+       sum(requests)::BIGINT AS issue_requests
+FROM walk GROUP BY search_language, window_no"""

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from issueclock import schemas
 from issueclock.jobs import collect
-from issueclock.operators import crawl
+from issueclock.operators import catalog, crawl
 from issueclock.plans import collection
 from issueclock.sources.tables import Table
 from issueclock.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
@@ -72,7 +72,7 @@ def test_lists_stop_at_their_first_gap_whatever_the_block_size(spark, listings,
             ignored = sum(page > stop for page in pages)
             expected.append((f"{number:02}", stop, status, 2 * (stop - 1), ignored))
 
-    rows = issue_pages(spark, landed)
+    rows = crawl.parse_issue_pages(issue_pages(spark, landed))
     status = crawl.listing_status(rows.union(rows), block_size)
     columns = ("repo_full_name", "stop_page", "status", "items_read", "pages_ignored")
     assert values(status, *columns) == expected
@@ -105,6 +105,7 @@ def test_a_long_issue_list_can_continue_in_further_messages(spark, tmp_path):
         pages_per_message=2,
     )
     assert issue_ids(sent) == [[1, 2], [3, 4], [5]]
+    assert [each["part"] for each in sent_messages(sent)] == [1, 2, 3]
 
 
 def test_a_busy_catalogue_repository_can_continue_in_further_messages(spark, tmp_path):
@@ -144,6 +145,67 @@ def test_an_oversized_message_is_reported_and_the_others_are_sent(spark, tmp_pat
     assert issue_ids(Table(spark, tmp_path / "undelivered").read()) == [[2]]
 
 
+def greedy_parts(row, limit):
+    def payload(part, issues):
+        fields = {name: row[name] for name in schemas.MESSAGE_FIELDS} | {"closed_issues": issues}
+        whole = {"message_id": row["message_id"], "part": part, **fields}
+        return json.dumps(whole, separators=(",", ":"), ensure_ascii=False).encode()
+
+    parts = [row["closed_issues"] and row["closed_issues"][:1]]
+    for item in (row["closed_issues"] or [])[1:]:
+        if len(payload(len(parts), [*parts[-1], item])) <= limit:
+            parts[-1].append(item)
+        else:
+            parts.append([item])
+    for part, issues in enumerate(parts, 1):
+        text, count = payload(part, issues), None if issues is None else len(issues)
+        yield row["message_id"], part, len(parts), count, len(text), len(text) <= limit, json.loads(text)
+
+
+def test_oversized_messages_are_delivered_in_the_fewest_parts(spark, data_root, tmp_path):
+    small = [issue(n, body="é\n\0🐛" * (n % 90)) if n % 50 else None for n in range(1500)]
+    rows = [message(*small, message_id=-1), message(issue(1, body="x" * 9000), None, message_id=-2)]
+    rows += odd_tables()["repo_messages"]
+    for data_dir in (f"{data_root}/sf0.01", write_tables(tmp_path, repo_messages=rows)):
+        result = collection.deliver_oversized_messages(spark, data_dir)
+        parts = [(*row[:-1], json.loads(row[-1])) for row in values(result, *result.columns)]
+        given = sorted(read_rows(data_dir, "repo_messages"), key=lambda row: row["message_id"])
+        assert parts == [part for row in given for part in greedy_parts(row, 8192)]
+
+
+@pytest.mark.parametrize("step", [1, 2])
+def test_resending_sends_each_part_once_across_stops(spark, tmp_path, stop_at_rename, step):
+    topic = FolderTopic(spark, tmp_path / "topic", 480)
+
+    def publish(*numbers):
+        rows = frame(spark, f"{schemas.MESSAGE}, produced_at timestamp", [message(*map(issue, numbers))])
+        collect.publish(rows, topic, str(tmp_path))
+
+    publish(1, 2, 3)
+    with stop_at_rename(step):
+        collect.resend_in_parts(spark, topic, str(tmp_path))
+    publish(4, 5, 6)
+    for _ in range(2):
+        assert collect.resend_in_parts(spark, topic, str(tmp_path)).isEmpty()
+    assert issue_ids(topic.sent("payload string")) == [[1, 2], [3], [4, 5], [6]]
+
+
+def test_search_windows_take_whole_dates_up_to_the_limit(spark):
+    days = [1, 1, 2, 3, 3, 3, 3, 4, 5, 5, 6]
+    rows = [(n, "r", "o/r", "Go", 1, f"2021-01-0{day}") for n, day in enumerate(days)]
+    rows += [(20, "r", "o/r", None, 1, "2021-01-01"), (21, "r", "o/r", "Go", 1, "junk")]
+    repositories = frame(spark, schemas.REPOSITORIES, rows)
+    items = frame(spark, schemas.API_ISSUES, [{**issue(n), "repo_id": 0} for n in range(101)] * 2)
+    windows = catalog.search_windows(repositories, items, limit=3)
+    assert values(windows, "window_no", "repo_count", "over_limit", "issue_requests") == [
+        (1, 3, 0, 5),
+        (2, 4, 1, 4),
+        (3, 3, 0, 3),
+        (4, 1, 0, 1),
+    ]
+    assert values(catalog.unsearchable(repositories), "id") == [20, 21]
+
+
 def test_kafka_rows_are_keyless_and_come_back_as_records(spark):
     records = frame(spark, schemas.TOPIC_RECORDS, [(3, 17, NOON, '{"name": "é"}')])
     assert to_kafka(records).columns == ["value"]
