@@ -19,15 +19,15 @@ from issueclock.jobs import (
     training,
     workflows,
 )
-from issueclock.ml.features import MAX_TERMS
-from issueclock.ml.summarizers import LeadingWords, T5Summarizer
+from issueclock.ml.features import LANGUAGES, MAX_TERMS, PRESELECTED_LANGUAGE
+from issueclock.ml.summarizers import LeadingWords, ModelUnavailable, installed_t5
 from issueclock.ml.training import DEFAULT_C
-from issueclock.operators.files import describe_files, reconcile
+from issueclock.operators.files import describe_files
 from issueclock.plans.index import named_queries
 from issueclock.session import build_session
 from issueclock.sources.dataset import issues_table
 from issueclock.sources.landing import LandingFolder, LandingTable, LandingZone
-from issueclock.sources.ledger import Ledger
+from issueclock.sources.ledger import open_ledger
 from issueclock.sources.registry import STAGES, ModelRegistry, NoProductionModel
 from issueclock.sources.tables import ConnectorTable, Table
 from issueclock.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -68,11 +68,12 @@ OPTIONS = {
     "requests": _path("table of issues submitted for a prediction"),
     "topic": _path("folder of the topic or, with --kafka, its name"),
     "kafka": _settings("option of Spark's Kafka connector, such as kafka.bootstrap.servers"),
+    "max-bytes": {"type": int, "help": "largest message that a topic in a folder takes"},
     "landing": _path("the landing zone"),
     "landing-is-table": {"action": "store_true", "help": "--landing is a table of files"},
     "topic-name": {"default": DEFAULT_TOPIC, "help": "the topic's folder in the landing zone"},
     "year": {"type": int, "help": "only this year's files"},
-    "ledger": _path("folder of the processed files' paths"),
+    "ledger": _path("the processed files' paths: a folder, or one .txt file"),
     "summarizer": {"help": f"replace bodies using a T5 checkpoint, or '{LeadingWords.name}'"},
     "issues": _path("the issues table"),
     "format": {"default": "parquet", "help": "its file format, or a connector such as mongodb"},
@@ -90,8 +91,9 @@ OPTIONS = {
     "max-date": _day("latest creation date"),
     "cutoff": _day("learn from before this day and measure from it on"),
     "language": {"default": collect.DEFAULT_LANGUAGE, "help": "programming language"},
-    "pages-per-message": {"type": int, "help": "continue longer issue lists in further messages"},
-    "issues-per-message": {"type": int, "help": "continue longer issue lists in further messages"},
+    "language=offered": {"choices": LANGUAGES, "default": PRESELECTED_LANGUAGE},
+    "pages-per-message": {"type": int, "help": "continue longer issue lists in numbered parts"},
+    "issues-per-message": {"type": int, "help": "continue longer issue lists in numbered parts"},
     "c": {"type": float, "default": DEFAULT_C, "help": "inverse regularisation strength"},
     "max-terms": {"type": int, "default": MAX_TERMS, "help": "size of the vocabulary"},
     "version": {"type": int, "required": True},
@@ -104,7 +106,7 @@ OPTIONS = {
     "output": {"metavar": "PATH", "help": "also keep the result as this table"},
 }
 
-_TOPIC = "topic kafka"
+_TOPIC = "topic kafka max-bytes"
 _ISSUES = "issues format option"
 _FILES = "landing landing-is-table topic-name year"
 _LOADER = f"{_ISSUES} quarantine summarizer"
@@ -114,7 +116,10 @@ _COMMANDS: list[tuple[Handler, list[str]]] = []
 
 
 def command(options: str) -> Callable[[Handler], Handler]:
-    """Make a function a command of the same name that takes these options."""
+    """Make a function a command of the same name that takes these options.
+
+    Where commands read one flag differently, its entries in ``OPTIONS`` are named ``flag=variant``.
+    """
 
     def register(handler: Handler) -> Handler:
         _COMMANDS.append((handler, options.split()))
@@ -156,6 +161,21 @@ def publish(spark, args):
     collect.publish(stamped, _topic(spark, args), args.report)
 
 
+@command(f"{_TOPIC} report")
+def resend(spark, args):
+    """Send the messages that were too large in numbered parts, and show any still too large."""
+    topic = _topic(spark, args)
+    if topic.max_bytes is None:
+        raise SystemExit("Give the topic's size limit with --max-bytes")
+    return collect.resend_in_parts(spark, topic, args.report)
+
+
+@command("repositories items report")
+def plan_collection(spark, args):
+    """Cut each language's repositories into date ranges that one search can return."""
+    return collect.plan_collection(*_export(spark, args), args.report)
+
+
 @command(f"{_TOPIC} landing topic-name {_STREAM}")
 def land(spark, args):
     """Land the topic as JSON files in hour folders."""
@@ -166,9 +186,14 @@ def land(spark, args):
 @command(f"{_FILES} ledger {_LOADER} max-per-batch")
 def ingest_files(spark, args):
     """Load the landed files that the ledger lacks into the issues table."""
-    ingest.ingest_new_files(
-        *_files(spark, args), Ledger(spark, args.ledger), _loader(spark, args), args.max_per_batch
-    )
+    ledger, batch_size = open_ledger(spark, args.ledger), args.max_per_batch or ingest.FILES_PER_BATCH
+    ingest.ingest_new_files(*_files(spark, args), ledger, _loader(spark, args), batch_size)
+
+
+@command(f"{_ISSUES} quarantine")
+def salvage(spark, args):
+    """Load the intact lines of quarantined files."""
+    ingest.salvage_lines(Table(spark, args.quarantine), _issue_files(spark, args))
 
 
 @command(f"{_FILES} output")
@@ -187,20 +212,20 @@ def validate_files(spark, args):
 @command(f"{_FILES} ledger")
 def skip_files(spark, args):
     """Record all new files in the ledger without loading them."""
-    ingest.record_new_files(*_files(spark, args), Ledger(spark, args.ledger))
+    ingest.record_new_files(*_files(spark, args), open_ledger(spark, args.ledger))
 
 
 @command(f"{_FILES} ledger output")
 def reconcile_ledger(spark, args):
     """Compare the ledger with the landing zone."""
-    landing, prefix = _files(spark, args)
-    return reconcile(landing.all_files(), Ledger(spark, args.ledger).paths(), prefix)
+    return ingest.reconcile_ledger(*_files(spark, args), open_ledger(spark, args.ledger).paths())
 
 
-@command(f"search-pages issue-pages state {_LOADER}")
+@command(f"search-pages issue-pages state {_LOADER} pages-per-message")
 def crawl_to_issues(spark, args):
     """Collect, publish, land and ingest in one restartable run."""
-    workflows.crawl_to_issues(*_pages(spark, args), args.state, _loader(spark, args))
+    loader = _loader(spark, args)
+    workflows.crawl_to_issues(*_pages(spark, args), args.state, loader, args.pages_per_message)
 
 
 @command(f"repositories items {_ISSUES} quarantine")
@@ -237,6 +262,13 @@ def backfill(spark, args):
     return maintenance.backfill_classes(_issue_files(spark, args)).groupBy("action").count()
 
 
+@command("table format option")
+def compact(spark, args):
+    """Merge a table's small files, and print the folders that it no longer needs."""
+    for spare in Table(spark, args.table, format=args.format, options=dict(args.option)).compact():
+        print(spare)
+
+
 @command(f"{_ISSUES} report")
 def audit(spark, args):
     """Check the size, duration range and labels of the issues table."""
@@ -252,20 +284,29 @@ def charts(spark, args):
 @command(f"{_ISSUES} models report c max-terms")
 def train(spark, args):
     """Train, evaluate and promote the duration classifier."""
-    stored, registry = _issue_files(spark, args).read(), _registry(spark, args)
+    stored, registry = _keyed_issues(spark, args), _registry(spark, args)
     training.train_and_promote(stored, registry, args.report, c=args.c, max_terms=args.max_terms)
 
 
+@command(f"{_ISSUES} models report c max-terms")
+def retrain(spark, args):
+    """Train on every labelled issue, promote the model and show the history of runs."""
+    stored, runs = _issues(spark, args).read(), training.runs_table(spark, args.report)
+    training.train_on_all(stored, _registry(spark, args), runs, c=args.c, max_terms=args.max_terms)
+    return runs.read().orderBy("run_no", ascending=False)
+
+
 @command(f"{_ISSUES} models")
 def refit(spark, args):
     """Refit the Production model's weights and promote them."""
-    training.refit_production(_issues(spark, args).read(), _registry(spark, args))
+    stored = _issues(spark, args).read()
+    training.refit_production(stored, _registry(spark, args), only_if_trained=True)
 
 
 @command(f"{_ISSUES} report")
 def cross_validate(spark, args):
     """Measure the classifier by five-fold cross-validation."""
-    experiments.cross_validate(_issue_files(spark, args).read(), args.report)
+    experiments.cross_validate(_keyed_issues(spark, args), args.report)
 
 
 @command(f"{_ISSUES} cutoff report")
@@ -319,7 +360,7 @@ def score(spark, args):
     return prediction.answer_requests(requests, _registry(spark, args))
 
 
-@command("title body language models")
+@command("title body language=offered models")
 def predict(spark, args):
     """Predict how long one issue will take to close."""
     request = [(args.title, args.body, args.language)]
@@ -339,7 +380,7 @@ def refresh(spark, args):
     """Ingest new files, retrain on everything and score the waiting requests."""
     return workflows.refresh_and_score(
         *_files(spark, args),
-        Ledger(spark, args.ledger),
+        open_ledger(spark, args.ledger),
         _loader(spark, args),
         _registry(spark, args),
         _read(spark, args.requests, schemas.SCORING_REQUESTS),
@@ -349,9 +390,8 @@ def refresh(spark, args):
 @command(f"{_FILES} {_LOADER} {_STREAM}")
 def stream_files(spark, args):
     """Load landed files into the issues table as they appear."""
-    landing, prefix = _files(spark, args)
-    files = landing.stream_json_files(prefix, args.max_per_batch)
-    intake.ingest_files(files, _loader(spark, args), _runner(args))
+    loader = _loader(spark, args)
+    intake.ingest_files(*_files(spark, args), loader, _runner(args), args.max_per_batch)
 
 
 @command(f"{_TOPIC} {_ISSUES} quarantine {_STREAM}")
@@ -361,7 +401,7 @@ def stream_topic(spark, args):
     intake.load_records(_records(spark, args), _issues(spark, args), quarantine, _runner(args))
 
 
-@command(f"{_TOPIC} target {_STREAM} state-partitions")
+@command(f"{_TOPIC} target {_STREAM}")
 def stream_intake(spark, args):
     """Keep the topic's hourly figures current."""
     intake.monitor_intake(_records(spark, args), Table(spark, args.target), _runner(args))
@@ -445,8 +485,14 @@ def _issues(spark: SparkSession, args: Arguments) -> Table | ConnectorTable:
     return ConnectorTable(spark, args.format, options, schemas.ISSUES_TABLE)
 
 
+def _keyed_issues(spark: SparkSession, args: Arguments) -> DataFrame:
+    """The issues with a unique ``row_id``, which a connector's rows must first be given."""
+    table = _issues(spark, args)
+    return training.keyed_snapshot(table) if isinstance(table, ConnectorTable) else table.read()
+
+
 def _issue_files(spark: SparkSession, args: Arguments) -> Table:
-    """The issues table for commands that rewrite it, stream it or need its row ids."""
+    """The issues table for commands that rewrite or stream it."""
     if args.format not in FILE_FORMATS:
         raise SystemExit(f"This command needs one of the formats {', '.join(FILE_FORMATS)}")
     return issues_table(spark, args.issues, args.format, dict(args.option))
@@ -457,7 +503,7 @@ def _loader(spark: SparkSession, args: Arguments) -> ingest.FileLoader:
     if args.summarizer == LeadingWords.name:
         summarizer = LeadingWords()
     elif args.summarizer:
-        summarizer = T5Summarizer(args.summarizer)
+        summarizer = installed_t5(args.summarizer)
     return ingest.FileLoader(_issues(spark, args), Table(spark, args.quarantine), summarizer)
 
 
@@ -477,7 +523,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(handler=handler, output=None, state_partitions=None)
         for option in options:
-            subparser.add_argument(f"--{option}", **OPTIONS[option])
+            subparser.add_argument(f"--{option.partition('=')[0]}", **OPTIONS[option])
     commands.add_parser("queries", help="List the named queries.").set_defaults(handler=None)
     return parser
 
@@ -493,7 +539,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     try:
         result = args.handler(spark, args)
-    except NoProductionModel as error:
+    except (NoProductionModel, ModelUnavailable, training.NothingToLearn) as error:
         raise SystemExit(str(error)) from error
     if args.output:
         result = Table(spark, args.output).replace(result)

@@ -17,13 +17,18 @@ from issueclock.ml import features, split, training
 from issueclock.ml.examples import prepared_examples
 from issueclock.ml.inspection import evaluate
 from issueclock.operators.messages import with_duration
-from issueclock.session import cached, run_concurrently
+from issueclock.session import run_concurrently
+from issueclock.sources.dataset import Workspace
 from issueclock.sources.registry import UNSTAGED, ModelRegistry
 from issueclock.sources.reports import write_report
 from issueclock.sources.tables import Table
 
 STRENGTHS = (Decimal("0.01"), Decimal("0.1"), Decimal(1), Decimal(10))
 
+# Every running fit caches its own training set.
+CONCURRENT_FOLDS = 2
+
+_DATES = ("created_at", "closed_at")
 _PREDICTION = ("predicted_class", *PROBABILITIES)
 _ACCURACY = "avg(DOUBLE(predicted_class = duration_class)) AS accuracy"
 
@@ -35,10 +40,10 @@ def cross_validate(stored: DataFrame, report_dir: str, folds: int = split.FOLDS)
     """
     spark = stored.sparkSession
     numbers = range(1, folds + 1)
-    folded = features.labelled_documents(stored).select(
-        "row_id", "duration_class", "tokens", "language", split.fold_number(folds).alias("fold")
+    folded = features.labelled(stored).select(
+        "row_id", *features.INPUTS, split.fold_number(folds).alias("fold")
     )
-    with cached(folded) as documents:
+    with features.cached_documents(folded) as documents:
         others = {fold: set(numbers) - {fold} for fold in numbers}
         spaces = features.fit_spaces(documents, "fold", others)
 
@@ -46,7 +51,8 @@ def cross_validate(stored: DataFrame, report_dir: str, folds: int = split.FOLDS)
             fit = training.train_classifier(documents.where(f"fold != {fold}"), spaces[fold])
             return fit.model.predict(documents.where(f"fold = {fold}"))
 
-        parts = run_concurrently(spark, [partial(predict_fold, fold) for fold in numbers])
+        fits = [partial(predict_fold, fold) for fold in numbers]
+        parts = run_concurrently(spark, fits, CONCURRENT_FOLDS)
         predicted = _union(parts).select("row_id", "duration_class", "fold", *_PREDICTION)
         predictions = Table(spark, f"{report_dir}/predictions").replace(predicted)
 
@@ -65,8 +71,9 @@ def backtest(stored: DataFrame, cutoff: date, report_dir: str) -> DataFrame:
     ``accuracy`` in the report sets them against always guessing the commonest training class.
     """
     spark = stored.sparkSession
-    past, future = split.split_at(features.labelled_documents(stored), cutoff)
-    predicted = training.train_classifier(past).model.predict(future)
+    past, future = _split_labelled(stored, cutoff)
+    with features.cached_documents(past) as documents:
+        predicted = training.train_classifier(documents).model.predict(future)
     predictions = Table(spark, f"{report_dir}/predictions").replace(
         predicted.select("row_id", "duration_class", *_PREDICTION)
     )
@@ -89,8 +96,11 @@ def tune_regularization(
 ) -> DataFrame:
     """The log loss after the cutoff for each strength ``c``. Saves the best model, unpromoted."""
     spark = stored.sparkSession
-    past, future = split.split_at(features.labelled_documents(stored), cutoff)
-    with prepared_examples(past, features.fit_space(past), "duration_class") as examples:
+    past, future = _split_labelled(stored, cutoff)
+    with (
+        features.cached_documents(past) as documents,
+        prepared_examples(documents, features.fit_space(documents), "duration_class") as examples,
+    ):
         fits = run_concurrently(
             spark, [partial(training.fit_classifier, examples, float(c)) for c in strengths]
         )
@@ -110,16 +120,17 @@ def tune_regularization(
 
 def compare_feature_blocks(stored: DataFrame, cutoff: date) -> DataFrame:
     """The log loss after the cutoff with no features, the language, the terms, and both."""
-    past, future = split.split_at(features.labelled_documents(stored), cutoff)
-    both = features.fit_space(past)
-    spaces = {
-        "none": features.FeatureSpace(languages=()),
-        "language": features.FeatureSpace(),
-        "terms": both.terms_only(),
-        "both": both,
-    }
-    fits = [partial(training.train_classifier, past, space) for space in spaces.values()]
-    models = [fit.model for fit in run_concurrently(stored.sparkSession, fits)]
+    past, future = _split_labelled(stored, cutoff)
+    with features.cached_documents(past) as documents:
+        both = features.fit_space(documents)
+        spaces = {
+            "none": features.FeatureSpace(languages=()),
+            "language": features.FeatureSpace(),
+            "terms": both.terms_only(),
+            "both": both,
+        }
+        fits = [partial(training.train_classifier, documents, space) for space in spaces.values()]
+        models = [fit.model for fit in run_concurrently(stored.sparkSession, fits)]
     widths = ", ".join(f"'{block}', {space.width}" for block, space in spaces.items())
     return evaluate(future, dict(zip(spaces, models, strict=True))).selectExpr(
         "model AS block", f"map({widths})[model] AS feature_count", "log_loss"
@@ -127,11 +138,17 @@ def compare_feature_blocks(stored: DataFrame, cutoff: date) -> DataFrame:
 
 
 def train_per_language(stored: DataFrame, cutoff: date, models: Table) -> DataFrame:
-    """Fit and save one text classifier per supported language; return their later log losses."""
+    """Fit and save one text classifier per supported language; return their later log losses.
+
+    The text is read once. Its tokens are kept by language, so that each fit reads only its own.
+    """
     spark = stored.sparkSession
     language = F.col("language")
     supported = features.labelled_documents(stored).where(language.isin(*features.LANGUAGES))
-    past, future = split.split_at(supported, cutoff)
+    tokens = supported.select("tokens", "duration_class", *_DATES, "language")
+    folder = Workspace(spark, "tokens").root
+    tokens.write.parquet(folder, partitionBy="language")
+    past, future = split.split_at(spark.read.schema(tokens.schema).parquet(folder), cutoff)
     spaces = features.fit_spaces(past, "language", {name: [name] for name in features.LANGUAGES})
 
     def train(name: str) -> tuple[DataFrame, DataFrame]:
@@ -157,10 +174,12 @@ def regress_days(stored: DataFrame, cutoff: date, report_dir: str) -> DataFrame:
     """
     spark = stored.sparkSession
     timed = with_duration(stored).where("duration >= 0").withColumn("log_days", F.log1p("duration"))
-    past, future = split.split_at(features.to_documents(timed), cutoff)
-    model = training.train_regressor(past, "log_days")
+    past, future = split.split_at(timed, cutoff)
+    with features.cached_documents(past.select(*features.INPUTS, "log_days")) as documents:
+        model = training.train_regressor(documents, "log_days")
+    estimates = model.predict(features.to_documents(future))
     predictions = Table(spark, f"{report_dir}/predictions").replace(
-        model.predict(future).select("row_id", "duration", "log_days", "predicted_log_days")
+        estimates.select("row_id", "duration", "log_days", "predicted_log_days")
     )
     error = predictions.selectExpr(
         "count(*) AS row_count", "sqrt(avg(power(predicted_log_days - log_days, 2))) AS rmse"
@@ -169,5 +188,11 @@ def regress_days(stored: DataFrame, cutoff: date, report_dir: str) -> DataFrame:
     return predictions
 
 
+def _split_labelled(stored: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The issues to learn from, and the documents to measure on."""
+    past, future = split.split_at(features.labelled(stored), cutoff)
+    return past.select(*features.INPUTS), features.to_documents(future)
+
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -1,13 +1,15 @@
 """Applying saved models."""
 
-from functools import reduce
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from issueclock.ml import features, inspection
 from issueclock.operators import catalog, scoring
+from issueclock.sources.dataset import Workspace
 from issueclock.sources.registry import ModelRegistry
-from issueclock.sources.tables import Table, no_rows
+from issueclock.sources.tables import Table
 
 
 def answer_requests(requests: DataFrame, registry: ModelRegistry) -> DataFrame:
@@ -15,6 +17,11 @@ def answer_requests(requests: DataFrame, registry: ModelRegistry) -> DataFrame:
     return scoring.answer_requests(requests, registry.production().model)
 
 
+def compare_languages(requests: DataFrame, registry: ModelRegistry) -> DataFrame:
+    """The Production model's answer to each valid request under every language on offer."""
+    return scoring.score_each_language(scoring.scorable(requests), registry.production().model)
+
+
 def score_backlog(
     repositories: DataFrame, items: DataFrame, registry: ModelRegistry, predictions: Table
 ) -> DataFrame:
@@ -33,19 +40,28 @@ def compare_versions(stored: DataFrame, registry: ModelRegistry) -> DataFrame:
     All versions that can be loaded together, about two hundred, share one pass over the issues.
     """
     documents = features.labelled_documents(stored)
-    nothing = no_rows(
-        stored.sparkSession, "model bigint, row_count bigint, accuracy double, log_loss double"
+    results = _one_after_another(
+        stored.sparkSession,
+        "model bigint, row_count bigint, accuracy double, log_loss double",
+        (inspection.evaluate(documents, models) for models in registry.load_in_groups()),
     )
-    parts = [inspection.evaluate(documents, models) for models in registry.load_in_groups()]
-    return reduce(DataFrame.unionByName, parts, nothing).withColumnRenamed("model", "model_version")
+    return results.withColumnRenamed("model", "model_version")
 
 
 def promotion_impact(requests: DataFrame, registry: ModelRegistry) -> DataFrame:
     """For every saved version, the valid requests per class they get now and would get from it."""
     current = registry.production().model
     documents = features.to_documents(scoring.scorable(requests))
-    parts = [
-        inspection.changed_answers(documents, current, candidates)
-        for candidates in registry.load_in_groups()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return _one_after_another(
+        requests.sparkSession,
+        "model_version bigint, current_class int, new_class int, requests bigint",
+        (inspection.changed_answers(documents, current, each) for each in registry.load_in_groups()),
+    )
+
+
+def _one_after_another(spark: SparkSession, schema: str, results: Iterable[DataFrame]) -> DataFrame:
+    """Store each result before the next is asked for, so that one group of models is loaded."""
+    table = Workspace(spark, "versions").table("results", schema)
+    for result in results:
+        table.append(result.to(StructType.fromDDL(schema)))
+    return table.read(missing_ok=True)

@@ -1,6 +1,9 @@
 """Training the duration classifier and putting it into Production."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +12,29 @@ from issueclock.functions.scores import PROBABILITIES
 from issueclock.ml import features, split, training
 from issueclock.ml.inspection import coefficients
 from issueclock.ml.models import DurationClassifier
-from issueclock.operators import metrics
+from issueclock.operators import metrics, store
+from issueclock.session import cached
+from issueclock.sources.dataset import Workspace
+from issueclock.sources.filesystem import unique_name
 from issueclock.sources.registry import PRODUCTION, UNSTAGED, ModelRegistry, ModelVersion
 from issueclock.sources.reports import write_report
-from issueclock.sources.tables import Table
+from issueclock.sources.tables import ConnectorTable, Table
 
 log = logging.getLogger(__name__)
 
+# One row per training run. The measures are those of the rows that it was fitted on.
+RUNS = (
+    "run_no int, run_id string, status string, started_at timestamp, ended_at timestamp, "
+    "model_version bigint, c double, max_terms int, max_iterations int, feature_count int, "
+    "iterations int, converged boolean, objective double, row_count bigint, accuracy double, "
+    "weighted_precision double, weighted_recall double, weighted_f1 double, log_loss double, "
+    "roc_auc double"
+)
+
+
+class NothingToLearn(ValueError):
+    """There are no labelled issues."""
+
 
 def train_and_promote(
     stored: DataFrame,
@@ -29,45 +48,79 @@ def train_and_promote(
     """Fit on four fifths of the labelled issues, report on the model and only then promote it.
 
     The vocabulary is fitted on all labelled issues. Returns every labelled row's ``split`` and its
-    prediction by the reloaded model. The report goes to the subfolder ``version-N``.
+    prediction by the reloaded model. The report goes to the subfolder ``version-N``, and the run is
+    added to the table ``runs`` beside it.
     """
-    rows = split.stratified_split(features.labelled(stored), seed=seed)
-    documents = features.to_documents(rows)
-    space = features.fit_space(documents, max_terms)
-    fit = training.train_classifier(documents.where("split = 'train'"), space, c)
-    version = registry.register(fit.model, UNSTAGED)
-
-    run_dir = f"{report_dir}/version-{version.number}"
-    predicted = version.model.predict(documents).select(
-        "row_id", "duration_class", "split", "predicted_class", *PROBABILITIES
-    )
-    predictions = Table(stored.sparkSession, f"{run_dir}/predictions").replace(predicted)
-    parameters = {
-        "model_version": version.number,
-        "c": c,
-        "max_terms": max_terms,
-        "seed": seed,
-        "test_share": float(split.TEST_SHARE),
-        "max_iterations": training.MAX_ITERATIONS,
-        "tolerance": training.TOLERANCE,
-        **_outcome(fit),
-    }
-    write_report(stored.sparkSession, run_dir, _run_report(predictions, space, parameters))
-    registry.set_stage(version.number, _earned_stage(version.model))
+    spark = stored.sparkSession
+    with _recorded_run(runs_table(spark, report_dir), c, max_terms) as run:
+        rows = split.stratified_split(features.labelled(stored), seed=seed)
+        with features.cached_documents(rows.select("row_id", "split", *features.INPUTS)) as documents:
+            space = features.fit_space(documents, max_terms)
+            fit = training.train_classifier(documents.where("split = 'train'"), space, c)
+            version = registry.register(fit.model, UNSTAGED)
+
+            run_dir = f"{report_dir}/version-{version.number}"
+            predicted = version.model.predict(documents).select(
+                "row_id", "duration_class", "split", "predicted_class", *PROBABILITIES
+            )
+            predictions = Table(spark, f"{run_dir}/predictions").replace(predicted)
+        run |= {"model_version": version.number, "feature_count": space.width, **_outcome(fit)}
+        parameters = {
+            **run,
+            "seed": seed,
+            "test_share": float(split.TEST_SHARE),
+            "tolerance": training.TOLERANCE,
+        }
+        report = write_report(spark, run_dir, _run_report(predictions, space, parameters))
+        run |= _measures(report["metrics"], report["roc_auc"])
+        registry.set_stage(version.number, _earned_stage(version.model))
     return predictions
 
 
+def train_on_all(
+    stored: DataFrame,
+    registry: ModelRegistry,
+    runs: Table,
+    *,
+    c: float = training.DEFAULT_C,
+    max_terms: int = features.MAX_TERMS,
+) -> ModelVersion:
+    """Fit on every labelled issue, promote the model and add the run to the history.
+
+    Without a labelled issue the run is recorded as failed, and nothing is registered.
+    """
+    with _recorded_run(runs, c, max_terms) as run, _labelled_documents(stored) as documents:
+        fit = training.train_classifier(documents, features.fit_space(documents, max_terms), c)
+        if not fit.row_count:
+            raise NothingToLearn("There are no labelled issues to train on")
+        scores = fit.model.predict(documents).selectExpr(
+            "'train' AS run_name", "duration_class AS true_class", *PROBABILITIES
+        )
+        with cached(scores):
+            run |= _measures(metrics.run_metrics(scores), metrics.roc_auc(scores))
+        version = registry.register(fit.model)
+        width = fit.model.space.width
+        run |= {"model_version": version.number, "feature_count": width, **_outcome(fit)}
+    return version
+
+
 def retrain_on_all(stored: DataFrame, registry: ModelRegistry) -> ModelVersion:
     """Fit a new vocabulary and classifier on every labelled issue, and promote them."""
-    model = training.train_classifier(features.labelled_documents(stored)).model
+    with _labelled_documents(stored) as documents:
+        model = training.train_classifier(documents).model
     return registry.register(model, _earned_stage(model))
 
 
-def refit_production(stored: DataFrame, registry: ModelRegistry) -> ModelVersion:
-    """Fit new weights for the Production model's own vocabulary and idf, and promote them."""
-    documents = features.labelled_documents(stored)
-    model = training.train_classifier(documents, registry.production().model.space).model
-    return registry.register(model, _earned_stage(model))
+def refit_production(
+    stored: DataFrame, registry: ModelRegistry, *, only_if_trained: bool = False
+) -> ModelVersion:
+    """Fit new weights for the Production model's own vocabulary and idf, and promote them.
+
+    With ``only_if_trained``, a version that had no labelled issue to learn from is not promoted.
+    """
+    with _labelled_documents(stored) as documents:
+        model = training.train_classifier(documents, registry.production().model.space).model
+    return registry.register(model, _earned_stage(model) if only_if_trained else PRODUCTION)
 
 
 def publish_coefficients(stored: DataFrame, report_dir: str) -> DataFrame:
@@ -76,12 +129,55 @@ def publish_coefficients(stored: DataFrame, report_dir: str) -> DataFrame:
     ``fit`` in the report says how many iterations it took and whether it converged.
     """
     spark = stored.sparkSession
-    fit = training.train_classifier(features.labelled_documents(stored))
+    with _labelled_documents(stored) as documents:
+        fit = training.train_classifier(documents)
     weights = coefficients(spark, fit.model).withColumn("objective", F.lit(fit.objective))
     report = {"coefficients": weights, "fit": _one_row(spark, _outcome(fit))}
     return write_report(spark, report_dir, report)["coefficients"]
 
 
+def keyed_snapshot(source: ConnectorTable) -> DataFrame:
+    """Read a store without a row key once, and return its rows with ids made from their values.
+
+    The store is left as it is, and later passes over the rows do not load it again.
+    """
+    snapshot = Workspace(source.spark, "snapshot").table("issues")
+    return snapshot.append(store.with_content_ids(source.read()))
+
+
+def runs_table(spark: SparkSession, report_dir: str) -> Table:
+    return Table(spark, f"{report_dir}/runs", RUNS)
+
+
+@contextmanager
+def _recorded_run(runs: Table, c: float, max_terms: int) -> Iterator[dict]:
+    """Yield a run's fields to fill in. They are appended when it ends, even if it fails."""
+    run = {
+        "run_id": unique_name(),
+        "started_at": datetime.now(UTC),
+        "c": float(c),
+        "max_terms": max_terms,
+        "max_iterations": training.MAX_ITERATIONS,
+    }
+    status = "failed"
+    try:
+        yield run
+        status = "finished"
+    finally:
+        number = runs.read(missing_ok=True).count() + 1
+        run |= {"run_no": number, "status": status, "ended_at": datetime.now(UTC)}
+        runs.append(runs.spark.createDataFrame([run], RUNS).coalesce(1))
+
+
+def _measures(*tables: DataFrame) -> dict:
+    rows = (row for table in tables for row in table.where("run_name = 'train'").collect())
+    return {name: value for row in rows for name, value in row.asDict().items()}
+
+
+def _labelled_documents(stored: DataFrame) -> AbstractContextManager[DataFrame]:
+    return features.cached_documents(features.labelled(stored).select(*features.INPUTS))
+
+
 def _outcome(fit: training.Fit) -> dict:
     return {"iterations": fit.iterations, "converged": fit.converged, "objective": fit.objective}
 

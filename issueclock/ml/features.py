@@ -5,6 +5,7 @@ vocabulary shuffles term counts once; applying it shuffles nothing.
 """
 
 from collections.abc import Callable, Collection, Hashable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -21,13 +22,16 @@ from issueclock.functions.text import issue_text, tokenize
 from issueclock.ml.sparse import SparseBatch, featurize, struct_of
 from issueclock.ml.split import TEST_SHARE
 from issueclock.operators import skew
-from issueclock.operators.costly import spread
+from issueclock.session import cached, shuffle_partitions
 
 MAX_TERMS = 5000
+# What the classifier needs of an issue.
+INPUTS = ("title", "body", "language", "duration_class")
 
 # The languages that have an indicator, in feature order. Any other language sets none of them.
 LANGUAGES = ("Python", "Java", "JavaScript", "C++", "Ruby", "Go", "PHP", "Other")
 MISSING_LANGUAGE = "unknown"
+PRESELECTED_LANGUAGE = "Python"
 
 BYTES_PER_CELL = 8
 
@@ -103,13 +107,21 @@ def training_rows(issues: DataFrame) -> DataFrame:
 
 def to_documents(issues: DataFrame) -> DataFrame:
     """Replace ``title`` and ``body`` with their ``tokens``."""
-    return spread(issues).withColumn("tokens", tokenize(issue_text())).drop("title", "body")
+    return issues.withColumn("tokens", tokenize(issue_text())).drop("title", "body")
 
 
 def labelled_documents(issues: DataFrame) -> DataFrame:
     return to_documents(labelled(issues))
 
 
+def cached_documents(issues: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Documents for a job that fits and scores: their text is read and tokenised just once.
+
+    They are dealt evenly, since every step of a solver waits for its fullest partition.
+    """
+    return cached(to_documents(issues.repartition(shuffle_partitions(issues.sparkSession))))
+
+
 def language_slot(languages: tuple[str, ...] = LANGUAGES) -> Column:
     """The position of a row's language among the indicators, from 0; null if it has none."""
     position = F.array_position(F.lit(list(languages)), F.col("language"))

@@ -1,5 +1,6 @@
 """Fitted linear models. Each holds its own vocabulary and scores a table or a stream in place."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -81,6 +82,27 @@ class DurationClassifier(LinearModel):
         fields = ", ".join(f"{name} double" for name in PROBABILITIES)
         return self.space.column(convert, f"predicted_class int, {fields}")
 
+    def answers_under(self, languages: Sequence[str]) -> Column:
+        """A document's ``predicted_class`` and ``probability`` if it had each ``language`` in turn.
+
+        A language only adds its weights to the scores, so the text is weighed once for all.
+        """
+        terms = len(self.space.terms)
+        indicators = np.array([[name == own for own in self.space.languages] for name in languages])
+        weights, offsets = self.weights[:terms], indicators @ self.weights[terms:] + self.intercepts
+
+        def convert(batch: SparseBatch) -> pa.Array:
+            scores = (batch.dot(weights)[:, None] + offsets).reshape(-1, len(CLASSES))
+            answers = struct_of(
+                language=pa.array(list(languages) * batch.height, pa.string()),
+                predicted_class=np.array(CLASSES, np.int32)[scores.argmax(axis=1)],
+                probability=1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1),
+            )
+            return pa.ListArray.from_arrays(range(0, len(answers) + 1, len(languages)), answers)
+
+        answer = "language string, predicted_class int, probability double"
+        return self.space.terms_only().column(convert, f"array<struct<{answer}>>")
+
     def predict(self, documents: DataFrame) -> DataFrame:
         """Replace each document's tokens with the columns of its prediction."""
         scored = with_column_once(documents, "prediction", self.prediction())

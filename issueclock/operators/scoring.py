@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from issueclock.functions.durations import class_label
 from issueclock.functions.scores import PROBABILITIES, top_probability
 from issueclock.functions.text import has_title_and_body
-from issueclock.ml.features import to_documents
+from issueclock.ml.features import LANGUAGES, PRESELECTED_LANGUAGE, to_documents
 from issueclock.ml.models import DurationClassifier
 
 
@@ -24,10 +24,20 @@ def score(requests: DataFrame, model: DurationClassifier) -> DataFrame:
     return predicted.withColumn("probability", top_probability()).drop(*PROBABILITIES)
 
 
+def score_each_language(requests: DataFrame, model: DurationClassifier) -> DataFrame:
+    """One answer per request and offered ``language``, and whether that one ``is_chosen``."""
+    chosen = F.coalesce("language", F.lit(PRESELECTED_LANGUAGE))
+    documents = to_documents(requests).withColumn("chosen", chosen)
+    others = documents.drop("tokens", "language").columns
+    answers = documents.select(*others, F.inline_outer(model.answers_under(LANGUAGES)))
+    return answers.withColumn("is_chosen", F.col("language") == F.col("chosen")).drop("chosen")
+
+
 def answer_requests(requests: DataFrame, model: DurationClassifier) -> DataFrame:
     """Every request with ``is_valid`` and, if so, its class, probability and ``duration_label``."""
     scored = score(requests.withColumn("is_valid", has_title_and_body()), model)
     answers = {
         name: F.expr(f"IF(is_valid, {name}, NULL)") for name in ("predicted_class", "probability")
     }
-    return scored.withColumns(answers).withColumn("duration_label", class_label("predicted_class"))
+    label = F.when(F.col("is_valid"), class_label("predicted_class"))
+    return scored.withColumns(answers).withColumn("duration_label", label)

@@ -9,6 +9,7 @@ HLL_PRECISION = 15
 # Tracking this many terms keeps a count's error below 1/100,000 of all tokens.
 TRACKED_TERMS = 380_000
 MERGE_LANES = 256
+LANE_GROUPS = 16
 
 
 def distinct_issues(issues: DataFrame) -> DataFrame:
@@ -46,8 +47,9 @@ def frequent_terms(documents: DataFrame, limit: int, tracked: int = TRACKED_TERM
     """The most frequent ``tokens`` with estimated counts, and the exact number of all tokens.
 
     Each task keeps a Misra-Gries summary, which forgets rare tokens instead of shuffling them. The
-    summaries are merged in lanes and then once more, so that no task merges them all.
+    summaries are merged in lanes, then in groups of lanes, so that no task merges them all.
     """
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     return (
         documents.selectExpr(f"spark_partition_id() % {MERGE_LANES} AS lane", "tokens")
         .selectExpr("lane", "explode(tokens) AS term")
@@ -56,12 +58,11 @@ def frequent_terms(documents: DataFrame, limit: int, tracked: int = TRACKED_TERM
             F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"),
             F.expr("count(*) AS tokens"),
         )
+        .groupBy(F.col("lane") % LANE_GROUPS)
+        .agg(merged, F.expr("sum(tokens) AS tokens"))
         # Grouped by a constant, no tokens give no row, where a plain aggregate would fail.
         .groupBy(F.lit(True))
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
-            F.expr("sum(tokens) AS total_tokens"),
-        )
+        .agg(merged, F.expr("sum(tokens) AS total_tokens"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {limit}))", "total_tokens")
         .selectExpr("item AS term", "count AS estimated_count", "total_tokens")
     )

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from issueclock import schemas
 from issueclock.functions.scores import PROBABILITIES
-from issueclock.jobs import experiments, workflows
+from issueclock.jobs import experiments, maintenance, workflows
 from issueclock.jobs.ingest import FileLoader
-from issueclock.jobs.training import publish_coefficients, refit_production, train_and_promote
+from issueclock.jobs.training import (
+    publish_coefficients,
+    refit_production,
+    runs_table,
+    train_and_promote,
+    train_on_all,
+)
 from issueclock.ml import features, inspection, split, training
+from issueclock.ml.models import DurationClassifier
 from issueclock.plans.inputs import PREFIX, copy_ledger, landing_table
 from issueclock.sources.dataset import Workspace, load
 from issueclock.sources.registry import ModelRegistry
@@ -26,14 +33,14 @@ def train_duration_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a classifier whose vocabulary and weights saw only the train split."""
-    train, _ = _split_documents(spark, data_dir)
-    return inspection.coefficients(spark, training.train_classifier(train).model)
+    model, _ = _fit_on_train_split(spark, data_dir)
+    return inspection.coefficients(spark, model)
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the test split by a classifier whose vocabulary never saw it either."""
-    train, test = _split_documents(spark, data_dir)
-    predicted = training.train_classifier(train).model.predict(test)
+    model, test = _fit_on_train_split(spark, data_dir)
+    predicted = model.predict(features.to_documents(test))
     return predicted.select("row_id", "duration_class", "predicted_class", *PROBABILITIES)
 
 
@@ -49,6 +56,20 @@ def refit_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.rows([version.number])
 
 
+def training_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train before and after the waiting messages are appended; return both runs side by side."""
+    work = Workspace(spark, "history")
+    registry = ModelRegistry(work.copy(data_dir, "saved_models"))
+    issues, runs = work.copy(data_dir, "stored_issues"), runs_table(spark, work.root)
+    train_on_all(issues.read(), registry, runs)
+    maintenance.append_messages(load(spark, data_dir, "repo_messages"), issues)
+    train_on_all(issues.read(), registry, runs)
+    return runs.read().select(
+        *("run_no", "run_id", "started_at", "ended_at", "model_version", "c", "max_iterations"),
+        *("row_count", "feature_count", "accuracy", "weighted_f1", "log_loss", "roc_auc"),
+    )
+
+
 def ingest_retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest new files into a copy of the issues table, retrain, and score the waiting requests."""
     work = Workspace(spark, "refresh")
@@ -100,10 +121,10 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "stored_issues")
 
 
-def _split_documents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _fit_on_train_split(spark: SparkSession, data_dir: str) -> tuple[DurationClassifier, DataFrame]:
     rows = split.stratified_split(features.labelled(_stored(spark, data_dir)))
-    documents = features.to_documents(rows)
-    return documents.where("split = 'train'"), documents.where("split = 'test'")
+    with features.cached_documents(rows.where("split = 'train'").select(*features.INPUTS)) as train:
+        return training.train_classifier(train).model, rows.where("split = 'test'")
 
 
 def _new_registry(work: Workspace) -> ModelRegistry:

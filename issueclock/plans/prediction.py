@@ -27,6 +27,12 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "is_valid", "predicted_class", "duration_label")
 
 
+def score_language_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request's answer under all eight offered languages, its own one marked."""
+    answers = prediction.compare_languages(_requests(spark, data_dir), saved_models(spark, data_dir))
+    return answers.select("request_id", "language", "is_chosen", "predicted_class", "probability")
+
+
 def score_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the Production model would have told each stored issue's author, and the outcome."""
     model = saved_models(spark, data_dir).production().model

@@ -41,9 +41,20 @@ FROM ({_predictions(_VALID_REQUESTS, "request_id")})"""
 MODEL_ROUND_TRIP = REQUEST_PREDICTIONS
 
 SCORE_REQUESTS = f"""
-SELECT request_id, is_valid, predicted_class, {label_of("predicted_class")} AS duration_label
+SELECT request_id, is_valid, predicted_class,
+       CASE WHEN is_valid THEN {label_of("predicted_class")} END AS duration_label
 FROM ({VALID_SCORING_REQUESTS}) LEFT JOIN ({REQUEST_PREDICTIONS}) USING (request_id)"""
 
+_CHOICES = f"""
+SELECT request_id || ' ' || offered AS choice, request_id, title, body, offered AS language,
+       offered = coalesce(requests.language, 'Python') AS is_chosen
+FROM ({_VALID_REQUESTS}) AS requests,
+     unnest(['Python', 'Java', 'JavaScript', 'C++', 'Ruby', 'Go', 'PHP', 'Other']) AS each(offered)"""
+
+SCORE_LANGUAGE_CHOICES = f"""
+SELECT request_id, language, is_chosen, predicted_class, probability
+FROM ({_CHOICES}) JOIN ({_predictions(_CHOICES, "choice")}) USING (choice)"""
+
 _VALID_STORED = f"FROM stored_issues WHERE {_IS_VALID}"
 
 SCORE_ISSUES = f"""

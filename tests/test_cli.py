@@ -56,6 +56,34 @@ def test_file_upkeep(run, read):
     run("reconcile-ledger --landing @landing --ledger @ledger --output @status")
     assert values(read("status"), "path") == values(read("files"), "path")
     assert values(read("status").where("status != 'loaded'"), "path") == values(read("bad"), "path")
+    run("salvage --issues @issues --quarantine @bad")
+    assert read("issues").count() > 0 and None not in values(read("bad"), "line_no")
+
+
+def test_planning_and_resending(run, read):
+    assert "issue_requests" in run(f"plan-collection {EXPORT} --report @report")
+    topic = "--topic @topic --max-bytes 900 --report @report"
+    run(f"publish --messages @repo_messages.parquet {topic}")
+    whole = read("topic").count()
+    run(f"resend {topic}")
+    assert read("topic").count() > whole
+
+
+def test_training_from_a_connector_keeps_a_history(spark, run, read, tmp_path):
+    read("stored_issues.parquet").drop("row_id").write.orc(str(tmp_path / "database"))
+    # A format's class name is not one of the known file formats, so it is treated as a connector.
+    store = "--issues @database --format org.apache.spark.sql.execution.datasources.orc"
+    run(f"train {store} --models @models --report @report --max-terms 20")
+    assert "finished" in run(f"retrain {store} --models @models --report @report --max-terms 20")
+    assert values(read("report/runs"), "run_no", "model_version") == [(1, 1), (2, 2)]
+
+
+def test_a_prediction_offers_eight_languages_and_python_by_default(capsys):
+    line = "predict --title a --body b --models m".split()
+    assert cli.build_parser().parse_args(line).language == "Python"
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([*line, "--language", "angular"])
+    assert "invalid choice" in capsys.readouterr().err
 
 
 def test_store_upkeep(run, read):
@@ -64,6 +92,7 @@ def test_store_upkeep(run, read):
     run("deduplicate --issues @issues")
     run("upsert --messages @repo_messages.parquet --issues @issues --quarantine @nameless")
     assert "kept" in run("backfill --issues @issues")
+    assert "00000001.replace" in run("compact --table @issues")
     for key in ("issue_id", "row_id"):
         ids = values(read("issues"), key)
         assert None not in ids and len(set(ids)) == len(ids)

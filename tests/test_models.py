@@ -10,13 +10,19 @@ import pytest
 
 from issueclock import schemas
 from issueclock.jobs import experiments
-from issueclock.jobs.training import train_and_promote
+from issueclock.jobs.training import (
+    NothingToLearn,
+    refit_production,
+    runs_table,
+    train_and_promote,
+    train_on_all,
+)
 from issueclock.ml import features, training
 from issueclock.ml.examples import prepared_examples
-from issueclock.plans import featurization, ingestion_sql, modelling
+from issueclock.plans import featurization, ingestion_sql, issue_store_sql, modelling
 from issueclock.plans.index import named_queries
 from issueclock.plans.modelling import CUTOFF
-from issueclock.sources.dataset import load
+from issueclock.sources.dataset import Workspace, load
 from issueclock.sources.registry import ModelRegistry, NoProductionModel
 from issueclock.sources.tables import Table
 from tests.brute_force import LANGUAGES, Logistic, fit_idf, ridge_predictions
@@ -156,6 +162,20 @@ def test_the_full_refresh_learns_from_newly_ingested_issues(run, data_dir, label
     assert_predicts_like(Logistic(train, fit_idf(train)), valid, predictions, "request_id")
 
 
+def test_the_history_compares_runs_as_the_table_grows(run, data_dir, labelled):
+    grown = run_sql(issue_store_sql.APPEND_ISSUES, data_dir).to_pylist()
+    tables = labelled, [row for row in grown if row["duration_class"] in range(1, 6)]
+    newest = max(row["model_version"] for row in read_rows(data_dir, "saved_models"))
+    history = by_key(run(modelling.training_run_history), "run_no")
+    assert len({row["run_id"] for row in history.values()}) == len(history) == 2
+    for number, rows in enumerate(tables, 1):
+        row, idf = history[number], fit_idf(rows)
+        assert (row["model_version"], row["row_count"]) == (newest + number, len(rows))
+        assert row["feature_count"] == len(idf) + 8 and row["started_at"] < row["ended_at"]
+        assert row["log_loss"] == pytest.approx(Logistic(rows, idf).log_loss(rows), rel=1e-3)
+        assert min(row["accuracy"], row["weighted_f1"]) > 0 and row["roc_auc"] > 0.5
+
+
 def test_each_fold_is_predicted_from_the_others(run, labelled):
     predictions = by_key(run(modelling.cross_validate_classifier))
     assert len(predictions) == len(labelled)
@@ -264,6 +284,30 @@ def test_rotating_faint_columns_keeps_the_optimum_and_saves_steps(spark, data_ro
     assert_predicts_like(Logistic(rows, fit_idf(rows)), rows, by_key(fit.model.predict(documents)))
 
 
+def test_a_fit_without_faint_columns_is_not_rotated_and_reaches_the_optimum(spark, data_root):
+    rows = [r for r in read_rows(f"{data_root}/sf0.01", "stored_issues") if r["duration_class"]]
+    documents = features.to_documents(frame(spark, schemas.STORED_ISSUES, rows).coalesce(1))
+    space = features.fit_space(documents, max_terms=300)
+    with prepared_examples(documents, space, "duration_class") as examples:
+        assert not examples.rotation.is_needed
+        model = training.fit_classifier(examples).model
+    optimum = Logistic(rows, dict(zip(space.terms, space.idf, strict=True)))
+    assert_predicts_like(optimum, rows, by_key(model.predict(documents)))
+
+
+def test_training_per_language_reads_each_text_once(spark, tmp_path):
+    rows, reads = awkward_issues(), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    stored = frame(spark, schemas.STORED_ISSUES, rows).mapInArrow(counting, schemas.STORED_ISSUES)
+    experiments.train_per_language(stored, CUTOFF, Table(spark, tmp_path / "models")).collect()
+    assert reads.value == len(rows)
+
+
 @pytest.fixture
 def registry(spark, tmp_path):
     return ModelRegistry(Table(spark, tmp_path / "models", schemas.SAVED_MODELS))
@@ -294,6 +338,22 @@ def test_a_model_that_learned_nothing_is_not_promoted(spark, tmp_path, registry)
         registry.production()
 
 
+def test_a_refit_without_issues_is_promoted_unless_the_caller_guards_against_it(spark, tmp_path):
+    data_dir = write_tables(tmp_path, saved_models=odd_tables()["saved_models"])
+    assert set(values(modelling.refit_and_promote_model(spark, data_dir), "stage")) == {"Production"}
+    registry = ModelRegistry(Workspace(spark, "refit").copy(data_dir, "saved_models"))
+    guarded = refit_production(load(spark, data_dir, "stored_issues"), registry, only_if_trained=True)
+    assert registry.production().number < guarded.number
+
+
+def test_a_run_without_issues_is_recorded_as_failed(spark, tmp_path, registry):
+    runs = runs_table(spark, str(tmp_path))
+    with pytest.raises(NothingToLearn):
+        train_on_all(frame(spark, schemas.STORED_ISSUES, []), registry, runs)
+    assert values(runs.read(), "status", "model_version") == [("failed", None)]
+    assert registry.rows().isEmpty()
+
+
 def test_a_run_that_stops_before_its_report_is_not_promoted(
     spark, tmp_path, registry, stop_at_rename
 ):
