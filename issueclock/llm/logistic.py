@@ -59,7 +59,7 @@ def fit_logistic(
         slope = examples.column_sums(counts * (chance - labels)) + penalty * (weights - prior)
         bend = counts * chance * (1 - chance)
         step = _solve(lambda way: examples.column_sums(bend * examples.dot(way)) + penalty * way, slope)
-        if slope @ step < TOLERANCE:
+        if slope @ step <= TOLERANCE * counts.sum():
             break
         before = loss(weights)
         while loss(weights - step) > before:
@@ -72,7 +72,7 @@ def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) ->
     """Solve a positive definite system roughly, by conjugate gradients."""
     solution, rest, way = np.zeros(len(target)), target, target
     for _ in range(MAX_STEPS):
-        if (size := rest @ rest) <= 1e-4 * (target @ target):
+        if (size := rest @ rest) <= 1e-2 * (target @ target):
             break
         image = multiply(way)
         length = size / (way @ image)

@@ -27,17 +27,20 @@ TERMS_PER_CATEGORY = 500
 FOLDS = 4
 PENALTY = 0.01
 PRIOR_LOG_ODDS = -3.0
-# The chi-squared value that chance exceeds once in a thousand times.
-SIGNIFICANT = 10.83
+PRIOR_SCALES = 1.0, 2.0, 4.0
+# The chi-squared value that chance exceeds for one word in ten thousand.
+SIGNIFICANT = 15.14
+MIN_ODDS_RATIO = 4
 REJECT_AT = 0.5
 SCREEN_BITS = 16
 SKETCH_WIDTHS = 3, 4, 5
 
-# Common English words that tell which kind of toxicity a text known to be toxic shows.
+# English words that tell which kind of toxicity a text known to be toxic shows. None may be an
+# everyday word of another language.
 CATEGORY_CUES = {
     "insult": ["idiot", "moron", "stupid", "fool", "dumb", "loser", "imbecile"],
     "contempt": ["scum", "trash", "filth", "vermin", "worthless", "disgusting", "subhuman"],
-    "threat": ["kill", "hurt", "shoot", "stab", "beat", "die"],
+    "threat": ["kill", "murder", "shoot", "strangle", "lynch"],
 }
 
 
@@ -150,25 +153,44 @@ def fit_chain(
     )
     labels = np.asarray(pc.list_flatten(table["labels"])).reshape(-1, len(categories))
     folds = np.asarray(table["key"]) % FOLDS
+    return ClassifierChain(tuple(categories), terms, *_fit_links(words, labels, folds))
 
-    known, links, accuracy = np.ones((len(table), 1)), [], []
+
+def _fit_links(words: Examples, labels: np.ndarray, folds: np.ndarray) -> tuple[tuple, tuple]:
+    """Each link's weights and accuracy, under the prior that does best out of fold."""
+    rows, terms = words.shape
+    known, links, accuracy = np.ones((rows, 1)), [], []
     for label in labels.T:
         features, given = words.extended(known), ~np.isnan(label)
-        unseen = np.zeros(len(table))
-        for fold in range(FOLDS):
-            weights = _fit_link(features, len(terms), label, given & (folds != fold))
-            unseen[folds == fold] = sigmoid(features.dot(weights))[folds == fold]
-        links.append(_fit_link(features, len(terms), label, given))
-        accuracy.append(float(np.sum((unseen >= REJECT_AT) == label) / max(given.sum(), 1)))
-        known = np.column_stack([known, unseen])
-    return ClassifierChain(tuple(categories), terms, tuple(links), tuple(accuracy))
-
-
-def _fit_link(features: Examples, terms: int, label: np.ndarray, used: np.ndarray) -> np.ndarray:
+        trials = {
+            scale: _out_of_fold(features, terms, label, folds, scale) for scale in PRIOR_SCALES
+        }
+        right = {scale: np.sum((trials[scale] >= REJECT_AT) == label) for scale in trials}
+        best = max(right, key=right.get)
+        links.append(_fit_link(features, terms, label, given, best))
+        accuracy.append(float(right[best] / max(given.sum(), 1)))
+        known = np.column_stack([known, trials[best]])
+    return tuple(links), tuple(accuracy)
+
+
+def _out_of_fold(
+    features: Examples, terms: int, label: np.ndarray, folds: np.ndarray, scale: float
+) -> np.ndarray:
+    """Each row's probability by a link that was fitted on the other folds."""
+    unseen = np.zeros(len(label))
+    for fold in range(FOLDS):
+        weights = _fit_link(features, terms, label, ~np.isnan(label) & (folds != fold), scale)
+        unseen[folds == fold] = sigmoid(features.dot(weights))[folds == fold]
+    return unseen
+
+
+def _fit_link(
+    features: Examples, terms: int, label: np.ndarray, used: np.ndarray, scale: float
+) -> np.ndarray:
     """Fit on the used rows alone.
 
-    A term's weight is drawn towards its naive Bayes log odds ratio rather than to zero, so a word
-    that was only seen among other telling words still counts where it stands alone.
+    A term's weight is drawn towards ``scale`` times its naive Bayes log odds ratio, not to zero, so
+    a word that was only seen among other telling words still counts where it stands alone.
     """
     positive = used & (label == 1)
     rate = (positive.sum() + 1) / (used.sum() + 2)
@@ -176,7 +198,7 @@ def _fit_link(features: Examples, terms: int, label: np.ndarray, used: np.ndarra
         np.bincount(features.columns, rows[features.rows], features.shape[1])
         for rows in (positive, used & ~positive)
     )
-    prior = np.log1p(hits / rate) - np.log1p(misses / (1 - rate))
+    prior = scale * (np.log1p(hits / rate) - np.log1p(misses / (1 - rate)))
     prior[terms], prior[terms + 1 :] = PRIOR_LOG_ODDS, 0
     return fit_logistic(features, positive.astype(float), used.astype(float), prior, PENALTY)
 
@@ -238,8 +260,8 @@ def _shortlist(sample: DataFrame, categories: int) -> np.ndarray:
             F.when(seen > 0, seen * F.log(seen / (texts * share))).otherwise(0)
             for seen, share in ((hits, rate), (texts - hits, 1 - rate))
         )
-        doubles_the_odds = hits * (1 - rate) >= 2 * rate * (texts - hits)
-        telling = counts.where(doubles_the_odds & (hits >= 2) & (surprise >= SIGNIFICANT))
+        raises_the_odds = hits * (1 - rate) >= MIN_ODDS_RATIO * rate * (texts - hits)
+        telling = counts.where(raises_the_odds & (hits >= 2) & (surprise >= SIGNIFICANT))
         return telling.orderBy(surprise.desc(), "term").limit(TERMS_PER_CATEGORY).select("term")
 
     lists = [best(category, rate) for category, rate in enumerate(rates) if rate and rate < 1]
