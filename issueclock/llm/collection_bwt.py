@@ -10,14 +10,13 @@ A file holds one 16-bit cell per suffix: the symbol before the suffix, and the l
 that it shares with the suffix above it. Byte ``b`` is symbol ``b + 1``; 0 precedes a whole string.
 """
 
-import os
 import uuid
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
-from urllib.parse import urlsplit
 
 import numpy as np
-from pyarrow import fs
+
+from issueclock.sources.task_files import open_store
 
 SYMBOLS = 257
 PREFIX_BITS = 7
@@ -37,10 +36,7 @@ class Generations:
     """Two files that take turns holding the transform, in a new folder that goes when they do."""
 
     def __init__(self, parent: str, cells_per_read: int = CELLS_PER_READ):
-        if urlsplit(parent).scheme in ("", "file"):
-            self.store, root = fs.LocalFileSystem(), os.path.abspath(parent.removeprefix("file:"))
-        else:
-            self.store, root = fs.FileSystem.from_uri(parent)
+        self.store, root = open_store(parent)
         self.folder = f"{root}/transform-{uuid.uuid4().hex}"
         self.cells_per_read = cells_per_read
         self.current = 0
