@@ -27,6 +27,7 @@ from issueclock.llm.arrays import run_heads
 from issueclock.llm.scratch import Scratch
 
 VISITOR, CORE = 1, 2
+DELEGATIONS = 2
 PIVOTS_PER_SPLIT = 6
 MATRIX_CELLS = 1 << 22
 # Windows are widened by this much, so that rounding can never lose a pair.
@@ -47,8 +48,8 @@ def similar_sets(
     """Link the sets whose intersection is at least ``percent`` of their union.
 
     ``sets`` has a unique ``node``, its ``weight`` in documents, its ``members``, a ``prefix`` of
-    them that meets the prefix of every set it links with, and its ``novelty``, the share of members
-    that no other set has.
+    them that meets the prefix of every set it links with, and its ``novelty``, which is least for
+    a set whose members many others hold.
 
     Returns edges ``(node, other)`` that connect exactly what the links connect, and ``n_links``,
     whose sum over a node's rows is the weight of all its partners. Without ``count_links`` that sum
@@ -98,24 +99,29 @@ def _first_regions(sets: DataFrame, percent: int, scratch: Scratch) -> tuple[Dat
     residents = postings.join(shared, "member").select("node", "neighbourhood", "leader")
     residents = scratch.save(residents.distinct())
 
-    def in_sight(pivots: DataFrame) -> DataFrame:
-        """Each set with the pivots of all sets with which it shares a neighbourhood."""
-        present = residents.join(pivots, "node").select("neighbourhood", "pivot").distinct()
-        return residents.join(present, "neighbourhood").select("node", "pivot").distinct()
-
-    elected = residents.groupBy("node").agg(F.min("leader")["node"].alias("pivot"))
-    pivots = elected.select(F.col("pivot").alias("node"), "pivot").distinct()
+    # A set follows the best of its leaders, and that one's in turn, which leaves few pivots.
+    votes = scratch.save(residents.groupBy("node").agg(F.min("leader")["node"].alias("pivot")))
+    elected, onward = votes, votes.toDF("pivot", "next")
+    for _ in range(DELEGATIONS):
+        elected = elected.join(onward, "pivot").selectExpr("node", "next AS pivot")
+    standing = residents.join(elected, "node").select("neighbourhood", "pivot").distinct()
+    in_sight = residents.join(standing, "neighbourhood").select("node", "pivot").distinct()
     nearest = F.min(F.struct("distance", "pivot", "both", "either", "weight")).alias("nearest")
-    homes = _measured(in_sight(pivots), sets).groupBy("node").agg(nearest)
+    homes = _measured(in_sight, sets).groupBy("node").agg(nearest)
     homes = scratch.save(homes.select("node", "nearest.*"))
 
-    # Of two linked sets in different regions, the one with the larger pivot visits the other.
-    radii = scratch.save(homes.groupBy("pivot").agg(F.max("distance").alias("radius")))
+    # Where two regions meet in a neighbourhood, the sets of the smaller one visit the larger.
+    regions = homes.groupBy("pivot").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
+    settled = residents.join(homes, "node").select("node", "neighbourhood", "pivot")
+    present = settled.drop("node").distinct().join(regions, "pivot")
+    borders = present.selectExpr("neighbourhood", "pivot AS home", "size AS home_size").join(
+        present, "neighbourhood"
+    )
     foreign = (
-        in_sight(homes.select("node", "pivot"))
-        .join(homes.select("node", F.col("pivot").alias("home")), "node")
-        .where("pivot < home")
-        .join(radii, "pivot")
+        borders.where("size > home_size OR size = home_size AND pivot < home")
+        .join(settled.withColumnRenamed("pivot", "home"), ["neighbourhood", "home"])
+        .select("node", "pivot", "radius")
+        .distinct()
     )
     in_window = F.col("distance") <= F.col("radius") + _reach(percent)
     return homes, _measured(foreign, sets).where(in_window)

@@ -132,14 +132,16 @@ def _profiles(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
         unique = np.diff(offsets_of(totals == 1)[offsets])
         spare = sizes * (100 - percent) // 100
 
-        digests, members, prefixes = ([None] * len(sets) for _ in range(3))
+        digests, novelty, members, prefixes = ([None] * len(sets) for _ in range(4))
         spelled = set()
         for row in np.flatnonzero((sizes > 0) & (unique <= spare)):
             digests[row] = xxhash.xxh3_128_digest(sets[row])
             if digests[row] not in spelled:
                 spelled.add(digests[row])
                 members[row] = sets[row].view(np.int64)
-                rarest = np.argsort(totals[offsets[row] : offsets[row + 1]], kind="stable")
+                holders = totals[offsets[row] : offsets[row + 1]]
+                novelty[row] = np.mean(1 / holders)
+                rarest = np.argsort(holders, kind="stable")
                 prefixes[row] = members[row][rarest[unique[row] : spare[row] + 1]]
         return pa.table(
             {
@@ -147,7 +149,7 @@ def _profiles(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
                 "text_hash": shard["text_hash"],
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
-                "novelty": unique / np.maximum(sizes, 1),
+                "novelty": pa.array(novelty, pa.float64()),
                 "members": pa.array(members, pa.list_(pa.int64())),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             }
