@@ -1,18 +1,27 @@
 """Connected components by alternating large and small stars (Kiveris and others, 2014)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issueclock.llm.scratch import Scratch
 
+EDGES_PER_TASK = 1_000_000
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, scratch: Scratch, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """From edges ``(node, other)``, each ``node`` with the smallest node it reaches as ``root``.
 
-    Roots themselves are left out. The number of passes grows with the logarithm of the largest
-    component, and no task gathers a node's neighbours.
+    Roots themselves are left out. Each task first turns its share of the edges into stars, which
+    saves passes. Their number grows with the logarithm of the largest component, and no task
+    gathers a node's neighbours.
     """
-    edges = scratch.save(_downhill(edges))
+    share = F.pmod(F.xxhash64("node", "other"), F.lit(edges.count() // edges_per_task + 1))
+    shares = edges.withColumn("share", share).groupBy("share")
+    edges = scratch.save(shares.applyInArrow(_local_stars, "node long, other long"))
     while not _are_stars(edges):
         both = edges.unionByName(edges.toDF("other", "node"))
         least = scratch.save(_least_neighbours(both))
@@ -25,6 +34,17 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return edges.toDF("node", "root")
 
 
+def _local_stars(edges: pa.Table) -> pa.Table:
+    nodes, ends = np.unique(np.concatenate([edges["node"], edges["other"]]), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        ends = roots[ends]
+    return pa.table({"node": nodes, "other": nodes[roots]}).filter(nodes != nodes[roots])
+
+
 def _downhill(pairs: DataFrame) -> DataFrame:
     ends = pairs.columns
     edges = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))

@@ -82,11 +82,12 @@ def test_an_empty_table_gives_no_rows(spark):
     assert link_documents(documents(spark, [])).collect() == []
 
 
-def test_components_follow_long_paths_and_wide_stars(spark):
+@pytest.mark.parametrize("edges_per_task", [4, 1000])
+def test_components_follow_long_paths_and_wide_stars(spark, edges_per_task):
     path = random.Random(3).sample(range(40), 40)
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 130)), (500, 500)]
     roots = connected_components(
-        frame(spark, "node long, other long", edges), Scratch(spark, "components")
+        frame(spark, "node long, other long", edges), Scratch(spark, "components"), edges_per_task
     )
     assert values(roots, "node", "root") == [
         *((node, 0) for node in range(1, 40)),
