@@ -5,8 +5,8 @@ shard counts its own keys and sends them to the counting buckets in packed array
 answers with totals in the order in which it was asked. A key costs a few bytes that way, and the
 most frequent one reaches its bucket only once per shard.
 
-Keys are told apart by their bucket and 32 further bits. About one key in 4,000 shares its total with
-another, so a total is never too low, and is the same in every shard.
+Keys are told apart by their bucket and 32 further bits. About one key in 4,000 shares its total
+with another, so a total is never too low, and is the same in every shard.
 """
 
 import math

@@ -46,7 +46,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of ``keys`` and so the same under any partitioning."""
+    """At most ``size`` rows, chosen by a hash of ``keys``, whatever the partitioning."""
     total, draw = rows.count(), F.xxhash64(*keys)
     if total <= size:
         return rows

@@ -9,7 +9,7 @@ Signatures use one permutation (Li and others, 2012): the hash range is cut into
 set keeps its least hash in each. A document and an item that agree in a bin are candidates, and a
 candidate's containment is then counted on all shingles.
 
-The corpus is never shuffled. The benchmark is broadcast in blocks of bounded size, one pass each.
+The search shuffles no text. The benchmark goes to all tasks in bounded blocks, one pass each.
 """
 
 import math
@@ -44,9 +44,9 @@ def find_contamination(
     """Each row's ``doc_id``, whether it is ``contaminated``, the ``item_ids`` that it holds, and
     the highest ``containment`` among them, or 0.
 
-    A document holds an item if it has at least ``percent`` of the item's distinct shingles, anywhere
-    in its text. Case and punctuation are ignored. Nothing is reported wrongly, and a true pair is
-    missed with a chance below one in a million.
+    A document holds an item if it has at least ``percent`` of the item's distinct shingles,
+    anywhere in its text. Case and punctuation are ignored. Nothing is reported wrongly, and a true
+    pair is missed with a chance below one in a million.
 
     An item of fewer than ``shingle_words`` words is held only by a document of just those words.
     Null and wordless texts hold nothing and are held by nothing. Repeated documents get a row each,
@@ -181,12 +181,10 @@ def _matches(
 
     def one_pass(block: int) -> DataFrame:
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(
-            (table["item_id"].combine_chunks(), ContainmentIndex(table["text"], percent, shingle_words))
-        )
+        item_ids = table["item_id"].combine_chunks()
+        index = ContainmentIndex(table["text"], percent, shingle_words)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            item_ids, index = shared.value
             for batch in batches:
                 done = 0
                 for part in slices(batch["text"]):
@@ -194,8 +192,6 @@ def _matches(
                     keys, done = batch["key"].take(rows + done), done + len(part)
                     yield pa.record_batch([keys, item_ids.take(found), containment], schema.names)
 
-        matches = scratch.save(texts.mapInArrow(search, schema))
-        shared.destroy()
-        return matches
+        return scratch.save(texts.mapInArrow(search, schema))
 
     return reduce(DataFrame.union, map(one_pass, range(blocks)))

@@ -83,7 +83,9 @@ def _broken_keywords(part: Column, text: Column) -> Column:
     string = F.when(kind == "string", value.try_cast("string"))
     items = F.array_size(value.try_cast("array<variant>"))
 
-    allowed = F.coalesce(field(rule, "type", "array<string>"), F.array(field(rule, "type", "string")))
+    allowed = F.coalesce(
+        field(rule, "type", "array<string>"), F.array(field(rule, "type", "string"))
+    )
     fitting = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
     choices = field(rule, "enum", "array<variant>")
     broken = {
@@ -100,7 +102,9 @@ def _broken_keywords(part: Column, text: Column) -> Column:
     }
     own = F.array(*[F.when(fails, f": {keyword}") for keyword, fails in broken.items()])
     present = F.map_keys(value.try_cast("map<string, variant>"))
-    absent = F.coalesce(F.array_except(field(rule, "required", "array<string>"), present), F.array())
+    absent = F.coalesce(
+        F.array_except(field(rule, "required", "array<string>"), present), F.array()
+    )
     missing = F.transform(absent, lambda name: F.format_string(".%s: required", name))
     found = F.filter(F.concat(own, missing), lambda fault: fault.isNotNull())
     return F.transform(found, lambda fault: F.concat(part["path"], fault))

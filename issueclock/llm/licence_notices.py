@@ -125,7 +125,9 @@ OTHER_SENTENCES = [
 ]
 
 # What often stands around a notice, and other ways to say that a work is licensed.
-OPENINGS = ["", "", "This work is", "This software is", "The text is", "Copyright 2020 the authors."]
+OPENINGS = [
+    "", "", "This work is", "This software is", "The text is", "Copyright 2020 the authors."
+]
 CLOSINGS = ["", "", "See the license file for details.", "version 3", "unless otherwise noted"]
 VERBS = ["Licensed", "Licensed", "Released", "Distributed", "Available", "Published"]
 

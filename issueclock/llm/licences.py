@@ -54,7 +54,7 @@ class LicenceModel:
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, separator: str = "\n") -> DataFrame:
-    """Add the ``notices`` in each ``text``, its confirmed ``licences``, and its likeliest ``licence``.
+    """Add each ``text``'s ``notices``, confirmed ``licences`` and likeliest ``licence``.
 
     Paragraphs end at the pattern ``separator``, and all of them are read. A notice is a paragraph
     that the classifier gave a family: its ``paragraph`` number from 0, the ``family``, its
@@ -80,9 +80,8 @@ def scan_licences(docs: DataFrame, model: LicenceModel, separator: str = "\n") -
             notices.alias("notices"),
         )
 
-    sure = F.filter(
-        judged, lambda each: (each["family"] != UNKNOWN) & (each["confidence"] > model.min_confidence)
-    )
+    named = F.filter(judged, lambda notice: notice["family"] != UNKNOWN)
+    sure = F.filter(named, lambda notice: notice["confidence"] > model.min_confidence)
     return with_fields(docs, bind(sure, summary))
 
 
@@ -109,14 +108,19 @@ def fit_licence_model(
 
     with cached(examples.select(*described, held_out.alias("held_out"))) as examples:
         vocabulary = _vocabulary(examples.where("NOT held_out"))
-        vectors = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features").transform(examples)
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features")
+        vectors = counter.transform(examples)
         fitted = LogisticRegression(
             family="multinomial", regParam=PENALTY, standardization=False, maxIter=FITTING_STEPS
         ).fit(vectors.where("NOT held_out"))
         unseen = fitted.transform(vectors.where("held_out"))
-        calibration = _calibrate(unseen.select("label", vector_to_array("rawPrediction").alias("scores")))
+        calibration = _calibrate(
+            unseen.select("label", vector_to_array("rawPrediction").alias("scores"))
+        )
 
-    notices = [{"family": name, "paragraph": text} for name in templates for text in templates[name]]
+    notices = [
+        {"family": name, "paragraph": text} for name in templates for text in templates[name]
+    ]
     return LicenceModel(
         families,
         fitted.interceptVector.toArray().tolist(),
@@ -161,7 +165,10 @@ def _vocabulary(examples: DataFrame) -> list[str]:
 def _calibrate(unseen: DataFrame) -> tuple[float, float]:
     """The temperature of least log loss, and a confidence that few unknown paragraphs exceed."""
     scores = F.col("scores")
-    losses = [F.avg(-F.log(F.get(_softmax(scores, each), F.col("label").cast("int")))) for each in TEMPERATURES]
+    losses = [
+        F.avg(-F.log(F.get(_softmax(scores, each), F.col("label").cast("int"))))
+        for each in TEMPERATURES
+    ]
     _, temperature = min(zip(unseen.agg(*losses).first(), TEMPERATURES, strict=True))
     claimed = F.array_max(F.slice(_softmax(scores, temperature), 2, F.size(scores)))
     alarming = unseen.where("label = 0").agg(F.percentile(claimed, 1 - FALSE_ALARMS)).first()[0]
@@ -205,7 +212,9 @@ def _look_up(ngram: Column, model: LicenceModel) -> Column:
         holders = [at for at, (_, pairs) in enumerate(model.templates) if known in pairs]
         bucket = buckets[zlib.crc32(known.encode()) % len(buckets)]
         bucket[known] = {"weights": weights, "templates": holders}
-    table = _constant(buckets, "array<map<string, struct<weights array<double>, templates array<int>>>>")
+    table = _constant(
+        buckets, "array<map<string, struct<weights array<double>, templates array<int>>>>"
+    )
     return F.try_element_at(F.get(table, (F.crc32(ngram) % len(buckets)).cast("int")), ngram)
 
 

@@ -51,14 +51,17 @@ def fit_logistic(
 
     def loss(weights: np.ndarray) -> float:
         log_odds, shift = examples.dot(weights), weights - prior
-        return counts @ (np.logaddexp(0, log_odds) - labels * log_odds) + penalty / 2 * shift @ shift
+        surprise = np.logaddexp(0, log_odds) - labels * log_odds
+        return counts @ surprise + penalty / 2 * shift @ shift
 
     weights = prior.astype(float)
     for _ in range(MAX_STEPS):
         chance = sigmoid(examples.dot(weights))
         slope = examples.column_sums(counts * (chance - labels)) + penalty * (weights - prior)
         bend = counts * chance * (1 - chance)
-        step = _solve(lambda way: examples.column_sums(bend * examples.dot(way)) + penalty * way, slope)
+        step = _solve(
+            lambda way: examples.column_sums(bend * examples.dot(way)) + penalty * way, slope
+        )
         if slope @ step <= TOLERANCE * counts.sum():
             break
         before = loss(weights)

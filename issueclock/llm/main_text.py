@@ -40,11 +40,17 @@ NEIGHBOUR_TIE, SIBLING_TIE = 1.0, 0.4
 FAR_APART = 8
 CAPACITY_PER_LOG_ODDS = 1000
 LONG_BLOCK = 240
+SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 NOTICE = re.compile(
     r"©|\b(?:all rights reserved|cookies|privacy policy|terms of (?:use|service)|advertisement"
     r"|sponsored|subscribe|sign (?:in|up)|log in|share this|read more)\b",
     re.IGNORECASE,
 )
+SIDE_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|responses|replies)\W*\d*\W*|leave a (?:comment|reply)"
+    r"|related \w+|most (?:read|popular)|you may also like|advertisements?",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None) -> DataFrame:
@@ -95,7 +101,9 @@ def main_text(html: str, weights: np.ndarray) -> str:
     features, marks = _describe(page)
     terminals = np.rint((features @ weights + marks) * CAPACITY_PER_LOG_ODDS).astype(int)
     is_content = source_side(terminals.tolist(), _ties(page.blocks))
-    return "\n".join(block.text for block, kept in zip(page.blocks, is_content, strict=True) if kept)
+    return "\n".join(
+        block.text for block, kept in zip(page.blocks, is_content, strict=True) if kept
+    )
 
 
 def _describe(page: Page) -> tuple[np.ndarray, np.ndarray]:
@@ -123,24 +131,35 @@ def _describe(page: Page) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _marked_boilerplate(page: Page) -> set[Element]:
-    """The elements under a mark. A wrapper of the title and most of the text is not believed."""
-    held = Counter()
+    """The elements under a mark, or in a section that opens with a heading such as "Comments".
+
+    A mark on a wrapper of the title and most of the text is not believed.
+    """
+    marked = {element for element in page.elements if element.marked}
+    held, opened = Counter(), set()
     for block in page.blocks:
         held[block.box] += len(block.text)
+        section = block.box.parent
+        opens_section = block.box.tag in SUBHEADINGS and section.depth and section not in opened
+        if opens_section and SIDE_HEADING.fullmatch(block.text):
+            marked.add(section)
+        opened.add(section)
     titled = {element for element in page.elements if element.tag in ("h1", "main")}
     for element in reversed(page.elements[1:]):
         held[element.parent] += held[element]
         if element in titled:
             titled.add(element.parent)
     wrappers = {element for element in titled if 2 * held[element] > held[page.elements[0]]}
-    return _within(page, {element for element in page.elements if element.marked} - wrappers)
+    return _within(page, marked - wrappers)
 
 
 def _main_container(page: Page, boilerplate: set[Element]) -> Element | None:
     """The article with most plain text or, if the page has none, the parent of most of it."""
     articles, parents = Counter(), Counter()
     for block in page.blocks:
-        plain = sum(n for element, n in block.parts if not (element.linked or element in boilerplate))
+        plain = sum(
+            n for element, n in block.parts if not (element.linked or element in boilerplate)
+        )
         if plain and block.box.article:
             articles[block.box.article] += plain
         elif plain:

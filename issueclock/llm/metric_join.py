@@ -111,7 +111,9 @@ def _first_regions(sets: DataFrame, percent: int, scratch: Scratch) -> tuple[Dat
     homes = scratch.save(homes.select("node", "nearest.*"))
 
     # Where two regions meet in a neighbourhood, the sets of the smaller one visit the larger.
-    regions = homes.groupBy("pivot").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
+    regions = homes.groupBy("pivot").agg(
+        F.count("*").alias("size"), F.max("distance").alias("radius")
+    )
     settled = residents.join(homes, "node").select("node", "neighbourhood", "pivot")
     present = settled.drop("node").distinct().join(regions, "pivot")
     borders = present.selectExpr("neighbourhood", "pivot AS home", "size AS home_size").join(
@@ -170,7 +172,8 @@ def _split(filled: DataFrame, percent: int, depth: int, scratch: Scratch) -> Dat
     pivots = scratch.save(drawn.groupBy("region").agg(F.collect_list("pivot").alias("pivots")))
     distances = F.transform("pivots", lambda pivot: _distance(F.col("members"), pivot))
     measured = filled.join(pivots, "region").select("region", "node", "tags", distances.alias("to"))
-    measured = scratch.save(measured).withColumn("cell", F.expr("array_position(to, array_min(to))"))
+    nearest = F.expr("array_position(to, array_min(to))")
+    measured = scratch.save(measured).withColumn("cell", nearest)
     cells = measured.groupBy("region", "cell").count()
     verdicts = cells.groupBy("region").agg(F.expr("3 * max(count) <= sum(count) AS parted"))
 
@@ -192,7 +195,7 @@ def _split(filled: DataFrame, percent: int, depth: int, scratch: Scratch) -> Dat
 
 
 def _join_region(region: pa.Table, percent: int) -> pa.Table:
-    """One row per linked set: a set that stands for all it reaches here, and its partners' weight."""
+    """One row per linked set: the first of all it reaches here, and its partners' weight."""
     nodes, tags, weights = (np.asarray(region[name]) for name in ("node", "tags", "weight"))
     sizes = np.asarray(pc.list_value_length(region["members"])).astype(np.int64)
     both = _intersections(np.asarray(pc.list_flatten(region["members"])), sizes)

@@ -10,7 +10,7 @@ from issueclock.llm.arrays import offsets_of, slices
 from issueclock.llm.census import SHARD_BYTES, Census, shard_documents, with_answers
 from issueclock.llm.components import connected_components
 from issueclock.llm.metric_join import RegionLimits, similar_sets
-from issueclock.llm.scratch import Scratch
+from issueclock.llm.scratch import Scratch, stored
 from issueclock.llm.shingles import shingle_sets, spaced_words
 
 SHINGLE_WORDS = 5
@@ -38,14 +38,15 @@ def link_documents(
     none and links with nothing. Repeated rows link like any other copies. A row with a null id
     links too, but never names a component. Other columns are ignored.
     """
-    scratch = Scratch(docs.sparkSession, "near-duplicates")
-    grouped = _grouped(docs, percent, shingle_words, limits, scratch, count_links=True)
-    return grouped.select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("keeper.doc_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    with Scratch(docs.sparkSession, "near-duplicates") as scratch:
+        grouped = _grouped(docs, percent, shingle_words, limits, scratch, count_links=True)
+        links = grouped.select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("keeper.doc_id", "doc_id").alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+        return stored(links, "links")
 
 
 def drop_near_duplicates(
@@ -59,10 +60,10 @@ def drop_near_duplicates(
     The row with the smallest id stays; a null id comes last, and equal ids are decided by a hash of
     the text. Of rows that agree in id and text only one stays, even if they have no words.
     """
-    scratch = Scratch(docs.sparkSession, "near-duplicates")
-    grouped = _grouped(docs, percent, shingle_words, limits, scratch, count_links=False)
-    rank = _rank(F.col("text_hash"))
-    losers = scratch.save(grouped.where(rank != F.col("keeper")).select(rank.alias("rank")))
+    with Scratch(docs.sparkSession, "near-duplicates") as scratch:
+        grouped = _grouped(docs, percent, shingle_words, limits, scratch, count_links=False)
+        outranked = grouped.withColumn("rank", _rank(F.col("text_hash"))).where("rank != keeper")
+        losers = stored(outranked.select("rank"), "near-copies")
     ranked = docs.select(_rank(F.xxhash64("text")).alias("rank"), F.struct("*").alias("row"))
     return ranked.dropDuplicates(["rank"]).join(losers, "rank", "left_anti").select("row.*")
 
@@ -115,7 +116,7 @@ def _profiles(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Each row's number of shingles and, if enough of them occur elsewhere for a link, its set.
 
     Two sets that link share one of the rarest few shingles of each (Chaudhuri and others, 2006).
-    Those are the ``prefix``. Within a shard only the first row with a ``digest`` spells its set out.
+    Those are the ``prefix``. Within a shard only a ``digest``'s first row spells its set out.
     """
     sharded, shards = shard_documents(docs, SHARD_BYTES, F.xxhash64("text").alias("text_hash"))
     census = Census.sized_for(shards * SHARD_BYTES / BYTES_PER_WORD)

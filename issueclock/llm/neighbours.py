@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, through a k-means tree.
 
-The tree is fitted on a bounded sample and broadcast; every vector is then placed in a leaf. Related
-leaves are packed into cells of about equal size, and a crowded leaf is dealt over several. A query
-walks the tree once and goes to the cells of the leaves that it visits, so a task only ever holds
-one cell and one lane of queries.
+The tree is fitted on a bounded sample and sent to all tasks; every vector is then placed in a leaf.
+Related leaves are packed into cells of about equal size, and a crowded leaf is dealt over several.
+A query walks the tree once and goes to the cells of the leaves that it visits, so a task only ever
+holds one cell and one lane of queries.
 
 How many leaves to visit is measured, not guessed: a few queries are answered exactly, and the
 budget widens until they would find enough of their true neighbours.
@@ -17,7 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,7 +59,7 @@ def nearest_neighbours(
     k: int = NEIGHBOURS,
     settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
-    """For each query's ``query_id``, the ``rank``, ``vec_id`` and ``score`` of the ``k`` best found.
+    """For each ``query_id``, the ``rank``, ``vec_id`` and ``score`` of the ``k`` best found.
 
     Both inputs have a ``vec_id`` and an ``embedding``; other columns are ignored. The score is the
     inner product, summed in order in double precision, and ties go to the smaller id. A query never
@@ -83,31 +82,32 @@ class TreeIndex:
     def __init__(self, vectors: DataFrame, settings: SearchSettings = SearchSettings()):
         spark = vectors.sparkSession
         width = vectors.agg(F.max(F.size("embedding"))).first()[0]
-        sample = bounded_sample(vectors, max(settings.sample_values // width, 1), "vec_id").toArrow()
-        tree = KMeansTree.fit(_matrix(sample.sort_by("vec_id")["embedding"], width), settings.leaf_size)
-        shared_tree = spark.sparkContext.broadcast(tree)
+        sample = bounded_sample(vectors, max(settings.sample_values // width, 1), "vec_id")
+        sampled = sample.toArrow().sort_by("vec_id")["embedding"]
+        tree = KMeansTree.fit(_matrix(sampled, width), settings.leaf_size)
 
         @F.arrow_udf("int")
         def leaf(embeddings: pa.Array) -> pa.Array:
-            return pa.array(shared_tree.value.place(_matrix(embeddings, width)))
+            return pa.array(tree.place(_matrix(embeddings, width)))
 
         placed = Scratch(spark, "neighbours").save(vectors.withColumn("leaf", leaf("embedding")))
         counted = placed.groupBy("leaf").count().toArrow()
         sizes = np.bincount(counted["leaf"], counted["count"], tree.leaves).astype(np.int64)
         self.settings = settings
-        self.layout = _Layout(shared_tree, width, sizes, max(settings.task_values // width, 1))
+        self.layout = _Layout(tree, width, sizes, max(settings.task_values // width, 1))
         self.vectors = self.layout.with_cells(placed)
 
     def calibrate(self, queries: DataFrame, k: int) -> Calibration:
         """The first budget at which recall on some queries, less two standard errors, suffices."""
-        tree = self.layout.tree.value
+        tree = self.layout.tree
         probes = bounded_sample(queries, self.settings.probes, "vec_id", "embedding")
         truth = self.search(probes, k, tree.leaves).toArrow()
         asked, leaves = np.asarray(truth["query_id"]), np.asarray(truth["leaf"])
         table = probes.toArrow()
+        numbers, vectors = table["vec_id"].to_pylist(), self.layout.matrix(table)
 
         turns = []
-        for number, query in zip(table["vec_id"].to_pylist(), self.layout.matrix(table), strict=True):
+        for number, query in zip(numbers, vectors, strict=True):
             if len(wanted := leaves[asked == number]):
                 turns.append(np.argsort(tree.visit(query, tree.leaves))[wanted])
         budget = 1
@@ -140,7 +140,7 @@ class TreeIndex:
 class _Layout:
     """Laid end to end, the leaves are cut into cells of ``cell_rows`` vectors."""
 
-    tree: Broadcast
+    tree: KMeansTree
     width: int
     sizes: np.ndarray
     cell_rows: int
@@ -157,9 +157,11 @@ class _Layout:
 
         return placed.withColumn("cell", cell("leaf", F.xxhash64("vec_id", "embedding")))
 
-    def route(self, batches: Iterator[pa.RecordBatch], k: int, budget: int) -> Iterator[pa.RecordBatch]:
+    def route(
+        self, batches: Iterator[pa.RecordBatch], k: int, budget: int
+    ) -> Iterator[pa.RecordBatch]:
         """One row per query and ``cell``, with the ``leaves`` that it visits there."""
-        tree, offsets = self.tree.value, offsets_of(self.sizes)
+        tree, offsets = self.tree, offsets_of(self.sizes)
         first, last = offsets[:-1] // self.cell_rows, (offsets[1:] - 1) // self.cell_rows
         spanned = np.where(self.sizes > 0, last - first + 1, 0)
 

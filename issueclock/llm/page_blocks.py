@@ -137,7 +137,9 @@ class Page:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(part for _, part in self._pending).split()):
-            parts = [(element, size) for element, part in self._pending if (size := len(part.strip()))]
+            parts = [
+                (element, size) for element, part in self._pending if (size := len(part.strip()))
+            ]
             self.blocks.append(Block(text, parts[0][0].box, parts))
         self._pending = []
 

@@ -106,8 +106,8 @@ class PieceModel:
     def _pair_merges(self) -> models.BPE:
         """The file lists no merges: any two pieces merge, in the order of their result's score.
 
-        Of equal scores SentencePiece takes the leftmost pair, so that a run of spaces grows from its
-        left end. Putting longer left halves first has the same effect.
+        Of equal scores SentencePiece takes the leftmost pair, so that a run of spaces grows from
+        its left end. Putting longer left halves first has the same effect.
         """
         normal = {piece.text: piece.score for piece in self.pieces if piece.kind == NORMAL}
         halves = ((text[:cut], text[cut:]) for text in normal for cut in range(1, len(text)))

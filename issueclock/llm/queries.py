@@ -23,7 +23,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without its menus, adverts and other boilerplate."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ documents are cut into short pieces, and pieces are dealt into blocks by their a
 all copies of a window into one block. Each block sorts its suffixes column by column; a run of
 suffixes that share a whole window then tells the first document that holds that window.
 
-The text is shuffled once and read three times: to count anchors, to send out the pieces whose anchor
-occurs more than once, and to apply the blocks' answers. Hashes only route pieces. Every match is
-decided on the bytes.
+The text is shuffled once and read three times: to count anchors, to send out the pieces whose
+anchor occurs more than once, and to apply the blocks' answers. Hashes only route pieces. Every
+match is decided on the bytes.
 
 A shard sends equal pieces once, so a large group of copies adds one piece per shard to a block. An
 anchor that is frequent in different contexts would still fill one, so its windows travel singly, by

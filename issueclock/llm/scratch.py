@@ -1,30 +1,50 @@
 """Intermediate tables in the folder that all executors share."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from issueclock.sources.dataset import Workspace
-from issueclock.sources.filesystem import unique_name
+from issueclock.sources.filesystem import Location, unique_name
 
 FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Scratch:
-    """A new folder under ``spark.checkpoint.dir`` for the steps of one operator."""
+    """A new folder under ``spark.checkpoint.dir`` for the steps of one operator.
+
+    Used as a context, it removes the tables that it wrote at the end.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self.root = Workspace(spark, purpose).root
+        self._tables: list[Location] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._tables:
+            self._tables.pop().discard()
 
     def save(self, rows: DataFrame) -> DataFrame:
-        """Write rows and read them back, so that a lost executor costs none of the work behind them.
+        """Write rows and read them back, so that losing an executor cannot undo their work.
 
         Nothing needs the shuffle files of that work any more, so Spark is asked to free them.
         """
-        path = f"{self.root}/{unique_name()}"
+        table = Location(self.spark, self.root) / unique_name()
         before = self.spark.conf.get(FREE_SHUFFLES_SETTING)
         self.spark.conf.set(FREE_SHUFFLES_SETTING, "true")
         try:
-            rows.write.parquet(path)
+            with table.created_atomically() as draft:
+                rows.write.parquet(str(draft))
         finally:
             self.spark.conf.set(FREE_SHUFFLES_SETTING, before)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self._tables.append(table)
+        return self.spark.read.schema(rows.schema).parquet(str(table))
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Save a result in a folder of its own, so that it outlives the tables it was made from."""
+    return Scratch(rows.sparkSession, purpose).save(rows)

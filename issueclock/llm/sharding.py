@@ -50,7 +50,9 @@ class ShardTable:
         return sum(ours != theirs for ours, theirs in pairs) / len(self.owners)
 
 
-def assign_shards(rows: DataFrame, table: ShardTable, key: Iterable[str] = ("doc_id",)) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, table: ShardTable, key: Iterable[str] = ("doc_id",)
+) -> DataFrame:
     """Add each row's ``slot``, a hash of its ``key`` columns, and that slot's ``shard``.
 
     Both replace input columns of the same names. No row is shuffled, dropped or repeated. Rows with
@@ -59,7 +61,9 @@ def assign_shards(rows: DataFrame, table: ShardTable, key: Iterable[str] = ("doc
     """
     # One string makes the table part of the plan, so that no Python worker has to supply it.
     owners = F.split(F.lit(",".join(map(str, table.owners))), ",").cast("array<int>")
-    lookup = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(owners).alias("slot", "shard"))
+    lookup = rows.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(owners).alias("slot", "shard")
+    )
     slot = F.pmod(F.xxhash64(*map(named, key)), F.lit(len(table.owners))).cast("int")
     others = rows.drop("slot", "shard")
     placed = others.withColumn("slot", slot).join(F.broadcast(lookup), "slot", "left")
@@ -78,7 +82,8 @@ def write_shards(placed: DataFrame, location: str, rows_per_file: int = ROWS_PER
 def _preferences(shard: int, slots: int) -> Iterator[int]:
     """Every slot once: a prime number of slots shares no factor with any stride."""
     digest = hashlib.sha256(str(shard).encode()).digest()
-    start, stride = int.from_bytes(digest[:8]) % slots, int.from_bytes(digest[8:16]) % (slots - 1) + 1
+    start = int.from_bytes(digest[:8]) % slots
+    stride = int.from_bytes(digest[8:16]) % (slots - 1) + 1
     return (position % slots for position in count(start, stride))
 
 

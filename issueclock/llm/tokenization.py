@@ -43,7 +43,9 @@ def encode(docs: DataFrame, model_path: str | None = None, verify: bool = True)
 
         def encode_part(part: pa.Array) -> pa.Array:
             texts = part.fill_null("").to_pylist()
-            ids = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids = [
+                each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ]
             checks = [pa.nulls(len(texts), pa.bool_())] * 2
             if verify:
                 checks = [

@@ -26,9 +26,9 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per message: ``conv_id``, ``kind``, the JSON ``message``, ``problems`` and ``order``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``, and ``tools`` has each tool's ``name``
-    and the JSON Schema of its ``parameters``. Other columns are ignored. ``kind`` is ``text``,
-    ``call`` or ``result``. The JSON has sorted keys and no spare white space.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``, and ``tools`` has each tool's
+    ``name`` and the JSON Schema of its ``parameters``. Other columns are ignored. ``kind`` is
+    ``text``, ``call`` or ``result``. The JSON has sorted keys and no spare white space.
 
     Sorting a conversation by ``order`` keeps the order of its turns, except that a result directly
     follows its call, and a call comes after the results that it depends on. A call that is in or
@@ -36,7 +36,8 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
 
     Rows that are equal in all four columns count once, and others with one turn number are ordered
     by a hash. Of calls or results with one id only the first is linked. A null role or text stays
-    null. A row with a null ``conv_id`` or ``turn`` is ``unplaced``: it is text, and links to nothing.
+    null. A row with a null ``conv_id`` or ``turn`` is ``unplaced``: it is text, and links to
+    nothing.
     """
     scratch = Scratch(turns.sparkSession, "tool-calls")
     entries = _entries(turns.select("conv_id", "turn", "role", "text").distinct())
@@ -72,7 +73,8 @@ def format_transcripts(messages: DataFrame, turns_per_part: int = TURNS_PER_PART
 
     A part spans ``turns_per_part`` turn numbers, so no conversation has to fit in one row, and a
     result is always in the part of its call. An unplaced message is alone, in a null part. Also
-    returns ``n_messages``, ``n_calls``, the distinct ``problems``, and ``is_valid`` if there are none.
+    returns ``n_messages``, ``n_calls``, the distinct ``problems``, and ``is_valid`` if there are
+    none.
     """
     turn = F.col("order.anchor.turn")
     part = F.when(F.col("conv_id").isNotNull(), F.floor(turn / turns_per_part))
@@ -85,7 +87,7 @@ def format_transcripts(messages: DataFrame, turns_per_part: int = TURNS_PER_PART
     return gathered.select(
         "conv_id",
         "part",
-        F.concat(F.lit('{"messages":['), F.array_join("messages", ","), F.lit("]}")).alias("transcript"),
+        F.format_string('{"messages":[%s]}', F.array_join("messages", ",")).alias("transcript"),
         F.size("messages").cast("long").alias("n_messages"),
         "n_calls",
         "problems",
@@ -97,7 +99,9 @@ def _entries(turns: DataFrame) -> DataFrame:
     """Each turn's text, calls or result, with a ``place`` that is unique in its conversation."""
     role = F.when(F.col("conv_id").isNotNull() & F.col("turn").isNotNull(), F.col("role"))
     spoken = F.regexp_replace(F.regexp_replace("text", CALL, ""), r"\A\s+|(?<!\s)\s++\z", "")
-    calling = F.coalesce((role == "assistant") & F.col("text").contains("<tool_call>"), F.lit(False))
+    calling = F.coalesce(
+        (role == "assistant") & F.col("text").contains("<tool_call>"), F.lit(False)
+    )
     bodies = F.when(calling, F.concat(F.array(spoken), F.regexp_extract_all("text", F.lit(CALL))))
     split = turns.select(
         "*",
@@ -107,7 +111,11 @@ def _entries(turns: DataFrame) -> DataFrame:
     )
     kind = F.when(F.col("index") > 0, "call").when(role == "tool", "result").otherwise("text")
     return split.where("NOT calling OR index > 0 OR body != ''").select(
-        "conv_id", F.struct("turn", "tie", "index").alias("place"), "role", kind.alias("kind"), "body"
+        "conv_id",
+        F.struct("turn", "tie", "index").alias("place"),
+        "role",
+        kind.alias("kind"),
+        "body",
     )
 
 
@@ -116,16 +124,21 @@ def _links(traffic: DataFrame, scratch: Scratch) -> DataFrame:
     named = traffic.where("call_id IS NOT NULL")
     first = F.min(F.struct("place", "name", "needs")).alias("first")
     calls = named.where("kind = 'call'").groupBy(*CALL_KEY).agg(first)
-    calls = scratch.save(calls.select(*CALL_KEY, "first.*").toDF(*CALL_KEY, "called", "tool", "needs"))
-    results = named.where("kind = 'result'").groupBy(*CALL_KEY).agg(F.min("place").alias("answered"))
+    calls = scratch.save(
+        calls.select(*CALL_KEY, "first.*").toDF(*CALL_KEY, "called", "tool", "needs")
+    )
+    results = named.where("kind = 'result'").groupBy(*CALL_KEY).agg(
+        F.min("place").alias("answered")
+    )
 
     needed = calls.selectExpr("conv_id", "call_id AS need", "called AS needed")
     needs = calls.select(*CALL_KEY, "called", F.explode(F.array_distinct("needs")).alias("need"))
     needs = scratch.save(needs.join(needed, ["conv_id", "need"], "left"))
     unmet = needs.where("needed IS NULL").select(*CALL_KEY, F.lit(True).alias("unmet")).distinct()
+    postponed = _postponed(needs.where("needed IS NOT NULL"), scratch)
     return (
         calls.drop("needs")
-        .join(_postponed(needs.where("needed IS NOT NULL"), scratch).drop("chain"), CALL_KEY, "left")
+        .join(postponed.drop("chain"), CALL_KEY, "left")
         .join(unmet, CALL_KEY, "left")
         .join(results.hint("shuffle_hash"), CALL_KEY, "full")
     )
@@ -164,7 +177,9 @@ def _postponed(needs: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    registry = tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema"))
+    registry = tools.groupBy("name").agg(
+        F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
+    )
     size = registry.agg(F.sum(F.octet_length("schema") + F.octet_length("name"))).first()[0] or 0
     given = field(F.col("json"), "arguments")
     arguments = F.try_parse_json(F.coalesce(given.try_cast("string"), F.lit("{}")))

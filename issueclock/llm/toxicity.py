@@ -70,7 +70,9 @@ class ClassifierChain:
         return known[:, 1:]
 
 
-def score_toxicity(docs: DataFrame, chain: ClassifierChain, reject_at: float = REJECT_AT) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, chain: ClassifierChain, reject_at: float = REJECT_AT
+) -> DataFrame:
     """Add ``category_scores`` by name, the last link's ``toxicity``, and whether it is ``toxic``.
 
     These replace input columns of the same names. Every word of a text counts. A null or empty text
@@ -135,13 +137,13 @@ def fit_chain(
     described = bounded_sample(labelled, max_examples, "text", "labels").select(
         F.xxhash64("text").alias("key"), "labels", _describe("text").alias("words")
     )
-    scratch = Scratch(examples.sparkSession, "toxicity")
-    number = F.monotonically_increasing_id().alias("number")
-    sample = scratch.save(described.select("key", number, "labels", "words.*"))
-    sample = sample.join(F.broadcast(scratch.save(_originals(sample))), "number")
-    terms = _shortlist(sample, len(categories))
-    listed = F.filter("bag", lambda word: word["term"].isin(terms.tolist()))
-    table = sample.select("key", "labels", listed.alias("bag")).toArrow()
+    with Scratch(examples.sparkSession, "toxicity") as scratch:
+        number = F.monotonically_increasing_id().alias("number")
+        sample = scratch.save(described.select("key", number, "labels", "words.*"))
+        sample = sample.join(F.broadcast(scratch.save(_originals(sample))), "number")
+        terms = _shortlist(sample, len(categories))
+        listed = F.filter("bag", lambda word: word["term"].isin(terms.tolist()))
+        table = sample.select("key", "labels", listed.alias("bag")).toArrow()
     table = table.sort_by("key").combine_chunks()
 
     cells = pc.list_flatten(table["bag"])
@@ -218,7 +220,9 @@ def _describe(text: str) -> Column:
     @F.arrow_udf("sketch array<long>, bag array<struct<term long, weight double>>")
     def describe(texts: pa.Array) -> pa.Array:
         parts = [[_sketches(words), _bags(words)] for words in map(plain_words, slices(texts))]
-        return pa.concat_arrays(pa.StructArray.from_arrays(part, ["sketch", "bag"]) for part in parts)
+        return pa.concat_arrays(
+            pa.StructArray.from_arrays(part, ["sketch", "bag"]) for part in parts
+        )
 
     return describe(text)
 

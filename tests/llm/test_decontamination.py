@@ -28,7 +28,9 @@ def brute_force(rows, items):
     for key, text in rows:
         held = members(text)
         shares = {number: len(each & held) / len(each) for number, each in wanted}
-        found = sorted((number for number in shares if shares[number] >= 0.75), key=lambda n: n or 0)
+        found = sorted(
+            (number for number in shares if shares[number] >= 0.75), key=lambda n: n or 0
+        )
         yield key, bool(found), found, max((shares[number] for number in found), default=0.0)
 
 
@@ -37,15 +39,21 @@ def awkward_rows():
     texts = [None, "", "yes", "yes, and more words than that", filler, f"{filler} {prose(1, 14)}"]
     texts += [f"«{prose(1, 14).upper().replace(' ', '… ')}»", f"{prose(7, 20)} {prose(2, 60)}"]
     texts += [" ".join([*split[:30], filler, *split[30:]]), prose(8, 10), prose(8, 9)]
-    texts += [f"{edited(prose(3, 900), edits, edits)} {prose(edits, 2000)}" for edits in (5, 45, 70)]
-    return [*enumerate(texts), (None, prose(1, 14)), (50, prose(1, 14)), (50, "clean"), (50, "clean")]
+    texts += [
+        f"{edited(prose(3, 900), edits, edits)} {prose(edits, 2000)}" for edits in (5, 45, 70)
+    ]
+    return [
+        *enumerate(texts), (None, prose(1, 14)), (50, prose(1, 14)), (50, "clean"), (50, "clean")
+    ]
 
 
 @pytest.mark.parametrize("options", [{}, {"block_bytes": 3000}], ids=str)
 def test_awkward_documents_match_brute_force(spark, options):
     rows = awkward_rows()
     result = find_contamination(documents(spark, rows), frame(spark, BENCHMARK, ITEMS), **options)
-    assert sorted(map(tuple, result.collect()), key=repr) == sorted(brute_force(rows, ITEMS), key=repr)
+    assert sorted(map(tuple, result.collect()), key=repr) == sorted(
+        brute_force(rows, ITEMS), key=repr
+    )
 
 
 def test_the_query_matches_brute_force(spark, data_root):
@@ -53,14 +61,18 @@ def test_the_query_matches_brute_force(spark, data_root):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")]
     items = [(row["item_id"], row["text"]) for row in read_rows(data_dir, "benchmark")]
     expected = sorted(brute_force(rows, items))
-    assert sorted(map(tuple, queries.benchmark_contamination(spark, data_dir).collect())) == expected
+    assert sorted(
+        map(tuple, queries.benchmark_contamination(spark, data_dir).collect())
+    ) == expected
     assert any(row[1] for row in expected)
 
 
 def test_short_signatures_still_find_every_long_item():
     items = [prose(seed, 600) for seed in range(150)]
     index = ContainmentIndex(pa.array(items), 75, 5)
-    texts = [f"{prose(1000 + seed, 3000)} {edited(item, seed, 25)}" for seed, item in enumerate(items, 1)]
+    texts = [
+        f"{prose(1000 + seed, 3000)} {edited(item, seed, 25)}" for seed, item in enumerate(items, 1)
+    ]
     rows, found, _ = index.search(pa.array(texts))
     assert np.array_equal(rows, np.arange(150)) and np.array_equal(found, rows)
     assert 2 ** signature_bits(450, 4700) <= 256 < 2 ** signature_bits(8, 4700)
@@ -68,12 +80,16 @@ def test_short_signatures_still_find_every_long_item():
 
 def test_only_the_contaminated_rows_go(spark):
     rows = awkward_rows()
-    docs = documents(spark, rows).withColumns({name: F.lit(1) for name in ("key", "row", "item_id")})
+    docs = documents(spark, rows).withColumns(
+        {name: F.lit(1) for name in ("key", "row", "item_id")}
+    )
     kept = drop_contaminated(docs, frame(spark, BENCHMARK, ITEMS))
     clean = [row for row, verdict in zip(rows, brute_force(rows, ITEMS)) if not verdict[1]]
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id", "text") == clean
 
 
 def test_empty_tables_have_defined_results(spark):
-    assert values(drop_contaminated(documents(spark, [(1, "a")]), frame(spark, BENCHMARK, [])), "doc_id") == [1]
+    assert values(
+        drop_contaminated(documents(spark, [(1, "a")]), frame(spark, BENCHMARK, [])), "doc_id"
+    ) == [1]
     assert find_contamination(documents(spark, []), frame(spark, BENCHMARK, ITEMS)).collect() == []

@@ -56,7 +56,9 @@ def test_odd_documents_have_defined_results(spark, model):
     twice = "All rights reserved.\n\nLicensed under the BSD License\nAll rights reserved."
     rows = [(None, long), (1, None), (2, ""), (3, twice), (3, twice)]
     scanned = scan_licences(documents(spark, rows).withColumn("licences", F.lit(0)), model)
-    assert values(scanned.selectExpr("*", "notices.paragraph"), "doc_id", "licences", "paragraph") == [
+    assert values(
+        scanned.selectExpr("*", "notices.paragraph"), "doc_id", "licences", "paragraph"
+    ) == [
         (None, ["MIT"], [0]),
         (1, [], []),
         (2, [], []),
@@ -69,5 +71,7 @@ def test_learnt_wording_is_reported_but_needs_a_template_to_be_confirmed(spark):
     rows = [("MIT", f"{prose(seed, 3)} expat terms apply") for seed in range(60)] + [(None, None)]
     taught = fit_licence_model(spark, frame(spark, "family string, paragraph string", rows))
     (row,) = dicts(scan_licences(documents(spark, [(1, "Expat terms apply.")]), taught))
-    assert [(notice["family"], notice["confirmed"]) for notice in row["notices"]] == [("MIT", False)]
+    assert [
+        (notice["family"], notice["confirmed"]) for notice in row["notices"]
+    ] == [("MIT", False)]
     assert row["licence"] == "unknown"

@@ -37,9 +37,11 @@ LAYOUTS = {
         <form><label>Mail</label><button>Go</button></form><p style="display: none">Unseen</p>
         </div><div id="sidebar"><p>{ASIDE}</p></div></div>""",
     "unmarked": f"""<div><div>{LINKS}</div><div><div>{ARTICLE}</div></div>
-        <div><div><h3>More</h3>{LINKS}<p>A line about us.</div></div><div>© 2020 Site</div></div>""",
+        <div><div><h3>More</h3>{LINKS}<p>A line about us.</div></div>
+        <div>© 2020 Site</div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>All rights reserved</table>",
     "one form": f"<form><nav>{LINKS}</nav><div title='a > b'>{ARTICLE}</div><!-- <p>no --></form>",
+    "headed": f"<main><div>{ARTICLE}</div><div><h2>3 Comments</h2><p>{ASIDE * 9}</div></main>",
     "bare": ARTICLE,
 }
 

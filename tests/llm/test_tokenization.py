@@ -58,7 +58,11 @@ def both(content, request):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(codec="utf-8", exclude_characters="▁"))))
+@given(
+    st.lists(
+        st.sampled_from(FRAGMENTS) | st.text(st.characters(codec="utf-8", exclude_characters="▁"))
+    )
+)
 def test_the_rebuilt_tokenizer_agrees_with_sentencepiece(both, parts):
     (rebuilt, original), text = both, "".join(parts)
     ids = rebuilt.encode(text).ids
@@ -83,7 +87,9 @@ def test_the_query_matches_sentencepiece_and_decodes_exactly(spark, data_root, o
     data_dir = f"{data_root}/sf0.001"
     rows = sorted((row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents"))
     result = decode(queries.sentencepiece_tokens(spark, data_dir))
-    assert values(result, "doc_id", "text", "token_ids", "matches_sentencepiece", "round_trips") == [
+    assert values(
+        result, "doc_id", "text", "token_ids", "matches_sentencepiece", "round_trips"
+    ) == [
         (key, text, original.encode(text), True, True) for key, text in rows
     ]
 

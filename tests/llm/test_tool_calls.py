@@ -65,7 +65,12 @@ CONVERSATIONS = {
         result("a"),
         ("assistant", "Done."),
     ],
-    2: [("assistant", call("a") + call("a") + call("b", "gone")), result("a"), result("a", 2), result("c")],
+    2: [
+        ("assistant", call("a") + call("a") + call("b", "gone")),
+        result("a"),
+        result("a", 2),
+        result("c"),
+    ],
     3: [("assistant", call("a", "b") + call("b", "a", "z") + call("c", "a") + call("z"))],
     4: [("assistant", '<tool_call>{"id": '), ("tool", "plain"), ("tool", None), (None, None)],
     5: [("assistant", call("a", name="other") + call("b", arguments="{broken"))],
@@ -83,7 +88,9 @@ def tools(spark):
 
 @pytest.fixture(scope="module")
 def transcripts(spark, tools):
-    rows = [(key, at, *turn) for key, turns in CONVERSATIONS.items() for at, turn in enumerate(turns)]
+    rows = [
+        (key, at, *turn) for key, turns in CONVERSATIONS.items() for at, turn in enumerate(turns)
+    ]
     rows += [*rows[:3], (None, 0, "assistant", call("a")), (9, None, "user", "When?")]
     turns = frame(spark, TURNS, rows).withColumns({"kind": F.lit(1), "order": F.lit(2)})
     formatted = format_transcripts(link_tool_calls(turns, tools))
@@ -93,7 +100,10 @@ def transcripts(spark, tools):
 
 def steps(row):
     messages = json.loads(row["transcript"])["messages"]
-    return [(each["role"], each.get("tool_call_id") or each.get("tool_call", {}).get("id")) for each in messages]
+    return [
+        (each["role"], each.get("tool_call_id") or each.get("tool_call", {}).get("id"))
+        for each in messages
+    ]
 
 
 def test_arguments_are_checked_at_every_depth(spark):
@@ -120,15 +130,29 @@ def test_a_sound_conversation_becomes_canonical_json(transcripts):
         answered("b", {"z": 1, "a": [None, "é"]}),
         {"role": "assistant", "content": "Done."},
     ]
-    canonical = json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    canonical = json.dumps(
+        {"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False
+    )
     row = transcripts[1, 0]
     assert (row["transcript"], row["n_calls"], row["is_valid"]) == (canonical, 2, True)
 
 
 def test_faults_are_named_and_nothing_is_dropped(transcripts):
-    found = {key: (transcripts[key, 0]["n_messages"], transcripts[key, 0]["problems"]) for key in range(2, 7)}
+    found = {
+        key: (transcripts[key, 0]["n_messages"], transcripts[key, 0]["problems"])
+        for key in range(2, 7)
+    }
     assert found == {
-        2: (6, ["duplicate_call", "duplicate_result", "missing_result", "orphan_result", "unknown_dependency"]),
+        2: (
+            6,
+            [
+                "duplicate_call",
+                "duplicate_result",
+                "missing_result",
+                "orphan_result",
+                "unknown_dependency",
+            ],
+        ),
         3: (4, ["circular_dependency", "missing_result"]),
         4: (4, ["malformed_call", "malformed_result"]),
         5: (2, ["malformed_arguments", "missing_result", "unknown_tool"]),

@@ -51,7 +51,9 @@ def test_the_other_words_of_a_much_copied_toxic_text_are_not_learnt(spark):
 
 
 def test_held_out_documents_are_judged_rightly(spark, data_root):
-    docs, labels = (queries.read_table(spark, f"{data_root}/sf0.1", n) for n in ("documents", "labels"))
+    docs, labels = (
+        queries.read_table(spark, f"{data_root}/sf0.1", n) for n in ("documents", "labels")
+    )
     fitted = fit_from_flags(docs, labels.where("doc_id % 5 != 0"))
     unseen = labels.where("doc_id % 5 = 0").selectExpr("doc_id", "toxic = 1 AS truth")
     outcomes = values(score_toxicity(docs.join(unseen, "doc_id"), fitted), "truth", "toxic")
@@ -62,7 +64,15 @@ def test_held_out_documents_are_judged_rightly(spark, data_root):
 
 def test_odd_documents_have_defined_results(spark, chain):
     long = prose("long", 60_000)
-    rows = [(1, None), (2, ""), (3, long), (4, long + " grr" * 1200), (None, "grr"), (5, "ok"), (5, "ok")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, long),
+        (4, long + " grr" * 1200),
+        (None, "grr"),
+        (5, "ok"),
+        (5, "ok"),
+    ]
     docs = documents(spark, rows).withColumns({"toxic": F.lit("mine"), "row": F.lit(1)})
     kept = drop_toxic(docs, chain)
     assert kept.dtypes == docs.dtypes
