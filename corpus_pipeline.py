@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet that the last one wrote."""
+    """Apply the stages to the folder's documents. Each reads what the one before wrote."""
     scratch = Scratch(spark, "corpus-pipeline")
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
