@@ -186,7 +186,8 @@ def land(spark, args):
 @command(f"{_FILES} ledger {_LOADER} max-per-batch")
 def ingest_files(spark, args):
     """Load the landed files that the ledger lacks into the issues table."""
-    ledger, batch_size = open_ledger(spark, args.ledger), args.max_per_batch or ingest.FILES_PER_BATCH
+    ledger = open_ledger(spark, args.ledger)
+    batch_size = args.max_per_batch or ingest.FILES_PER_BATCH
     ingest.ingest_new_files(*_files(spark, args), ledger, _loader(spark, args), batch_size)
 
 

@@ -7,7 +7,6 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issueclock import schemas
 from issueclock.operators import catalog, crawl
 from issueclock.operators.messages import (
     PART_HEADER,
@@ -75,7 +74,7 @@ def resend_in_parts(spark: SparkSession, topic: Topic, report_dir: str) -> DataF
 
 
 def plan_collection(repositories: DataFrame, items: DataFrame, report_dir: str) -> DataFrame:
-    """Write and return the ``windows`` to collect, beside the repositories that are ``unreached``."""
+    """Write and return the ``windows`` to collect, beside the ``unreached`` repositories."""
     plan = {
         "windows": catalog.search_windows(repositories, items),
         "unreached": catalog.unsearchable(repositories),
@@ -138,7 +137,9 @@ def collect_from_catalog(
         records = encode_messages(pages.withColumnRenamed("page", "part"), "part")
     else:
         records = wrap_issues(catalog.nest_top_issues(top, issues))
-    stamped = records.selectExpr("star_rank", "result_page AS page", "now() AS produced_at", "payload")
+    stamped = records.selectExpr(
+        "star_rank", "result_page AS page", "now() AS produced_at", "payload"
+    )
     return _send(stamped, topic, report_dir)
 
 
@@ -164,6 +165,8 @@ def _in_parts(undelivered: DataFrame, max_bytes: int) -> DataFrame:
         "produced_at",
         "message.*",
     )
-    parts = split_messages(messages, max_bytes).withColumn("issue_count", F.array_size("closed_issues"))
+    parts = split_messages(messages, max_bytes).withColumn(
+        "issue_count", F.array_size("closed_issues")
+    )
     records = encode_messages(parts, *PART_HEADER)
     return records.withColumn("delivered", F.octet_length("payload") <= max_bytes)

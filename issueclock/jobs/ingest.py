@@ -71,8 +71,8 @@ def ingest_new_files(
     first finishes the claims of a stopped one, whose completed writes are not repeated. Rejected
     files are recorded too. Without new files, nothing is written.
 
-    Only claimed files are opened. A backlog is worked off oldest first, ``max_files_per_batch`` at a
-    time until none is left, so a stop loses at most one batch.
+    Only claimed files are opened. A backlog is worked off oldest first, ``max_files_per_batch`` at
+    a time until none is left, so a stop loses at most one batch.
     """
 
     def finish(batch: str) -> DataFrame:
@@ -143,7 +143,9 @@ def salvage_lines(quarantine: Table, issues: Table) -> DataFrame:
         rows = issue_rows(lines.select("path", "line_no", "message.*"), "path", "line_no")
         if lines.isEmpty():
             return no_rows(issues.spark, rows.schema)
-        appended = issues.append(rows.join(issues.columns("path string").distinct(), "path", "left_anti"))
+        appended = issues.append(
+            rows.join(issues.columns("path string").distinct(), "path", "left_anti")
+        )
         broken = lines.where("message IS NULL").selectExpr(
             "path", "line_no", "'lines' AS framing", "'not one JSON message' AS reason", "content"
         )

@@ -55,7 +55,10 @@ def promotion_impact(requests: DataFrame, registry: ModelRegistry) -> DataFrame:
     return _one_after_another(
         requests.sparkSession,
         "model_version bigint, current_class int, new_class int, requests bigint",
-        (inspection.changed_answers(documents, current, each) for each in registry.load_in_groups()),
+        (
+            inspection.changed_answers(documents, current, each)
+            for each in registry.load_in_groups()
+        ),
     )
 
 

@@ -54,7 +54,8 @@ def train_and_promote(
     spark = stored.sparkSession
     with _recorded_run(runs_table(spark, report_dir), c, max_terms) as run:
         rows = split.stratified_split(features.labelled(stored), seed=seed)
-        with features.cached_documents(rows.select("row_id", "split", *features.INPUTS)) as documents:
+        needed = rows.select("row_id", "split", *features.INPUTS)
+        with features.cached_documents(needed) as documents:
             space = features.fit_space(documents, max_terms)
             fit = training.train_classifier(documents.where("split = 'train'"), space, c)
             version = registry.register(fit.model, UNSTAGED)

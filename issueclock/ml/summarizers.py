@@ -106,10 +106,12 @@ class LeadingWords:
 
 
 def installed_t5(name: str = T5Summarizer.name) -> T5Summarizer:
-    """That checkpoint, once it has proved to load, so that a job fails before it writes anything."""
+    """That checkpoint, once it has proved to load, so that a job fails before it writes."""
     summarizer = T5Summarizer(name)
     try:
         summarizer.load(GenerationSettings())
     except (ImportError, OSError) as error:
-        raise ModelUnavailable(f"{name} needs transformers, torch and its weights: {error}") from error
+        raise ModelUnavailable(
+            f"{name} needs transformers, torch and its weights: {error}"
+        ) from error
     return summarizer

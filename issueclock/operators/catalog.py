@@ -28,7 +28,9 @@ def matching_repositories(
 
     Adds ``search_language``: the search ignores case, but not white space.
     """
-    matches = _searchable(repositories).where(calendar_date("created_at").between(min_date, max_date))
+    matches = _searchable(repositories).where(
+        calendar_date("created_at").between(min_date, max_date)
+    )
     if language is None:
         return matches
     return matches.where(F.col("search_language") == language.lower())
@@ -61,9 +63,12 @@ def search_windows(
 
     A window takes as many dates as keep it within ``limit`` repositories, but at least one;
     ``over_limit`` is what a crowded date loses. ``issue_requests`` counts the pages of closed items
-    to fetch, with the empty one that ends each list. The calendar bounds a language's list of dates.
+    to fetch, with the empty one that ends each list. The calendar bounds a language's list of
+    dates.
     """
-    closed = in_state(items, "closed").groupBy("repo_id").agg(F.expr("count(DISTINCT id) AS closed"))
+    closed = in_state(items, "closed").groupBy("repo_id").agg(
+        F.expr("count(DISTINCT id) AS closed")
+    )
     days = (
         _searchable(repositories)
         .where(calendar_date("created_at").isNotNull())
@@ -85,7 +90,9 @@ def search_windows(
     calendars = days.groupBy("search_language").agg(
         F.expr("sort_array(collect_list(struct(day, repos))) AS days")
     )
-    openings = calendars.selectExpr("search_language", f"explode({first_days}) AS day", "1 AS opens")
+    openings = calendars.selectExpr(
+        "search_language", f"explode({first_days}) AS day", "1 AS opens"
+    )
     return (
         days.join(openings, ["search_language", "day"], "left")
         .selectExpr("*", "count(opens) OVER (PARTITION BY search_language ORDER BY day) AS opened")
@@ -130,8 +137,8 @@ def nest_top_issues(top: DataFrame, issues: DataFrame) -> DataFrame:
     """Give each search result all its issues, encoded, as ``closed_issues``, newest id first.
 
     ``top`` must come from ``most_starred``, whose limit is what makes it safe to broadcast. Issues
-    are encoded and sorted within ranges of ids, so a repository's last task only joins those up. Its
-    list must still fit in that task; ``nest_in_pages`` has no such condition.
+    are encoded and sorted within ranges of ids, so a repository's last task only joins those up.
+    Its list must still fit in that task; ``nest_in_pages`` has no such condition.
     """
     wanted = issues_of_top(top, issues)
     encoded = wanted.select("repo_id", "id", encode_issue(F.struct("*")).alias("issue")).distinct()

@@ -103,7 +103,7 @@ def latest_sightings(repositories: DataFrame) -> DataFrame:
 
 
 def parse_issue_pages(issue_pages: DataFrame) -> DataFrame:
-    """Each landed page's ``items``, or null if it failed, their ``item_count`` and its ``pulls``."""
+    """Each landed page's ``items``, null if it failed, with ``item_count`` and ``pulls``."""
     parsed = with_column_once(issue_pages, "items", parse_strict("payload", _ISSUE_RESPONSE))
     return parsed.select(
         *LISTING,

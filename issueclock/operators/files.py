@@ -28,9 +28,9 @@ def parse_files(files: DataFrame) -> DataFrame:
     """Each opened file's ``messages``, or one row with the ``reason`` and ``content`` of a reject.
 
     Content enclosed in brackets is one JSON array of messages; otherwise each non-blank line is one
-    message. A single malformed record rejects its whole file. A file that came whole is judged within
-    its own row, without a shuffle. One that came in pieces has a row for each if all are sound, and
-    otherwise a reject without content.
+    message. A single malformed record rejects its whole file. A file that came whole is judged
+    within its own row, without a shuffle. One that came in pieces has a row for each if all are
+    sound, and otherwise a reject without content.
     """
     if "is_piece" not in files.columns:
         return _judge(files.selectExpr("path", "content", "STRING(NULL) AS problem", *_AT_START))
@@ -116,9 +116,11 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
-    """Each non-blank line's ``path``, ``line_no``, ``content`` and, if it is intact, ``message``."""
+    """Each non-blank line's ``path``, ``line_no``, ``content`` and, if intact, ``message``."""
     lines = files.selectExpr("path", r"posexplode(split(content, '\n')) AS (index, content)")
-    numbered = lines.where(~is_blank("content")).selectExpr("path", "index + 1 AS line_no", "content")
+    numbered = lines.where(~is_blank("content")).selectExpr(
+        "path", "index + 1 AS line_no", "content"
+    )
     return with_column_once(numbered, "message", parse_strict("content", MESSAGE_TYPE))
 
 

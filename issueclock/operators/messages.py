@@ -18,7 +18,7 @@ DEFAULTS = {"title": "", "body": "", "state": "", "language": "", "stars": 0}
 
 
 def encode_messages(messages: DataFrame, *header: str) -> DataFrame:
-    """Replace the seven message columns with a JSON ``payload`` of any ``header`` columns and them."""
+    """Replace the seven message columns with their JSON ``payload``, after any ``header``."""
     payload = to_json_with_nulls(*header, *schemas.MESSAGE_FIELDS)
     return messages.withColumn("payload", payload).drop(*schemas.MESSAGE_FIELDS)
 
@@ -48,32 +48,33 @@ def wrap_issues(messages: DataFrame, *header: str) -> DataFrame:
 def split_messages(messages: DataFrame, max_bytes: int) -> DataFrame:
     """Cut each list of issues into numbered parts whose payloads fit, if any payload can.
 
-    A ``part`` takes as many of the remaining issues as fit beside ``PART_HEADER``, but at least one,
-    so no text is cut. A null or empty list gives one part. Adds each message's ``part_count``.
+    A ``part`` takes as many of the remaining issues as fit beside ``PART_HEADER``, but at least
+    one, so no text is cut. A null or empty list gives one part. Adds each message's ``part_count``.
     """
-    bare = to_json_with_nulls(
-        "message_id", F.lit(0).alias("part"), *schemas.MESSAGE_FIELDS[:-1], F.array().alias("closed_issues")
-    )
+    no_issues = F.array().alias("closed_issues")
+    repository = schemas.MESSAGE_FIELDS[:-1]
+    bare = to_json_with_nulls("message_id", F.lit(0).alias("part"), *repository, no_issues)
     # Each issue is counted with a comma. That is one too many, like the digit of part 0.
     room = max_bytes - F.octet_length(bare) + 2
-    sizes = F.transform(
-        "closed_issues",
-        lambda issue: F.when(issue.isNull(), len("null")).otherwise(F.octet_length(encode_issue(issue))) + 1,
-    )
+
+    def size(issue: Column) -> Column:
+        return F.octet_length(F.when(issue.isNull(), "null").otherwise(encode_issue(issue))) + 1
+
     starts = """aggregate(
         sizes,
-        named_struct('starts', array(1), 'used', 0L, 'at', 1),
-        (so_far, size) -> IF(
-            so_far.at > 1 AND so_far.used + size + length(size(so_far.starts)) > room,
-            named_struct('starts', so_far.starts || array(so_far.at), 'used', BIGINT(size), 'at', so_far.at + 1),
-            named_struct('starts', so_far.starts, 'used', so_far.used + size, 'at', so_far.at + 1))
+        named_struct('starts', array(1), 'used', 0, 'at', 1),
+        (last, size) -> IF(
+            last.at > 1 AND last.used + size + length(size(last.starts)) > room,
+            named_struct('starts', last.starts || array(last.at), 'used', size, 'at', last.at + 1),
+            named_struct('starts', last.starts, 'used', last.used + size, 'at', last.at + 1))
     ).starts"""
     end = "coalesce(get(starts, index + 1), array_size(closed_issues) + 1)"
+    lists = f"transform(starts, (start, index) -> slice(closed_issues, start, {end} - start))"
     return (
         with_column_once(messages, "room", room)
-        .withColumn("sizes", sizes)
+        .withColumn("sizes", F.transform("closed_issues", size))
         .withColumn("starts", F.expr(f"coalesce({starts}, array(1))"))
-        .withColumn("lists", F.expr(f"transform(starts, (start, index) -> slice(closed_issues, start, {end} - start))"))
+        .withColumn("lists", F.expr(lists))
         .select(
             *messages.drop("closed_issues").columns,
             F.size("starts").alias("part_count"),

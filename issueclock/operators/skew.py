@@ -95,8 +95,10 @@ def _window_totals(
 
 
 def frequent_keys(rows: DataFrame, key: str) -> list:
-    """At most 2,000 keys, among them every key that would overfill a shuffle partition."""
-    return rows.freqItems([key], support=1 / _splits(rows)).first()[0]
+    """The keys that would overfill a shuffle partition. There can be at most 2,000."""
+    counts = rows.groupBy(key).count()
+    total = counts.select(F.sum("count")).scalar()
+    return [row[key] for row in counts.where(F.col("count") * _splits(rows) > total).collect()]
 
 
 def salted_join(

@@ -63,8 +63,9 @@ def deduplicate(stored: DataFrame) -> DataFrame:
 def merge(stored: DataFrame, collected: DataFrame) -> DataFrame:
     """One row per issue id: its latest collected copy, or else its last stored row.
 
-    ``origin`` is 'kept', 'inserted' or 'updated'. A kept row has all its stored columns. A collected
-    one has no ``row_id`` yet, and of further columns only those that it brought, such as ``repo_id``.
+    ``origin`` is 'kept', 'inserted' or 'updated'. A kept row has all its stored columns. A
+    collected one has no ``row_id`` yet, and of further columns only those that it brought, such as
+    ``repo_id``.
     """
     further = [name for name in stored.columns if name not in (*schemas.ISSUE_COLUMNS, "origin")]
     copies = (

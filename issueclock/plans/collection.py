@@ -60,11 +60,17 @@ def deliver_oversized_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Get every message through a topic limited to 8 KiB, in parts if need be; return all parts."""
     work = Workspace(spark, "deliver")
     topic = FolderTopic(spark, work.path("topic"), SMALL_TOPIC_BYTES)
-    collected = load(spark, data_dir, "repo_messages").withColumnRenamed("collected_at", "produced_at")
+    collected = load(spark, data_dir, "repo_messages").withColumnRenamed(
+        "collected_at", "produced_at"
+    )
     collect.publish_numbered(collected, topic, work.path("report"))
     too_large = collect.resend_in_parts(spark, topic, work.path("report"))
-    sent = topic.sent("message_id bigint, part int, part_count int, issue_count int, payload string")
-    parts = sent.withColumn("delivered", F.lit(True)).union(too_large.select(*sent.columns, "delivered"))
+    sent = topic.sent(
+        "message_id bigint, part int, part_count int, issue_count int, payload string"
+    )
+    parts = sent.withColumn("delivered", F.lit(True)).union(
+        too_large.select(*sent.columns, "delivered")
+    )
     size = F.octet_length("payload").cast("bigint").alias("size_bytes")
     return parts.select(*sent.drop("payload").columns, size, "delivered", "payload")
 

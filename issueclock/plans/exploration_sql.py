@@ -173,7 +173,8 @@ WITH issues AS (
            date_trunc('month', closed_on)::DATE AS closed_in
     FROM ({_LIFETIMES})),
 months AS (
-    SELECT language, unnest(generate_series(min(opened_in), last_month, INTERVAL 1 MONTH))::DATE AS month
+    SELECT language,
+           unnest(generate_series(min(opened_in), last_month, INTERVAL 1 MONTH))::DATE AS month
     FROM issues, (SELECT max(greatest(opened_in, closed_in)) AS last_month FROM issues)
     GROUP BY language, last_month)
 SELECT months.language, month, count(*) FILTER (opened_in = month) AS opened,

@@ -29,7 +29,9 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_language_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's answer under all eight offered languages, its own one marked."""
-    answers = prediction.compare_languages(_requests(spark, data_dir), saved_models(spark, data_dir))
+    answers = prediction.compare_languages(
+        _requests(spark, data_dir), saved_models(spark, data_dir)
+    )
     return answers.select("request_id", "language", "is_chosen", "predicted_class", "probability")
 
 

@@ -49,7 +49,8 @@ _CHOICES = f"""
 SELECT request_id || ' ' || offered AS choice, request_id, title, body, offered AS language,
        offered = coalesce(requests.language, 'Python') AS is_chosen
 FROM ({_VALID_REQUESTS}) AS requests,
-     unnest(['Python', 'Java', 'JavaScript', 'C++', 'Ruby', 'Go', 'PHP', 'Other']) AS each(offered)"""
+     unnest(['Python', 'Java', 'JavaScript', 'C++', 'Ruby', 'Go', 'PHP', 'Other'])
+         AS each(offered)"""
 
 SCORE_LANGUAGE_CHOICES = f"""
 SELECT request_id, language, is_chosen, predicted_class, probability

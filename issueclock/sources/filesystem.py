@@ -1,8 +1,8 @@
 """The few file-system calls that jobs need, on any store that Spark can reach.
 
-Nothing here overwrites, and a folder can be removed only by the object that created it. Writes become
-visible through a rename, so the store must rename folders atomically, as it must for Spark's own
-streaming checkpoints.
+Nothing here overwrites, and a folder can be removed only by the object that created it. Writes
+become visible through a rename, so the store must rename folders atomically, as it must for Spark's
+own streaming checkpoints.
 """
 
 import uuid

@@ -62,7 +62,9 @@ class LandingTable:
         wanted = paths.limit(MAX_BROADCAST_PATHS + 1).toArrow()["path"].to_pylist()
         if len(wanted) > MAX_BROADCAST_PATHS:
             return self.all_files().join(paths, "path", "left_semi")
-        covered = reduce(or_, map(F.col("path").startswith, _covering_prefixes(wanted)), F.lit(False))
+        covered = reduce(
+            or_, map(F.col("path").startswith, _covering_prefixes(wanted)), F.lit(False)
+        )
         return self.all_files().where(covered).join(F.broadcast(paths), "path", "left_semi")
 
 
@@ -134,10 +136,8 @@ class LandingFolder:
         """
         plan = self.root / INCOMING / batch
         if not plan.exists():
-            folders = [F.concat(F.lit(f"{name}="), n) for name, n in hour_folders("produced_at").items()]
-            name = F.lit(f"{topic}+{{}}{FILE_ENDING}")
             lines = records.where(~is_blank("payload")).select(
-                F.concat(F.lit(landing_prefix(topic)), F.concat_ws("/", *folders, name)).alias("target"),
+                _target_pattern(topic).alias("target"),
                 F.regexp_replace("payload", r"[\r\n]", " ").cast("binary").alias("line"),
             )
             by_hour = lines.hint("rebalance", "target").sortWithinPartitions("target")
@@ -145,8 +145,8 @@ class LandingFolder:
             with plan.created_atomically() as draft:
                 moves.write.parquet(str(draft))
 
-        moved = flat_map(self.spark.read.schema(_MOVE).parquet(str(plan)), self._files.move, "path string")
-        moved.write.save(format="noop", mode="append")
+        moves = self.spark.read.schema(_MOVE).parquet(str(plan))
+        flat_map(moves, self._files.move, "path string").write.save(format="noop", mode="append")
 
     def lines(self, topic: str = DEFAULT_TOPIC) -> DataFrame:
         """Each landed line as ``payload``. Filters on its hour's numbers prune folders."""
@@ -167,7 +167,8 @@ class LandingFolder:
             raise FileNotFoundError(f"There is no landing zone at {self.root}")
         start = self.spark.range(1, numPartitions=1).select(F.lit(prefix).alias("prefix"))
         hours = flat_map(start, self._files.down_to_hours, _ENTRY)
-        return flat_map(hours.repartition(shuffle_partitions(self.spark), "path"), self._files.files_of, _ENTRY)
+        dealt = hours.repartition(shuffle_partitions(self.spark), "path")
+        return flat_map(dealt, self._files.files_of, _ENTRY)
 
 
 LandingZone = LandingTable | LandingFolder
@@ -177,6 +178,13 @@ def _with_sizes(files: DataFrame) -> DataFrame:
     return files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
 
 
+def _target_pattern(topic: str) -> Column:
+    """The path of a file in a record's hour folder, with ``{}`` for what makes its name unique."""
+    pattern = "/".join(f"{name}=%s" for name in HOUR_FOLDERS)
+    hour = F.format_string(pattern, *hour_folders("produced_at").values())
+    return F.concat(F.lit(landing_prefix(topic)), hour, F.lit(f"/{topic}+{{}}{FILE_ENDING}"))
+
+
 def _covering_prefixes(paths: list[str]) -> list[str]:
     """Cut the sorted paths where neighbours share least, and take what each run has in common."""
     paths = sorted(paths)

@@ -124,7 +124,8 @@ class Table:
 
         The names of all batches are remembered, so writing one again still adds nothing. Batches
         that this object wrote are removed. Any other may still be open in a reader or belong to
-        another tool, so it is only returned: the table no longer needs it, and its owner may delete it.
+        another tool, so it is only returned: the table no longer needs it, and its owner may delete
+        it.
         """
         self.replace(self.read_all_columns().hint("rebalance"))
         spare = self._superseded()

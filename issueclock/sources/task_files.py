@@ -97,7 +97,8 @@ class ZoneFiles:
             lines = messages = 0
             try:
                 with store.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                    for run in _runs(_json_lines(stream, max_bytes), len, min(max_bytes, BATCH_BYTES)):
+                    content = _json_lines(stream, max_bytes)
+                    for run in _runs(content, len, min(max_bytes, BATCH_BYTES)):
                         yield path, b"".join(run), None, lines, messages
                         lines += len(run)
                         messages += sum(bool(line.strip(WHITE_SPACE)) for line in run)
@@ -105,7 +106,7 @@ class ZoneFiles:
                 yield path, None, f"cannot be read: {error}", lines, messages
 
     def stage(self, lines: Iterable[tuple], max_bytes: int) -> Iterator[tuple]:
-        """Write ``(target, line)`` rows out of sight; yield where each file is and where it belongs.
+        """Write ``(target, line)`` rows out of sight; yield each file's path and its target.
 
         A target holds ``{}`` where its files' names differ.
         """

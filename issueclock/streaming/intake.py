@@ -77,7 +77,10 @@ def monitor_intake(records: DataFrame, hours: Table, runner: StreamRunner) -> No
     def write(batch_records: DataFrame, batch: str) -> None:
         added = tallies.append(_tally(batch_records), batch)
         micros = F.unix_micros("hour_start")
-        ends = [F.timestamp_micros(F.lit(end)) for end in added.agg(F.min(micros), F.max(micros)).first()]
+        ends = [
+            F.timestamp_micros(F.lit(end))
+            for end in added.agg(F.min(micros), F.max(micros)).first()
+        ]
         recounted = (
             tallies.read()
             .where(F.col("hour_start").between(*ends))

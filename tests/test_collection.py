@@ -159,7 +159,9 @@ def greedy_parts(row, limit):
             parts.append([item])
     for part, issues in enumerate(parts, 1):
         text, count = payload(part, issues), None if issues is None else len(issues)
-        yield row["message_id"], part, len(parts), count, len(text), len(text) <= limit, json.loads(text)
+        yield row[
+            "message_id"
+        ], part, len(parts), count, len(text), len(text) <= limit, json.loads(text)
 
 
 def test_oversized_messages_are_delivered_in_the_fewest_parts(spark, data_root, tmp_path):
@@ -178,7 +180,9 @@ def test_resending_sends_each_part_once_across_stops(spark, tmp_path, stop_at_re
     topic = FolderTopic(spark, tmp_path / "topic", 480)
 
     def publish(*numbers):
-        rows = frame(spark, f"{schemas.MESSAGE}, produced_at timestamp", [message(*map(issue, numbers))])
+        rows = frame(
+            spark, f"{schemas.MESSAGE}, produced_at timestamp", [message(*map(issue, numbers))]
+        )
         collect.publish(rows, topic, str(tmp_path))
 
     publish(1, 2, 3)

@@ -340,9 +340,13 @@ def test_a_model_that_learned_nothing_is_not_promoted(spark, tmp_path, registry)
 
 def test_a_refit_without_issues_is_promoted_unless_the_caller_guards_against_it(spark, tmp_path):
     data_dir = write_tables(tmp_path, saved_models=odd_tables()["saved_models"])
-    assert set(values(modelling.refit_and_promote_model(spark, data_dir), "stage")) == {"Production"}
+    assert set(
+        values(modelling.refit_and_promote_model(spark, data_dir), "stage")
+    ) == {"Production"}
     registry = ModelRegistry(Workspace(spark, "refit").copy(data_dir, "saved_models"))
-    guarded = refit_production(load(spark, data_dir, "stored_issues"), registry, only_if_trained=True)
+    guarded = refit_production(
+        load(spark, data_dir, "stored_issues"), registry, only_if_trained=True
+    )
     assert registry.production().number < guarded.number
 
 
