@@ -3,7 +3,7 @@
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -70,9 +70,18 @@ class PieceModel:
     def ids_of(self, kind: int) -> list[int]:
         return [number for number, piece in enumerate(self.pieces) if piece.kind == kind]
 
+    @property
+    def keeps_words_apart(self) -> bool:
+        """Whether no piece reaches from one word into the spaces before the next."""
+        return not any(SPACE_MARKER in piece.text.lstrip(SPACE_MARKER) for piece in self.pieces)
+
+    def word_tokenizer(self) -> Tokenizer:
+        """The bare model, for marked text. A true space parts words and has the first unused id."""
+        return replace(self, pieces=[*self.pieces, Piece(" ", 0.0, NORMAL)])._bare_tokenizer()
+
     def tokenizer(self) -> Tokenizer:
         """An equal tokenizer. The name of a control piece, such as ``<s>``, is ordinary text."""
-        tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._pair_merges())
+        tokenizer = self._bare_tokenizer()
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:
             steps.append(normalizers.Replace(Regex(" {2,}"), " "))
@@ -91,6 +100,9 @@ class PieceModel:
         )
         return tokenizer
 
+    def _bare_tokenizer(self) -> Tokenizer:
+        return Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._pair_merges())
+
     def _surface(self, piece: Piece) -> str:
         return self.unknown_surface if piece.kind == UNKNOWN else piece.text
 

@@ -2,23 +2,62 @@
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from issueclock.llm.arrays import slices
+from issueclock.llm.arrays import offsets_of, ranges, slices, to_lists
 from issueclock.llm.columns import with_fields
-from issueclock.llm.piece_model import CONTROL, PieceModel
+from issueclock.llm.piece_model import CONTROL, SPACE_MARKER, PieceModel
 
 MODEL_FILE = "piece_bpe_32k.model"
 MIN_THREADS = 2
+BATCH_BYTES = 4 << 20
+WORDS_PER_LINE = 64
 ENCODED = "token_ids array<int>, n_tokens int, matches_sentencepiece boolean, round_trips boolean"
 
 
+class BatchCodec:
+    """A model rebuilt in ``tokenizers``, which encodes each distinct word of a batch just once."""
+
+    def __init__(self, model: PieceModel):
+        self.tokenizer, self.word_tokenizer = model.tokenizer(), model.word_tokenizer()
+        self.keeps_words_apart, self.separator = model.keeps_words_apart, len(model.pieces)
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        split = pc.split_pattern(pa.array(map(self._marked, texts), pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        ids, ends = self._encode_words(words.dictionary.to_pylist())
+        which = np.asarray(words.indices)
+        counts = np.diff(ends, prepend=-1)[which] - 1
+        lengths = np.diff(offsets_of(counts)[split.offsets])
+        return to_lists(ids[ranges(ends[which] - counts, counts)], lengths)
+
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+
+    def _marked(self, text: str) -> str:
+        """The normalised text with markers for its spaces, and a true space before each word."""
+        marked = self.tokenizer.normalizer.normalize_str(text).replace(" ", SPACE_MARKER)
+        if not self.keeps_words_apart:
+            return marked
+        parted = marked.replace(SPACE_MARKER, f" {SPACE_MARKER}")
+        return parted.replace(f"{SPACE_MARKER} ", SPACE_MARKER)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, each word's followed by the separator, and where the separators are."""
+        starts = range(0, len(words), WORDS_PER_LINE)
+        lines = [" ".join(words[start : start + WORDS_PER_LINE]) + " " for start in starts]
+        encodings = self.word_tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.int32)
+        return ids, np.flatnonzero(ids == self.separator)
+
+
 def default_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
@@ -35,32 +74,31 @@ def encode(docs: DataFrame, model_path: str | None = None, verify: bool = True)
     is read here and travels with the tasks, so executors need no copy.
     """
     content = _read_model(model_path)
-    rebuilt, threads = PieceModel.parse(content).tokenizer().to_str(), _threads(docs.sparkSession)
+    codec, threads = BatchCodec(PieceModel.parse(content)), _threads(docs.sparkSession)
 
     @F.arrow_udf(ENCODED)
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, original = _load(rebuilt, threads), SentencePieceProcessor(model_proto=content)
-
-        def encode_part(part: pa.Array) -> pa.Array:
-            texts = part.fill_null("").to_pylist()
-            ids = [
-                each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ]
-            checks = [pa.nulls(len(texts), pa.bool_())] * 2
+        _use_threads(threads)
+        original = SentencePieceProcessor(model_proto=content)
+
+        def checked(part: pa.Array, lists: pa.ListArray) -> pa.Array:
+            checks = [pa.nulls(len(part), pa.bool_())] * 2
             if verify:
-                checks = [
-                    _equal(ids, original.encode(texts, num_threads=threads)),
-                    _equal(texts, tokenizer.decode_batch(ids, skip_special_tokens=False)),
-                ]
-            lists = pa.array(ids, pa.list_(pa.int32()))
+                texts = part.fill_null("").to_pylist()
+                ids = [each.tolist() for each in lists.to_numpy(zero_copy_only=False)]
+                expected = original.encode(texts, num_threads=threads)
+                checks = [_equal(ids, expected), _equal(texts, codec.decode(ids))]
             return pa.StructArray.from_arrays(
                 [lists, pc.list_value_length(lists), *checks],
                 ["token_ids", "n_tokens", "matches_sentencepiece", "round_trips"],
                 mask=part.is_null(),
             )
 
-        for batch in batches:
-            yield from map(encode_part, slices(batch))
+        for batch in (each for given in batches for each in slices(given, BATCH_BYTES)):
+            lists = codec.encode(batch.fill_null("").to_pylist())
+            for part in slices(batch):
+                yield checked(part, lists[: len(part)])
+                lists = lists[len(part) :]
 
     return with_fields(docs, encode_batches(F.make_valid_utf8("text")))
 
@@ -72,15 +110,15 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     holds a null or an id outside the vocabulary, gives null.
     """
     model = PieceModel.parse(_read_model(model_path))
-    rebuilt, threads = model.tokenizer().to_str(), _threads(rows.sparkSession)
+    codec, threads = BatchCodec(model), _threads(rows.sparkSession)
     known = F.forall("token_ids", lambda number: number.between(0, len(model.pieces) - 1))
     spoken = F.filter("token_ids", lambda number: ~number.isin(model.ids_of(CONTROL)))
 
     @F.arrow_udf("string")
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _load(rebuilt, threads)
+        _use_threads(threads)
         for part in (part for batch in batches for part in slices(batch)):
-            texts = tokenizer.decode_batch([ids or [] for ids in part.to_pylist()])
+            texts = codec.decode([ids or [] for ids in part.to_pylist()])
             yield pa.array(texts, pa.string(), mask=part.is_null().to_numpy(zero_copy_only=False))
 
     return rows.withColumn("text", decode_batches(F.when(known, spoken)))
@@ -95,10 +133,9 @@ def _threads(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.task.cpus", "1")), MIN_THREADS)
 
 
-def _load(rebuilt: str, threads: int) -> Tokenizer:
+def _use_threads(threads: int) -> None:
     # Left alone, the library would start a thread for every core of the machine in every task.
     os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-    return Tokenizer.from_str(rebuilt)
 
 
 def _equal(ours: list, theirs: list) -> pa.Array:

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from issueclock.llm import queries
 from issueclock.llm.piece_model import PieceModel
-from issueclock.llm.tokenization import decode, default_model_path, encode
+from issueclock.llm.tokenization import BatchCodec, decode, default_model_path, encode
 from tests.llm.support import documents, prose
 from tests.support import frame, read_rows, values
 
@@ -30,9 +30,9 @@ def original(content):
     return SentencePieceProcessor(model_proto=content)
 
 
-def unigram_model(byte_fallback):
+def unigram_model(*phrases, byte_fallback):
     """A model file with a few made-up pieces, whose scores never tie."""
-    normal = ["▁the", "her", "▁t", "th", "he", "er", "re", "▁", *"ther<>/sunk0x41"]
+    normal = [*phrases, "▁the", "her", "▁t", "th", "he", "er", "re", "▁", *"ther<>/sunk0x41"]
     pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), ("[SEP]", 0, 4)]
     pieces += [(text, -5 - (at + 2) ** 0.37, 1) for at, text in enumerate(normal)]
     pieces += [(f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback)]
@@ -52,9 +52,9 @@ def both(content, request):
         "squeezing": content + SQUEEZING_SPACES,
         "no prefix": content + WITHOUT_PREFIX,
         "unigram": unigram_model(byte_fallback=True),
-        "no bytes": unigram_model(byte_fallback=False),
+        "no bytes": unigram_model("e▁t", byte_fallback=False),
     }[request.param]
-    return PieceModel.parse(changed).tokenizer(), SentencePieceProcessor(model_proto=changed)
+    return BatchCodec(PieceModel.parse(changed)), SentencePieceProcessor(model_proto=changed)
 
 
 @settings(deadline=None, max_examples=200)
@@ -64,17 +64,18 @@ def both(content, request):
     )
 )
 def test_the_rebuilt_tokenizer_agrees_with_sentencepiece(both, parts):
-    (rebuilt, original), text = both, "".join(parts)
-    ids = rebuilt.encode(text).ids
-    assert ids == original.encode(text)
-    assert rebuilt.decode(ids) == original.decode(ids)
+    (codec, original), text = both, "".join(parts)
+    ids = original.encode(text)
+    assert codec.tokenizer.encode(text).ids == ids
+    assert codec.encode([text, *parts]).to_pylist() == original.encode([text, *parts])
+    assert codec.decode([ids]) == [original.decode(ids)]
 
 
 def test_runs_of_spaces_merge_alike_although_their_scores_tie(content, original):
-    rebuilt = PieceModel.parse(content).tokenizer()
+    codec = BatchCodec(PieceModel.parse(content))
     for count in range(100):
         for text in (" " * count, f"a{' ' * count}the", f"\n{' ' * count}🙂{' ' * (count // 3)}x"):
-            assert rebuilt.encode(text).ids == original.encode(text)
+            assert codec.encode([text]).to_pylist() == original.encode([text])
 
 
 @pytest.mark.parametrize("ending", [b"\x12\x02\x18\x03", b"\x12\x09", b"\x80"])
