@@ -464,7 +464,7 @@ def _export(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]
 def _topic(spark: SparkSession, args: Arguments) -> Topic:
     if args.kafka:
         return KafkaTopic(spark, args.topic, dict(args.kafka))
-    return FolderTopic(spark, args.topic)
+    return FolderTopic(spark, args.topic, args.max_bytes)
 
 
 def _records(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -39,7 +39,7 @@ def run_with_dying_tasks(folder):
     landing.land(dying(frame(spark, "produced_at timestamp, payload string", payloads)), "all")
 
     issues = issues_table(spark, f"{folder}/issues")
-    files = landing.json_files(landing_prefix(DEFAULT_TOPIC))
+    files = landing.opened(landing.json_files(landing_prefix(DEFAULT_TOPIC)))
     FileLoader(issues, Table(spark, f"{folder}/bad")).load(dying(files), "all")
     assert len(set(values(issues.read(), "row_id"))) == 2 * ISSUES
 
