@@ -70,14 +70,14 @@ class KMeansTree:
         """The first ``budget`` leaves, when the most promising open node is always taken next."""
         direction = query / np.abs(query).max()
         allowance = OPTIMISM * np.linalg.norm(direction)
-        queue, visited = [(0.0, 0)], []
+        # The tree is small, so one product for all its nodes is cheaper than one for each step.
+        doubts = (-(self.centres @ direction + allowance * self.spreads)).tolist()
+        queue, visited = [(doubts[0], 0)], []
         while queue and len(visited) < budget:
             _, node = heapq.heappop(queue)
             if below := self.children[node]:
-                part = slice(below.start, below.stop)
-                promise = self.centres[part] @ direction + allowance * self.spreads[part]
-                for entry in zip((-promise).tolist(), below, strict=True):
-                    heapq.heappush(queue, entry)
+                for child in below:
+                    heapq.heappush(queue, (doubts[child], child))
             else:
                 visited.append(self.leaf_of[node])
         return visited
