@@ -4,8 +4,12 @@ Toxic documents go, one document of each near-duplicate group stays, passages th
 document holds are cut, documents that hold a benchmark item go, and the rest is tokenised. Each
 stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and all but
 the last return the columns they were given.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from issueclock.llm.decontamination import drop_contaminated
@@ -15,6 +19,7 @@ from issueclock.llm.repeats import remove_repeats
 from issueclock.llm.scratch import Scratch
 from issueclock.llm.tokenization import encode
 from issueclock.llm.toxicity import drop_toxic, fit_from_flags
+from issueclock.session import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in cleaning:
         docs = scratch.save(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
