@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issueclock.llm.json_schema import field, violations
-from issueclock.llm.scratch import Scratch
+from issueclock.llm.scratch import Scratch, stored
 
 CALL = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
 CALL_KEY = ["conv_id", "call_id"]
@@ -39,29 +39,25 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     null. A row with a null ``conv_id`` or ``turn`` is ``unplaced``: it is text, and links to
     nothing.
     """
-    scratch = Scratch(turns.sparkSession, "tool-calls")
-    entries = _entries(turns.select("conv_id", "turn", "role", "text").distinct())
-    traffic = entries.where("kind != 'text'").withColumn("json", F.try_parse_json("body"))
+    entries = _entries(turns.select("conv_id", "turn", "role", "text"))
     json, is_call = F.col("json"), F.col("kind") == "call"
-    traffic = scratch.save(
-        traffic.withColumns(
-            {
-                "call_id": F.when(is_call, field(json, "id", "string")).otherwise(
-                    field(json, "tool_call_id", "string")
-                ),
-                "name": F.when(is_call, field(json, "name", "string")),
-                "needs": F.when(is_call, field(json, "depends_on", "array<string>")),
-            }
-        ).drop("json")
-    )
-    links = scratch.save(_links(traffic, scratch))
+    ids = field(json, "id", "string"), field(json, "tool_call_id", "string")
+    headers = {
+        "call_id": F.when(is_call, ids[0]).otherwise(ids[1]),
+        "name": F.when(is_call, field(json, "name", "string")),
+        "needs": F.when(is_call, field(json, "depends_on", "array<string>")),
+    }
+    parsed = entries.where("kind != 'text'").distinct().withColumn("json", F.try_parse_json("body"))
+    traffic = stored(parsed.withColumns(headers).drop("json"), "tool-traffic")
+    with Scratch(turns.sparkSession, "tool-calls") as scratch:
+        links = stored(_links(traffic, scratch), "tool-links")
     readable = traffic.where("call_id IS NOT NULL").join(links.hint("shuffle_hash"), CALL_KEY)
     readable = readable.withColumn("json", F.try_parse_json("body"))
 
     unplaced = F.col("conv_id").isNull() | F.col("place.turn").isNull()
     malformed = F.concat(F.lit("malformed_"), "kind")
     return (
-        _verbatim(entries.where("kind = 'text'"), _flags(unplaced=unplaced))
+        _verbatim(entries.where("kind = 'text'").distinct(), _flags(unplaced=unplaced))
         .union(_verbatim(traffic.where("call_id IS NULL"), F.array(malformed)))
         .union(_calls(readable.where(is_call), tools))
         .union(_results(readable.where(~is_call)))
