@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_STEPS = 100
-TOLERANCE = 1e-6
+TOLERANCE = 1e-7
 
 
 class Examples(NamedTuple):
