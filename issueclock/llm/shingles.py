@@ -31,15 +31,29 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+class _Split(NamedTuple):
+    """Where each word lies in the bytes of a batch, and which words belong to each text."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of bytes between ASCII white space, with A-Z in lower case."""
-    return _hash_words(texts.cast(pa.large_binary()).to_pylist(), SPLIT_AT_WHITE_SPACE)
+    return _hash_words(_split(texts, SPLIT_AT_WHITE_SPACE))
 
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits of any script, in lower case."""
-    cleaned = pc.replace_substring_regex(pc.utf8_lower(texts), NON_ASCII_PUNCTUATION, " ")
-    return _hash_words(cleaned.cast(pa.large_binary()).to_pylist(), SPLIT_AT_PUNCTUATION)
+    return _hash_words(_split_plain(texts))
+
+
+def words_and_stems(texts: pa.Array, stem_bytes: Sequence[int]) -> list[Words]:
+    """The plain words and then, for each size of up to 8 bytes, how those that have it begin."""
+    split = _split_plain(texts)
+    return [_hash_words(split), *(_hash_stems(split, size) for size in stem_bytes)]
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -68,11 +82,29 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _hash_words(texts: Sequence[bytes], table: bytes) -> Words:
-    data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]).translate(table), np.uint8)
+def _split_plain(texts: pa.Array) -> _Split:
+    cleaned = pc.replace_substring_regex(pc.utf8_lower(texts), NON_ASCII_PUNCTUATION, " ")
+    return _split(cleaned, SPLIT_AT_PUNCTUATION)
+
+
+def _split(texts: pa.Array, table: bytes) -> _Split:
+    bodies = texts.cast(pa.large_binary()).to_pylist()
+    data = np.frombuffer(b" ".join([b"", *bodies, b" " * 8]).translate(table), np.uint8)
     inside = data != SPACE
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    offsets = starts.searchsorted(offsets_of([len(body) + 1 for body in bodies]))
+    return _Split(data, starts, lengths, offsets)
+
+
+def _hash_stems(split: _Split, size: int) -> Words:
+    long_enough = split.lengths >= size
+    content = octets(split.data)[split.starts[long_enough]] & LEADING_BYTES[size]
+    return Words(mix(content), offsets_of(long_enough)[split.offsets])
+
+
+def _hash_words(split: _Split) -> Words:
+    data, starts, lengths, offsets = split
 
     def chunk(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         content = octets(data)[at] & LEADING_BYTES[np.minimum(remaining, 8)]
@@ -83,4 +115,4 @@ def _hash_words(texts: Sequence[bytes], table: bytes) -> Words:
     further = (lengths[long] - 1) // 8
     word, skipped = np.repeat(long, further), 8 * ranges(1, further)
     np.add.at(hashes, word, chunk(starts[word] + skipped, lengths[word] - skipped))
-    return Words(hashes, starts.searchsorted(offsets_of([len(text) + 1 for text in texts])))
+    return Words(hashes, offsets)

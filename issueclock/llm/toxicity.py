@@ -3,9 +3,12 @@
 Each link predicts one category from a text's words and from the probabilities of the links before
 it. In training, those probabilities come from models that never saw the row, so a later link learns
 to trust them only as far as they will deserve on new text.
+
+A text's terms are all its words and their stems. Inflections and compounds share a stem, so they
+are learnt together although each is rare, and a form that no labelled text holds still counts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +22,7 @@ from issueclock.llm.arrays import run_heads, slices, to_lists
 from issueclock.llm.columns import bounded_sample, named, valid_text, with_fields
 from issueclock.llm.logistic import Examples, fit_logistic, sigmoid
 from issueclock.llm.scratch import Scratch
-from issueclock.llm.shingles import Words, plain_words, shingle_sets
+from issueclock.llm.shingles import Words, plain_words, shingle_sets, words_and_stems
 from issueclock.session import cached
 
 MAX_EXAMPLES = 20_000
@@ -27,13 +30,14 @@ TERMS_PER_CATEGORY = 500
 FOLDS = 4
 PENALTY = 0.01
 PRIOR_LOG_ODDS = -3.0
-PRIOR_SCALES = 1.0, 2.0, 4.0
+PRIOR_SCALES = 0.5, 1.0, 2.0, 4.0
 # The chi-squared value that chance exceeds for one word in ten thousand.
 SIGNIFICANT = 15.14
 MIN_ODDS_RATIO = 4
 REJECT_AT = 0.5
 SCREEN_BITS = 16
 SKETCH_WIDTHS = 3, 4, 5
+STEM_BYTES = 4, 5, 6
 
 # English words that tell which kind of toxicity a text known to be toxic shows. None may be an
 # everyday word of another language.
@@ -46,7 +50,7 @@ CATEGORY_CUES = {
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """``terms`` are ascending word hashes. Link ``i`` has a weight for each of them, one for a
+    """``terms`` are ascending hashes. Link ``i`` has a weight for each of them, one for a
     constant, and one for each earlier link. ``accuracy`` is each link's, out of fold."""
 
     categories: tuple[str, ...]
@@ -55,14 +59,17 @@ class ClassifierChain:
     accuracy: tuple[float, ...]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        hashes, offsets = plain_words(texts)
         screen = np.zeros(1 << SCREEN_BITS, bool)
         screen[self.terms.astype(np.uint16)] = True
-        at = np.flatnonzero(screen[hashes.astype(np.uint16)])
-        at = at[np.isin(hashes[at].view(np.int64), self.terms)]
-        rows = offsets.searchsorted(at, "right") - 1
-        columns = self.terms.searchsorted(hashes[at].view(np.int64))
-        words = Examples((len(texts), len(self.terms)), rows, columns, _word_weights(offsets)[rows])
+        kinds, cells = words_and_stems(texts, STEM_BYTES), []
+        for hashes, offsets in kinds:
+            at = np.flatnonzero(screen[hashes.astype(np.uint16)])
+            at = at[np.isin(hashes[at].view(np.int64), self.terms)]
+            columns = self.terms.searchsorted(hashes[at].view(np.int64))
+            cells.append((offsets.searchsorted(at, "right") - 1, columns))
+        rows, columns = map(np.concatenate, zip(*cells, strict=True))
+        worth = _word_weights(kinds[0].offsets)
+        words = Examples((len(texts), len(self.terms)), rows, columns, worth[rows])
 
         known = np.ones((len(texts), 1))
         for weights in self.links:
@@ -118,17 +125,23 @@ def fit_from_flags(
         for name, words in cues.items()
     ]
     examples = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", *kinds, "toxic")
-    return fit_chain(examples, [*cues, "toxic"], max_examples)
+    suspects = [word for words in cues.values() for word in words]
+    return fit_chain(examples, [*cues, "toxic"], max_examples, suspects)
 
 
 def fit_chain(
-    examples: DataFrame, categories: Sequence[str], max_examples: int = MAX_EXAMPLES
+    examples: DataFrame,
+    categories: Sequence[str],
+    max_examples: int = MAX_EXAMPLES,
+    suspects: Iterable[str] = (),
 ) -> ClassifierChain:
     """Fit one link per category, in order, on at most ``max_examples`` rows.
 
     ``examples`` has a ``text`` and a 0/1 or boolean column per category; a null leaves the row out
     of that link. Copies and near copies of a text count about once, so that their every word does
-    not look telling. With no examples, the chain rejects nothing.
+    not look telling. A term gets a weight if it goes significantly with a category, or is one of
+    the words in ``suspects``; either way the examples decide how much. With no examples, the chain
+    rejects nothing.
     """
     labelled = examples.select(
         valid_text("text").alias("text"),
@@ -141,7 +154,8 @@ def fit_chain(
         number = F.monotonically_increasing_id().alias("number")
         sample = scratch.save(described.select("key", number, "labels", "words.*"))
         sample = sample.join(F.broadcast(scratch.save(_originals(sample))), "number")
-        terms = _shortlist(sample, len(categories))
+        suspected = plain_words(pa.array([" ".join(suspects)])).hashes.view(np.int64)
+        terms = np.union1d(_shortlist(sample, len(categories)), suspected)
         listed = F.filter("bag", lambda word: word["term"].isin(terms.tolist()))
         table = sample.select("key", "labels", listed.alias("bag")).toArrow()
     table = table.sort_by("key").combine_chunks()
@@ -215,13 +229,14 @@ def _word_weights(offsets: np.ndarray) -> np.ndarray:
 
 
 def _describe(text: str) -> Column:
-    """A text's ``bag`` of weighted words, and a ``sketch`` of its least shingles of some widths."""
+    """A text's ``bag`` of weighted terms, and a ``sketch`` of its least shingles of some widths."""
 
     @F.arrow_udf("sketch array<long>, bag array<struct<term long, weight double>>")
     def describe(texts: pa.Array) -> pa.Array:
-        parts = [[_sketches(words), _bags(words)] for words in map(plain_words, slices(texts))]
+        parts = (words_and_stems(part, STEM_BYTES) for part in slices(texts))
         return pa.concat_arrays(
-            pa.StructArray.from_arrays(part, ["sketch", "bag"]) for part in parts
+            pa.StructArray.from_arrays([_sketches(kinds[0]), _bags(kinds)], ["sketch", "bag"])
+            for kinds in parts
         )
 
     return describe(text)
@@ -232,14 +247,16 @@ def _sketches(words: Words) -> pa.Array:
     return pa.array(np.array(least, np.uint64).view(np.int64).T.tolist(), pa.list_(pa.int64()))
 
 
-def _bags(words: Words) -> pa.Array:
-    lengths = np.diff(words.offsets)
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    hashes = np.concatenate([np.sort(own) for own in np.split(words.hashes, words.offsets[1:-1])])
+def _bags(kinds: list[Words]) -> pa.Array:
+    """Each text's distinct terms with their weights. The words come first among the ``kinds``."""
+    by_kind = (np.split(hashes, offsets[1:-1]) for hashes, offsets in kinds)
+    by_text = [np.sort(np.concatenate(own)) for own in zip(*by_kind, strict=True)]
+    rows = np.repeat(np.arange(len(by_text)), [len(own) for own in by_text])
+    hashes = np.concatenate(by_text)
     heads = np.flatnonzero(run_heads(hashes) | run_heads(rows))
-    weights = np.diff(heads, append=len(rows)) * _word_weights(words.offsets)[rows[heads]]
+    weights = np.diff(heads, append=len(rows)) * _word_weights(kinds[0].offsets)[rows[heads]]
     cells = pa.StructArray.from_arrays([hashes[heads].view(np.int64), weights], ["term", "weight"])
-    return to_lists(cells, np.bincount(rows[heads], minlength=len(lengths)))
+    return to_lists(cells, np.bincount(rows[heads], minlength=len(by_text)))
 
 
 def _originals(sample: DataFrame) -> DataFrame:

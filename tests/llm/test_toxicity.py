@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,23 @@ def test_the_other_words_of_a_much_copied_toxic_text_are_not_learnt(spark):
     assert len(fit_chain(frame(spark, EXAMPLES, rows), ["rude", "toxic"]).terms) < 20
 
 
+def test_a_form_that_no_example_holds_is_known_by_its_stem(spark):
+    rows = [(f"{prose(seed, 40)} snarg{seed}a snarg{seed}b", 1, False, 1) for seed in range(20)]
+    rows += [(f"{prose(seed, 40)} snarl", 0, False, 0) for seed in range(100, 300)]
+    fitted = fit_chain(frame(spark, EXAMPLES, rows), ["toxic"])
+    texts = [f"{prose('new', 40)} {words}" for words in ("snargish snargs", "snarls snarled")]
+    assert (fitted.probabilities(pa.array(texts))[:, -1] > 0.5).tolist() == [True, False]
+
+
+def test_a_suspect_word_is_learnt_from_few_examples_and_only_from_them(spark):
+    rows = [(f"{prose(seed, 40)} grr grr", 1, False, 1) for seed in range(2)]
+    rows += [(f"{prose(seed, 40)} bam bam", 1, True, 1) for seed in range(10, 20)]
+    rows += [(prose(seed, 40), 0, False, 0) for seed in range(100, 160)]
+    fitted = fit_chain(frame(spark, EXAMPLES, rows), ["toxic"], suspects=["GRR", "unseen"])
+    texts = [f"{prose('new', 40)} {words}" for words in ("grr grr", "unseen unseen")]
+    assert (fitted.probabilities(pa.array(texts))[:, -1] > 0.5).tolist() == [True, False]
+
+
 def test_held_out_documents_are_judged_rightly(spark, data_root):
     docs, labels = (
         queries.read_table(spark, f"{data_root}/sf0.1", n) for n in ("documents", "labels")
