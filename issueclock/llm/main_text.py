@@ -7,7 +7,6 @@ drops a long one inside a menu.
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -20,6 +19,7 @@ from issueclock.llm.columns import bounded_sample, valid_text
 from issueclock.llm.logistic import Examples, fit_logistic
 from issueclock.llm.min_cut import source_side
 from issueclock.llm.page_blocks import Block, Element, Page
+from issueclock.llm.page_regions import find_regions
 
 # The classifier's features, with the weight that each has before any page has been seen.
 PRIOR_WEIGHTS = {
@@ -40,17 +40,11 @@ NEIGHBOUR_TIE, SIBLING_TIE = 1.0, 0.4
 FAR_APART = 8
 CAPACITY_PER_LOG_ODDS = 1000
 LONG_BLOCK = 240
-SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 NOTICE = re.compile(
     r"©|\b(?:all rights reserved|cookies|privacy policy|terms of (?:use|service)|advertisement"
     r"|sponsored|subscribe|sign (?:in|up)|log in|share this|read more)\b",
     re.IGNORECASE,
 )
-SIDE_HEADING = re.compile(
-    r"(?:\d+ |reader |user )?(?:comments?|responses|replies)\W*\d*\W*|leave a (?:comment|reply)"
-    r"|related \w+|most (?:read|popular)|you may also like|advertisements?",
-    re.IGNORECASE,
-)
 
 
 def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None) -> DataFrame:
@@ -108,8 +102,7 @@ def main_text(html: str, weights: np.ndarray) -> str:
 
 def _describe(page: Page) -> tuple[np.ndarray, np.ndarray]:
     """Each block's features, and the log odds that the page's own marks give it."""
-    boilerplate = _marked_boilerplate(page)
-    main = _within(page, {_main_container(page, boilerplate)})
+    main, around_main, boilerplate = find_regions(page)
     features, marks = [], []
     for block in page.blocks:
         size = sum(count for _, count in block.parts)
@@ -125,60 +118,11 @@ def _describe(page: Page) -> tuple[np.ndarray, np.ndarray]:
                 size < LONG_BLOCK and bool(NOTICE.search(block.text)),
             ]
         )
-        in_article = MARKED_ARTICLE if block.box.article else 0
-        marks.append(MARKED_BOILERPLATE if 2 * marked > size else in_article)
+        in_article = block.box.article in main or block.box.article in around_main
+        marks.append(MARKED_BOILERPLATE if 2 * marked > size else MARKED_ARTICLE * in_article)
     return np.array(features, float).reshape(-1, len(PRIOR_WEIGHTS)), np.array(marks, float)
 
 
-def _marked_boilerplate(page: Page) -> set[Element]:
-    """The elements under a mark, or in a section that opens with a heading such as "Comments".
-
-    A mark on a wrapper of the title and most of the text is not believed.
-    """
-    marked = {element for element in page.elements if element.marked}
-    held, opened = Counter(), set()
-    for block in page.blocks:
-        held[block.box] += len(block.text)
-        section = block.box.parent
-        opens_section = block.box.tag in SUBHEADINGS and section.depth and section not in opened
-        if opens_section and SIDE_HEADING.fullmatch(block.text):
-            marked.add(section)
-        opened.add(section)
-    titled = {element for element in page.elements if element.tag in ("h1", "main")}
-    for element in reversed(page.elements[1:]):
-        held[element.parent] += held[element]
-        if element in titled:
-            titled.add(element.parent)
-    wrappers = {element for element in titled if 2 * held[element] > held[page.elements[0]]}
-    return _within(page, marked - wrappers)
-
-
-def _main_container(page: Page, boilerplate: set[Element]) -> Element | None:
-    """The article with most plain text or, if the page has none, the parent of most of it."""
-    articles, parents = Counter(), Counter()
-    for block in page.blocks:
-        plain = sum(
-            n for element, n in block.parts if not (element.linked or element in boilerplate)
-        )
-        if plain and block.box.article:
-            articles[block.box.article] += plain
-        elif plain:
-            parent = block.box.parent or block.box
-            parents[parent] += plain
-            parents[parent.parent or parent] += 0.6 * plain
-    # A page may mark nothing but a few teasers as articles.
-    candidates = articles if 4 * articles.total() >= max(parents.values(), default=0) else parents
-    return max(candidates, key=candidates.get, default=None)
-
-
-def _within(page: Page, tops: set[Element | None]) -> set[Element]:
-    inside = tops - {None}
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
-
-
 def _ties(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
     for at, (block, following) in enumerate(pairwise(blocks)):
         closeness = 2 / max(_steps_between(block.box, following.box), 2)

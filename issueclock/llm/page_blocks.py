@@ -47,14 +47,19 @@ BOILERPLATE_WORDS = set(
 
 @dataclass(eq=False)
 class Element:
-    """``box`` is the nearest element, this one included, that starts a block of its own."""
+    """``box`` is the nearest element, this one included, that starts a block of its own.
+
+    A ``header`` outside any article is the site's, unless its place shows it to be the text's.
+    """
 
     tag: str
     parent: "Element | None" = None
     box: "Element | None" = None
     article: "Element | None" = None
     depth: int = 0
+    classes: str = ""
     marked: bool = False
+    header: bool = False
     hidden: bool = False
     linked: bool = False
 
@@ -69,7 +74,7 @@ class Block:
 
 
 class Page:
-    """The elements of a page, parents first, and its visible blocks in reading order."""
+    """A page's title, its elements, parents first, and its visible blocks in reading order."""
 
     def __init__(self, html: str):
         self._open = Element("")
@@ -77,6 +82,7 @@ class Page:
         self._open_tags: Counter[str] = Counter()
         self._pending: list[tuple[Element, str]] = []
         self._after_break = False
+        self.title = ""
         self.elements = [self._open]
         self.blocks: list[Block] = []
 
@@ -93,6 +99,8 @@ class Page:
                 self._start(tag, attributes)
             elif not attributes.endswith("/"):
                 end = re.compile(rf"</{tag}\b|\Z", re.IGNORECASE).search(html, at)
+                if tag == "title" and not self.title:
+                    self.title = " ".join(_decode(html[at : end.start()]).split())
                 at = end.start()
         self._text(html[at:])
         self._end_block()
@@ -148,12 +156,15 @@ def _child(parent: Element, tag: str, source: str) -> Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(source)}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     words = {word.lower() for word in NAME_WORD.findall(names)}
-    is_header = (tag == "header" or "header" in words) and parent.article is None
+    # By the standard, an article within an article is a comment on it or a related piece.
+    is_nested = tag == "article" and parent.article is not None and parent.article.tag == tag
     child = Element(
         tag,
         parent,
         depth=parent.depth + 1,
-        marked=is_header or tag in BOILERPLATE_TAGS or not words.isdisjoint(BOILERPLATE_WORDS),
+        classes=attributes.get("class", ""),
+        marked=is_nested or tag in BOILERPLATE_TAGS or not words.isdisjoint(BOILERPLATE_WORDS),
+        header=(tag == "header" or "header" in words) and parent.article is None,
         hidden=parent.hidden
         or tag in UNREAD
         or "hidden" in attributes

@@ -26,6 +26,10 @@ ARTICLE = f"""<h1>Fish &amp; chips</h1><p>{FIRST}<h2>Part  two</h2>
     <p>See <a href="/x">the <b>re</b>port</a> for&#32;more.<ul><li>One<li>Two</ul><p>{LAST}</p>"""
 EXPECTED = f"Fish & chips\n{FIRST}\nPart two\nSee the report for more.\nOne\nTwo\n{LAST}"
 LINKS = "<ul>" + "<li><a href='/a'>Another page</a>" * 5 + "</ul>"
+HEADLINE, BODY = ARTICLE.split("<p>", 1)[0], ARTICLE.split("</h1>")[1]
+OPENING, REST = BODY.split("<ul>")
+TITLE = "<title>Fish &amp; chips | Site</title>"
+REMARKS = f"<div class='c7'><div>A reader</div><p>{ASIDE}</p></div>" * 12
 LAYOUTS = {
     "semantic": f"""<head><title>Site</title><script>a="</p><p>x"</script></head>
         <header><h1>Site name</h1></header><nav>{LINKS}</nav><main><article>{ARTICLE}
@@ -43,6 +47,14 @@ LAYOUTS = {
     "one form": f"<form><nav>{LINKS}</nav><div title='a > b'>{ARTICLE}</div><!-- <p>no --></form>",
     "headed": f"<main><div>{ARTICLE}</div><div><h2>3 Comments</h2><p>{ASIDE * 9}</div></main>",
     "bare": ARTICLE,
+    "own header": f"""<div><header><h1>Site name</h1></header>{LINKS}<div class="post">
+        <header>{HEADLINE}</header><div>{BODY}</div></div></div>""",
+    "sections": f"""<div>{LINKS}</div><div>{HEADLINE}<div class="b1"><div>{OPENING}</div></div>
+        <div class="ad">{ASIDE}</div><div class="b1"><div><ul>{REST}</div></div></div>""",
+    "unmarked comments": f"""{TITLE}<div><h1>Site</h1>{LINKS}</div>
+        <div class="c1">{ARTICLE}</div><div class="c2">{REMARKS}</div>""",
+    "nested comments": f"<article>{ARTICLE}<div><article><p>{ASIDE * 9}</article></div></article>",
+    "long teaser": f"{TITLE}<article>{ARTICLE}</article><article><p>{ASIDE * 9}</article>",
 }
 
 
@@ -57,6 +69,14 @@ def test_the_article_is_found_in_layouts_that_the_fit_never_saw(fitted, layout):
     assert main_text(LAYOUTS[layout], fitted) == main_text(LAYOUTS[layout], PRIOR) == EXPECTED
 
 
+def test_a_site_header_is_not_taken_for_a_missing_headline():
+    header, body = "<header><h1>Site name</h1></header>", f"<p>{FIRST}<p>{LAST}"
+    assert main_text(f"{header}<div>{body}</div>", PRIOR) == f"{FIRST}\n{LAST}"
+    assert main_text(f"<div>{header}{LINKS}<div>{body}</div></div>", PRIOR) == f"{FIRST}\n{LAST}"
+    headed = f"<div>{header}<div><h2>News</h2>{body}</div></div>"
+    assert main_text(headed, PRIOR) == f"News\n{FIRST}\n{LAST}"
+
+
 def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop():
     link = "<p><a href='/x'>Source</a></p>"
     assert main_text(f"<article><p>{FIRST}</p>{link}<p>{LAST}</p>", PRIOR).count("Source") == 1
