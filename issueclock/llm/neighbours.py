@@ -12,6 +12,7 @@ budget widens until they would find enough of their true neighbours.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -69,7 +70,7 @@ def nearest_neighbours(
     not finite. A shorter vector counts as padded with zeros. Rows that share an id count as one,
     with their best score.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
+    vectors, queries = _usable(vectors), _usable(queries).distinct()
     if vectors.isEmpty():
         return _best(vectors.sparkSession.createDataFrame([], FOUND), k).drop("leaf")
     index = TreeIndex(vectors, settings)
@@ -121,13 +122,7 @@ class TreeIndex:
     def search(self, queries: DataFrame, k: int, budget: int) -> DataFrame:
         """Each query's best ``k`` in its first ``budget`` leaves, or more if those hold too few."""
         layout = self.layout
-        lanes = max(math.ceil(queries.count() / layout.cell_rows), 1)
-        laned = queries.withColumn("lane", F.pmod(F.hash("vec_id"), F.lit(lanes)))
-        visits = laned.mapInArrow(
-            lambda batches: layout.route(batches, k, budget),
-            StructType([*laned.schema, *StructType.fromDDL("cell long, leaves array<int>")]),
-        )
-        offered = self.vectors.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        visits, offered = self.meetings(queries, k, budget)
         found = (
             visits.groupBy("cell", "lane")
             .cogroup(offered.groupBy("cell", "lane"))
@@ -135,6 +130,24 @@ class TreeIndex:
         )
         return _best(found, k)
 
+    def meetings(self, queries: DataFrame, k: int, budget: int) -> tuple[DataFrame, DataFrame]:
+        """The queries and the vectors that go to each ``cell`` and ``lane``.
+
+        A cell gets as many lanes as its own visitors fill. So a popular cell is shared among tasks,
+        one that nobody visits is not shuffled, and the tree prunes traffic as it prunes products.
+        """
+        layout, scratch = self.layout, Scratch(queries.sparkSession, "neighbour-search")
+        schema = StructType([*queries.schema, *StructType.fromDDL("cell long, leaves array<int>")])
+        visits = scratch.save(queries.mapInArrow(partial(layout.route, k=k, budget=budget), schema))
+        lanes = F.ceil(F.count("*") / layout.cell_rows).alias("lanes")
+        demand = scratch.save(visits.groupBy("cell").agg(lanes))
+        one = F.pmod(F.xxhash64("vec_id", "embedding"), F.col("lanes"))
+        every = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        return (
+            visits.join(demand, "cell").withColumn("lane", one).drop("lanes"),
+            self.vectors.join(demand, "cell").withColumn("lane", every).drop("lanes"),
+        )
+
 
 @dataclass(frozen=True)
 class _Layout:

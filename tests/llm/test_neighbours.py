@@ -68,6 +68,16 @@ def test_calibration_holds_for_unseen_queries_across_many_cells(spark):
     assert max(values(index.vectors.groupBy("cell").count(), "count")) < 300
 
 
+def test_a_cell_is_copied_only_as_often_as_its_visitors_need(spark):
+    vectors = frame(spark, VECTORS, [row for row in clustered_rows() if row[0] % 3])
+    index = TreeIndex(vectors, SearchSettings(leaf_size=16, task_values=1600))
+    visits, offered = index.meetings(vectors, k=1, budget=2)
+    assert offered.count() < 5 * vectors.count()
+    assert max(values(visits.groupBy("cell", "lane").count(), "count")) < 150
+    _, offered = index.meetings(vectors.where("vec_id = 1"), k=1, budget=2)
+    assert 0 < offered.count() < vectors.count() / 5
+
+
 def test_a_wider_walk_extends_a_narrower_one():
     sample = np.array([vector for _, vector in clustered_rows()])
     tree = KMeansTree.fit(sample, 20)
