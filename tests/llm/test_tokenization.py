@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from issueclock.llm import queries
 from issueclock.llm.piece_model import PieceModel
@@ -15,6 +15,7 @@ from tests.support import frame, read_rows, values
 
 # A protocol buffer merges repeated messages, so these endings change one setting of a model file.
 SQUEEZING_SPACES, WITHOUT_PREFIX = b"\x1a\x02\x20\x01", b"\x1a\x02\x18\x00"
+MARKING_SPACES = b"\x1a\x04\x18\x01\x28\x01"
 WITH_BYTE_FALLBACK = b"\x12\x03\x98\x02\x01"
 FRAGMENTS = ["<s>", "</s>", "<unk>", "<0x41>", " ", "  ", "\n", "\t", "\0", "1234", "🙂", "漢字"]
 FRAGMENTS += ["the", "t", "h", "e", "r", "[SEP]"]
@@ -71,6 +72,16 @@ def test_the_rebuilt_tokenizer_agrees_with_sentencepiece(both, parts):
     assert codec.decode([ids]) == [original.decode(ids)]
 
 
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nmt_nfkc_cf"])
+def test_a_character_map_is_rebuilt(content, rule):
+    mapped = content + SentencePieceNormalizer(rule_name=rule).serialized_model_proto()
+    mapped += MARKING_SPACES
+    model, original = PieceModel.parse(mapped), SentencePieceProcessor(model_proto=mapped)
+    texts = ["Ｆｕｌｌ　ｗｉｄｔｈ", "ﬁve ½ ㎞²", "Cafe\u0301\tand\nmore", "a\u200bb\x01c", "", " ㈱ "]
+    assert model.character_map
+    assert BatchCodec(model).encode(texts).to_pylist() == original.encode(texts)
+
+
 def test_runs_of_spaces_merge_alike_although_their_scores_tie(content, original):
     codec = BatchCodec(PieceModel.parse(content))
     for count in range(100):
