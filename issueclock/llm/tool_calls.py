@@ -18,7 +18,9 @@ from issueclock.llm.scratch import Scratch, stored
 
 CALL = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
 CALL_KEY = ["conv_id", "call_id"]
+PART_KEY = ["conv_id", "part"]
 TURNS_PER_PART = 256
+MESSAGES_PER_PART = 10_000
 MAX_BROADCAST_BYTES = 8 << 20
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -64,30 +66,43 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     )
 
 
-def format_transcripts(messages: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_transcripts(
+    messages: DataFrame,
+    turns_per_part: int = TURNS_PER_PART,
+    messages_per_part: int = MESSAGES_PER_PART,
+) -> DataFrame:
     """Gather linked messages into one JSON ``transcript`` per ``conv_id`` and ``part``.
 
     A part spans ``turns_per_part`` turn numbers, so no conversation has to fit in one row, and a
-    result is always in the part of its call. An unplaced message is alone, in a null part. Also
-    returns ``n_messages``, ``n_calls``, the distinct ``problems``, and ``is_valid`` if there are
-    none.
+    result is always in the part of its call. Also returns the ``first_turn``, ``n_messages``,
+    ``n_calls``, the distinct ``problems``, and ``is_valid`` if there are none.
+
+    An unplaced message is alone, in a null part. A part of over ``messages_per_part`` messages, as
+    when many chats share an id, is ``overcrowded`` and gets a row for each of its turns.
     """
-    turn = F.col("order.anchor.turn")
+    turn, tie = F.col("order.anchor.turn"), F.col("order.anchor.tie")
     part = F.when(F.col("conv_id").isNotNull(), F.floor(turn / turns_per_part))
-    alone = F.when(part.isNull(), F.col("order"))
-    gathered = messages.groupBy("conv_id", part.alias("part"), alone).agg(
+    parted = messages.select("conv_id", part.alias("part"), "kind", "message", "problems", "order")
+    sizes = parted.groupBy(*PART_KEY).agg(
+        (F.count_distinct("order") > messages_per_part).alias("crowded")
+    )
+    marked = parted.join(stored(sizes.where("crowded"), "crowded-parts"), PART_KEY, "left")
+    alone = F.when(F.col("part").isNull() | F.col("crowded"), F.struct(turn, tie))
+    gathered = marked.groupBy(*PART_KEY, "crowded", alone).agg(
+        F.min(turn).alias("first_turn"),
         F.sort_array(F.collect_list(F.struct("order", "message")))["message"].alias("messages"),
         F.count_if(F.col("kind") == "call").alias("n_calls"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
+        F.flatten(F.collect_set("problems")).alias("problems"),
     )
+    problems = F.sort_array(F.array_union("problems", _flags(overcrowded=F.col("crowded"))))
     return gathered.select(
-        "conv_id",
-        "part",
+        *PART_KEY,
+        "first_turn",
         F.format_string('{"messages":[%s]}', F.array_join("messages", ",")).alias("transcript"),
         F.size("messages").cast("long").alias("n_messages"),
         "n_calls",
-        "problems",
-        (F.size("problems") == 0).alias("is_valid"),
+        problems.alias("problems"),
+        (F.size(problems) == 0).alias("is_valid"),
     )
 
 

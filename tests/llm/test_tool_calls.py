@@ -174,5 +174,17 @@ def test_a_long_conversation_is_parted_between_exchanges(transcripts):
     assert [transcripts[8, part]["n_messages"] for part in (0, 1)] == [257, 1]
 
 
+def test_many_chats_under_one_id_are_kept_whole_but_never_gathered(spark, tools):
+    rows = [(1, 0, "user", f"Hello {number}") for number in range(30)]
+    rows += [(1, 1, "assistant", call("a")), (1, 2, *result("a")), *[(2, 0, "user", "Hi")] * 30]
+    messages = link_tool_calls(frame(spark, TURNS, rows), tools)
+    formatted = format_transcripts(messages, messages_per_part=20)
+    assert values(formatted, "conv_id", "first_turn", "n_messages", "problems") == [
+        *[(1, 0, 1, ["overcrowded"])] * 30,
+        (1, 1, 2, ["overcrowded"]),
+        (2, 0, 1, []),
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark, tools):
     assert format_transcripts(link_tool_calls(frame(spark, TURNS, []), tools)).collect() == []
