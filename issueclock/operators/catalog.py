@@ -163,27 +163,28 @@ def nest_in_pages(
     """One row per repository and ``page`` of its issues, newest id first, with ``total_issues``.
 
     A repository without issues gets one empty page. Pages are assigned on ids alone, within ranges
-    of ids, so no task sorts a whole repository and no list is longer than a page.
+    of ids, so no task sorts a whole repository and no list is longer than a page. Lists meet their
+    repository by page, which spreads a busy one over all tasks.
     """
-    ids = issues.select("repo_id", "id")
+    ids = issues.select("repo_id", "id").dropna(subset="repo_id")
     bucketed = skew.with_quantile_buckets(ids.distinct().withColumn("n", F.lit(1)), "id", like=ids)
     places = skew.running_totals(bucketed, ["repo_id"], "id", ["n"]).selectExpr(
-        "id",
-        f"CAST((n_total - n_before - 1) DIV {page_size} + 1 AS INT) AS page",
-        "n_total AS total_issues",
+        "id", f"CAST((n_total - n_before - 1) DIV {page_size} + 1 AS INT) AS page"
     )
-    pages = (
+    lists = (
         issues.dropDuplicates(["id"])
         .join(places, "id")
-        .groupBy("repo_id", "page", "total_issues")
+        .groupBy(F.col("repo_id").alias("id"), "page")
         .agg(_issue_list().alias("closed_issues"))
-        .withColumnRenamed("repo_id", "id")
     )
-    busy = F.col("id").isin(skew.frequent_keys(ids, "repo_id"))
-    filled = skew.salted_join(pages, repositories, ["id"], spread_by="page", hot=busy)
-    empty = repositories.join(ids.selectExpr("repo_id AS id").distinct(), "id", "left_anti")
-    return filled.unionByName(
-        empty.selectExpr("*", "1 AS page", "0L AS total_issues", "array() AS closed_issues")
+    totals = ids.distinct().groupBy(F.col("repo_id").alias("id")).count()
+    last_page = f"INT(greatest(ceil(total_issues / {page_size}), 1))"
+    return (
+        repositories.join(totals.toDF("id", "total_issues"), "id", "left")
+        .fillna(0, "total_issues")
+        .selectExpr("*", f"explode(sequence(1, {last_page})) AS page")
+        .join(lists, ["id", "page"], "left")
+        .withColumn("closed_issues", F.coalesce("closed_issues", F.array()))
     )
 
 

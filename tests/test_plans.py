@@ -42,6 +42,12 @@ def test_summaries_scan_their_table_once_and_read_no_text(final_plan, name):
     assert "title" not in columns and "body" not in columns and not columns.endswith("...")
 
 
+def test_paged_nesting_reads_the_catalogue_and_the_texts_once(final_plan):
+    scans = re.findall(r"ReadSchema: (.*)", final_plan("nest_repo_issues"))
+    assert sum("stargazers_count" in columns for columns in scans) == 1
+    assert sum("title" in columns for columns in scans) == 1
+
+
 def test_filters_reach_the_scan(final_plan):
     assert "StringStartsWith(path,topics/git_data/year=2025/)" in final_plan("read_json_files")
     assert "EqualTo(state,closed)" in final_plan("repo_resolution_summary")
