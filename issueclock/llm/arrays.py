@@ -70,3 +70,13 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
     heads = np.flatnonzero(run_heads(starts // size))
     for start, count in zip(heads, np.diff(heads, append=len(texts)), strict=True):
         yield texts.slice(start, count)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark reuses its Python workers, and the allocators of Arrow and of C each keep what earlier
+    tasks have freed, where the other cannot use it.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import numpy as np
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 # Field numbers and enumerations of the SentencePiece model format.
@@ -16,6 +17,7 @@ CHARACTER_MAP, DUMMY_PREFIX, SQUEEZE_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 SPACE_MARKER = "▁"
+SPACE_BYTE = 0x20
 
 # Wire types of protocol buffers, and the sizes of those that have a fixed one.
 VARINT, DELIMITED = 0, 2
@@ -75,6 +77,16 @@ class PieceModel:
         """Whether no piece reaches from one word into the spaces before the next."""
         return not any(SPACE_MARKER in piece.text.lstrip(SPACE_MARKER) for piece in self.pieces)
 
+    def word_breaks(self) -> np.ndarray:
+        """Whether cutting normalised text between bytes ``[left, right]`` leaves its ids unchanged.
+
+        Text is only cut before spaces.
+        """
+        breaks = np.zeros((256, 256), bool)
+        if self.keeps_words_apart:
+            breaks[:, SPACE_BYTE], breaks[SPACE_BYTE, SPACE_BYTE] = True, False
+        return breaks
+
     def word_tokenizer(self) -> Tokenizer:
         """The bare model, for marked text. A true space parts words and has the first unused id."""
         return replace(self, pieces=[*self.pieces, Piece(" ", 0.0, NORMAL)])._bare_tokenizer()

@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding of whole texts, in batches on several threads."""
 
+import operator
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from issueclock.llm.arrays import offsets_of, ranges, slices, to_lists
+from issueclock.llm.arrays import offsets_of, ranges, release_memory, slices, to_blobs, to_lists
 from issueclock.llm.columns import with_fields
 from issueclock.llm.piece_model import CONTROL, SPACE_MARKER, PieceModel
 
@@ -19,6 +20,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 MIN_THREADS = 2
 BATCH_BYTES = 4 << 20
 WORDS_PER_LINE = 64
+# The library's answer takes many times the size of the words that it was given.
+WORD_BYTES_PER_CALL = 64 << 10
 ENCODED = "token_ids array<int>, n_tokens int, matches_sentencepiece boolean, round_trips boolean"
 
 
@@ -27,36 +30,56 @@ class BatchCodec:
 
     def __init__(self, model: PieceModel):
         self.tokenizer, self.word_tokenizer = model.tokenizer(), model.word_tokenizer()
-        self.keeps_words_apart, self.separator = model.keeps_words_apart, len(model.pieces)
+        self.breaks, self.separator = model.word_breaks(), len(model.pieces)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        split = pc.split_pattern(pa.array(map(self._marked, texts), pa.large_string()), " ")
-        words = split.flatten().dictionary_encode()
-        ids, ends = self._encode_words(words.dictionary.to_pylist())
-        which = np.asarray(words.indices)
-        counts = np.diff(ends, prepend=-1)[which] - 1
-        lengths = np.diff(offsets_of(counts)[split.offsets])
-        return to_lists(ids[ranges(ends[which] - counts, counts)], lengths)
+        return pa.concat_arrays(self.encode_parts([texts]))
+
+    def encode_parts(self, parts: Iterable[list[str]]) -> Iterator[pa.ListArray]:
+        """The ids of each part of a batch in turn, so that they are never all held at once."""
+        vocabulary, numbered = self._number_words(parts)
+        ids, ends = self._encode_words(vocabulary)
+        sizes = np.diff(ends, prepend=-1) - 1
+        for which, offsets in numbered:
+            counts = sizes[which]
+            lengths = np.diff(offsets_of(counts)[offsets])
+            yield to_lists(ids[ranges(ends[which] - counts, counts)], lengths)
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
-    def _marked(self, text: str) -> str:
-        """The normalised text with markers for its spaces, and a true space before each word."""
-        marked = self.tokenizer.normalizer.normalize_str(text).replace(" ", SPACE_MARKER)
-        if not self.keeps_words_apart:
-            return marked
-        parted = marked.replace(SPACE_MARKER, f" {SPACE_MARKER}")
-        return parted.replace(f"{SPACE_MARKER} ", SPACE_MARKER)
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _split(self, texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The words of the normalised texts end to end, and where each text's words start."""
+        normalize = self.tokenizer.normalizer.normalize_str
+        bodies = [normalize(text).replace(SPACE_MARKER, " ").encode() for text in texts]
+        data = np.frombuffer(b"".join(bodies), np.uint8)
+        bounds = offsets_of([len(body) for body in bodies])
+        heads = np.zeros(len(data) + 1, bool)
+        heads[1:-1] = self.breaks.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        heads[bounds] = True
+        cuts = np.flatnonzero(heads)
+        return to_blobs(data, cuts), cuts.searchsorted(bounds)
+
+    def _number_words(self, parts: Iterable[list[str]]) -> tuple[pa.BinaryArray, list[tuple]]:
+        """The distinct words, and for each part its words' numbers and its texts' offsets."""
+        words, offsets = zip(*map(self._split, parts), strict=True)
+        encoded = pa.concat_arrays(words).dictionary_encode()
+        numbers = np.split(np.asarray(encoded.indices), offsets_of(list(map(len, words)))[1:-1])
+        return encoded.dictionary, list(zip(numbers, offsets, strict=True))
+
+    def _encode_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids, each word's followed by the separator, and where the separators are."""
-        starts = range(0, len(words), WORDS_PER_LINE)
-        lines = [" ".join(words[start : start + WORDS_PER_LINE]) + " " for start in starts]
-        encodings = self.word_tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.int32)
+        found = [self._encode_lines(some) for some in slices(words, WORD_BYTES_PER_CALL)]
+        ids = np.concatenate([np.empty(0, np.int32), *found])
         return ids, np.flatnonzero(ids == self.separator)
 
+    def _encode_lines(self, words: pa.BinaryArray) -> np.ndarray:
+        marked = pc.replace_substring(words.cast(pa.string()), " ", SPACE_MARKER)
+        counts = np.diff(np.arange(0, len(words), WORDS_PER_LINE), append=len(words))
+        lines = [f"{line} " for line in pc.binary_join(to_lists(marked, counts), " ").to_pylist()]
+        encodings = self.word_tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(each.ids for each in encodings), np.int32)
+
 
 def default_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
@@ -85,9 +108,10 @@ def encode(docs: DataFrame, model_path: str | None = None, verify: bool = True)
             checks = [pa.nulls(len(part), pa.bool_())] * 2
             if verify:
                 texts = part.fill_null("").to_pylist()
-                ids = [each.tolist() for each in lists.to_numpy(zero_copy_only=False)]
-                expected = original.encode(texts, num_threads=threads)
-                checks = [_equal(ids, expected), _equal(texts, codec.decode(ids))]
+                ids = lists.to_numpy(zero_copy_only=False)
+                expected = original.encode_as_numpy(texts, num_threads=threads)
+                decoded = codec.decode([each.tolist() for each in ids])
+                checks = [_equal(ids, expected, np.array_equal), _equal(texts, decoded)]
             return pa.StructArray.from_arrays(
                 [lists, pc.list_value_length(lists), *checks],
                 ["token_ids", "n_tokens", "matches_sentencepiece", "round_trips"],
@@ -95,10 +119,12 @@ def encode(docs: DataFrame, model_path: str | None = None, verify: bool = True)
             )
 
         for batch in (each for given in batches for each in slices(given, BATCH_BYTES)):
-            lists = codec.encode(batch.fill_null("").to_pylist())
-            for part in slices(batch):
-                yield checked(part, lists[: len(part)])
-                lists = lists[len(part) :]
+            release_memory()
+            parts = list(slices(batch))
+            encoded = codec.encode_parts(part.fill_null("").to_pylist() for part in parts)
+            for part, lists in zip(parts, encoded, strict=True):
+                yield checked(part, lists)
+        release_memory()
 
     return with_fields(docs, encode_batches(F.make_valid_utf8("text")))
 
@@ -138,5 +164,5 @@ def _use_threads(threads: int) -> None:
     os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
 
 
-def _equal(ours: list, theirs: list) -> pa.Array:
-    return pa.array([one == other for one, other in zip(ours, theirs, strict=True)], pa.bool_())
+def _equal(ours: Iterable, theirs: Iterable, same: Callable = operator.eq) -> pa.Array:
+    return pa.array([same(*pair) for pair in zip(ours, theirs, strict=True)], pa.bool_())

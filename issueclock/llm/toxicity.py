@@ -8,7 +8,7 @@ A text's terms are all its words and their stems. Inflections and compounds shar
 are learnt together although each is rare, and a form that no labelled text holds still counts.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issueclock.llm.arrays import run_heads, slices, to_lists
+from issueclock.llm.arrays import release_memory, run_heads, slices, to_lists
 from issueclock.llm.columns import bounded_sample, named, valid_text, with_fields
 from issueclock.llm.logistic import Examples, fit_logistic, sigmoid
 from issueclock.llm.scratch import Scratch
@@ -232,12 +232,11 @@ def _describe(text: str) -> Column:
     """A text's ``bag`` of weighted terms, and a ``sketch`` of its least shingles of some widths."""
 
     @F.arrow_udf("sketch array<long>, bag array<struct<term long, weight double>>")
-    def describe(texts: pa.Array) -> pa.Array:
-        parts = (words_and_stems(part, STEM_BYTES) for part in slices(texts))
-        return pa.concat_arrays(
-            pa.StructArray.from_arrays([_sketches(kinds[0]), _bags(kinds)], ["sketch", "bag"])
-            for kinds in parts
-        )
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (part for texts in batches for part in slices(texts)):
+            kinds = words_and_stems(part, STEM_BYTES)
+            yield pa.StructArray.from_arrays([_sketches(kinds[0]), _bags(kinds)], ["sketch", "bag"])
+        release_memory()
 
     return describe(text)
 

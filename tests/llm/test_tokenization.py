@@ -1,13 +1,16 @@
 import struct
+import tracemalloc
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from issueclock.llm import queries
+from issueclock.llm import queries, tokenization
 from issueclock.llm.piece_model import PieceModel
 from issueclock.llm.tokenization import BatchCodec, decode, default_model_path, encode
 from tests.llm.support import documents, prose
@@ -120,6 +123,27 @@ def test_odd_documents_have_defined_results(spark, original):
     assert encode(documents(spark, [])).collect() == []
 
 
+def test_a_task_holds_little_memory_and_hands_it_back(spark, monkeypatch):
+    for name in ("F", "with_fields"):
+        monkeypatch.setattr(tokenization, name, Mock())
+    encode(documents(spark, []))
+    task = tokenization.F.arrow_udf.return_value.call_args.args[0]
+    pool = Mock(wraps=pa.system_memory_pool())
+    monkeypatch.setattr(pa, "system_memory_pool", lambda: pool)
+    texts = pa.array([prose(seed, 500) for seed in range(1000)])
+
+    tracemalloc.start()
+    try:
+        for part in task(iter([texts])):
+            assert part.field("matches_sentencepiece").true_count == len(part)
+            pool.reset_mock()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * texts.nbytes
+    pool.release_unused.assert_called()
+
+
 def test_odd_ids_have_defined_texts(spark, original):
     lists = [None, [], [1, *original.encode("Hi"), 2], [32_000], [-1], [None], [0], [3 + 0xC3]]
     decoded = decode(frame(spark, "id int, token_ids array<int>", list(enumerate(lists))))
