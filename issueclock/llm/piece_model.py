@@ -4,6 +4,7 @@ import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ CHARACTER_MAP, DUMMY_PREFIX, SQUEEZE_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 SPACE_MARKER = "▁"
-SPACE_BYTE = 0x20
+SPACE_BYTE, CONTINUATION_BYTES = 0x20, slice(0x80, 0xC0)
 
 # Wire types of protocol buffers, and the sizes of those that have a fixed one.
 VARINT, DELIMITED = 0, 2
@@ -77,13 +78,28 @@ class PieceModel:
         """Whether no piece reaches from one word into the spaces before the next."""
         return not any(SPACE_MARKER in piece.text.lstrip(SPACE_MARKER) for piece in self.pieces)
 
+    def spellings(self) -> list[bytes]:
+        """The bytes that each id stands for, with true spaces."""
+        return [
+            bytes.fromhex(piece.text[3:5])
+            if piece.kind == BYTE
+            else self._surface(piece).replace(SPACE_MARKER, " ").encode()
+            for piece in self.pieces
+        ]
+
     def word_breaks(self) -> np.ndarray:
         """Whether cutting normalised text between bytes ``[left, right]`` leaves its ids unchanged.
 
-        Text is only cut before spaces.
+        No merge crosses two characters that no piece holds side by side. Other models are only cut
+        before spaces, since they treat a run of unknown characters as one.
         """
         breaks = np.zeros((256, 256), bool)
-        if self.keeps_words_apart:
+        if self.algorithm == BPE and self.byte_fallback:
+            breaks[:], breaks[:, CONTINUATION_BYTES] = True, False
+            spellings = self.spellings()
+            for pair in {pair for at in self.ids_of(NORMAL) for pair in pairwise(spellings[at])}:
+                breaks[pair] = False
+        elif self.keeps_words_apart:
             breaks[:, SPACE_BYTE], breaks[SPACE_BYTE, SPACE_BYTE] = True, False
         return breaks
 

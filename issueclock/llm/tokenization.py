@@ -26,11 +26,16 @@ ENCODED = "token_ids array<int>, n_tokens int, matches_sentencepiece boolean, ro
 
 
 class BatchCodec:
-    """A model rebuilt in ``tokenizers``, which encodes each distinct word of a batch just once."""
+    """A model rebuilt in ``tokenizers``, which encodes each distinct word of a batch just once.
+
+    A word ends wherever the model allows, so also at punctuation and in scripts without spaces.
+    """
 
     def __init__(self, model: PieceModel):
         self.tokenizer, self.word_tokenizer = model.tokenizer(), model.word_tokenizer()
         self.breaks, self.separator = model.word_breaks(), len(model.pieces)
+        self.spellings = pa.array(model.spellings(), pa.binary())
+        self.prefix = " " * model.dummy_prefix
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         return pa.concat_arrays(self.encode_parts([texts]))
@@ -45,8 +50,17 @@ class BatchCodec:
             lengths = np.diff(offsets_of(counts)[offsets])
             yield to_lists(ids[ranges(ends[which] - counts, counts)], lengths)
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+    def decode(self, ids: pa.ListArray | list[list[int]]) -> list[str]:
+        lists = ids if isinstance(ids, pa.Array) else pa.array(ids, pa.list_(pa.int32()))
+        counts = np.asarray(pc.list_value_length(lists).fill_null(0))
+        spelled = pc.binary_join(to_lists(self.spellings.take(lists.flatten()), counts), b"")
+        texts = []
+        for row, content in enumerate(spelled.to_pylist()):
+            try:
+                texts.append(content.decode().replace(SPACE_MARKER, " ").removeprefix(self.prefix))
+            except UnicodeDecodeError:
+                texts.append(self.tokenizer.decode(lists[row].as_py(), skip_special_tokens=False))
+        return texts
 
     def _split(self, texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
         """The words of the normalised texts end to end, and where each text's words start."""
@@ -110,8 +124,7 @@ def encode(docs: DataFrame, model_path: str | None = None, verify: bool = True)
                 texts = part.fill_null("").to_pylist()
                 ids = lists.to_numpy(zero_copy_only=False)
                 expected = original.encode_as_numpy(texts, num_threads=threads)
-                decoded = codec.decode([each.tolist() for each in ids])
-                checks = [_equal(ids, expected, np.array_equal), _equal(texts, decoded)]
+                checks = [_equal(ids, expected, np.array_equal), _equal(texts, codec.decode(lists))]
             return pa.StructArray.from_arrays(
                 [lists, pc.list_value_length(lists), *checks],
                 ["token_ids", "n_tokens", "matches_sentencepiece", "round_trips"],
@@ -144,7 +157,7 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         _use_threads(threads)
         for part in (part for batch in batches for part in slices(batch)):
-            texts = codec.decode([ids or [] for ids in part.to_pylist()])
+            texts = codec.decode(part)
             yield pa.array(texts, pa.string(), mask=part.is_null().to_numpy(zero_copy_only=False))
 
     return rows.withColumn("text", decode_batches(F.when(known, spoken)))

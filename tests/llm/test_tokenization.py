@@ -1,3 +1,4 @@
+import random
 import struct
 import tracemalloc
 from pathlib import Path
@@ -92,6 +93,26 @@ def test_runs_of_spaces_merge_alike_although_their_scores_tie(content, original)
             assert codec.encode([text]).to_pylist() == original.encode([text])
 
 
+def test_words_are_merged_once_whatever_parts_them(content, original):
+    # Made-up text without spaces, in which only punctuation and scripts part the words.
+    chance, parts = random.Random(1), ["river,", "river。", "stone\n", "(stone)", "漢", "字"]
+    texts = ["".join(chance.choices(parts, k=500)) for _ in range(20)]
+    codec = BatchCodec(PieceModel.parse(content))
+    codec.word_tokenizer = Mock(wraps=codec.word_tokenizer)
+    assert codec.encode(texts).to_pylist() == original.encode(texts)
+    calls = codec.word_tokenizer.encode_batch_fast.call_args_list
+    assert sum(len(line) for call in calls for line in call.args[0]) < 500
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.data())
+def test_any_ids_are_decoded_as_the_rebuilt_tokenizer_does(both, data):
+    codec, original = both
+    known = st.integers(0, len(original) - 1)
+    lists = data.draw(st.lists(st.lists(known | known.map(lambda number: number % 259))))
+    assert codec.decode(lists) == codec.tokenizer.decode_batch(lists, skip_special_tokens=False)
+
+
 @pytest.mark.parametrize("ending", [b"\x12\x02\x18\x03", b"\x12\x09", b"\x80"])
 def test_other_and_broken_models_are_refused(content, ending):
     with pytest.raises(ValueError):
