@@ -97,6 +97,15 @@ def record_bytes(window: int) -> int:
     return window + _windows_per_anchor(window)
 
 
+def record_anchors(records: np.ndarray, window: int) -> np.ndarray:
+    """The anchor of each record, which all its windows have in common."""
+    anchors, step = np.empty(len(records), np.uint64), WINDOWS_PER_STEP // window
+    for first in range(0, len(records), step):
+        leading = records[first : first + step, :window].ravel()
+        anchors[first : first + step] = _least_hashes(leading, window)[::window]
+    return mix(anchors)
+
+
 def distinct_records(
     records: np.ndarray, doc_ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -30,6 +30,7 @@ from issueclock.llm.anchors import (
     ShardText,
     distinct_records,
     least_by_group,
+    record_anchors,
     record_bytes,
 )
 from issueclock.llm.arrays import offsets_of, ranges, run_heads, to_blobs, to_lists
@@ -179,17 +180,19 @@ def _first_holders(search: _Search, questions: pa.Table) -> pa.Table:
     doc_ids, asked_offsets = _unpack(questions["doc_ids"], np.int64)
     records = content.reshape(-1, record_bytes(search.window))
     chosen, doc_ids, which = distinct_records(records, doc_ids)
-
-    longest_first = np.argsort(records[chosen, -1], kind="stable")[::-1]
-    records, which = records[chosen[longest_first]], np.argsort(longest_first)[which]
-    with Generations(search.folder) as files:
-        places, shared = sort_suffixes(records, records[:, -1], files)
-
+    records = records[chosen]
     windows = records[:, -1].astype(np.int64) - search.window + 1
-    string = np.repeat(np.arange(len(records)), windows)
-    run = np.cumsum(shared < search.window, dtype=np.int32)[places[ranges(0, windows), string]]
-    first = least_by_group(doc_ids[longest_first][string], run)[run]
-    as_asked = first[ranges(offsets_of(windows)[which], windows[which])]
+    first, offsets = np.repeat(doc_ids, windows), offsets_of(windows)
+
+    # With copies merged, a piece that is alone with its anchor shares no window with another.
+    anchors = record_anchors(records, search.window)
+    _, anchor, holders = np.unique(anchors, return_inverse=True, return_counts=True)
+    rivals = np.flatnonzero(holders[anchor] > 1)
+    rivals = rivals[np.argsort(-windows[rivals], kind="stable")]
+    first[ranges(offsets[rivals], windows[rivals])] = _first_by_suffixes(
+        search, records[rivals], windows[rivals], doc_ids[rivals]
+    )
+    as_asked = first[ranges(offsets[which], windows[which])]
     return pa.table(
         {
             "shard": questions["shard"],
@@ -199,6 +202,17 @@ def _first_holders(search: _Search, questions: pa.Table) -> pa.Table:
     )
 
 
+def _first_by_suffixes(
+    search: _Search, records: np.ndarray, windows: np.ndarray, doc_ids: np.ndarray
+) -> np.ndarray:
+    """The smallest document id that holds each window of some records, which come longest first."""
+    with Generations(search.folder) as files:
+        places, shared = sort_suffixes(records, records[:, -1], files)
+    string = np.repeat(np.arange(len(records)), windows)
+    run = np.cumsum(shared < search.window, dtype=np.int32)[places[ranges(0, windows), string]]
+    return least_by_group(doc_ids[string], run)[run]
+
+
 def _cut(text: ShardText, repeated: np.ndarray) -> pa.Table:
     """Each document's findings, from the ascending starts of the windows to remove."""
     rows = len(text.rows)

@@ -1,14 +1,18 @@
 import hashlib
 import os
 from itertools import groupby
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from issueclock.llm import queries
+from issueclock.llm import queries, repeats
+from issueclock.llm.anchors import ShardText
+from issueclock.llm.arrays import ranges
 from issueclock.llm.collection_bwt import Generations, sort_suffixes
 from issueclock.llm.repeats import find_repeats, remove_repeats
 from tests.llm.support import documents, edited, prose
@@ -81,6 +85,29 @@ def test_awkward_documents_match_brute_force(spark, options):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("edits", [0, 20])
+def test_a_block_sorts_only_pieces_that_differ_from_their_copies(tmp_path, monkeypatch, edits):
+    base = prose("base", 3000)
+    bodies = [each.encode() for each in (edited(base, 1, edits), base, base)]
+    text = ShardText(pa.table({"doc_id": [1, 2, 3], "body": bodies}), 50)
+    pieces = text.pieces()
+    offsets = np.array([0, len(pieces.start)])
+    questions = {
+        "block": [0],
+        "shard": [0],
+        "records": repeats._pack(text.records(pieces), offsets),
+        "doc_ids": repeats._pack(pieces.doc_id, offsets),
+    }
+    monkeypatch.setattr(repeats, "sort_suffixes", sort := Mock(wraps=sort_suffixes))
+    search = repeats._Search(50, repeats.FREQUENT_ANCHOR, None, 1, str(tmp_path))
+    answers = repeats._first_holders(search, pa.table(questions))
+
+    windows = [text.data[at : at + 50].tobytes() for at in ranges(pieces.start, pieces.windows)]
+    expected = list(map({}.setdefault, windows, np.repeat(pieces.doc_id, pieces.windows)))
+    assert repeats._unpack(answers["answer"], np.int64)[0].tolist() == expected
+    assert edits <= len(sort.call_args.args[0]) < len(pieces.start) / 20
+
+
 def test_the_query_matches_brute_force_and_shuffles_the_text_once(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     rows = [(row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")]
